@@ -2,13 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placecast.functions.numeric import is_finite, quoted
 from placecast.operators.layout import INDEX, VALUE, melt, merge_lane, one_row_per_column, with_total
 from placecast.sources.tables import small_table
 
+_PROFILE_DDL = (
+    "position int, column_name string, data_type string, n_rows bigint, n_null bigint, n_nan bigint, "
+    "n_infinite bigint"
+)
+
 # Keeps a quantile's rank within about 0.04% of the true one, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 8192
 # 2^14 registers give distinct counts a standard error of 0.8%.
@@ -17,22 +22,16 @@ _DISTINCT_SKETCH_BITS = 14
 
 def schema_profile(rows: DataFrame) -> DataFrame:
     """Each column's position and type, and how many of its values are null, NaN or infinite."""
-    tallies = []
-    for position, (_, data_type) in enumerate(rows.dtypes):
-        value = f"column_{position}"
-        number = value if data_type in ("float", "double") else "0D"
-        tallies.append(
-            f"named_struct('position', {position + 1}, 'n_rows', count(*), 'n_null', count(*) - count({value}),"
-            f" 'n_nan', count_if(isnan({number})), 'n_infinite', count_if(abs({number}) = double('Infinity')))"
-        )
     # Going by position also serves files whose header repeats a name.
-    numbered = rows.toDF(*(f"column_{position}" for position in range(len(tallies))))
-    columns = small_table(
-        rows.sparkSession,
-        ((position, *column) for position, column in enumerate(rows.dtypes, start=1)),
-        "position int, column_name string, data_type string",
-    )
-    return columns.join(numbered.selectExpr(f"inline(array({', '.join(tallies)}))"), "position")
+    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
+    tallies = []
+    for name, data_type in numbered.dtypes:
+        number = name if data_type in ("float", "double") else "0D"
+        faults = (f"{name} IS NULL", f"isnan({number})", f"abs({number}) = double('Infinity')")
+        tallies.append("array(" + ", ".join(f"count_if({fault})" for fault in faults) + ")")
+    n_rows, *counts = numbered.selectExpr("count(*)", *tallies).first()
+    profile = ((index + 1, *column, n_rows, *counts[index]) for index, column in enumerate(rows.dtypes))
+    return small_table(rows.sparkSession, profile, _PROFILE_DDL)
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,7 +80,7 @@ def approx_distinct_counts(rows: DataFrame, group: str, keys: Mapping[str, Seque
     ``keys`` maps each count's name to the columns of its key; keys with a null part are not counted.
     """
 
-    def sketch(columns: Sequence[str]):
+    def sketch(columns: Sequence[str]) -> Column:
         # Hashing folds several columns into one, and a sketch would pass over empty text.
         is_whole = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
         return F.hll_sketch_agg(F.when(is_whole, F.xxhash64(*columns)), _DISTINCT_SKETCH_BITS)
