@@ -25,7 +25,9 @@ def _matches(name: str, pattern: str) -> str:
 
 def parse_number(name: str) -> Column:
     """The text column as a double, ignoring spaces around it; null where it is no number."""
-    return F.expr(f"CASE WHEN {_matches(name, _NUMBER)} THEN double({quoted(name)}) END")
+    text = quoted(name)
+    # Most fields are a single digit, which the cast alone judges rightly and much faster.
+    return F.expr(f"if(octet_length({text}) = 1 OR {_matches(name, _NUMBER)}, try_cast({text} AS double), NULL)")
 
 
 def narrowest_type(name: str) -> Column:

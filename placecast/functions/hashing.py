@@ -13,7 +13,7 @@ def hash_bucket(key: str, salt: str, buckets: int) -> Column:
 
     The hash is the first eight hex digits of an MD5, which any other tool can reproduce.
     """
-    digest = F.md5(F.concat_ws("", F.lit(salt), key))
+    digest = F.md5(F.concat(F.lit(salt), F.coalesce(F.col(key).cast("string"), F.lit(""))))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
 
 

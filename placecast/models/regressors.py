@@ -1,33 +1,22 @@
-"""MLlib regressors: their settings, the rows they are fitted on, and the fitted model with its features."""
+"""The tree regressors with their settings, and a fitted MLlib regressor bound to its features."""
 
-import math
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placecast import settings
-from placecast.concurrency import run_concurrently
 from placecast.functions.numeric import is_finite, quoted
-from placecast.operators.splitting import FOLD
-from placecast.schema import FEATURES, LABEL, PREDICTION
-from placecast.sources.scratch import materialize
+from placecast.schema import FEATURES, PREDICTION
 
 # MLlib's default column names, so that any regressor works as it comes.
 VECTOR = "features"
 TARGET = "label"
 
-# Every partition sends its own histograms for every node, which outweigh the rows of a small partition.
-_MIN_PARTITION_ROWS = 25_000
-_MAX_PARTITION_ROWS = 5_000_000
-
 # Keeps a tree from splitting on rounding noise.
 _MIN_GAIN = 1e-12
 
@@ -102,75 +91,3 @@ class FittedModel:
         """Add the prediction to every row; null where a feature is not finite."""
         predicted = self.predict(assemble(rows, self.features), output).drop(VECTOR)
         return predicted.withColumn(output, F.when(is_finite(*self.features), F.col(output)))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Assembled rows that are cached for repeated fits; see ``training_set``."""
-
-    vectors: DataFrame
-    features: Sequence[str]
-    fold_sizes: Counter[int]
-    partitions: int
-
-    @property
-    def spark(self) -> SparkSession:
-        """The session that holds the rows."""
-        return self.vectors.sparkSession
-
-    @property
-    def fits_at_once(self) -> int:
-        """How many fits keep the cores busy. Each caches its own binned rows, so large sets run only two."""
-        return max(2, 4 * self.spark.sparkContext.defaultParallelism // self.partitions)
-
-    def fit(self, regressor: Estimator, without_fold: int | None = None) -> FittedModel:
-        """Fit any MLlib regressor on all rows, or on those outside one fold."""
-        if self.fold_sizes.total() == self.fold_sizes[without_fold]:
-            return FittedModel(self.features, None)
-        rows = self.vectors if without_fold is None else self.vectors.where(F.col(FOLD) != without_fold)
-        return FittedModel(self.features, regressor.fit(rows))
-
-    def fold(self, fold: int) -> DataFrame:
-        """The rows of one fold."""
-        return self.vectors.where(F.col(FOLD) == fold)
-
-
-@contextmanager
-def training_set(
-    rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
-) -> Iterator[TrainingSet]:
-    """Assemble finite rows once, in even partitions, and cache them until the block ends.
-
-    Rows without a ``FOLD`` column all count as fold 0.
-    """
-    fold = FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
-    # Stored first, so that a lost executor costs a re-read rather than cleaning and splitting again.
-    stored = materialize(rows.selectExpr(*map(quoted, features), f"double({quoted(label)}) {TARGET}", fold))
-    fold_sizes = Counter(dict(stored.groupBy(FOLD).count().collect()))
-
-    n, cores = fold_sizes.total(), rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, n // _MIN_PARTITION_ROWS), math.ceil(n / _MAX_PARTITION_ROWS))
-    # Resampling is seeded per partition, so a partition must come back in the same order if it is lost.
-    ordered = stored.repartition(partitions).sortWithinPartitions(F.xxhash64(*map(quoted, stored.columns)))
-    vectors = assemble(ordered, features).select(VECTOR, TARGET, FOLD).cache()
-    try:
-        yield TrainingSet(vectors, features, fold_sizes, partitions)
-    finally:
-        vectors.unpersist()
-
-
-def fit_regressor(
-    regressor: Estimator, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
-) -> FittedModel:
-    """Fit one regressor on ``rows``, whose features and label must be finite."""
-    with training_set(rows, features, label) as training:
-        return training.fit(regressor)
-
-
-def fit_each(
-    named: Mapping[str, Estimator], rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
-) -> dict[str, FittedModel]:
-    """Fit several named regressors side by side on the same ``rows``."""
-    with training_set(rows, features, label) as training:
-        jobs = [partial(training.fit, regressor) for regressor in named.values()]
-        return dict(zip(named, run_concurrently(training.spark, jobs, training.fits_at_once), strict=True))

@@ -10,10 +10,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placecast.models.regressors import FittedModel
-from placecast.schema import PREDICTION
 from placecast.sources.scratch import scratch_folder
 from placecast.sources.tables import small_table
 
@@ -95,29 +93,3 @@ def _sql_double(value: float) -> str:
 def rules_table(spark: SparkSession, model: FittedModel) -> DataFrame:
     """One row per ``Node``; ``rule`` is a SQL condition that selects exactly the rows which reach it."""
     return small_table(spark, read_nodes(spark, model), _NODES_DDL)
-
-
-def count_leaves(nodes: Sequence[Node], depth: int) -> int:
-    """How many leaves a tree has when it is cut off at ``depth``."""
-    return sum(node.depth == depth or (node.depth < depth and node.feature is None) for node in nodes)
-
-
-def predict_by_depth(
-    model: FittedModel, nodes: Sequence[Node], assembled: DataFrame, depths: Sequence[int]
-) -> DataFrame:
-    """Repeat each row for every ``max_depth`` in ``depths``, with the prediction of the tree cut off there.
-
-    A tree grows greedily, so its upper levels are the tree that a fit to that depth would give: one deep
-    fit answers for all shallower ones. The broadcast has one row per leaf and depth.
-    """
-    predictions = {node.node: node.prediction for node in nodes}
-    leaves = (node for node in nodes if node.feature is None)
-    cuts = (
-        (float(index), depth, predictions[leaf.node >> max(leaf.depth - depth, 0)])
-        for index, leaf in enumerate(leaves)
-        for depth in depths
-    )
-    lookup = small_table(assembled.sparkSession, cuts, f"leaf double, max_depth int, {PREDICTION} double")
-    tree = model.regressor
-    with_leaf = tree.transform(assembled, {tree.leafCol: "leaf", tree.predictionCol: ""})
-    return with_leaf.join(F.broadcast(lookup), "leaf").drop("leaf")

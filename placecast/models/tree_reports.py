@@ -1,4 +1,4 @@
-"""Tree models explained: what they rely on, how they respond, how deep to grow them and how sure they are."""
+"""Tree models explained: what they rely on, how they respond and how sure they are."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecast.functions.numeric import as_doubles, is_finite
-from placecast.models import regressors
 from placecast.models.regressors import FittedModel, assemble
-from placecast.models.tree_nodes import count_leaves, predict_by_depth, read_nodes
-from placecast.operators.evaluation import accuracy
 from placecast.operators.layout import spread
-from placecast.operators.splitting import Split
-from placecast.schema import FEATURES, LABEL, PREDICTION
+from placecast.schema import PREDICTION
 from placecast.sources.tables import small_table
 
 
@@ -77,27 +73,3 @@ def score_with_spread(forest: FittedModel, rows: DataFrame, keep: Sequence[str])
         .withColumn(PREDICTION, F.expr(mean))
         .select(*keep, PREDICTION, "lowest", "highest", F.expr(f"sqrt({variance})").alias("spread"))
     )
-
-
-def depth_curve(
-    split: Split, depths: Sequence[int], features: Sequence[str] = FEATURES, label: str = LABEL
-) -> DataFrame:
-    """Training and held-out RMSE of a tree at each of ``depths``, all read off one fit to the greatest."""
-    spark = split.train.sparkSession
-    model = regressors.fit_regressor(regressors.tree(max(depths)), split.train, features, label)
-    nodes = read_nodes(spark, model)
-
-    sizes, errors = {"train": 0, "test": 0}, {}
-    if nodes:
-        scored = predict_by_depth(model, nodes, assemble(split.labelled(), features), depths)
-        for row in accuracy(scored, ["max_depth", "split"], label).collect():
-            sizes[row.split], errors[row.max_depth, row.split] = row.n, row.rmse
-    else:
-        sizes["test"] = split.test.count()
-
-    curve = (
-        (depth, *sizes.values(), count_leaves(nodes, depth), *(errors.get((depth, part)) for part in sizes))
-        for depth in depths
-    )
-    ddl = "max_depth int, n_train bigint, n_test bigint, n_leaves bigint, train_rmse double, test_rmse double"
-    return small_table(spark, curve, ddl)

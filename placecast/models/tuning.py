@@ -6,18 +6,18 @@ side from one cached copy of the rows, and grows one tree per fold for all depth
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from placecast.concurrency import run_concurrently
 from placecast.models import regressors
-from placecast.models.regressors import TARGET, FittedModel, TrainingSet
-from placecast.models.tree_nodes import predict_by_depth, read_nodes
+from placecast.models.regressors import TARGET, FittedModel
+from placecast.models.training import TrainingSet, training_set
+from placecast.models.tree_depths import errors_by_depth
 from placecast.operators.evaluation import accuracy
+from placecast.schema import FEATURES, LABEL
 from placecast.settings import BOOSTED_DEPTHS, FOLDS, FOREST_BINS, TREE_DEPTHS
 from placecast.sources.tables import small_table
 
@@ -75,12 +75,11 @@ class Trial:
         return [FoldError(setting, self.fold, n_validation, errors.get(setting)) for setting in self.settings]
 
     def _errors(self, training: TrainingSet) -> dict[int, float]:
-        model = training.fit(self.search.estimator(max(self.settings)), without_fold=self.fold)
-        validation = training.fold(self.fold)
-        if len(self.settings) == 1:
-            return {self.settings[0]: accuracy(model.predict(validation), label=TARGET).first().rmse}
-        scored = predict_by_depth(model, read_nodes(training.spark, model), validation, self.settings)
-        return {row.max_depth: row.rmse for row in accuracy(scored, ["max_depth"], TARGET).collect()}
+        if len(self.settings) > 1:
+            return {row.max_depth: row.test_rmse for row in errors_by_depth(training, self.settings, self.fold)}
+        (setting,) = self.settings
+        model = training.fit(self.search.estimator(setting), without_fold=self.fold)
+        return {setting: accuracy(model.predict(training.fold(self.fold)), label=TARGET).first().rmse}
 
 
 @dataclass(frozen=True)
@@ -108,21 +107,23 @@ class SearchResult:
         return small_table(spark, rows, f"{self.search.parameter} int, {columns}")
 
 
-def cross_validate(search: Search, training: TrainingSet) -> SearchResult:
-    """Measure every setting of ``search`` on every fold."""
-    jobs = [partial(trial.run, training) for trial in search.trials()]
-    results = run_concurrently(training.spark, jobs, training.fits_at_once)
-    return SearchResult(search, sorted(error for errors in results for error in errors))
+def cross_validate(searches: Sequence[Search], training: TrainingSet) -> list[SearchResult]:
+    """Measure every setting of each search on every fold."""
+    trials = [trial for search in searches for trial in search.trials()]
+    errors = {search: [] for search in searches}
+    for trial, measured in zip(trials, training.share([trial.run for trial in trials]), strict=True):
+        errors[trial.search] += measured
+    return [SearchResult(search, sorted(errors[search])) for search in searches]
 
 
-def tune(search: Search, training: TrainingSet) -> tuple[FittedModel, SearchResult]:
-    """Cross-validate, then fit the best setting on all training rows."""
-    result = cross_validate(search, training)
-    return training.fit(search.estimator(result.best)), result
+def tune(
+    searches: Sequence[Search], train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
+) -> tuple[dict[str, FittedModel], list[SearchResult]]:
+    """Cross-validate each search over the ``FOLD`` column, then fit its best setting on all of ``train``.
 
-
-def tune_each(searches: Sequence[Search], train: DataFrame) -> dict[str, FittedModel]:
-    """The best model of each search, by name, all tuned on the same rows and folds."""
-    with regressors.training_set(train) as training:
-        tuned = run_concurrently(training.spark, [partial(tune, search, training) for search in searches])
-    return {result.search.model: model for model, result in tuned}
+    Returns the models by name, and the errors that led to them.
+    """
+    with training_set(train, features, label) as training:
+        results = cross_validate(searches, training)
+        winners = {result.search.model: result.search.estimator(result.best) for result in results}
+        return training.fit_each(winners), results

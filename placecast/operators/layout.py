@@ -59,6 +59,7 @@ def merge_lane() -> Column:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a part of a scan before costly work per row. A large scan is left as it is."""
+    """Give every core an even part of a small scan before costly work per row; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    # Spark cuts a small file into one split per core, but a single row group fills only one of them.
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

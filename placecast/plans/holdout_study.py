@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placecast.concurrency import run_concurrently
-from placecast.models.regressors import training_set
 from placecast.models.tree_nodes import rules_table
 from placecast.models.tuning import Search, tune
 from placecast.operators.evaluation import accuracy
@@ -23,8 +22,8 @@ def tune_and_evaluate(search: Search, split: Split, output_dir: str) -> DataFram
     ``cross_validation``, and the model's ``rules``.
     """
     spark = split.train.sparkSession
-    with training_set(split.train) as training:
-        model, result = tune(search, training)
+    models, (result,) = tune([search], split.train)
+    model = models[search.model]
 
     def evaluate() -> DataFrame:
         scored = model.score(split.test).withColumn(search.parameter, F.lit(result.best))

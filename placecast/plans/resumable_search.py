@@ -6,8 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placecast.concurrency import run_concurrently
-from placecast.models.regressors import TrainingSet, training_set
+from placecast.models.training import TrainingSet, training_set
 from placecast.models.tuning import Search, Trial
 from placecast.operators.splitting import FOLD
 from placecast.schema import MODEL_COLUMNS
@@ -35,8 +34,7 @@ def continue_searches(
             rows.publish(train.select(*MODEL_COLUMNS, FOLD))
         run = max((row.run for row in earlier), default=0) + 1
         with training_set(rows.read()) as training:
-            jobs = [partial(_run_and_store, trial, training, run, state_dir) for trial in pending[:max_fits]]
-            run_concurrently(spark, jobs, training.fits_at_once)
+            training.share([partial(_run_and_store, trial, run, state_dir) for trial in pending[:max_fits]])
     return _results(spark, state_dir)
 
 
@@ -48,7 +46,7 @@ def _pending(searches: Sequence[Search], finished: Collection[tuple[str, int, in
                 yield replace(trial, settings=tuple(untried))
 
 
-def _run_and_store(trial: Trial, training: TrainingSet, run: int, state_dir: str) -> None:
+def _run_and_store(trial: Trial, run: int, state_dir: str, training: TrainingSet) -> None:
     rows = [(trial.search.model, *error, run) for error in trial.run(training)]
     name = f"{trial.search.model}-{max(trial.settings)}-fold{trial.fold}"
     # A single file appears whole or not at all, wherever the job stops.

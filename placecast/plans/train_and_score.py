@@ -9,7 +9,7 @@ from placecast.models.comparison import leaderboard
 from placecast.models.linear import fit_ridge
 from placecast.models.store import save_model
 from placecast.models.tree_nodes import rules_table
-from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH, tune_each
+from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH, tune
 from placecast.operators.cleaning import finite_rows, model_columns, require_labels
 from placecast.operators.splitting import random_split
 from placecast.plans.batch_scoring import predict_files
@@ -40,7 +40,8 @@ def train_and_score(
 
     with random_split(finite_rows(model_columns(read_declared(spark.read, training_dir)))) as split:
         require_labels(split.labelled())
-        models = {"linear": fit_ridge(split.train), **tune_each([TREE_SEARCH, FOREST_SEARCH], split.train)}
+        tuned, _ = tune([TREE_SEARCH, FOREST_SEARCH], split.train)
+        models = {"linear": fit_ridge(split.train), **tuned}
         reports = [
             lambda: write_table(leaderboard(models, split.test), output_dir, "leaderboard").collect(),
             lambda: write_baseline_report(models["linear"], split.test, output_dir),

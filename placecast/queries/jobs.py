@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecast.models.linear import fit_ridge
-from placecast.models.regressors import fit_regressor, forest, tree
+from placecast.models.regressors import forest, tree
 from placecast.models.store import AnyModel, save_model
+from placecast.models.training import fit_regressor
 from placecast.models.tree_reports import score_with_spread
 from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH
 from placecast.operators.splitting import keyed_split

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placecast.functions.hashing import is_held_out
 from placecast.models import comparison, tree_reports, tuning
 from placecast.models.exact_tree import grow_exact_tree
 from placecast.models.linear import fit_ridge
-from placecast.models.regressors import fit_each, fit_regressor, forest, training_set, tree
+from placecast.models.regressors import FittedModel, forest, tree
+from placecast.models.training import fit_regressor, training_set
+from placecast.models.tree_depths import depth_curve
 from placecast.models.tree_nodes import rules_table
 from placecast.models.tuning import BOOSTED_SEARCH, FOREST_SEARCH, TREE_SEARCH, Search
 from placecast.operators.splitting import keyed_split
@@ -17,7 +20,13 @@ from placecast.sources.scratch import scratch_folder
 
 def _grid_search(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     with training_set(keyed_split(usable_stats(spark, data_dir)).train) as training:
-        return tuning.cross_validate(search, training).to_table(spark)
+        (result,) = tuning.cross_validate([search], training)
+    return result.to_table(spark)
+
+
+def _tree_and_forest(rows: DataFrame) -> dict[str, FittedModel]:
+    with training_set(rows) as training:
+        return training.fit_each({"tree": tree(), "forest": forest()})
 
 
 def _tuned_holdout(spark: SparkSession, data_dir: str, search: Search, *identifiers: str) -> DataFrame:
@@ -53,20 +62,19 @@ def boosted_trees_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the linear baseline, the tuned tree and the tuned forest on the same held-out players."""
     train, test = keyed_split(usable_stats(spark, data_dir))
-    models = {"linear": fit_ridge(train), **tuning.tune_each([TREE_SEARCH, FOREST_SEARCH], train)}
-    return comparison.leaderboard(models, test)
+    tuned, _ = tuning.tune([TREE_SEARCH, FOREST_SEARCH], train)
+    return comparison.leaderboard({"linear": fit_ridge(train), **tuned}, test)
 
 
 def tree_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many of the tree's and the forest's held-out errors lie within one RMSE, two, and beyond."""
     train, test = keyed_split(usable_stats(spark, data_dir))
-    models = fit_each({"tree": tree(), "forest": forest()}, train)
-    return comparison.error_bands_by_model(models, test).drop("r2")
+    return comparison.error_bands_by_model(_tree_and_forest(train), test).drop("r2")
 
 
 def tree_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show training and held-out error against tree depth, to see where the tree starts to overfit."""
-    return tree_reports.depth_curve(keyed_split(usable_stats(spark, data_dir)), depths=range(2, 17, 2))
+    return depth_curve(usable_stats(spark, data_dir), is_held_out(PLAYER), depths=range(2, 17, 2))
 
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +89,13 @@ def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_text_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the tuned tree and the tuned forest as nested if/else text, one row per line."""
-    train = keyed_split(usable_stats(spark, data_dir)).train
-    return tree_reports.text_table(spark, tuning.tune_each([TREE_SEARCH, FOREST_SEARCH], train))
+    tuned, _ = tuning.tune([TREE_SEARCH, FOREST_SEARCH], keyed_split(usable_stats(spark, data_dir)).train)
+    return tree_reports.text_table(spark, tuned)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much the tree and the forest rely on them."""
-    models = fit_each({"tree": tree(), "forest": forest()}, usable_stats(spark, data_dir))
-    return tree_reports.importance_table(spark, models)
+    return tree_reports.importance_table(spark, _tree_and_forest(usable_stats(spark, data_dir)))
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
