@@ -1,11 +1,11 @@
-"""Conventions of the game's statistics: modes, rating placeholders and finishing places."""
+"""Conventions of the game's statistics: modes, rating placeholders, rules and finishing places."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placecast.functions.csv_text import parse_number
 from placecast.functions.numeric import is_finite
-from placecast.schema import LABEL, STANDARD_MODES
+from placecast.schema import FEATURES, LABEL, STANDARD_MODES
 
 
 def game_mode() -> Column:
@@ -35,6 +35,21 @@ def ratings() -> dict[str, Column]:
     }
 
 
+def rule_breaches() -> dict[str, Column]:
+    """Named conditions that honest play, correctly recorded, does not produce."""
+    counts = [name for name in FEATURES if name != "damagedealt"]
+    breaches = {
+        "infinite_value": " OR ".join(f"abs(double({name})) = double('Infinity')" for name in FEATURES),
+        # Damage is net of self-damage, and so the only statistic that may be negative.
+        "negative_value": f"least({', '.join(counts)}) < 0",
+        "more_headshots_than_kills": "nanvl(headshotkills, NULL) > kills",
+        "more_roadkills_than_kills": "nanvl(roadkills, NULL) > kills",
+        "streak_above_kills": "nanvl(killstreaks, NULL) > kills",
+        "kills_without_moving": "nanvl(kills, 0) > 0 AND walkdistance + ridedistance + swimdistance = 0",
+    }
+    return {name: F.expr(condition) for name, condition in breaches.items()}
+
+
 def finishing_place(percentile: Column, worst_place: Column) -> Column:
     """The nearest whole place: percentile 1 is place 1, and percentile 0 is ``worst_place``."""
     return F.floor(worst_place - percentile * (worst_place - 1) + 0.5)

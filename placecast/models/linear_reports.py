@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from placecast.functions.numeric import quoted
 from placecast.models.linear import INTERCEPT, LinearModel
 from placecast.operators.cleaning import finite_rows
 from placecast.operators.layout import INDEX, column_name
+from placecast.operators.moments import Moments
 from placecast.schema import PREDICTION
 from placecast.sources.tables import small_table
 
@@ -20,7 +22,7 @@ def _largest_first(model: LinearModel) -> list[int]:
 def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
     """The intercept and the weights, ranked by absolute size with ties in feature order.
 
-    Weights are per unit of their feature, so the ranking does not say which feature matters most.
+    Weights are per unit of their feature, so it takes ``effect_table`` to say which feature matters most.
     """
     weights = [
         (model.features[index], index, model.weights[index], rank)
@@ -30,6 +32,15 @@ def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
     return small_table(spark, rows, "term string, feature_index int, weight double, rank int")
 
 
+def effect_table(spark: SparkSession, model: LinearModel, training: Moments) -> DataFrame:
+    """Rank the features by ``effect``: how far one standard deviation of each moves the prediction."""
+    sd = np.sqrt(training.covariance(model.features).diagonal())
+    effects = zip(model.features, model.weights, sd, model.weights * sd, strict=True) if model.n else ()
+    ranked = enumerate(sorted(effects, key=lambda row: -abs(row[-1])), start=1)
+    ddl = "feature string, weight double, stddev double, effect double, rank int"
+    return small_table(spark, ((*row, rank) for rank, row in ranked), ddl)
+
+
 def equation(model: LinearModel) -> str | None:
     """The model as ``y = 0.400000 + (0.020000 * boosts) - ...``, largest weights first."""
     if not model.n:

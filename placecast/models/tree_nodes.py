@@ -16,15 +16,19 @@ from placecast.sources.scratch import scratch_folder
 from placecast.sources.tables import small_table
 
 _NODES_DDL = (
-    "tree int, node bigint, depth int, feature string, threshold double, n bigint, prediction double, "
-    "rule string"
+    "tree int, weight double, node bigint, depth int, feature string, threshold double, n bigint, "
+    "prediction double, rule string"
 )
 
 
 class Node(NamedTuple):
-    """One node. ``n`` and ``prediction`` are the count and mean label of the training rows that reach it."""
+    """One node. ``n`` and ``prediction`` are the count and mean label of the training rows that reach it.
+
+    ``weight`` is that of its tree: a forest averages trees of equal weight, and boosting sums weighted ones.
+    """
 
     tree: int
+    weight: float
     node: int
     depth: int
     feature: str | None
@@ -59,16 +63,18 @@ def read_nodes(spark: SparkSession, model: FittedModel) -> list[Node]:
     trees = defaultdict(dict)
     for record in records.toArrow().to_pylist():
         trees[record["tree"]][record["id"]] = record
-    return [node for tree in sorted(trees) for node in _walk(trees[tree], model.features)]
+    weights = getattr(model.regressor, "treeWeights", [1.0])
+    return [node for tree in sorted(trees) for node in _walk(trees[tree], weights[tree], model.features)]
 
 
-def _walk(records: Mapping[int, dict], features: Sequence[str]) -> Iterator[Node]:
+def _walk(records: Mapping[int, dict], weight: float, features: Sequence[str]) -> Iterator[Node]:
     pending = [(records[0], 1, {})]
     while pending:
         record, number, tests = pending.pop()
         feature = features[record["featureIndex"]] if record["leftChild"] >= 0 else None
         yield Node(
             tree=record["tree"],
+            weight=weight,
             node=number,
             depth=number.bit_length() - 1,
             feature=feature,

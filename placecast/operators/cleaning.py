@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placecast.functions.game import rule_breaches
 from placecast.functions.numeric import is_finite, is_missing
 from placecast.schema import IDENTIFIERS, LABEL, MODEL_COLUMNS, SCREENED_OUT, UNUSED_COLUMNS
 
@@ -44,6 +45,12 @@ def incomplete_rows(
     )
 
 
+def implausible_rows(rows: DataFrame, keep: Sequence[str] = IDENTIFIERS) -> DataFrame:
+    """The rows that break a rule of the game, with all their ``reasons``. Cleaning does not look for these."""
+    reasons = F.concat_ws(",", *(F.when(breach, name) for name, breach in rule_breaches().items()))
+    return rows.select(*keep, reasons.alias("reasons")).where("reasons != ''")
+
+
 def require_labels(rows: DataFrame, label: str = LABEL) -> None:
     """Stop the job if a row without a label has slipped through cleaning."""
     unlabelled = rows.where(F.col(label).isNull()).count()

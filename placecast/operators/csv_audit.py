@@ -39,10 +39,10 @@ def is_faulty() -> Column:
     return F.col("line_class").isin(*FAULTS)
 
 
-def file_summary(classified: DataFrame) -> DataFrame:
+def file_summary(classified: DataFrame, file: str = "file_id") -> DataFrame:
     """Per file, whether its header is right and how many of its lines fall in each class."""
     line_class = F.col("line_class")
-    return classified.groupBy("file_id").agg(
+    return classified.groupBy(file).agg(
         F.bool_or(line_class == "header").alias("header_ok"),
         F.count_if(line_class == "blank").alias("n_blank"),
         F.count_if(line_class.isin(*_DATA_CLASSES)).alias("n_rows"),

@@ -64,14 +64,14 @@ def calibration(scored: DataFrame, bins: int = 10, label: str = LABEL) -> DataFr
     """Predicted against actual values in equal bins from 0 to 1. Bins -1 and ``bins`` take the overflow."""
     position = F.greatest(F.lit(-1), F.least(F.floor(F.col(PREDICTION) * bins), F.lit(bins)))
     return (
-        scored.where(F.col(PREDICTION).isNotNull())
-        .groupBy(position.cast("int").alias("bin"))
+        scored.groupBy(position.cast("int").alias("bin"))
         .agg(
             F.count("*").alias("n"),
             F.avg(PREDICTION).alias("mean_prediction"),
             F.avg(label).alias("mean_label"),
             F.sqrt(_mean_squared_error(label)).alias("rmse"),
         )
+        .where("mean_prediction IS NOT NULL")
     )
 
 

@@ -94,15 +94,41 @@ def leaked_rows(rows: DataFrame, held_out: Mapping[str, Column]) -> dict[str, in
     return teams.selectExpr(*leaks).first().asDict()
 
 
-def team_standings(scored: DataFrame) -> DataFrame:
-    """Turn players' predictions into a place and a placement percentile for each team of a match."""
-    teams = _by_team(scored).agg(F.count("*").alias("n_rows"), F.avg(PREDICTION).alias("mean_prediction"))
-    teams = teams.withColumn("score", F.round("mean_prediction", _SCORE_DECIMALS))
+def team_standings(scored: DataFrame, *extras: Column) -> DataFrame:
+    """Turn players' predictions into a place and a placement percentile for each team of a match.
+
+    ``extras`` are further aggregates to report for each team.
+    """
+    teams = _by_team(scored).agg(
+        F.count("*").alias("n_rows"), F.avg(PREDICTION).alias("mean_prediction"), *extras
+    )
+    score = F.round("mean_prediction", _SCORE_DECIMALS)
     n_teams = F.col(GROUP_SIZE)
     percentile = F.when(n_teams > 1, (n_teams - F.col("place")) / (n_teams - 1)).otherwise(1.0)
-    return with_ranks(teams, MATCH, {"place": "score"}).select(
-        MATCH, TEAM, "n_rows", "mean_prediction", "place", percentile.alias("percentile")
+    ranked = with_ranks(teams.withColumn("score", score), MATCH, {"place": "score"})
+    return ranked.select(*teams.columns, "place", percentile.alias("percentile"))
+
+
+def standings_accuracy(scored: DataFrame) -> DataFrame:
+    """The RMSE over players of their own prediction, of their team's mean and of their team's percentile.
+
+    ``scored`` must hold whole matches. The error of a figure that a team shares follows from the mean and
+    variance of its labels, so the standings need not be joined back to the players.
+    """
+    standings = team_standings(
+        scored,
+        F.expr(f"avg(pow({LABEL} - {PREDICTION}, 2))").alias("player"),
+        F.avg(LABEL).alias("mean_label"),
+        F.var_pop(LABEL).alias("label_variance"),
     )
+    mse_in_team = {
+        "player": "player",
+        "team_mean": "label_variance + pow(mean_label - mean_prediction, 2)",
+        "team_percentile": "label_variance + pow(mean_label - percentile, 2)",
+    }
+    errors = (f"sqrt(sum(n_rows * ({mse})) / sum(n_rows)) AS {name}" for name, mse in mse_in_team.items())
+    overall = standings.selectExpr("zeroifnull(sum(n_rows)) AS n", *errors)
+    return overall.unpivot("n", list(mse_in_team), "estimate", "rmse").select("estimate", "n", "rmse")
 
 
 def ranking_accuracy(scored: DataFrame) -> DataFrame:

@@ -28,14 +28,14 @@ TRAINING_TABLE = "training_table"
 log = logging.getLogger(__name__)
 
 
-def audit_files(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Check archived training files line by line, and summarise each file.
+def audit_files(lines: DataFrame, output_dir: str, file: str = "file_id") -> DataFrame:
+    """Check archived training files line by line, and summarise them by the column ``file``.
 
     Faulty lines are stored unchanged as ``quarantine``, with their file, line number and class.
     """
     classified = classify_lines(lines)
     write_table(classified.where(is_faulty()), output_dir, "quarantine")
-    return file_summary(classified)
+    return file_summary(classified, file)
 
 
 def screen_files(spark: SparkSession, training_dir: str, view: str = TRAINING_VIEW) -> DataFrame:

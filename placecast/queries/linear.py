@@ -64,6 +64,12 @@ def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_reports.coefficient_table(spark, _baseline(spark, data_dir))
 
 
+def ridge_feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the baseline's features on a common scale, since a weight per metre is no match for one per kill."""
+    training = moments(keyed_split(usable_stats(spark, data_dir)).train, MODEL_COLUMNS)
+    return linear_reports.effect_table(spark, solve(training), training)
+
+
 def linear_equation(spark: SparkSession, data_dir: str) -> DataFrame:
     """State the baseline as one readable equation."""
     return linear_reports.equation_table(spark, _baseline(spark, data_dir))
@@ -98,6 +104,11 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_studies.forward_selection(folded, CANDIDATES)
 
 
+def linear_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the held-out players' features and label beside the baseline's prediction, as for the trees."""
+    return _scored_holdout(spark, data_dir).select(PLAYER, *MODEL_COLUMNS, PREDICTION)
+
+
 def holdout_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each held-out player's error, plain and in units of the RMSE."""
     residuals = linear_studies.holdout_residuals(usable_stats(spark, data_dir))

@@ -33,6 +33,13 @@ SELECT term, feature_index, weight,
 FROM (SELECT {TERMS}, nullif(unnest(range(-1, 16)), -1)::INTEGER AS feature_index FROM {_BASELINE})
 """
 
+RIDGE_FEATURE_EFFECTS = f"""
+SELECT feature, weights[position] AS weight, stddev, weight * stddev AS effect,
+       row_number() OVER (ORDER BY abs(effect) DESC, position)::INTEGER AS rank
+FROM (SELECT feature, position, stddev_pop(value) AS stddev FROM {melted(sql.TRAINING, FEATURES)} GROUP BY ALL)
+JOIN {_BASELINE} ON true
+"""
+
 LINEAR_EQUATION = f"""
 SELECT string_agg(
     CASE WHEN term = 'intercept' THEN printf('y = %.6f', weight)
@@ -79,6 +86,8 @@ SELECT variant, CASE variant[1:3] WHEN 'dro' THEN 15 WHEN 'add' THEN 17 ELSE 16
 FROM variants LEFT JOIN errors USING (variant)
 """
 
+LINEAR_HOLDOUT_SCORES = f"SELECT id, {', '.join(MODEL_COLUMNS)}, prediction_wp FROM {_ERRORS}"
+
 HOLDOUT_RESIDUALS = f"SELECT id, winplaceperc, prediction_wp, residual, rmse_multiple FROM {_RESIDUALS}"
 
 HOLDOUT_METRICS_BY_MODE = f"""

@@ -47,6 +47,11 @@ def incomplete_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.incomplete_rows(match_stats(spark, data_dir))
 
 
+def implausible_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows whose statistics break the rules of the game, which points to cheats or bad records."""
+    return cleaning.implausible_rows(match_stats(spark, data_dir))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 1,000 rows in a total order, so that everyone looks at the same ones."""
     return profiling.preview(match_stats(spark, data_dir), size=1_000)

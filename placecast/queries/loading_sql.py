@@ -9,7 +9,7 @@ from placecast.queries.inputs_sql import (
     csv_fields,
     each,
 )
-from placecast.schema import MATCH_COLUMNS, MODEL_COLUMNS, NUMERIC_COLUMNS
+from placecast.schema import FEATURES, MATCH_COLUMNS, MODEL_COLUMNS, NUMERIC_COLUMNS
 
 CSV_SCAN_TYPED = f"SELECT * EXCLUDE (file_id) FROM {TRAINING_FILES}"
 
@@ -88,6 +88,20 @@ SELECT id, groupid, matchid,
 FROM match_stats WHERE NOT {IS_COMPLETE}
 """
 
+IMPLAUSIBLE_ROWS_REPORT = f"""
+SELECT id, groupid, matchid, concat_ws(
+    ',',
+    CASE WHEN {each("isinf({name})", FEATURES, " OR ")} THEN 'infinite_value' END,
+    CASE WHEN {each("{name} < 0 AND '{name}' <> 'damagedealt'", FEATURES, " OR ")} THEN 'negative_value' END,
+    CASE WHEN headshotkills > kills AND NOT isnan(headshotkills) THEN 'more_headshots_than_kills' END,
+    CASE WHEN roadkills > kills AND NOT isnan(roadkills) THEN 'more_roadkills_than_kills' END,
+    CASE WHEN killstreaks > kills AND NOT isnan(killstreaks) THEN 'streak_above_kills' END,
+    CASE WHEN kills > 0 AND NOT isnan(kills) AND walkdistance + ridedistance + swimdistance = 0
+         THEN 'kills_without_moving' END
+) AS reasons
+FROM match_stats WHERE reasons <> ''
+"""
+
 PREVIEW_ROWS = "SELECT * FROM match_stats ORDER BY ALL NULLS LAST LIMIT 1000"
 
 MERGE_STAT_CORRECTIONS = f"""

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from placecast.models.linear import fit_ridge
 from placecast.operators import matches
 from placecast.operators.cleaning import finite_rows
+from placecast.operators.splitting import keyed_split
 from placecast.queries.inputs import match_stats, scoring_stats, usable_stats
+from placecast.schema import MATCH
 
 
 def team_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,9 @@ def predicted_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the linear model's predictions into a place for every team of each scored match."""
     model = fit_ridge(usable_stats(spark, data_dir))
     return matches.team_standings(model.score(finite_rows(scoring_stats(spark, data_dir), model.features)))
+
+
+def team_standings_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on held-out matches how much averaging over teams, and ranking them, improves the predictions."""
+    train, test = keyed_split(usable_stats(spark, data_dir), key=MATCH)
+    return matches.standings_accuracy(fit_ridge(train).score(test))

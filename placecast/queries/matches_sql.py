@@ -1,6 +1,6 @@
 """What the queries in ``matches`` return, in DuckDB SQL."""
 
-from placecast.queries.inputs_sql import FULL_FIT, USABLE, scored
+from placecast.queries.inputs_sql import FULL_FIT, USABLE, held_out, ridge_fit, scored
 
 _HAS_TEAM = "matchid IS NOT NULL AND groupid IS NOT NULL"
 
@@ -64,3 +64,21 @@ FROM (
     GROUP BY matchid, groupid
 )
 """
+
+TEAM_STANDINGS_ACCURACY = f"""
+WITH players AS (
+    SELECT *, avg(prediction_wp) OVER (PARTITION BY matchid, groupid) AS team_mean
+    FROM {scored(USABLE, ridge_fit(f"{USABLE} WHERE NOT {held_out('matchid')}"))}
+    WHERE {held_out("matchid")} AND {_HAS_TEAM}
+),
+teams AS (
+    SELECT matchid, groupid,
+           1 - percent_rank() OVER (PARTITION BY matchid ORDER BY round(max(team_mean), 9) DESC) AS percentile
+    FROM players GROUP BY matchid, groupid
+)
+SELECT unnest(['player', 'team_mean', 'team_percentile']) AS estimate, count(*) AS n,
+       unnest([sqrt(avg((winplaceperc - prediction_wp) ** 2)),
+               sqrt(avg((winplaceperc - team_mean) ** 2)),
+               sqrt(avg((winplaceperc - percentile) ** 2))]) AS rmse
+FROM players JOIN teams USING (matchid, groupid)
+"""

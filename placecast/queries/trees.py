@@ -79,12 +79,12 @@ def tree_depth_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nodes of the deep tree, each with the SQL condition that leads to it."""
-    return rules_table(spark, fit_regressor(tree(), usable_stats(spark, data_dir))).drop("tree")
+    return rules_table(spark, fit_regressor(tree(), usable_stats(spark, data_dir))).drop("tree", "weight")
 
 
 def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the nodes of all the forest's trees, each with the SQL condition that leads to it."""
-    return rules_table(spark, fit_regressor(forest(), usable_stats(spark, data_dir))).drop("n")
+    return rules_table(spark, fit_regressor(forest(), usable_stats(spark, data_dir))).drop("weight", "n")
 
 
 def model_text_dump(spark: SparkSession, data_dir: str) -> DataFrame:

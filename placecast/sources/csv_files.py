@@ -22,6 +22,7 @@ from placecast.functions.numeric import quoted
 from placecast.schema import MATCH_SCHEMA
 
 Paths = str | list[str]
+Reader = DataFrameReader | DataStreamReader
 
 # The column that tells which file a row came from, as a URI.
 FILE = "source_file"
@@ -52,9 +53,9 @@ def exact_paths(uris: Sequence[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
 
 
-def _text_fields(reader: DataFrameReader | DataStreamReader, paths: Paths, names: Sequence[str]) -> DataFrame:
+def _text_fields(reader: Reader, paths: Paths, names: Sequence[str], sep: str = ",") -> DataFrame:
     schema = StructType([StructField(name, StringType()) for name in names])
-    return reader.options(**_DIALECT, maxColumns=_MAX_FIELDS, recursiveFileLookup=True).csv(paths, schema)
+    return reader.csv(paths, schema, sep, maxColumns=_MAX_FIELDS, recursiveFileLookup=True, **_DIALECT)
 
 
 def _source_file() -> Column:
@@ -62,10 +63,7 @@ def _source_file() -> Column:
 
 
 def read_declared(
-    reader: DataFrameReader | DataStreamReader,
-    paths: Paths,
-    schema: StructType = MATCH_SCHEMA,
-    with_file: bool = False,
+    reader: Reader, paths: Paths, schema: StructType = MATCH_SCHEMA, sep: str = ",", with_file: bool = False
 ) -> DataFrame:
     """Read files against a schema of strings and doubles, binding fields by position.
 
@@ -80,15 +78,15 @@ def read_declared(
     ]
     if with_file:
         columns.append(_source_file())
-    return _text_fields(reader, paths, schema.names).select(*columns)
+    return _text_fields(reader, paths, schema.names, sep).select(*columns)
 
 
-def read_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_inferred(spark: SparkSession, paths: Paths, sep: str = ",") -> DataFrame:
     """Read files of one unknown layout: names come from the first file's header and types from the data."""
     files = list_files(spark, paths)
     header = spark.read.text(exact_paths(files[:1])).first()
-    names = _header_names(header.value) if header else []
-    fields = _text_fields(spark.read, paths, _positional_names(len(names)))
+    names = _header_names(header.value, sep) if header else []
+    fields = _text_fields(spark.read, paths, _positional_names(len(names)), sep)
     return _with_inferred_types(fields, fields.columns).toDF(*names)
 
 
@@ -120,8 +118,8 @@ def write_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.options(**_DIALECT).csv(path, rows.schema)
 
 
-def _header_names(header: str) -> list[str]:
-    return next(csv.reader([header]))
+def _header_names(header: str, sep: str = ",") -> list[str]:
+    return next(csv.reader([header], delimiter=sep))
 
 
 def _positional_names(count: int) -> list[str]:

@@ -2,21 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placecast.sources.csv_files import FILE, Paths
+from placecast.sources.scratch import materialize
+
 HEADER_LINE = 1
-LINES_PER_PART = 500_000
+
+_MIN_PART_LINES = 10_000
+_MAX_PART_LINES = 1_000_000
+
+
+def archive_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Number the lines of the files under ``paths``. ``file_id`` is a hash of the added column ``FILE``.
+
+    Each block of a file is numbered by the task that reads it, and shifted by the lines in earlier blocks.
+    """
+    blocks = materialize(
+        spark.read.text(paths, recursiveFileLookup=True).selectExpr(
+            f"_metadata.file_path AS {FILE}",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS position",
+            "value AS line",
+        )
+    )
+    up_to_block = Window.partitionBy(FILE).orderBy("block")
+    shifts = (
+        blocks.groupBy(FILE, "block")
+        .agg(F.count("*").alias("n"), F.max("position").alias("last"))
+        .select(FILE, "block", (F.sum("n").over(up_to_block) - F.col("last")).alias("shift"))
+    )
+    return blocks.join(shifts, [FILE, "block"]).selectExpr(
+        f"xxhash64({FILE}) AS file_id", "position + shift AS line_no", "line", FILE
+    )
 
 
 def restore_files(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int = LINES_PER_PART
+    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int | None = None
 ) -> None:
     """Write the archived files into the new folder ``folder``, each under ``file_id=<id>``.
 
     A long file comes back in parts that each begin with its header, so that no task has to write it
     whole. ``subfolders`` names further columns, constant within a file, by which to group the files.
     """
+    if lines_per_part is None:
+        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(even_share, _MIN_PART_LINES), _MAX_PART_LINES)
+
     is_header = F.col("line_no") == HEADER_LINE
     # CSV readers pass over blank lines, and would take the first data line for a header that is blank.
     line = F.when(is_header & (F.trim("line") == ""), '""').otherwise(F.col("line"))

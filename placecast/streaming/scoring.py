@@ -18,8 +18,10 @@ _CURRENT_DDL = (
     f"{PREDICTION} double"
 )
 
-# The table of current predictions is rewritten once the changes waiting beside it reach this share of it.
+# The table of current predictions is rewritten once the changes waiting beside it reach this share of its
+# size, or this number of batches.
 _REWRITE_SHARE = 0.25
+_REWRITE_BATCHES = 200
 
 
 def score_feed(
@@ -53,7 +55,7 @@ class CurrentPredictions:
         """Insert new keys and update changed ones. Only recency decides, so repeating a batch is harmless."""
         self._changes.publish(latest_per_key(scored, PLAYER_IN_MATCH, RECENCY), batch)
         merged, waiting = self._paths()
-        if waiting and self._size(waiting) >= _REWRITE_SHARE * self._size(merged):
+        if len(waiting) >= _REWRITE_BATCHES or self._size(waiting) > _REWRITE_SHARE * self._size(merged):
             self._table.publish(self.read(), batch)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from placecast.schema import MODEL_COLUMNS
 
@@ -61,6 +62,10 @@ def as_pandas(frame):
     return frame.toArrow().to_pandas()
 
 
+def as_spark(spark, frame):
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
 def physical_plan(frame, capsys):
     capsys.readouterr()
     frame.explain()
@@ -83,3 +88,12 @@ def usable_rows(data_dir, columns=MODEL_COLUMNS):
 
 def r2(labels, predictions):
     return 1 - np.mean((labels - predictions) ** 2) / np.var(labels)
+
+
+def tree_predictions(nodes, rows):
+    """Walk each of ``rows`` down one tree that is given as a pandas table of nodes."""
+    reached = np.ones(len(rows), dtype=np.int64)
+    for node in nodes[nodes["feature"].notna()].sort_values("node").itertuples():
+        here = reached == node.node
+        reached[here] = 2 * node.node + (rows[node.feature].to_numpy()[here] > node.threshold)
+    return nodes.set_index("node")["prediction"][reached].to_numpy()

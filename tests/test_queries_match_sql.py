@@ -28,6 +28,7 @@ EXPECTED = {
     loading.schema_profile: loading_sql.SCHEMA_PROFILE,
     loading.null_label_audit: loading_sql.NULL_LABEL_AUDIT,
     loading.incomplete_rows_report: loading_sql.INCOMPLETE_ROWS_REPORT,
+    loading.implausible_rows_report: loading_sql.IMPLAUSIBLE_ROWS_REPORT,
     loading.preview_rows: loading_sql.PREVIEW_ROWS,
     loading.merge_stat_corrections: loading_sql.MERGE_STAT_CORRECTIONS,
     exploration.column_statistics: exploration_sql.COLUMN_STATISTICS,
@@ -45,16 +46,19 @@ EXPECTED = {
     matches.match_overlap_check: matches_sql.MATCH_OVERLAP_CHECK,
     matches.match_ranking_accuracy: matches_sql.MATCH_RANKING_ACCURACY,
     matches.predicted_team_standings: matches_sql.PREDICTED_TEAM_STANDINGS,
+    matches.team_standings_accuracy: matches_sql.TEAM_STANDINGS_ACCURACY,
     preparation.assemble_features: preparation_sql.ASSEMBLE_FEATURES,
     preparation.keyed_split_folds: preparation_sql.KEYED_SPLIT_FOLDS,
     preparation.match_split_comparison: preparation_sql.MATCH_SPLIT_COMPARISON,
     linear.linear_baseline_report: linear_sql.LINEAR_BASELINE_REPORT,
     linear.ridge_coefficients: linear_sql.RIDGE_COEFFICIENTS,
+    linear.ridge_feature_effects: linear_sql.RIDGE_FEATURE_EFFECTS,
     linear.linear_equation: linear_sql.LINEAR_EQUATION,
     linear.ridge_penalty_search: linear_sql.RIDGE_PENALTY_SEARCH,
     linear.ridge_per_mode: linear_sql.RIDGE_PER_MODE,
     linear.feature_ablation: linear_sql.FEATURE_ABLATION,
     linear.holdout_residuals: linear_sql.HOLDOUT_RESIDUALS,
+    linear.linear_holdout_scores: linear_sql.LINEAR_HOLDOUT_SCORES,
     linear.holdout_metrics_by_mode: linear_sql.HOLDOUT_METRICS_BY_MODE,
     linear.calibration_bins: linear_sql.CALIBRATION_BINS,
     linear.worst_predictions: linear_sql.WORST_PREDICTIONS,
