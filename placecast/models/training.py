@@ -23,7 +23,7 @@ T = TypeVar("T")
 
 # Every partition sends its own histograms for every node of a tree. They outweigh the rows of a small
 # partition, so a fit gets as few partitions as keep its cores busy and its tasks short.
-_MIN_PARTITION_ROWS = 25_000
+_MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 5_000_000
 
 # With this many rows for each core, a fit spends its time on rows and gains nothing from company.
@@ -82,9 +82,9 @@ def training_set(
     Rows without a ``FOLD`` column all count as fold 0.
     """
     fold = FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
-    needed = rows.selectExpr(*map(quoted, features), f"double({quoted(label)}) AS {TARGET}", fold)
+    needed = rows.selectExpr(f"double({quoted(label)}) AS {TARGET}", *map(quoted, features), fold)
     # Resampling is seeded per partition, so a partition must come back in the same order if it is lost.
-    ordered = spread(needed).sortWithinPartitions(F.xxhash64(*map(quoted, needed.columns)))
+    ordered = spread(needed).sortWithinPartitions(*map(quoted, needed.columns))
     vectors = assemble(ordered, features).select(VECTOR, TARGET, FOLD).cache()
     try:
         fold_sizes = Counter(dict(vectors.groupBy(FOLD).count().collect()))
