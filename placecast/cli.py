@@ -43,6 +43,11 @@ def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None
     return write_table(result, output_dir, name) if output_dir else result
 
 
+def _sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Run a statement on the views training_rows and holdout_residuals of a folder of Parquet tables."""
+    return linear.ad_hoc_sql(spark, data_dir, statement)
+
+
 def _audit_files(spark: SparkSession, training_dir: str, output_dir: str) -> DataFrame:
     """Check the headers and lines of training files, and copy the faulty lines to a quarantine."""
     return training_files.audit_files(archive_files(spark, training_dir), output_dir, file=FILE)
@@ -113,7 +118,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "stream-accuracy": _with_saved_model(monitoring.track_accuracy),
     "stream-inputs": _monitor_inputs,
     "stream-refresh": refresh.refresh_ridge,
-    "sql": linear.ad_hoc_sql,
+    "sql": _sql,
     "query": _query,
 }
 

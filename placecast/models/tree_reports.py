@@ -1,6 +1,5 @@
 """Tree models explained: what they rely on, how they respond and how sure they are."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +41,17 @@ def partial_dependence(model: FittedModel, rows: DataFrame, grid: Mapping[str, S
 
     Rows are repeated per grid point inside their task, and only the partial means are shuffled.
     """
-    points = [{"feature": feature, "value": value} for feature, values in grid.items() for value in values]
-    point = F.inline(F.from_json(F.lit(json.dumps(points)), "array<struct<feature: string, value: double>>"))
-    fixed = {name: F.when(F.col("feature") == name, F.col("value")).otherwise(F.col(name)) for name in grid}
-    varied = spread(rows.select(*model.features)).select("*", point).withColumns(fixed)
-    return (
-        model.predict(assemble(varied, model.features))
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("n"), F.avg(PREDICTION).alias("mean_prediction"))
-    )
+    points = [(feature, float(value)) for feature, values in grid.items() for value in values]
+    fixed = {feature: F.col(feature) for feature in grid}
+    for index, (feature, value) in enumerate(points):
+        fixed[feature] = F.when(F.col("point") == index, value).otherwise(fixed[feature])
+
+    each_point = F.explode(F.sequence(F.lit(0), F.lit(len(points) - 1)))
+    varied = spread(rows.select(*model.features)).withColumn("point", each_point).withColumns(fixed)
+    means = model.predict(assemble(varied, model.features)).groupBy("point").agg(F.count("*"), F.avg(PREDICTION))
+    found = {index: figures for index, *figures in means.collect()}
+    curves = ((*point, *found.get(index, (0, None))) for index, point in enumerate(points))
+    return small_table(rows.sparkSession, curves, "feature string, value double, n bigint, mean_prediction double")
 
 
 def score_with_spread(forest: FittedModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

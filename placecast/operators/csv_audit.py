@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,11 +11,10 @@ from placecast.schema import MATCH_SCHEMA
 from placecast.sources.line_archive import HEADER_LINE
 
 FAULTS = ("short", "long", "unreadable")
-_DATA_CLASSES = (*FAULTS, "good")
 
 
-def classify_lines(lines: DataFrame, schema: StructType = MATCH_SCHEMA) -> DataFrame:
-    """Add ``line_class``: 'header', 'wrong_header', 'blank', 'good' or one of ``FAULTS``.
+def notable_lines(lines: DataFrame, schema: StructType = MATCH_SCHEMA) -> DataFrame:
+    """All but the good data lines, with ``line_class``: 'header', 'wrong_header', 'blank' or one of ``FAULTS``.
 
     A header must name the schema's columns in order, in any case. Fields bind by position, so a file with
     a wrong header may load without complaint and still put its values in the wrong columns.
@@ -31,20 +30,25 @@ def classify_lines(lines: DataFrame, schema: StructType = MATCH_SCHEMA) -> DataF
         .when(fields > len(schema), "long")
         .otherwise("unreadable")
     )
-    return lines.withColumn("line_class", line_class)
+    return lines.withColumn("line_class", line_class).where("line_class != 'good'")
 
 
-def is_faulty() -> Column:
-    """True for the classified lines that cannot be loaded as they stand."""
-    return F.col("line_class").isin(*FAULTS)
+def file_summary(lines: DataFrame, notable: DataFrame, file: str = "file_id") -> DataFrame:
+    """Per file, whether its header is right and how many of its lines fall in each class.
 
-
-def file_summary(classified: DataFrame, file: str = "file_id") -> DataFrame:
-    """Per file, whether its header is right and how many of its lines fall in each class."""
+    ``notable`` is the ``notable_lines`` of ``lines``. All others are good, so their text is not read again.
+    """
     line_class = F.col("line_class")
-    return classified.groupBy(file).agg(
-        F.bool_or(line_class == "header").alias("header_ok"),
-        F.count_if(line_class == "blank").alias("n_blank"),
-        F.count_if(line_class.isin(*_DATA_CLASSES)).alias("n_rows"),
-        *(F.count_if(line_class == name).alias(f"n_{name}") for name in _DATA_CLASSES),
+    n_good = F.count_if(line_class.isNull()) - F.count(line_class)
+    return (
+        lines.select(file)
+        .unionByName(notable.select(file, line_class), allowMissingColumns=True)
+        .groupBy(file)
+        .agg(
+            F.bool_or(line_class.eqNullSafe("header")).alias("header_ok"),
+            F.count_if(line_class == "blank").alias("n_blank"),
+            (F.count_if(line_class.isin(*FAULTS)) + n_good).alias("n_rows"),
+            *(F.count_if(line_class == fault).alias(f"n_{fault}") for fault in FAULTS),
+            n_good.alias("n_good"),
+        )
     )

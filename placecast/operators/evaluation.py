@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placecast.functions.numeric import varies
 from placecast.operators.layout import spread
+from placecast.operators.ordering import top_rows
 from placecast.operators.profiling import approx_quantiles
 from placecast.schema import LABEL, PREDICTION
 from placecast.settings import SEED
@@ -79,8 +80,7 @@ def worst_predictions(scored: DataFrame, size: int, keys: Sequence[str], label:
     """The ``size`` rows with the largest errors, ranked; ``keys`` identify a row and settle ties."""
     order = [F.abs("residual").desc(), *map(F.asc_nulls_last, (*keys, label, PREDICTION))]
     errors = scored.select(*keys, label, PREDICTION, _residual(label).alias("residual"))
-    worst = errors.orderBy(*order).limit(size)
-    return worst.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    return top_rows(errors, order, size).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def error_margins(scored: DataFrame, coverage: Sequence[float], label: str = LABEL) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact running totals and ranks within groups of any size.
+"""Exact top rows, running totals and ranks, for tables and groups of any size.
 
 A window sends each group through one task. These operators cut the sorted rows into slices instead, so
 that a group holding a third of the table is shared among as many tasks as the rest.
@@ -17,9 +17,18 @@ GROUP_SIZE = "group_size"
 WINDOW_ROWS = 50_000
 
 _MAX_LISTED_GROUPS = 1_000
+_MAX_TOP_TASKS = 8_192
 _SLICE = "slice"
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
+    """The first ``size`` rows in ``order``.
+
+    Every task passes its own first rows to a single one, so a very large scan is given fewer, longer tasks.
+    """
+    return rows.coalesce(_MAX_TOP_TASKS).orderBy(*order).limit(size)
+
+
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and the group's ``total_<amount>``.
 

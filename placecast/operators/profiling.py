@@ -1,4 +1,4 @@
-"""What a table holds, column by column. Every report takes one scan."""
+"""What a table holds, column by column."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placecast.functions.numeric import is_finite, quoted
 from placecast.operators.layout import INDEX, VALUE, melt, merge_lane, one_row_per_column, with_total
+from placecast.operators.ordering import top_rows
 from placecast.sources.tables import small_table
 
 _PROFILE_DDL = (
@@ -99,5 +100,12 @@ def approx_distinct_counts(rows: DataFrame, group: str, keys: Mapping[str, Seque
 
 
 def preview(rows: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` rows by every column in turn, nulls last; the same however the table is stored."""
-    return rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in rows.columns)).limit(size)
+    """The first ``size`` rows by every column in turn, nulls last; the same however the table is stored.
+
+    The first column alone tells how far the slice reaches. As a filter, that bound lets the scan of the
+    other columns skip nearly every row group of a large table.
+    """
+    leading = F.col(quoted(rows.columns[0]))
+    order = [F.asc_nulls_last(quoted(name)) for name in rows.columns]
+    n_filled, bound = top_rows(rows.select(leading), order[:1], size).agg(F.count(leading), F.max(leading)).first()
+    return top_rows(rows.where(leading <= bound) if n_filled == size else rows, order, size)

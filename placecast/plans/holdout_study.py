@@ -1,12 +1,15 @@
-"""Tuning one kind of model and judging it on players that it has never seen."""
+"""Tuning a tree model, judging it on players that it has never seen, and writing down what it learnt."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecast.concurrency import run_concurrently
+from placecast.models.regressors import FittedModel
 from placecast.models.tree_nodes import rules_table
+from placecast.models.tree_reports import text_table
 from placecast.models.tuning import Search, tune
 from placecast.operators.evaluation import accuracy
 from placecast.operators.splitting import Split
@@ -38,3 +41,11 @@ def tune_and_evaluate(search: Search, split: Split, output_dir: str) -> DataFram
         lambda: write_table(result.to_table(spark), output_dir, "cross_validation"),
     ]
     return run_concurrently(spark, outputs)[0]
+
+
+def write_model_texts(spark: SparkSession, models: Mapping[str, FittedModel], output_dir: str) -> DataFrame:
+    """Store each tree model as one file of nested if/else text under ``model_text``, and return the lines."""
+    lines = text_table(spark, models)
+    in_order = lines.repartition("model").sortWithinPartitions("model", "line_no").drop("line_no")
+    in_order.write.mode("overwrite").partitionBy("model").text(f"{output_dir}/model_text")
+    return lines

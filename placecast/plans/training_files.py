@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placecast.models.linear import LinearModel, fit_ridge
 from placecast.models.linear_reports import equation, equation_table
-from placecast.operators.cleaning import (
-    candidate_columns,
-    complete_rows,
-    finite_rows,
-    model_columns,
-    require_labels,
-)
-from placecast.operators.csv_audit import classify_lines, file_summary, is_faulty
+from placecast.operators.cleaning import candidate_columns, complete_rows, finite_rows, model_columns, require_labels
+from placecast.operators.csv_audit import FAULTS, file_summary, notable_lines
 from placecast.operators.evaluation import accuracy, error_bands, with_residuals
 from placecast.operators.screening import correlation_screen
 from placecast.operators.splitting import keyed_split
@@ -33,9 +27,9 @@ def audit_files(lines: DataFrame, output_dir: str, file: str = "file_id") -> Dat
 
     Faulty lines are stored unchanged as ``quarantine``, with their file, line number and class.
     """
-    classified = classify_lines(lines)
-    write_table(classified.where(is_faulty()), output_dir, "quarantine")
-    return file_summary(classified, file)
+    notable = materialize(notable_lines(lines))
+    write_table(notable.where(notable["line_class"].isin(*FAULTS)), output_dir, "quarantine")
+    return file_summary(lines, notable, file)
 
 
 def screen_files(spark: SparkSession, training_dir: str, view: str = TRAINING_VIEW) -> DataFrame:

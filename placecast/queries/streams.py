@@ -14,12 +14,18 @@ from placecast.sources.scratch import scratch_folder
 from placecast.sources.tables import read_table, small_table
 from placecast.streaming import ingest, monitoring, refresh, scoring
 from placecast.streaming.replay import StreamingJob, replay_feed, replay_files
+from placecast.streaming.runtime import session_settings
+
+_RECORDS_PER_PARTITION = 20_000_000
 
 
 def _replay(spark: SparkSession, data_dir: str, job: StreamingJob) -> str:
     """Run ``job`` over the recorded feed, and return its output folder."""
-    output_dir = scratch_folder(spark)
-    replay_feed(read_table(spark, data_dir, "stats_feed"), job, output_dir)
+    records, output_dir = read_table(spark, data_dir, "stats_feed"), scratch_folder(spark)
+    # Every partition opens a state store, and adaptive execution does not merge the partitions of a stream.
+    needed = max(spark.sparkContext.defaultParallelism, records.count() // _RECORDS_PER_PARTITION)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(needed)}):
+        replay_feed(records, job, output_dir)
     return output_dir
 
 

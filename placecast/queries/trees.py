@@ -12,7 +12,7 @@ from placecast.models.tree_depths import depth_curve
 from placecast.models.tree_nodes import rules_table
 from placecast.models.tuning import BOOSTED_SEARCH, FOREST_SEARCH, TREE_SEARCH, Search
 from placecast.operators.splitting import keyed_split
-from placecast.plans.holdout_study import tune_and_evaluate
+from placecast.plans.holdout_study import tune_and_evaluate, write_model_texts
 from placecast.queries.inputs import usable_stats
 from placecast.schema import FEATURES, MATCH, MODEL_COLUMNS, PLAYER
 from placecast.sources.scratch import scratch_folder
@@ -90,7 +90,7 @@ def forest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_text_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the tuned tree and the tuned forest as nested if/else text, one row per line."""
     tuned, _ = tuning.tune([TREE_SEARCH, FOREST_SEARCH], keyed_split(usable_stats(spark, data_dir)).train)
-    return tree_reports.text_table(spark, tuned)
+    return write_model_texts(spark, tuned, scratch_folder(spark))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

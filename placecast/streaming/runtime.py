@@ -1,5 +1,8 @@
 """How every streaming job reads its folder and is started."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -33,10 +36,21 @@ def start(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts; those that the session sets itself prevail.
     defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with session_settings(spark, defaults):
+        return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key, value in defaults.items():
+        for key, value in settings.items():
             spark.conf.set(key, value)
-        return writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
+        yield
     finally:
-        for key in defaults:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -19,6 +19,7 @@ from placecast.models.tree_nodes import read_nodes
 from placecast.models.tuning import FoldError, Search, SearchResult, cross_validate, tune
 from placecast.operators.evaluation import accuracy
 from placecast.operators.splitting import FOLD, keyed_split
+from placecast.plans.holdout_study import write_model_texts
 from placecast.queries.inputs import usable_stats
 from placecast.schema import FEATURES, LABEL, PREDICTION
 from tests.helpers import as_pandas, as_spark, rows_of, tree_predictions, usable_rows
@@ -102,9 +103,12 @@ def test_partial_dependence_equals_overwriting_the_feature(spark, forest, rows):
         assert mean == pytest.approx(votes(spark, forest, table.assign(**{feature: value})).mean())
 
 
-def test_the_text_names_every_split_and_leaf(spark, forest):
-    lines = [line.strip() for _, _, line in rows_of(tree_reports.text_table(spark, {"forest": forest}))]
-    nodes = read_nodes(spark, forest)
+def test_the_written_text_names_every_split_and_leaf(spark, forest, tmp_path):
+    table = write_model_texts(spark, {"forest": forest}, str(tmp_path))
+    (file,) = tmp_path.glob("model_text/model=forest/*.txt")
+    assert file.read_text().splitlines() == [line for _, _, line in rows_of(table)]
+
+    lines, nodes = [line.strip() for line in file.read_text().splitlines()], read_nodes(spark, forest)
     assert [line.split()[1][1:] for line in lines if line.startswith("If")] == [n.feature for n in nodes if n.feature]
     assert [float(line[8:]) for line in lines if "Predict" in line] == [n.prediction for n in nodes if not n.feature]
 

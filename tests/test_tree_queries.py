@@ -138,7 +138,7 @@ TOO_FEW_ROWS = {
     trees.tree_rules: (0, 1, 1),
     trees.model_text_dump: (0, 0, 49),
     trees.feature_importance: (32, 32, 32),
-    trees.partial_dependence: (0, 22, 22),
+    trees.partial_dependence: (22, 22, 22),
     trees.exact_shallow_tree: (0, 1, 1),
     jobs.tree_batch_scores: (166, 166, 166),
     jobs.forest_batch_scores: (166, 166, 166),
