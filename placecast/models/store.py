@@ -29,6 +29,8 @@ def save_model(spark: SparkSession, model: AnyModel, model_dir: str) -> None:
 def load_model(spark: SparkSession, model_dir: str) -> AnyModel:
     """The model that ``save_model`` stored under ``model_dir``."""
     path = f"{model_dir}/model"
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"No model has been saved in {model_dir}")
     if not folders.exists(spark, f"{path}/stages"):
         return LinearModel.from_table(spark.read.parquet(path))
     assembler, *fitted = PipelineModel.load(path).stages

@@ -13,6 +13,7 @@ from placecast.operators.screening import correlation_screen
 from placecast.operators.splitting import keyed_split
 from placecast.plans.views import RESIDUALS_VIEW, TRAINING_VIEW
 from placecast.schema import MODEL_COLUMNS, PLAYER, SCREENED
+from placecast.sources import folders
 from placecast.sources.csv_files import read_declared
 from placecast.sources.scratch import materialize
 from placecast.sources.tables import write_table
@@ -49,9 +50,10 @@ def publish_training_table(
     The table is stored as Parquet under ``output_dir``, so that later jobs need not parse CSV again.
     """
     cleaned = complete_rows(model_columns(read_declared(spark.read, training_dir)))
-    # A temporary view of the same name would hide the table.
+    # The catalog would resolve a relative path against its warehouse, and let a view hide the table.
+    path = folders.absolute(spark, f"{output_dir}/training_table")
     spark.catalog.dropTempView(table)
-    cleaned.write.saveAsTable(table, format="parquet", mode="overwrite", path=f"{output_dir}/training_table")
+    cleaned.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)
     published = spark.table(table)
     require_labels(published)
     return published

@@ -1,7 +1,7 @@
 """Folders of CSV files that each begin with a header.
 
 Spark's reader splits the lines into text fields, and ``functions.csv_text`` decides what is a number. A
-damaged line never fails a job: fields that are empty, absent or unreadable become nulls, and extra fields
+damaged line does not fail a job: fields that are empty, absent or unreadable become nulls, and extra fields
 are ignored.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Collection, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,75 +24,46 @@ from placecast.schema import MATCH_SCHEMA
 Paths = str | list[str]
 Reader = DataFrameReader | DataStreamReader
 
-# The column that tells which file a row came from, as a URI.
+# The column that tells which file a row came from, as a URI, and the SQL that adds it to a scan.
 FILE = "source_file"
+FILE_SQL = f"_metadata.file_path AS {FILE}"
 
 # Quotes inside a field are doubled, and spaces belong to the value.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark fails on a line with more fields than this; its default is within reach of one garbled line.
 _MAX_FIELDS = 1 << 18
 
 
-def list_files(spark: SparkSession, paths: Paths) -> list[str]:
-    """The URIs of all files under ``paths``, in natural order: ``day=9`` comes before ``day=10``."""
-
-    def natural_order(uri: str) -> list[str | int]:
-        pieces = re.split(r"((?:(?<==)-)?\d+)", uri)
-        return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]
-
-    return sorted(spark.read.text(paths, recursiveFileLookup=True).inputFiles(), key=natural_order)
-
-
-def exact_paths(uris: Sequence[str]) -> list[str]:
-    """Turn file URIs into paths for a reader, which would expand any wildcard characters in them."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
-
-
-def _text_fields(reader: Reader, paths: Paths, names: Sequence[str], sep: str = ",") -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return reader.csv(paths, schema, sep, maxColumns=_MAX_FIELDS, recursiveFileLookup=True, **_DIALECT)
-
-
-def _source_file() -> Column:
-    return F.col("_metadata.file_path").alias(FILE)
-
-
 def read_declared(
     reader: Reader, paths: Paths, schema: StructType = MATCH_SCHEMA, sep: str = ",", with_file: bool = False
 ) -> DataFrame:
     """Read files against a schema of strings and doubles, binding fields by position.
 
-    Pass ``spark.read`` for a table or ``spark.readStream`` for a stream. What the headers say is ignored;
-    ``operators.csv_audit`` checks them.
+    Pass ``spark.read`` for a table or ``spark.readStream`` for a stream. A header that names other columns
+    only causes a warning; ``operators.csv_audit`` finds such files beforehand.
     """
     columns = [
-        quoted(field.name)
-        if isinstance(field.dataType, StringType)
-        else parse_number(field.name).alias(field.name)
+        quoted(field.name) if field.dataType == StringType() else parse_number(field.name).alias(field.name)
         for field in schema
     ]
     if with_file:
-        columns.append(_source_file())
+        columns.append(F.expr(FILE_SQL))
     return _text_fields(reader, paths, schema.names, sep).select(*columns)
 
 
 def read_inferred(spark: SparkSession, paths: Paths, sep: str = ",") -> DataFrame:
-    """Read files of one unknown layout: names come from the first file's header and types from the data."""
-    files = list_files(spark, paths)
-    header = spark.read.text(exact_paths(files[:1])).first()
+    """Read files of one unknown layout: names come from the first file's header and types from the data.
+
+    Each column gets the first of ``WIDENING_TYPES`` that fits all its values. Spark's ``inferSchema`` would
+    also guess at booleans, dates and decimals, and has a looser idea of a number.
+    """
+    header = spark.read.text(exact_paths(list_files(spark, paths)[:1])).first()
     names = _header_names(header.value, sep) if header else []
-    fields = _text_fields(spark.read, paths, _positional_names(len(names)), sep)
+    fields = _text_fields(spark.read, paths, _unambiguous(names), sep)
     return _with_inferred_types(fields, fields.columns).toDF(*names)
 
 
-def read_by_name(
-    spark: SparkSession, paths: Paths, names: Sequence[str], as_text: Collection[str] = ()
-) -> DataFrame:
+def read_by_name(spark: SparkSession, paths: Paths, names: Sequence[str], as_text: Collection[str] = ()) -> DataFrame:
     """Read the columns ``names``, wherever each file's header puts them, followed by ``FILE``.
 
     Names match whatever their case, and a column that a file lacks is null. Types are inferred except for
@@ -100,15 +71,11 @@ def read_by_name(
     """
     layouts = []
     for header, layout_paths in _paths_by_header(spark, paths).items():
-        found = [name.lower() for name in _header_names(header)]
-        fields = _positional_names(len(found))
-        columns = [
-            f"{fields[found.index(name.lower())] if name.lower() in found else 'string(NULL)'} {quoted(name)}"
-            for name in names
-        ]
-        text = _text_fields(spark.read, layout_paths, fields).select("*", _source_file())
-        layouts.append(text.selectExpr(*columns, FILE))
-    return _with_inferred_types(reduce(DataFrame.union, layouts), [n for n in names if n not in as_text])
+        found = _unambiguous(_header_names(header))
+        values = (quoted(name.lower()) if name.lower() in found else "string(NULL)" for name in names)
+        columns = (f"{value} AS {quoted(name)}" for value, name in zip(values, names, strict=True))
+        layouts.append(_text_fields(spark.read, layout_paths, found).selectExpr(*columns, FILE_SQL))
+    return _with_inferred_types(reduce(DataFrame.union, layouts), [name for name in names if name not in as_text])
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -118,20 +85,42 @@ def write_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.options(**_DIALECT).csv(path, rows.schema)
 
 
+def list_files(spark: SparkSession, paths: Paths) -> list[str]:
+    """The URIs of all files under ``paths``, in natural order: ``day=9`` comes before ``day=10``."""
+
+    def natural_order(uri: str) -> list[str | int]:
+        pieces = re.split(r"((?:(?<==)-)?\d+)", uri)
+        return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]
+
+    return sorted(spark.read.text(paths, recursiveFileLookup=True).inputFiles(), key=natural_order)
+
+
+def exact_paths(uris: Sequence[str]) -> list[str]:
+    """Turn file URIs into paths for a reader, which would expand any wildcard characters in them."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
+def _text_fields(reader: Reader, paths: Paths, names: Sequence[str], sep: str = ",") -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return reader.csv(paths, schema, sep, maxColumns=_MAX_FIELDS, recursiveFileLookup=True, **_DIALECT)
+
+
 def _header_names(header: str, sep: str = ",") -> list[str]:
     return next(csv.reader([header], delimiter=sep))
 
 
-def _positional_names(count: int) -> list[str]:
-    return [f"field_{position}" for position in range(count)]
+def _unambiguous(names: Sequence[str]) -> list[str]:
+    """Replace the names that are empty or repeat an earlier one, which Spark's reader would refuse."""
+    lowered = [name.lower() for name in names]
+    return [name if name and lowered.index(lowered[at]) == at else f"_c{at}" for at, name in enumerate(names)]
 
 
 def _paths_by_header(spark: SparkSession, paths: Paths) -> dict[str, Paths]:
-    """Group the files by their header, reading only the first block of each."""
+    """Group the files by their header in lower case, reading only the first block of each."""
     headers = (
         spark.read.text(paths, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .select(_source_file(), "value", F.monotonically_increasing_id().alias("position"))
+        .selectExpr(FILE_SQL, "value", "monotonically_increasing_id() AS position")
         .groupBy(FILE)
         .agg(F.lower(F.min_by("value", "position")).alias("header"))
     )

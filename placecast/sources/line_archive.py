@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placecast.sources.csv_files import FILE, Paths
+from placecast.sources.csv_files import FILE, FILE_SQL, Paths
 from placecast.sources.scratch import materialize
 
 HEADER_LINE = 1
@@ -21,7 +21,7 @@ def archive_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """
     blocks = materialize(
         spark.read.text(paths, recursiveFileLookup=True).selectExpr(
-            f"_metadata.file_path AS {FILE}",
+            FILE_SQL,
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS position",
             "value AS line",

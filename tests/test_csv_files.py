@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placecast.functions.csv_text import field_count, parse_number
+from placecast.operators.profiling import schema_profile
 from placecast.plans.training_files import audit_files
 from placecast.sources.csv_files import (
     FILE,
@@ -72,6 +73,15 @@ def test_inference_takes_the_narrowest_type_that_fits_all_files(spark, tmp_path)
     assert rows_of(table.select("Small", "Big")) == [(-(2**31), 2**31), (1, 1)]
 
 
+def test_awkward_header_names_are_kept_as_written(spark, tmp_path):
+    folder = write_files(tmp_path, one=['a.b,,"c, `d`",A.B,a.b', "1,x,2.5,4,5"])
+    table = read_inferred(spark, folder)
+    assert table.columns == ["a.b", "", "c, `d`", "A.B", "a.b"]
+    assert [tuple(row) for row in table.collect()] == [(1, "x", 2.5, 4, 5)]
+    assert [row.column_name for row in schema_profile(table).collect()] == table.columns
+    assert rows_of(read_by_name(spark, folder, ["A.b"]).drop(FILE)) == [(1,)]
+
+
 def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     files = {"one": ["Id,Kills,x", "00123,1,9"], "odd [name] 100%": ["KILLS,id", "2,12e45"], "few": ["id", "7"]}
     table = read_by_name(spark, write_files(tmp_path, **files), ["id", "kills"], as_text=["id"]).drop(FILE)

@@ -77,8 +77,9 @@ def test_publishing_replaces_a_table_or_view_of_the_same_name(spark, tmp_path):
     for count in (3, 2):
         lines = [csv_line(player(random.Random(seed))) for seed in range(count)]
         (tmp_path / "in" / "day.csv").write_text("\n".join(["header", *lines]))
-        publish_training_table(spark, f"{tmp_path}/in", f"{tmp_path}/out", table="players")
+        publish_training_table(spark, f"{tmp_path}/in", os.path.relpath(tmp_path / "out"), table="players")
         assert spark.table("players").count() == count
+        assert spark.read.parquet(f"{tmp_path}/out/training_table").count() == count
 
 
 def test_a_missing_label_stops_the_job(spark, odd_dir):
