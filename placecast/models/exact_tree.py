@@ -14,7 +14,6 @@ from placecast.functions.numeric import quoted
 from placecast.operators.layout import INDEX, VALUE, melt, spread
 from placecast.operators.ordering import running_totals
 from placecast.schema import FEATURES, LABEL
-from placecast.sources.scratch import materialize
 from placecast.sources.tables import small_table
 
 # Gains below this are rounding noise, and so are relative differences between gains.
@@ -36,10 +35,16 @@ def grow_exact_tree(
     A threshold lies midway between two adjacent values. Among equally good splits the first feature wins,
     and then the lowest threshold.
     """
-    rows = materialize(spread(rows.select(*features, label)))
+    cached = spread(rows.select(*features, label)).cache()
+    try:
+        return _describe(cached, _choose_cuts(cached, features, label, max_depth, min_leaf_rows), label)
+    finally:
+        cached.unpersist()
+
+
+def _choose_cuts(rows: DataFrame, features: Sequence[str], label: str, max_depth: int, min_leaf_rows: int) -> _Cuts:
     # Centred labels keep their sums small, so that gains lose no digits to cancellation.
     centred = (F.col(label) - rows.agg(F.avg(label)).first()[0]).alias("centred")
-
     cuts: dict[int, tuple[str, float]] = {}
     for depth in range(max_depth):
         level = rows.withColumn("node", _deepest_node(cuts)).where(F.col("node") >= 2**depth)
@@ -47,7 +52,7 @@ def grow_exact_tree(
         if not best:
             break
         cuts |= {node: (features[index], value) for node, index, value in best}
-    return _describe(rows, cuts, label)
+    return cuts
 
 
 def _deepest_node(cuts: _Cuts) -> Column:

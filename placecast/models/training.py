@@ -67,9 +67,9 @@ class TrainingSet:
 
         Every fit caches its own binned copy of the rows, so when one alone fills the cores they take turns.
         """
-        cores_needed = max(1, math.ceil(self.fold_sizes.total() / _ROWS_PER_CORE))
-        at_once = max(1, min(len(jobs), self.cores // cores_needed))
-        part = replace(self, cores=self.cores // at_once)
+        room = self.cores * _ROWS_PER_CORE // max(self.fold_sizes.total(), 1)
+        at_once = max(1, min(len(jobs), room))
+        part = replace(self, cores=math.ceil(self.cores / at_once))
         return run_concurrently(self.spark, [partial(job, part) for job in jobs], at_once)
 
 
