@@ -26,7 +26,7 @@ def _matches(name: str, pattern: str) -> str:
 def parse_number(name: str) -> Column:
     """The text column as a double, ignoring spaces around it; null where it is no number."""
     text = quoted(name)
-    # Most fields are a single digit, which the cast alone judges rightly and much faster.
+    # Most fields are a single digit, which the cast alone gets right, and much faster.
     return F.expr(f"if(octet_length({text}) = 1 OR {_matches(name, _NUMBER)}, try_cast({text} AS double), NULL)")
 
 
@@ -39,7 +39,8 @@ def narrowest_type(name: str) -> Column:
         .otherwise(WIDENING_TYPES.index("double"))
     )
     return (
-        F.when(F.expr(_matches(name, _INTEGER)), whole_number_type)
+        F.when((F.octet_length(text) == 1) & text.between("0", "9"), WIDENING_TYPES.index("int"))
+        .when(F.expr(_matches(name, _INTEGER)), whole_number_type)
         .when(F.expr(_matches(name, _NUMBER)), WIDENING_TYPES.index("double"))
         .when(text.isNotNull(), WIDENING_TYPES.index("string"))
     )

@@ -22,7 +22,7 @@ from placecast.sources.tables import small_table
 
 
 class DepthError(NamedTuple):
-    """A tree of at most ``max_depth``, judged on the rows it was fitted on and on those left out."""
+    """A tree of at most ``max_depth``, measured on the rows it was fitted on and on those left out."""
 
     max_depth: int
     n_train: int
@@ -47,7 +47,7 @@ def depth_curve(
 
 
 def errors_by_depth(training: TrainingSet, depths: Sequence[int], test_fold: int) -> list[DepthError]:
-    """Fit one tree without ``test_fold``, and judge it as cut off at each of ``depths``."""
+    """Fit one tree without ``test_fold``, and measure it as cut off at each of ``depths``."""
     n_test = training.fold_sizes[test_fold]
     n_train = training.fold_sizes.total() - n_test
     tree = training.fit(regressors.tree(max(depths)), without_fold=test_fold).regressor

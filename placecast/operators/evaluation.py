@@ -38,7 +38,7 @@ def accuracy(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> D
 
 
 def with_residuals(scored: DataFrame, rmse: float | None, label: str = LABEL) -> DataFrame:
-    """Add ``residual``, positive where the prediction is too low, and the same as ``rmse_multiple``."""
+    """Add ``residual``, positive where the prediction is too low, and ``rmse_multiple``: that over ``rmse``."""
     residual = _residual(label)
     multiple = F.lit(0.0) if rmse == 0 else residual / F.lit(rmse).cast("double")
     return scored.withColumns({"residual": residual, "rmse_multiple": multiple})

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from placecast.operators.layout import spread
 from placecast.operators.upserts import latest_per_key, replace_by_key
 from placecast.schema import MATCH_COLUMNS, PLAYER_IN_MATCH, RECENCY, RECORD
 from placecast.sources.scratch import materialize
@@ -10,7 +11,7 @@ from placecast.sources.snapshots import SnapshotTable
 
 def start_table(matches: DataFrame, table_dir: str) -> None:
     """Store match rows as the table that corrections are merged into; none has a ``record_id`` yet."""
-    rows = matches.selectExpr(*MATCH_COLUMNS, f"bigint(NULL) AS {RECORD}")
+    rows = spread(matches).selectExpr(*MATCH_COLUMNS, f"bigint(NULL) AS {RECORD}")
     SnapshotTable(matches.sparkSession, table_dir).publish(rows)
 
 

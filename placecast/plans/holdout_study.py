@@ -1,4 +1,4 @@
-"""Tuning a tree model, judging it on players that it has never seen, and writing down what it learnt."""
+"""Tuning a tree model, testing it on players that it has never seen, and writing down what it learnt."""
 
 import logging
 from collections.abc import Mapping

@@ -21,7 +21,8 @@ class ResumableScoring:
 
     A wave first writes its predictions, and then publishes the list of its files under ``finished``. Only
     waves with a published list are ever read, and the next run writes over a wave that has none. So each
-    line is scored exactly once, wherever a run stops. One run at a time may use an output folder.
+    line is scored exactly once, wherever a run stops. Runs that share an output folder must take turns,
+    and should be given the same saved model.
     """
 
     def __init__(self, spark: SparkSession, model_dir: str, scoring_dir: str, output_dir: str) -> None:

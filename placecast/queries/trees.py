@@ -1,4 +1,4 @@
-"""Trees and forests: tuning them, judging them and reading them."""
+"""Trees and forests: tuning them, testing them and reading them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

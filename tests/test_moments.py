@@ -1,6 +1,10 @@
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from placecast.operators.moments import Moments, moments, moments_by
@@ -43,3 +47,12 @@ def test_summaries_add_up_and_survive_storage(rows):
     total = Moments.empty(COLUMNS) + first + Moments.of(COLUMNS, values[:, 1:]) + Moments.empty(COLUMNS)
     assert total.n == len(rows)
     np.testing.assert_allclose(total.covariance(["c", "a"]), rows[["c", "a"]].cov(ddof=0))
+
+
+def test_the_code_that_tasks_run_needs_no_copy_of_the_package(tmp_path):
+    task = cloudpickle.dumps(Moments.of)
+    script = (
+        "import pickle, sys, numpy; sys.modules['placecast'] = None; "
+        "print(pickle.load(sys.stdin.buffer)(['a'], numpy.ones((1, 4))).n)"
+    )
+    assert subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path).strip() == b"4"

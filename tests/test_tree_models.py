@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import CrossValidator
 
 from placecast.functions.hashing import is_held_out
-from placecast.models import regressors, tree_reports
+from placecast.models import comparison, regressors, tree_reports
 from placecast.models.exact_tree import grow_exact_tree
 from placecast.models.regressors import TARGET
 from placecast.models.store import load_model, save_model
@@ -22,7 +22,7 @@ from placecast.operators.splitting import FOLD, keyed_split
 from placecast.plans.holdout_study import write_model_texts
 from placecast.queries.inputs import usable_stats
 from placecast.schema import FEATURES, LABEL, PREDICTION
-from tests.helpers import as_pandas, as_spark, rows_of, tree_predictions, usable_rows
+from tests.helpers import as_pandas, as_spark, r2, rows_of, tree_predictions, usable_rows
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,41 @@ def test_the_first_setting_wins_unless_another_is_better(errors, best):
     assert SearchResult(search, measured).best == best
 
 
+def test_losing_the_cached_rows_does_not_change_a_forest(spark, rows):
+    small_forest = regressors.forest(trees=3, max_depth=3)
+    with training_set(rows.repartition(5, "id")) as training:
+        from_cache = training.fit(small_forest)
+        training.vectors.unpersist(blocking=True)
+        recomputed = training.fit(small_forest)
+    assert read_nodes(spark, recomputed) == read_nodes(spark, from_cache)
+
+
+def test_importance_is_the_share_of_the_squared_error_removed(spark, rows, forest):
+    models = {"tree": fit_regressor(regressors.tree(6), rows), "forest": forest}
+    table = as_pandas(tree_reports.importance_table(spark, models)).set_index(["model", "feature"])
+    for name, model in models.items():
+        nodes = {(node.tree, node.node): node for node in read_nodes(spark, model)}
+        removed = pd.DataFrame(0.0, sorted({tree for tree, _ in nodes}), FEATURES)
+        for (tree, number), child in nodes.items():
+            if parent := nodes.get((tree, number // 2)):
+                removed.loc[tree, parent.feature] += child.n * (child.prediction - parent.prediction) ** 2
+        shares = removed.div(removed.sum(axis=1), axis=0).mean()
+        assert dict(table["importance"][name]) == pytest.approx(dict(shares))
+
+
+def test_models_are_compared_and_banded_by_their_own_errors(rows, forest):
+    models = {"stump": fit_regressor(regressors.tree(1), rows), "forest": forest, "twin": forest}
+    board = {row.model: row for row in comparison.leaderboard(models, rows).collect()}
+    bands = as_pandas(comparison.error_bands_by_model(models, rows)).set_index(["model", "band"])
+    assert {name: row.rank for name, row in board.items()} == {"forest": 1, "twin": 2, "stump": 3}
+    for name, model in models.items():
+        scored = as_pandas(model.score(rows))
+        errors = (scored[LABEL] - scored[PREDICTION]).abs()
+        rmse = np.sqrt(np.mean(errors**2))
+        assert (board[name].rmse, board[name].r2) == pytest.approx((rmse, r2(scored[LABEL], scored[PREDICTION])))
+        assert dict(bands["n"][name]) == dict((1 + (errors > rmse) + (errors > 2 * rmse)).value_counts())
+
+
 def test_a_forests_spread_is_that_of_its_listed_trees(spark, forest, rows):
     scored = as_pandas(tree_reports.score_with_spread(forest, forest.score(rows, "own"), [*FEATURES, "own"]))
     each = votes(spark, forest, scored)

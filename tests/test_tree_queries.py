@@ -128,6 +128,27 @@ def test_batch_scoring_keeps_every_row_and_scores_the_finite_ones(spark, sample_
     assert joined[PREDICTION].mean() == pytest.approx(rows[LABEL].mean(), abs=0.05)
 
 
+@pytest.mark.parametrize(
+    "query", [trees.tuned_tree_holdout, trees.tuned_forest_holdout, trees.boosted_trees_holdout], ids=by_name
+)
+def test_tuned_models_learn_from_odd_rows(spark, odd_dir, query):
+    result, keys = as_pandas(query(spark, odd_dir)), ["id", LABEL]
+    assert same_rows(result[keys], usable_rows(odd_dir).query("held_out")[keys])
+    # The median, since a few of the made-up labels are far out of range.
+    error_of_a_constant = (result[LABEL] - result[LABEL].median()).abs().median()
+    assert (result[LABEL] - result[PREDICTION]).abs().median(skipna=False) < error_of_a_constant / 2
+
+
+@pytest.mark.parametrize("query", [jobs.tree_batch_scores, jobs.forest_batch_scores], ids=by_name)
+def test_odd_rows_get_a_prediction_in_range_or_none(spark, odd_dir, query):
+    keys, result = list(IDENTIFIERS), as_pandas(query(spark, odd_dir))
+    table = pd.read_parquet(f"{odd_dir}/scoring_stats.parquet")
+    table["scored"] = np.isfinite(table[list(FEATURES)]).all(axis=1)
+    for figure in result.columns.drop(keys):
+        assert same_rows(result[keys].assign(scored=result[figure].notna()), table[[*keys, "scored"]])
+    assert result[PREDICTION].dropna().between(*usable_rows(odd_dir)[LABEL].agg(["min", "max"])).all()
+
+
 # Result sizes when match_stats has no row, only a held-out row, or only a training row.
 TOO_FEW_ROWS = {
     trees.tree_grid_search: (6, 6, 6),
