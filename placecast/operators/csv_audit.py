@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from placecast.functions.csv_text import field_count, fits_schema
 from placecast.schema import MATCH_SCHEMA
-from placecast.sources.line_archive import HEADER_LINE
+from placecast.sources.line_archive import HEADER_LINE, numbered_from_header
 
 FAULTS = ("short", "long", "unreadable")
 
@@ -30,7 +30,7 @@ def notable_lines(lines: DataFrame, schema: StructType = MATCH_SCHEMA) -> DataFr
         .when(fields > len(schema), "long")
         .otherwise("unreadable")
     )
-    return lines.withColumn("line_class", line_class).where("line_class != 'good'")
+    return numbered_from_header(lines).withColumn("line_class", line_class).where("line_class != 'good'")
 
 
 def file_summary(lines: DataFrame, notable: DataFrame, file: str = "file_id") -> DataFrame:

@@ -66,6 +66,7 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str], label: str = LABE
     rank_corr = F.expr(
         "try_divide(sum(n * x_rank * y_rank), sqrt(sum(n * x_rank * x_rank) * sum(n * y_rank * y_rank)))"
     )
+    # A frequent value has at most one cell per distinct label; adaptive execution splits what skew remains.
     summary = (
         cells.join(x_ranks, [INDEX, "x"])
         .join(y_ranks, [INDEX, "y"])

@@ -34,9 +34,9 @@ def melted(table: str, names: Iterable[str]) -> str:
 
 
 def csv_fields(archive: str) -> str:
-    """A subquery that adds to each line of a line archive the list of its unquoted ``fields``."""
+    """A subquery that numbers each file's lines from 1, and adds the list of their unquoted ``fields``."""
     return f"""(
-    SELECT *, list_transform(
+    SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS line_no, line, list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda f: nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
     ) AS fields

@@ -1,4 +1,4 @@
-"""Raw CSV files archived as a table of ``(file_id, line_no, line)``; line 1 of a file is its header."""
+"""Raw CSV files archived as a table of ``(file_id, line_no, line)``; a file's first line is its header."""
 
 from collections.abc import Sequence
 
@@ -38,6 +38,18 @@ def archive_files(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
+def numbered_from_header(lines: DataFrame) -> DataFrame:
+    """Shift the line numbers of any file whose first line is not ``HEADER_LINE``.
+
+    Headers can then be found with a filter. Such files are rare, so normally no line is joined or shuffled.
+    """
+    shifts = lines.groupBy("file_id").agg((HEADER_LINE - F.min("line_no")).alias("shift")).where("shift != 0")
+    if shifts.isEmpty():
+        return lines
+    shifted = F.col("line_no") + F.zeroifnull("shift")
+    return lines.join(shifts, "file_id", "left").withColumn("line_no", shifted).select(*lines.columns)
+
+
 def restore_files(
     lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int | None = None
 ) -> None:
@@ -54,7 +66,9 @@ def restore_files(
     # CSV readers pass over blank lines, and would take the first data line for a header that is blank.
     line = F.when(is_header & (F.trim("line") == ""), '""').otherwise(F.col("line"))
     part = F.floor((F.col("line_no") - HEADER_LINE) / lines_per_part)
-    parted = lines.select(*subfolders, "file_id", part.alias("part"), "line_no", line.alias("line"))
+    parted = numbered_from_header(lines).select(
+        *subfolders, "file_id", part.alias("part"), "line_no", line.alias("line")
+    )
 
     later_parts = parted.where(F.col("line_no") > lines_per_part).select("file_id", "part").distinct()
     repeated_headers = parted.where(is_header).drop("part").join(later_parts, "file_id")

@@ -15,7 +15,7 @@ class SnapshotTable:
     """Numbered versions under one folder, for one writer and any number of readers.
 
     A version counts only once its marker file is written, so a job that stops midway leaves the previous
-    version in force. Old versions stay until their owner or a storage lifecycle rule expires them.
+    version in force. Old versions are never removed, so the versions can also serve as a log of batches.
     """
 
     spark: SparkSession

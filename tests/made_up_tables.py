@@ -77,7 +77,8 @@ def _file(rng, file_id, names, count):
         lines += ["", "   ", header, "export stopped", whole + ",", whole + ",0" * 25_000, whole[:30]]
         lines.append(",".join(f'"{field}"' for field in whole.split(",")))
         rng.shuffle(lines)
-    return [{"file_id": file_id, "line_no": n, "line": line} for n, line in enumerate([header, *lines], 1)]
+    step = 10 if file_id == 10 else 1
+    return [{"file_id": file_id, "line_no": n * step, "line": line} for n, line in enumerate([header, *lines], 1)]
 
 
 def _files(rng, names):

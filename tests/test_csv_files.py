@@ -18,7 +18,7 @@ from placecast.sources.csv_files import (
     read_inferred,
     write_csv,
 )
-from placecast.sources.line_archive import archive_files, file_id_of, restore_files
+from placecast.sources.line_archive import archive_files, file_id_of, numbered_from_header, restore_files
 from placecast.sources.tables import read_table, small_table
 from tests.helpers import physical_plan, rows_of
 
@@ -129,4 +129,5 @@ def test_faulty_lines_are_quarantined_unchanged(spark, odd_dir, tmp_path):
 
     counts = rows_of(quarantine.groupBy("line_class").count())
     assert counts == list(zip(("long", "short", "unreadable"), summary.first(), strict=True))
-    assert quarantine.drop("line_class").exceptAll(lines).isEmpty()
+    assert quarantine.drop("line_class").exceptAll(numbered_from_header(lines)).isEmpty()
+    assert quarantine.select("file_id", "line").exceptAll(lines.select("file_id", "line")).isEmpty()
