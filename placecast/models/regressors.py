@@ -21,10 +21,16 @@ TARGET = "label"
 _MIN_GAIN = 1e-12
 
 
-def tree(max_depth: int = max(settings.TREE_DEPTHS), max_bins: int = settings.MAX_BINS) -> Estimator:
+def tree(
+    max_depth: int = max(settings.TREE_DEPTHS), max_bins: int = settings.MAX_BINS, min_leaf_rows: int = 1
+) -> Estimator:
     """A regression tree: splits lower the squared error, and a leaf predicts its mean label."""
     return DecisionTreeRegressor(
-        maxDepth=max_depth, maxBins=max_bins, minInfoGain=_MIN_GAIN, seed=settings.SEED
+        maxDepth=max_depth,
+        maxBins=max_bins,
+        minInstancesPerNode=min_leaf_rows,
+        minInfoGain=_MIN_GAIN,
+        seed=settings.SEED,
     )
 
 

@@ -44,14 +44,15 @@ def with_residuals(scored: DataFrame, rmse: float | None, label: str = LABEL) ->
     return scored.withColumns({"residual": residual, "rmse_multiple": multiple})
 
 
-def error_bands(scored: DataFrame, overall: Row, label: str = LABEL) -> DataFrame:
+def error_bands(scored: DataFrame, overall: Row, label: str = LABEL, edges: Sequence[float] = (1, 2)) -> DataFrame:
     """Count the predictions within one RMSE of the label (band 1), within two (2) and beyond (3).
 
-    ``overall`` is the ``accuracy`` of all of ``scored``. Its figures are repeated on every row.
+    ``edges`` sets those multiples. ``overall`` is the ``accuracy`` of all of ``scored``, and its figures are
+    repeated on every row.
     """
     n_test, rmse, r2 = F.lit(overall.n), F.lit(overall.rmse).cast("double"), F.lit(overall.r2).cast("double")
     error = F.abs(_residual(label))
-    band = F.when(error <= rmse, 1).when(error <= 2 * rmse, 2).otherwise(3)
+    band = 1 + sum(F.when(error <= edge * rmse, 0).otherwise(1) for edge in edges)
     return scored.groupBy(band.alias("band")).agg(
         n_test.cast("bigint").alias("n_test"),
         F.count("*").alias("n"),

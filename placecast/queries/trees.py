@@ -39,6 +39,11 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_search(spark, data_dir, TREE_SEARCH)
 
 
+def tree_leaf_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the deep tree's least rows per leaf, to see how much of its error is overfitting."""
+    return _grid_search(spark, data_dir, Search("tree", tree, "min_leaf_rows", (100, 20, 1)))
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the forest at each bin count, and report every fold's error and the chosen count."""
     return _grid_search(spark, data_dir, FOREST_SEARCH)

@@ -27,6 +27,8 @@ def test_band_edges_belong_to_the_inner_band(spark):
     rows = scored(spark, *((error, 0.0) for error in (0.0, 1, -1, 1.0001, 2, -2, 2.0001)))
     bands = evaluation.error_bands(rows, Row(n=7, rmse=1.0, r2=None))
     assert rows_of(bands.select("band", "n")) == [(1, 3), (2, 3), (3, 1)]
+    halves = evaluation.error_bands(rows, Row(n=7, rmse=1.0, r2=None), edges=[0.5])
+    assert rows_of(halves.select("band", "n")) == [(1, 1), (2, 6)]
 
 
 def test_predictions_outside_the_range_share_two_bins(spark):

@@ -41,14 +41,14 @@ def votes(spark, model, table):
 
 
 def test_one_deep_fit_gives_the_errors_of_separate_fits(rows):
-    train, test = keyed_split(rows)
-    for point in depth_curve(rows, is_held_out("id"), depths=[0, 1, 4, 7, 20]).collect():
-        model = fit_regressor(regressors.tree(point.max_depth), train)
-        assert point.n_leaves == (model.regressor.numNodes + 1) // 2
-        assert point.train_rmse == pytest.approx(accuracy(model.score(train)).first().rmse, abs=1e-7)
-        if point.max_depth <= 4:
-            # Deeper nodes are so small that several splits tie, and either fit may pick another one.
-            assert point.test_rmse == pytest.approx(accuracy(model.score(test)).first().rmse)
+    curve = depth_curve(rows, is_held_out("id"), depths=[0, 1, 4, 7, 20]).collect()
+    with training_set(rows.withColumn(FOLD, is_held_out("id").cast("int"))) as training:
+        for point in curve:
+            model = training.fit(regressors.tree(point.max_depth), without_fold=1)
+            train, test = sorted(accuracy(model.predict(training.vectors), [FOLD], TARGET).collect())
+            assert point.n_leaves == (model.regressor.numNodes + 1) // 2
+            assert (point.n_train, point.n_test) == (train.n, test.n)
+            assert (point.train_rmse, point.test_rmse) == pytest.approx((train.rmse, test.rmse), abs=1e-7)
 
 
 def test_cross_validation_agrees_with_mllibs(rows):
@@ -60,7 +60,7 @@ def test_cross_validation_agrees_with_mllibs(rows):
     )
     with training_set(keyed_split(rows).train) as training:
         (result,) = cross_validate([search], training)
-        theirs = validator.fit(training.vectors).avgMetrics
+        theirs = validator.fit(training.vectors.coalesce(1)).avgMetrics
     assert len(search.trials()) == 3
     assert [result.mean_rmse(depth) for depth in search.settings] == pytest.approx(theirs)
 

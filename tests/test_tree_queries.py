@@ -56,6 +56,13 @@ def test_grid_searches_report_every_fold_and_mark_the_best(spark, sample_dir, ro
     assert list(result["is_best"]) == list(result["mean_rmse"] == result["mean_rmse"].min())
 
 
+def test_larger_leaves_curb_the_deep_trees_overfitting(spark, data_dir):
+    result, train = as_pandas(trees.tree_leaf_size_search(spark, data_dir)), usable_rows(data_dir)
+    sizes = result.groupby("min_leaf_rows")
+    assert dict(sizes["n_validation"].sum()) == dict.fromkeys([1, 20, 100], (~train["held_out"]).sum())
+    assert sizes["rmse"].mean()[20] < sizes["rmse"].mean()[1]
+
+
 def test_models_are_ranked_on_the_same_rows(spark, sample_dir, rows):
     result = as_pandas(trees.model_comparison(spark, sample_dir)).set_index("model")
     baseline = linear.holdout_metrics_by_mode(spark, sample_dir).where("mode = 'all'").first()
