@@ -39,13 +39,15 @@ def score_texts(
     rare_sums = rare.groupBy("number").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_logs")
     )
-    count_logs = F.col("listed_logs") + F.zeroifnull("rare_logs")
+    n_known = F.col("n_listed") + F.zeroifnull("n_rare")
+    unknown_logs = (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
+    count_logs = F.col("listed_logs") + F.zeroifnull("rare_logs") + unknown_logs
     all_mass = model.total_tokens + SMOOTHING * (model.distinct_tokens + 1)
     score = count_logs + F.col("context_logs")
     return scored.join(rare_sums, "number", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_listed") + F.zeroifnull("n_rare")).alias("n_known"),
+        n_known.alias("n_known"),
         (count_logs - F.col("n_tokens") * math.log10(all_mass)).alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
