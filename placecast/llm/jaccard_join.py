@@ -92,7 +92,8 @@ def keep_one_per_class(
     rows = documents.select(packed(), key.alias("key"))
     surplus = classes.where("doc_id != class_id").selectExpr("struct(doc_id, bigint(NULL) AS salt) AS key")
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row")[text_column].asc_nulls_last()))
-    return unpacked(rows.join(surplus, "key", "left_anti").withColumn("place", place).where("place = 1 OR key.doc_id IS NULL"))
+    numbered = rows.join(surplus, "key", "left_anti").withColumn("place", place)
+    return unpacked(numbered.where("place = 1 OR key.doc_id IS NULL"))
 
 
 def _digest(text_column: str) -> Column:
@@ -115,9 +116,9 @@ def _routes(texts: DataFrame, block_texts: int) -> DataFrame:
     # A bucket goes by its smallest member, so that the buckets of one group mostly make one home.
     homes = members.groupBy("doc_id").agg(
         F.min(F.struct(-F.col("members"), "leader"))["leader"].alias("home"),
-        F.greatest(F.max("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_texts)).alias("load"),
+        F.greatest(F.max("n_shingles"), F.lit(_BLOCK_SHINGLES // block_texts)).alias("load"),
     )
-    pieces = materialize(homes.groupBy("home").agg(F.ceil(F.sum(F.col("load").cast("decimal(20, 9)"))).alias("pieces")))
+    pieces = materialize(homes.groupBy("home").agg(F.ceil(F.sum("load") / _BLOCK_SHINGLES).alias("pieces")))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "pieces"))
     blocks = homes.join(pieces, "home").select("doc_id", block.alias("block"))
 
@@ -144,8 +145,8 @@ def _verified(candidates: DataFrame, shingle_words: int, threshold: float) -> Da
 
         links = np.zeros(len(ids), np.int64)
         np.add.at(links, ends, copies[other_ends])
-        found = {"digest": tile["digest"], "doc_id": ids, "links": links, "root": _least_connected(ids, ends, other_ends)}
-        return pa.table(found).filter(links > 0)
+        roots = _least_connected(ids, ends, other_ends)
+        return pa.table({"digest": tile["digest"], "doc_id": ids, "links": links, "root": roots}).filter(links > 0)
 
     dealt = candidates.withColumn("partner", F.explode("partners")).select(
         F.least("block", "partner").alias("low"),

@@ -127,7 +127,8 @@ def _arrange_units(counts: DataFrame, listed: pa.Table, classes: int) -> tuple[U
 
     # Each group also holds one unknown token, which stands for all that were never seen.
     group_mass = np.full(groups, SMOOTHING)
-    for group, mass in counts.mapInArrow(group_masses, "group bigint, mass double").groupBy("group").sum("mass").collect():
+    partial_masses = counts.mapInArrow(group_masses, "group bigint, mass double")
+    for group, mass in partial_masses.groupBy("group").sum("mass").collect():
         group_mass[group] += mass
     mass = np.concatenate([own["n"].to_numpy() + SMOOTHING, group_mass])
     order = np.argsort(-mass, kind="stable")

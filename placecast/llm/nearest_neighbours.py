@@ -211,10 +211,10 @@ def _by_shard(layout: CellLayout, queries: pa.RecordBatch, cells: np.ndarray, bo
 def _rerank(dimensions: int, neighbours: int, entries: pa.Table, visits: pa.Table) -> pa.Table:
     """Each visiting query's best entries among its cells of one shard."""
     entries = entries.sort_by("cell")
-    ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["vector"], dimensions)
-    query_ids = visits["query_id"].to_numpy()
+    ids, cells, query_ids = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), visits["query_id"].to_numpy()
+    vectors, query_vectors = _matrix(entries["vector"], dimensions), _matrix(visits["vector"], dimensions)
     best, best_scores = [], []
-    for own, query, wanted in zip(query_ids, _matrix(visits["vector"], dimensions), visits["cells"].to_numpy(), strict=True):
+    for own, query, wanted in zip(query_ids, query_vectors, visits["cells"].to_numpy(), strict=True):
         starts = np.searchsorted(cells, wanted)
         rows = ragged.ranges(starts, np.searchsorted(cells, wanted, side="right") - starts)
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.

@@ -44,7 +44,8 @@ class Quantiser:
         before it in either rank, so a heap need only hold the next cell of each row that was begun.
         """
         first, second = np.array_split(query, 2)
-        (rows, row_distances), (columns, column_distances) = _ranked(-self.first @ first), _ranked(-self.second @ second)
+        rows, row_distances = _ranked(-(self.first @ first))
+        columns, column_distances = _ranked(-(self.second @ second))
         size = len(columns)
         frontier = [(row_distances[0] + column_distances[0], 0, 0)]
         while frontier:

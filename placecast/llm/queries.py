@@ -32,7 +32,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
-# Weights at the start, middle and end of training, with means of 5, 2 and 1: the mix starts broad and ends even.
+# Weights at the start, middle and end of training, with means of 5, 2 and 1: the mix evens out towards the end.
 SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.5, 0.5, 2.5))
 
 SHARDS = 40
@@ -52,7 +52,8 @@ def source_schedules(documents: DataFrame) -> DataFrame:
     sources = documents.select("source").distinct().withColumn("n", F.lit(1))
     numbered = running_totals(sources, [], F.asc_nulls_last("source"), ["n"])
     schedules = F.array(*(F.lit(list(schedule)) for schedule in SCHEDULES))
-    return numbered.select("source", schedules[((F.col("running_n") - 1) % len(SCHEDULES)).cast("int")].alias("schedule"))
+    turn = ((F.col("running_n") - 1) % len(SCHEDULES)).cast("int")
+    return numbered.select("source", schedules[turn].alias("schedule"))
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ def moved_rows(documents: DataFrame, shards: int, new_shards: int, key: str = "d
 
     When shards are appended, these are just the rows of the new shards. Nothing is shuffled.
     """
-    rows = documents.select(packed(), shard_of(key, shards).alias("shard"), shard_of(key, new_shards).alias("new_shard"))
+    before, after = shard_of(key, shards), shard_of(key, new_shards)
+    rows = documents.select(packed(), before.alias("shard"), after.alias("new_shard"))
     return unpacked(rows.where("shard != new_shard"), "shard", "new_shard")
 
 
