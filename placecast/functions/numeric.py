@@ -15,10 +15,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def finite_sql(*names: str) -> str:
+    """The SQL of ``is_finite``."""
+    tests = " AND ".join(f"abs(double({quoted(name)})) < double('Infinity')" for name in names)
+    return f"coalesce({tests}, false)"
+
+
 def is_finite(*names: str) -> Column:
     """True where none of the columns is null, NaN or infinite; never null, so it is safe to negate."""
-    tests = " AND ".join(f"abs(double({quoted(name)})) < double('Infinity')" for name in names)
-    return F.expr(f"coalesce({tests}, false)")
+    return F.expr(finite_sql(*names))
 
 
 def finite_or_null(name: str) -> Column:

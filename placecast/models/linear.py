@@ -9,10 +9,10 @@ from dataclasses import astuple, dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placecast.functions.numeric import is_finite, quoted
+from placecast.functions.numeric import finite_sql, quoted
 from placecast.operators.moments import Moments, moments
 from placecast.schema import FEATURES, LABEL, PREDICTION
 from placecast.settings import RIDGE_PENALTY
@@ -43,16 +43,16 @@ class LinearModel:
         """The intercept and the named weights, as rows for ``TERMS_DDL``."""
         return [(INTERCEPT, self.intercept), *zip(self.features, self.weights, strict=True)] if self.n else []
 
-    def prediction(self) -> Column:
-        """The unclamped prediction; null where a feature is not finite."""
+    def prediction_sql(self) -> str:
+        """The unclamped prediction as a SQL expression; null where a feature is not finite."""
         if not self.n:
-            return F.lit(None).cast("double")
+            return "double(NULL)"
         products = (f"{weight!r}D * {quoted(name)}" for name, weight in self.terms()[1:])
-        return F.when(is_finite(*self.features), F.expr(" + ".join([f"{self.intercept!r}D", *products])))
+        return f"if({finite_sql(*self.features)}, {' + '.join([f'{self.intercept!r}D', *products])}, NULL)"
 
     def score(self, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add the prediction to every row."""
-        return rows.withColumn(output, self.prediction())
+        return rows.withColumn(output, F.expr(self.prediction_sql()))
 
     def rmse(self, rows: Moments, label: str = LABEL) -> float | None:
         """The model's RMSE on the summarised rows, without reading them again; None if it is undefined."""
@@ -61,8 +61,10 @@ class LinearModel:
         # A residual is a linear combination of the columns, so its mean and variance follow from theirs.
         columns, combination = [*self.features, label], np.array([*self.weights, -1.0])
         bias = self.intercept + combination @ rows.means(columns)
-        variance = combination @ rows.covariance(columns) @ combination
-        return float(np.sqrt(max(variance, 0) + bias**2))
+        parts = combination * rows.deviations(columns)
+        largest = np.abs(parts).max() or 1.0
+        variance = (parts / largest) @ rows.correlations(columns) @ (parts / largest)
+        return float(np.hypot(largest * np.sqrt(max(variance, 0)), bias))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The whole model as one row."""
@@ -74,11 +76,23 @@ class LinearModel:
         return cls(**table.first().asDict())
 
 
+@dataclass(frozen=True)
+class LinearRegressor:
+    """The settings of ``solve``, to be fitted or tuned wherever an MLlib regressor can be."""
+
+    penalty: float = RIDGE_PENALTY
+    l1_share: float = 0.0
+
+    def fit(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL) -> LinearModel:
+        """Fit in one scan of ``rows``, whose features and label must be finite."""
+        return solve(moments(rows, [*features, label]), features, label, self.penalty, self.l1_share)
+
+
 def fit_ridge(
     rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, penalty: float = RIDGE_PENALTY
 ) -> LinearModel:
     """Fit the linear baseline in one scan of ``rows``, whose features and label must be finite."""
-    return solve(moments(rows, [*features, label]), features, label, penalty)
+    return LinearRegressor(penalty).fit(rows, features, label)
 
 
 def solve(
@@ -97,15 +111,13 @@ def solve(
     The intercept is free. Constant features weigh 0, and so do all features if the label is constant.
     """
     columns = [*features, label]
-    covariance, means = training.covariance(columns), training.means(columns)
-    sd = np.sqrt(covariance.diagonal())
+    correlations, sd, means = training.correlations(columns), training.deviations(columns), training.means(columns)
     used = np.flatnonzero(sd[:-1])
 
     weights = np.zeros(len(features))
     if sd[-1] and used.size:
-        correlations = covariance[np.ix_(used, used)] / np.outer(sd[used], sd[used])
-        system = correlations + penalty * (1 - l1_share) / sd[-1] * np.eye(used.size)
-        target = covariance[used, -1] / sd[used]
+        system = correlations[np.ix_(used, used)] + penalty * (1 - l1_share) / sd[-1] * np.eye(used.size)
+        target = correlations[used, -1] * sd[-1]
         if l1_share:
             weights[used] = _coordinate_descent(system, target, penalty * l1_share) / sd[used]
         else:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 def effect_table(spark: SparkSession, model: LinearModel, training: Moments) -> DataFrame:
     """Rank the features by ``effect``: how far one standard deviation of each moves the prediction."""
-    sd = np.sqrt(training.covariance(model.features).diagonal())
+    sd = training.deviations(model.features)
     effects = zip(model.features, model.weights, sd, model.weights * sd, strict=True) if model.n else ()
     ranked = enumerate(sorted(effects, key=lambda row: -abs(row[-1])), start=1)
     ddl = "feature string, weight double, stddev double, effect double, rank int"

@@ -1,7 +1,7 @@
 """Saving a model of either kind with its feature names, and loading it in another job."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import SparkSession
 
 from placecast.models.linear import LinearModel
@@ -14,16 +14,21 @@ AnyModel = LinearModel | FittedModel
 def save_model(spark: SparkSession, model: AnyModel, model_dir: str) -> None:
     """Store ``model`` under ``model_dir``, in place of one saved there earlier.
 
-    A linear model becomes one row of Parquet. Any other becomes a standard Spark ML pipeline, which can
-    also be used without this package.
+    Its folder ``model`` is a standard Spark ML pipeline, which finds the features by name and adds ``prediction``
+    without this package. A linear model is a SQL stage there, and also keeps its ``terms`` as a table.
     """
     path = f"{model_dir}/model"
-    if isinstance(model, LinearModel):
-        model.to_table(spark).write.mode("overwrite").parquet(path)
-        return
-    assembler = VectorAssembler(inputCols=list(model.features), outputCol=VECTOR)
-    stages = [assembler] if model.regressor is None else [assembler, model.regressor]
+    is_linear = isinstance(model, LinearModel)
+    # The linear stage predicts null for a missing feature, whereas a tree would guess.
+    on_missing = "keep" if is_linear else "error"
+    stages = [VectorAssembler(inputCols=list(model.features), outputCol=VECTOR, handleInvalid=on_missing)]
+    if is_linear:
+        stages.append(SQLTransformer(statement=f"SELECT *, {model.prediction_sql()} AS prediction FROM __THIS__"))
+    elif model.regressor is not None:
+        stages.append(model.regressor)
     PipelineModel(stages).write().overwrite().save(path)
+    if is_linear:
+        model.to_table(spark).write.parquet(f"{path}/terms")
 
 
 def load_model(spark: SparkSession, model_dir: str) -> AnyModel:
@@ -31,7 +36,13 @@ def load_model(spark: SparkSession, model_dir: str) -> AnyModel:
     path = f"{model_dir}/model"
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"No model has been saved in {model_dir}")
-    if not folders.exists(spark, f"{path}/stages"):
-        return LinearModel.from_table(spark.read.parquet(path))
+    if folders.exists(spark, f"{path}/terms"):
+        return LinearModel.from_table(spark.read.parquet(f"{path}/terms"))
     assembler, *fitted = PipelineModel.load(path).stages
     return FittedModel(assembler.getInputCols(), fitted[0] if fitted else None)
+
+
+def regressor_folder(spark: SparkSession, model_dir: str) -> str:
+    """Where ``save_model`` put the pipeline's last stage."""
+    stages = f"{model_dir}/model/stages"
+    return f"{stages}/{folders.children(spark, stages)[-1]}"

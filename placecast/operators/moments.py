@@ -26,10 +26,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOMENTS_DDL = "n bigint, mean array<double>, low array<double>, high array<double>, scatter array<double>"
 
+# Products of values up to 2 to this power can be summed over any table without overflow.
+_SAFE_EXPONENT = 400
+
+
+def _units(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Per column, the power of two that brings its values into the safe range: 1 for all but absurd ones."""
+    return np.ldexp(1.0, np.maximum(np.frexp(np.maximum(-low, high))[1] - _SAFE_EXPONENT, 0))
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """A summary of ``n`` rows. ``scatter`` holds the sums of products of deviations from ``mean``."""
+    """A summary of ``n`` rows.
+
+    ``scatter`` holds the sums of products of deviations from ``mean``, in units that follow from ``low`` and ``high``.
+    """
 
     columns: tuple[str, ...]
     n: int
@@ -47,11 +58,12 @@ class Moments:
     @classmethod
     def of(cls, columns: Sequence[str], values: np.ndarray) -> Self:
         """The summary of a non-empty block of data, in which ``values[i]`` is column ``i``."""
-        mean = values.mean(axis=1)
-        centred = values - mean[:, None]
-        return cls(
-            tuple(columns), values.shape[1], mean, values.min(axis=1), values.max(axis=1), centred @ centred.T
-        )
+        low, high = values.min(axis=1), values.max(axis=1)
+        units = _units(low, high)
+        centred = values / units[:, None]
+        mean = centred.mean(axis=1)
+        centred -= mean[:, None]
+        return cls(tuple(columns), values.shape[1], mean * units, low, high, centred @ centred.T)
 
     @classmethod
     def from_record(cls, columns: Sequence[str], record: Any) -> Self:
@@ -68,26 +80,34 @@ class Moments:
         """The summary of both sets of rows, by the pairwise update of Chan, Golub and LeVeque (1979)."""
         if not self.n or not other.n:
             return self if self.n else other
-        n = self.n + other.n
-        shift = other.mean - self.mean
-        return type(self)(
-            self.columns,
-            n,
-            self.mean + shift * (other.n / n),
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-            self.scatter + other.scatter + np.outer(shift, shift) * (self.n * other.n / n),
-        )
+        n, low, high = self.n + other.n, np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        units = _units(low, high)
+        shift = other.mean / units - self.mean / units
+        scatter = self._scatter_in(units) + other._scatter_in(units) + np.outer(shift, shift) * (self.n * other.n / n)
+        return type(self)(self.columns, n, (self.mean / units + shift * (other.n / n)) * units, low, high, scatter)
 
     def means(self, names: Sequence[str]) -> np.ndarray:
         """The means of the columns ``names``; that of a constant column is exactly its value."""
         return np.clip(self.mean, self.low, self.high)[self._positions(names)]
 
-    def covariance(self, names: Sequence[str]) -> np.ndarray:
-        """The population covariance matrix of ``names``; exactly 0 wherever a column is constant."""
+    def deviations(self, names: Sequence[str]) -> np.ndarray:
+        """The population standard deviations of ``names``; exactly 0 for a constant column."""
+        spreads = np.sqrt(self.scatter.diagonal() / max(self.n, 1)) * _units(self.low, self.high)
+        return (spreads * (self.low < self.high))[self._positions(names)]
+
+    def correlations(self, names: Sequence[str]) -> np.ndarray:
+        """The correlation matrix of ``names``; exactly 0 wherever a column is constant."""
         positions = self._positions(names)
-        varies = (self.low < self.high)[positions]
-        return self.scatter[np.ix_(positions, positions)] * np.outer(varies, varies) / max(self.n, 1)
+        lengths = np.where(self.deviations(names) > 0, np.sqrt(self.scatter.diagonal()[positions]), np.inf)
+        return self.scatter[np.ix_(positions, positions)] / np.outer(lengths, lengths)
+
+    def covariance(self, names: Sequence[str]) -> np.ndarray:
+        """The population covariance matrix of ``names``. Unlike its two factors, it can overflow."""
+        return self.correlations(names) * np.outer(self.deviations(names), self.deviations(names))
+
+    def _scatter_in(self, units: np.ndarray) -> np.ndarray:
+        ratios = _units(self.low, self.high) / units
+        return self.scatter * np.outer(ratios, ratios)
 
     def _positions(self, names: Sequence[str]) -> list[int]:
         return [self.columns.index(name) for name in names]

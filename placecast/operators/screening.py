@@ -79,10 +79,9 @@ def rank_correlations(rows: DataFrame, columns: Sequence[str], label: str = LABE
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two of ``columns``, which must be finite."""
     summary = moments(rows, columns)
-    covariance = summary.covariance(columns)
-    sd = np.sqrt(covariance.diagonal())
+    correlations, sd = summary.correlations(columns), summary.deviations(columns)
     entries = (
-        (a, b, summary.n, np.clip(covariance[i, j] / sd[i] / sd[j], -1, 1) if sd[i] and sd[j] else None)
+        (a, b, summary.n, np.clip(correlations[i, j], -1, 1) if sd[i] and sd[j] else None)
         for (i, a), (j, b) in combinations(enumerate(columns), 2)
     )
     return small_table(rows.sparkSession, entries, "column_a string, column_b string, n bigint, corr double")

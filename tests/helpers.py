@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import uuid
 
 import duckdb
 import numpy as np
@@ -13,10 +14,10 @@ from placecast.schema import MODEL_COLUMNS
 TABLES = ("match_stats", "scoring_stats", "match_lines", "scoring_lines", "stats_feed")
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=TABLES):
     """Run DuckDB SQL over a data folder's tables, and return an Arrow table."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             # Loaded whole, because filters pushed into a Parquet scan overlook NaN.
             connection.read_parquet(f"{data_dir}/{table}.parquet").create(table)
         return connection.sql(sql).to_arrow_table()
@@ -33,6 +34,8 @@ def _order(value):
 
 
 def _same(left, right):
+    if isinstance(left, list) and isinstance(right, list):
+        return len(left) == len(right) and all(map(_same, left, right))
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-10) or (math.isnan(left) and math.isnan(right))
     return left == right
@@ -72,6 +75,21 @@ def physical_plan(frame, capsys):
     return capsys.readouterr().out
 
 
+def records_read(spark, job):
+    """How many input records all the tasks of ``job`` read, as Spark's listener counted them."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def hash_of(prefix, key):
     return int(hashlib.md5(f"{prefix}20583761:{key or ''}".encode()).hexdigest()[:8], 16)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from placecast.models.linear import solve
 from placecast.operators.moments import Moments, moments, moments_by
 from tests.helpers import as_spark
 
@@ -41,6 +42,17 @@ def test_a_constant_column_has_no_variance_at_all(spark, rows):
     assert summary.means(["same"]).tolist() == [0.1]
 
 
+@pytest.mark.parametrize("huge", [1e200, -1.7e308])
+def test_a_huge_value_is_fitted_like_its_column_scaled_down(spark, rows, huge):
+    spoiled = rows.assign(a=[huge, *rows["a"][1:]])
+    summary = moments(as_spark(spark, spoiled).repartition(3), COLUMNS)
+    scaled = Moments.of(COLUMNS, spoiled.assign(a=spoiled["a"] / huge)[COLUMNS].to_numpy().T)
+    model, expected = solve(summary, ["a", "b"], "c"), solve(scaled, ["a", "b"], "c")
+    assert model.n == len(rows)
+    assert [model.weights[0] * huge, model.weights[1]] == pytest.approx(expected.weights)
+    assert model.rmse(summary, "c") == pytest.approx(expected.rmse(scaled, "c"))
+
+
 def test_summaries_add_up_and_survive_storage(rows):
     values = rows[COLUMNS].to_numpy().T
     first = Moments.from_record(COLUMNS, Moments.of(COLUMNS, values[:, :1]).to_record())
