@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,23 @@ def replace_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     """
     untouched = target.join(updates.select(*keys), list(keys), "left_anti")
     return untouched.unionByName(updates.select(*target.columns)).select(*target.columns)
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """Like ``replace_by_key`` for each key's latest change, unless the target's row is more recent than that.
+
+    Only the changes are aggregated. If they are a small stored table, the target is not shuffled either: it is
+    read once whole, and once for just the keys and recency of the rows that changed.
+    """
+
+    def versions(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select(*(F.col(key).alias(prefix + key) for key in keys), F.struct(*recency).alias(prefix))
+
+    def is_outranked(by: str, comparison: str) -> Column:
+        same_key = " AND ".join(f"{key} = {by}{key}" for key in keys)
+        return F.expr(f"{same_key} AND struct({', '.join(recency)}) {comparison} {by}")
+
+    kept = target.join(versions(changes, "change_"), is_outranked("change_", "<="), "left_anti")
+    touched = versions(target.join(changes.select(*keys), list(keys), "left_semi"), "stored_")
+    fresh = latest_per_key(changes, keys, recency).join(touched, is_outranked("stored_", "<"), "left_anti")
+    return kept.unionByName(fresh)

@@ -1,27 +1,32 @@
 """Folding the feed's new rows, late labels and recounts into the stored training table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from placecast.operators.layout import spread
-from placecast.operators.upserts import latest_per_key, replace_by_key
-from placecast.schema import MATCH_COLUMNS, PLAYER_IN_MATCH, RECENCY, RECORD
-from placecast.sources.scratch import materialize
-from placecast.sources.snapshots import SnapshotTable
+from placecast.schema import MATCH_COLUMNS, MATCH_SCHEMA, PLAYER_IN_MATCH, RECENCY, RECORD
+from placecast.sources.keyed_table import KeyedTable
+
+
+def corrected_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored match rows, each with the ``sent_at`` and ``record_id`` of the record that it came from."""
+    ddl = f"{MATCH_SCHEMA.toDDL()}, sent_at timestamp_ntz, {RECORD} bigint"
+    return KeyedTable(spark, table_dir, ddl, PLAYER_IN_MATCH, RECENCY)
 
 
 def start_table(matches: DataFrame, table_dir: str) -> None:
-    """Store match rows as the table that corrections are merged into; none has a ``record_id`` yet."""
-    rows = spread(matches).selectExpr(*MATCH_COLUMNS, f"bigint(NULL) AS {RECORD}")
-    SnapshotTable(matches.sparkSession, table_dir).publish(rows)
+    """Store match rows as the table that corrections are merged into; none has a record yet."""
+    rows = spread(matches).selectExpr(*MATCH_COLUMNS, "NULL::timestamp_ntz AS sent_at", f"bigint(NULL) AS {RECORD}")
+    corrected_table(matches.sparkSession, table_dir).replace(rows)
 
 
 def merge_corrections(records: DataFrame, table_dir: str) -> DataFrame:
-    """Let the most recent of ``records`` for each player and match replace their rows, or be added.
+    """Let the most recent record of each player and match replace their rows, or be added; return the table.
 
-    The result is published as a new version and returned. Until then, and if the job stops midway, readers
-    see the earlier version. Merging the same records again changes nothing.
+    A record never replaces a more recent one from an earlier merge, so feeds may be merged in any order and
+    more than once. If the job stops midway, readers see the table as it was.
     """
-    table = SnapshotTable(records.sparkSession, table_dir)
-    updates = materialize(latest_per_key(records, PLAYER_IN_MATCH, RECENCY))
-    table.publish(replace_by_key(table.read(), updates, PLAYER_IN_MATCH))
-    return table.read()
+    table = corrected_table(records.sparkSession, table_dir)
+    if not table.exists():
+        raise FileNotFoundError(f"No table has been started in {table_dir}")
+    table.upsert(records.select(*MATCH_COLUMNS, *RECENCY))
+    return table.read().drop("sent_at")

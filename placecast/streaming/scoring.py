@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placecast.models.store import AnyModel
-from placecast.operators.upserts import latest_per_key
 from placecast.schema import MATCH, PLAYER, PLAYER_IN_MATCH, PREDICTION, RECENCY, RECORD, TEAM
-from placecast.sources import folders
-from placecast.sources.snapshots import SnapshotTable
-from placecast.sources.tables import read_parts
+from placecast.sources.keyed_table import KeyedTable
 from placecast.streaming import runtime
 from placecast.streaming.feed import first_deliveries, read_feed
 
@@ -18,11 +15,6 @@ _CURRENT_DDL = (
     f"{PREDICTION} double"
 )
 
-# The table of current predictions is rewritten once the changes waiting beside it reach this share of its
-# size, or this number of batches.
-_REWRITE_SHARE = 0.25
-_REWRITE_BATCHES = 200
-
 
 def score_feed(
     spark: SparkSession, feed_dir: str, output_dir: str, model: AnyModel, every: str | None = None
@@ -38,41 +30,11 @@ def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(_SCORES_DDL).parquet(f"{output_dir}/predictions")
 
 
-class CurrentPredictions:
-    """The stored table of each player's prediction per match, from their most recent record.
-
-    Parquet cannot be updated in place, and rewriting a large table for a small batch would make every batch
-    as slow as the table is long. So a batch is stored under ``changes``, and merged into ``table`` when
-    enough has gathered. ``read`` applies the changes that are still waiting.
-    """
+class CurrentPredictions(KeyedTable):
+    """The stored table of each player's prediction per match, from their most recent record."""
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._spark = spark
-        self._table = SnapshotTable(spark, f"{output_dir}/table")
-        self._changes = SnapshotTable(spark, f"{output_dir}/changes")
-
-    def upsert(self, scored: DataFrame, batch: int) -> None:
-        """Insert new keys and update changed ones. Only recency decides, so repeating a batch is harmless."""
-        self._changes.publish(latest_per_key(scored, PLAYER_IN_MATCH, RECENCY), batch)
-        merged, waiting = self._paths()
-        if len(waiting) >= _REWRITE_BATCHES or self._size(waiting) > _REWRITE_SHARE * self._size(merged):
-            self._table.publish(self.read(), batch)
-
-    def read(self) -> DataFrame:
-        """One row per match and player."""
-        merged, waiting = self._paths()
-        rows = read_parts(self._spark, merged + waiting, _CURRENT_DDL)
-        return latest_per_key(rows, PLAYER_IN_MATCH, RECENCY) if waiting else rows
-
-    def _paths(self) -> tuple[list[str], list[str]]:
-        """The folder of the merged table, if there is one, and those of the batches that came after it."""
-        last = self._table.latest()
-        if last is None:
-            return [], list(map(self._changes.path, self._changes.versions()))
-        return [self._table.path(last)], list(map(self._changes.path, self._changes.versions(after=last)))
-
-    def _size(self, paths: list[str]) -> int:
-        return sum(folders.size_in_bytes(self._spark, path) for path in paths)
+        super().__init__(spark, output_dir, _CURRENT_DDL, PLAYER_IN_MATCH, RECENCY)
 
 
 def upsert_predictions(

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -11,16 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from placecast.models.linear import LinearModel, fit_ridge
+from placecast.operators.drift import known_ranges
 from placecast.queries import streams_sql
-from placecast.queries.inputs import usable_stats
-from placecast.schema import PREDICTION
+from placecast.queries.inputs import match_stats, usable_stats
+from placecast.schema import FEATURES, PREDICTION
 from placecast.sources.csv_files import FILE
 from placecast.sources.line_archive import file_id_of
 from placecast.sources.snapshots import SnapshotTable
 from placecast.sources.tables import read_table
 from placecast.streaming import ingest, monitoring, refresh, scoring
 from placecast.streaming.replay import replay_feed, replay_files
-from tests.helpers import assert_same_table, rows_of, run_sql
+from tests.helpers import assert_same_table, physical_plan, rows_of, run_sql
 from tests.made_up_tables import SCHEMAS, player
 
 KILLS = LinearModel(["kills"], [1.0], [0.0], intercept=0.0, n=1)
@@ -72,6 +74,13 @@ def test_a_batch_that_runs_twice_counts_once(spark, odd_dir, tmp_path, job, read
     assert_same_table(read(spark, str(tmp_path)).toArrow(), run_sql(expected, odd_dir))
 
 
+def test_the_input_monitor_counts_a_repeated_batch_once(spark, odd_dir, tmp_path):
+    job = partial(monitoring.monitor_inputs, ranges=known_ranges(match_stats(spark, odd_dir), FEATURES))
+    replay_feed(read_table(spark, odd_dir, "stats_feed"), crashing(job), str(tmp_path), deliveries=2)
+    figures = monitoring.daily_figures(spark, str(tmp_path)).read()
+    assert_same_table(figures.toArrow(), run_sql(streams_sql.STREAM_INPUT_MONITOR, odd_dir))
+
+
 def test_the_refreshed_model_counts_a_repeated_batch_once(spark, odd_dir, tmp_path):
     feed = read_table(spark, odd_dir, "stats_feed")
     replay_feed(feed, crashing(refresh.refresh_ridge), str(tmp_path), deliveries=2)
@@ -87,7 +96,7 @@ def test_files_of_a_repeated_batch_are_loaded_once(spark, odd_dir, tmp_path):
     assert_same_table(summary.toArrow(), run_sql(streams_sql.STREAM_INGEST_FILES, odd_dir))
 
 
-def test_small_batches_update_the_table_without_rewriting_it(spark, tmp_path):
+def test_small_batches_update_the_table_without_rewriting_it(spark, tmp_path, capsys):
     feed, output = tmp_path / "feed", str(tmp_path / "out")
     batches = [
         [(number, 5, f"p{number}", 1.0) for number in range(5_000)],
@@ -103,6 +112,8 @@ def test_small_batches_update_the_table_without_rewriting_it(spark, tmp_path):
     changed = current.where("record_id > 9000").select("id", PREDICTION)
     assert rows_of(changed) == [("new", 2), ("p0", 2), ("p2", None)]
     assert SnapshotTable(spark, f"{output}/table").versions() == [0]
+    untouched_rows = physical_plan(current, capsys).split("FileScan")[0]
+    assert "LeftAnti" in untouched_rows and not re.search("Exchange|Aggregate|Sort", untouched_rows)
 
 
 def test_a_running_job_takes_files_of_any_age_and_keeps_its_state_on_disk(spark, tmp_path):
