@@ -10,7 +10,9 @@ from tests.helpers import rows_of
 from tests.llm.made_up_corpus import prose, texts_table, with_clashing_columns
 
 QUESTION = "Mara buys 12 kg of flour for $30 and gives 5 kg to Odell. How many kg of flour does Mara have left?"
-CHANGED = "Ines buys 7.5 pounds of flour for €9 and gives two pounds to Ravi. How many pounds of flour does Ines have left?"
+CHANGED = (
+    "Ines buys 7.5 pounds of flour for €9 and gives two pounds to Ravi. How many pounds of flour does Ines have left?"
+)
 CASES = {
     QUESTION: [(1, "verbatim")],
     QUESTION.upper().replace(" ", "!!\n"): [(1, "verbatim")],
@@ -34,7 +36,8 @@ CASES = {
 @pytest.fixture(scope="module")
 def items(spark):
     rows = [(1, QUESTION), (1, QUESTION), (2, "What is 17 times 3?"), (3, "Yes indeed"), (4, None)]
-    rows += [(5, " ".join(map(str, range(20)))), (None, prose(8, 30)), (6, prose(6, 60_000)[-200:]), (7, prose(10, 40, "cc"))]
+    rows += [(5, " ".join(map(str, range(20)))), (None, prose(8, 30))]
+    rows += [(6, prose(6, 60_000)[-200:]), (7, prose(10, 40, "cc"))]
     return with_clashing_columns(small_table(spark, rows, "item_id bigint, text string"))
 
 

@@ -36,7 +36,8 @@ def test_blockwise_viterbi_finds_the_best_total(penalty, labels):
     path = np.repeat(chosen, np.diff(edges))
     assert set(bounds) <= set(edges)
     for start, end in pairwise(bounds):
-        total = scores[np.arange(start, end), path[start:end]].sum() - penalty * np.count_nonzero(np.diff(path[start:end]))
+        switches = np.count_nonzero(np.diff(path[start:end]))
+        total = scores[np.arange(start, end), path[start:end]].sum() - penalty * switches
         assert total == best_total(scores[start:end], penalty)
 
 

@@ -52,7 +52,8 @@ def test_clustered_vectors_reach_the_recall_from_a_small_part_of_the_index(spark
     index = build_index(table, centroids=64, sample_rows=2_000, shard_rows=500)
     candidates = candidates_for_recall(index, 10)
     assert candidates < 600
-    assert recall(rows_of(search(index, table.where("vec_id % 20 = 0"), 10, candidates)), brute_force(vectors, 10)) > 0.9
+    found = rows_of(search(index, table.where("vec_id % 20 = 0"), 10, candidates))
+    assert recall(found, brute_force(vectors, 10)) > 0.9
 
 
 def test_unusable_rows_take_no_part(spark):

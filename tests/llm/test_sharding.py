@@ -48,10 +48,12 @@ def test_a_frequent_key_shares_a_shard_but_not_a_task(spark):
 
 
 def test_written_shards_keep_the_order_of_a_stored_table(spark, tmp_path, configure):
-    spark.range(3_000, numPartitions=5).toDF("doc_id").write.option("parquet.block.size", 1024).parquet(f"{tmp_path}/in")
+    in_order = spark.range(3_000, numPartitions=5).toDF("doc_id")
+    in_order.write.option("parquet.block.size", 1024).parquet(f"{tmp_path}/in")
     configure("spark.sql.files.maxPartitionBytes", "1k")
     write_shards(assign_shards(spark.read.parquet(f"{tmp_path}/in"), 3, order=stored_order()), f"{tmp_path}/out")
-    shards = [pd.concat(map(pd.read_parquet, sorted(folder.glob("*.parquet")))) for folder in tmp_path.glob("out/shard=*")]
+    files = [sorted(folder.glob("*.parquet")) for folder in tmp_path.glob("out/shard=*")]
+    shards = [pd.concat(map(pd.read_parquet, names)) for names in files]
     assert sum(map(len, shards)) == 3_000
     for shard in shards:
         assert list(shard["slot"]) == list(range(len(shard))) and shard["doc_id"].is_monotonic_increasing

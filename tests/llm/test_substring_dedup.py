@@ -27,7 +27,7 @@ def brute_force(documents, window):
 
 
 def results_of(table):
-    return Counter((*row[:4], tuple(place for span in row.removed for place in range(*span))) for row in table.collect())
+    return Counter((*row[:4], tuple(at for span in row.removed for at in range(*span))) for row in table.collect())
 
 
 @pytest.mark.parametrize("width", [50, 60_000, 30_000_000])
@@ -37,7 +37,7 @@ def test_the_merged_sketch_misses_no_repeat_and_a_wide_one_adds_few(width):
     pieces = pa.concat_tables([sketch.pieces(block, hashes) for block, hashes in enumerate(items)])
     stripes = set(pieces["stripe"].to_pylist())
     answers = pa.concat_tables([sketch.merge(pieces.filter(pc.field("stripe") == stripe)) for stripe in stripes])
-    flagged = [sketch.may_repeat(hashes, answers.filter(pc.field("block") == block)) for block, hashes in enumerate(items)]
+    flagged = [sketch.may_repeat(hashes, answers.filter(pc.field("block") == at)) for at, hashes in enumerate(items)]
 
     _, numbers, counts = np.unique(items.ravel(), return_inverse=True, return_counts=True)
     assert np.concatenate(flagged)[counts[numbers] > 1].all()
