@@ -1,11 +1,14 @@
 """Predict players' finishing places from end-of-match statistics.
 
-Folders may be on any file system that Spark can read. Reports are shown on the console.
+Folders may be on any file system that Spark can read. A result that is stored is previewed on the console, and
+one that is not is printed whole.
 """
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +19,10 @@ from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH
 from placecast.operators.cleaning import finite_rows
 from placecast.operators.drift import known_ranges
 from placecast.operators.splitting import keyed_split
-from placecast.plans import batch_scoring, corrections, training_files
+from placecast.plans import batch_scoring, corrections, holdout_study, promotion, training_files
 from placecast.plans.resumable_scoring import ResumableScoring
 from placecast.plans.resumable_search import continue_searches
-from placecast.plans.train_and_score import train_and_score
+from placecast.plans.train_and_score import fit_baseline_and_score, train_and_score
 from placecast.queries import exploration, jobs, linear, loading, matches, preparation, streams, trees
 from placecast.schema import FEATURES
 from placecast.sources.csv_files import FILE
@@ -27,7 +30,7 @@ from placecast.sources.line_archive import archive_files
 from placecast.sources.tables import write_table
 from placecast.streaming import ingest, monitoring, refresh, scoring
 
-_SHOWN_ROWS = 50
+_PREVIEW_ROWS = 50
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -37,19 +40,47 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run a ready-made analysis on a folder of Parquet tables, and optionally store its whole result."""
-    result = QUERIES[name](spark, data_dir)
-    return write_table(result, output_dir, name) if output_dir else result
+def _stored_or_printed(result: DataFrame, output_dir: str | None, name: str) -> DataFrame | None:
+    if output_dir:
+        return write_table(result, output_dir, name)
+    console = csv.writer(sys.stdout, lineterminator="\n")
+    console.writerow(result.columns)
+    console.writerows(result.toLocalIterator())
+    return None
 
 
-def _sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run a statement on the views training_rows and holdout_residuals of a folder of Parquet tables."""
-    return linear.ad_hoc_sql(spark, data_dir, statement)
+def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None) -> DataFrame | None:
+    """Run a ready-made analysis on a folder of Parquet tables.
+
+    The whole result is stored under the analysis's name in the output folder, or else printed as CSV.
+    """
+    return _stored_or_printed(QUERIES[name](spark, data_dir), output_dir, name)
+
+
+def _sql(spark: SparkSession, data_dir: str, statement: str, output_dir: str | None = None) -> DataFrame | None:
+    """Run a statement on the views training_rows and holdout_residuals of a folder of Parquet tables.
+
+    The whole result is stored as 'result' in the output folder, or else printed as CSV.
+    """
+    return _stored_or_printed(linear.ad_hoc_sql(spark, data_dir, statement), output_dir, "result")
+
+
+def _tune_model(spark: SparkSession, kind: str, table_path: str, report_dir: str) -> DataFrame:
+    """Tune a 'tree', 'forest' or 'boosted' model on a Parquet table, and save it with a report.
+
+    The folder receives the model, its rules, its held-out predictions and accuracy, and every fold's error.
+    """
+    holdout_study.report_tuned_model(kind, spark.read.parquet(table_path), report_dir)
+    return spark.read.parquet(f"{report_dir}/cross_validation")
+
+
+def _retrain(spark: SparkSession, table_path: str, feed_dir: str, registry_dir: str) -> DataFrame:
+    """Refit the linear model with the feed's corrections, and put it in service if it predicts better."""
+    return promotion.retrain_and_promote(spark.read.parquet(table_path), spark.read.parquet(feed_dir), registry_dir)
 
 
 def _audit_files(spark: SparkSession, training_dir: str, output_dir: str) -> DataFrame:
-    """Check the headers and lines of training files, and copy the faulty lines to a quarantine."""
+    """Check the headers and lines of training files; store a summary per file and the faulty lines."""
     return training_files.audit_files(archive_files(spark, training_dir), output_dir, file=FILE)
 
 
@@ -59,20 +90,26 @@ def _score_table(spark: SparkSession, model_dir: str, table_path: str, output_di
 
 
 def _resume_scoring(
-    spark: SparkSession, model_dir: str, scoring_dir: str, output_dir: str, max_files: int | None = None
+    spark: SparkSession,
+    model_dir: str,
+    scoring_dir: str,
+    output_dir: str,
+    max_files: int | None = None,
+    sep: str = ",",
+    header: bool = True,
 ) -> DataFrame:
     """Score the CSV files that earlier runs with the same output folder have not finished."""
-    job = ResumableScoring(spark, model_dir, scoring_dir, output_dir)
+    job = ResumableScoring(spark, model_dir, scoring_dir, output_dir, sep, header)
     job.run(max_files=max_files)
     return job.predictions()
 
 
 def _resume_search(
-    spark: SparkSession, table_path: str, state_dir: str, max_fits: int | None = None
+    spark: SparkSession, table_path: str, state_dir: str, max_fits: int | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Cross-validate the tree and the forest on a Parquet table, skipping the fits of earlier runs."""
     train = keyed_split(finite_rows(spark.read.parquet(table_path))).train
-    return continue_searches([TREE_SEARCH, FOREST_SEARCH], train, state_dir, max_fits)
+    return continue_searches([TREE_SEARCH, FOREST_SEARCH], train, state_dir, max_fits, partitions)
 
 
 def _merge(spark: SparkSession, feed_dir: str, table_dir: str, start_from: str | None = None) -> DataFrame:
@@ -101,8 +138,11 @@ def _with_saved_model(job: Callable[..., StreamingQuery]) -> Callable[..., Strea
 
 
 # A command's arguments and help text come from its function's signature and docstring.
-COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
+COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery | None]] = {
     "train-and-score": train_and_score,
+    "baseline-and-score": fit_baseline_and_score,
+    "tune-model": _tune_model,
+    "retrain-and-promote": _retrain,
     "audit-files": _audit_files,
     "screen-files": training_files.screen_files,
     "publish-table": training_files.publish_training_table,
@@ -127,6 +167,13 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _kind(parameter: inspect.Parameter) -> dict:
+    """How to read an option: a flag such as ``header`` is switched off by ``--no-header``."""
+    if parameter.annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": int if parameter.annotation == int | None else str}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="placecast", description=__doc__)
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -143,9 +190,8 @@ def _parser() -> argparse.ArgumentParser:
                 choices = QUERIES if parameter.name == "name" else None
                 command.add_argument(parameter.name, metavar=parameter.name.upper(), choices=choices)
             else:
-                kind = int if parameter.annotation == int | None else str
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
+                command.add_argument(option, default=parameter.default, help="default: %(default)r", **_kind(parameter))
     commands.choices["query"].epilog = "\n".join(f"{name}: {_summary(QUERIES[name])}" for name in QUERIES)
     return parser
 
@@ -161,5 +207,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = COMMANDS[command](spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+    elif result is not None:
+        result.show(_PREVIEW_ROWS, truncate=False)

@@ -31,7 +31,7 @@ def parse_number(name: str) -> Column:
 
 
 def narrowest_type(name: str) -> Column:
-    """Index in ``WIDENING_TYPES`` of the first type that fits the text; null for null."""
+    """Index in ``WIDENING_TYPES`` of the first type that fits the text; null if that is null or empty."""
     text = F.col(quoted(name))
     whole_number_type = (
         F.when(text.try_cast("int").isNotNull(), WIDENING_TYPES.index("int"))
@@ -42,10 +42,31 @@ def narrowest_type(name: str) -> Column:
         F.when((F.octet_length(text) == 1) & text.between("0", "9"), WIDENING_TYPES.index("int"))
         .when(F.expr(_matches(name, _INTEGER)), whole_number_type)
         .when(F.expr(_matches(name, _NUMBER)), WIDENING_TYPES.index("double"))
-        .when(text.isNotNull(), WIDENING_TYPES.index("string"))
+        .when(text != "", WIDENING_TYPES.index("string"))
     )
 
 
+def split_fields(line: str, sep: str = ",", limit: int | None = None) -> Column:
+    """An array of the line's fields, or of the first ``limit``, without their enclosing quotes.
+
+    A field that goes on after its closing quote stays as it is written.
+    """
+    if len(sep) != 1 or sep in '"\r\n':
+        raise ValueError(f"sep must be one character other than a quote or a line end, not {sep!r}")
+    separator = sep if sep.isalnum() else f"\\{sep}"
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_extract(field, r'\A"([^"]*+(?:""[^"]*+)*+)', 1)
+        is_quoted = field.startswith('"') & field.rlike(rf"\A{_IN_QUOTES}\z")
+        return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    pattern = rf"((?:{_IN_QUOTES})?+[^{separator}]*+)(?:{separator}|\z)"
+    matches = F.regexp_extract_all(line, F.lit(rf"(?<![^{separator}]){pattern}"))
+    plain = F.split(line, separator, -1 if limit is None else limit + 1)
+    fields = F.when(F.col(line).contains('"'), F.transform(matches, unquoted)).otherwise(plain)
+    return fields if limit is None else F.slice(fields, 1, limit)
+
+
 def field_count(line: str) -> Column:
     """The number of fields in a line; a comma between quotes separates nothing."""
     unquoted = F.regexp_replace(line, rf"(?<![^,]){_IN_QUOTES}", "")

@@ -1,7 +1,7 @@
 """Several models side by side on the same held-out rows."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -16,11 +16,11 @@ from placecast.sources.tables import small_table
 _NO_ROWS = Row(n=0, rmse=None, r2=None)
 
 
-def _scored_by_each(models: Mapping[str, AnyModel], test: DataFrame, label: str) -> DataFrame:
-    """One scan for all models, giving a row per test row and ``model``."""
+def scored_by_each(models: Mapping[str, AnyModel], test: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One scan for all models, giving the ``keep`` columns and a prediction per test row and ``model``."""
     for name, model in models.items():
         test = model.score(test, output=name)
-    return test.unpivot(label, list(models), "model", PREDICTION)
+    return test.unpivot(list(keep), list(models), "model", PREDICTION)
 
 
 def _accuracy_of_each(models: Mapping[str, AnyModel], scored: DataFrame, label: str) -> dict[str, Row]:
@@ -33,7 +33,7 @@ def leaderboard(models: Mapping[str, AnyModel], test: DataFrame, label: str = LA
 
     A winner picked on these rows looks slightly better on them than it will on new data.
     """
-    results = _accuracy_of_each(models, _scored_by_each(models, test, label), label)
+    results = _accuracy_of_each(models, scored_by_each(models, test, [label]), label)
     ranked = sorted(results.items(), key=lambda item: math.inf if item[1].rmse is None else item[1].rmse)
     rows = ((name, row.n, row.rmse, row.r2, rank) for rank, (name, row) in enumerate(ranked, start=1))
     ddl = "model string, n_test bigint, rmse double, r2 double, rank int"
@@ -42,7 +42,7 @@ def leaderboard(models: Mapping[str, AnyModel], test: DataFrame, label: str = LA
 
 def error_bands_by_model(models: Mapping[str, AnyModel], test: DataFrame, label: str = LABEL) -> DataFrame:
     """``evaluation.error_bands`` for each model, in units of that model's own RMSE."""
-    scored = materialize(_scored_by_each(models, test, label))
+    scored = materialize(scored_by_each(models, test, [label]))
     reports = []
     for name, overall in _accuracy_of_each(models, scored, label).items():
         bands = error_bands(scored.where(F.col("model") == name), overall, label)

@@ -1,30 +1,37 @@
-"""Fitting MLlib regressors, several at a time, from one cached copy of the training rows."""
+"""Fitting regressors, several at a time, from one cached copy of the training rows.
+
+MLlib samples thresholds and bootstraps partition by partition, so a tree depends on how its rows are laid out.
+Here the rows alone decide that: not the files they came from, the cores, or what else is being fitted.
+"""
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
 from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecast.concurrency import run_concurrently
 from placecast.functions.numeric import quoted
+from placecast.models.linear import LinearRegressor
 from placecast.models.regressors import TARGET, VECTOR, FittedModel, assemble
-from placecast.operators.layout import spread
+from placecast.models.store import AnyModel
+from placecast.operators.layout import laid_out_by_content
 from placecast.operators.splitting import FOLD
 from placecast.schema import FEATURES, LABEL
 
 T = TypeVar("T")
+Regressor = Estimator | LinearRegressor
 
-# Every partition sends its own histograms for every node of a tree. They outweigh the rows of a small
-# partition, so a fit gets as few partitions as keep its cores busy and its tasks short.
-_MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 5_000_000
+# Every partition sends its own histograms for every node of a tree, so partitions should be few and well filled.
+_PARTITION_ROWS = 500_000
+_MIN_PARTITIONS = 3
 
 # With this many rows for each core, a fit spends its time on rows and gains nothing from company.
 _ROWS_PER_CORE = 500_000
@@ -32,70 +39,80 @@ _ROWS_PER_CORE = 500_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Assembled rows that are cached for repeated fits, and the number of ``cores`` that one fit may fill."""
+    """Assembled rows that are cached for repeated fits."""
 
     vectors: DataFrame
     features: Sequence[str]
     fold_sizes: Counter[int]
-    cores: int
 
     @property
     def spark(self) -> SparkSession:
         """The session that holds the rows."""
         return self.vectors.sparkSession
 
-    def fold(self, fold: int) -> DataFrame:
-        """The rows of one fold."""
-        return self.vectors.where(F.col(FOLD) == fold)
-
-    def fit(self, regressor: Estimator, without_fold: int | None = None) -> FittedModel:
-        """Fit any MLlib regressor on all rows, or on those outside one fold."""
-        n = self.fold_sizes.total() - self.fold_sizes[without_fold]
-        if n == 0:
-            return FittedModel(self.features, None)
+    def fit(self, regressor: Regressor, without_fold: int | None = None) -> AnyModel:
+        """Fit the linear or any MLlib regressor on all rows, or on those outside one fold."""
         rows = self.vectors if without_fold is None else self.vectors.where(F.col(FOLD) != without_fold)
-        partitions = max(min(self.cores, n // _MIN_PARTITION_ROWS), math.ceil(n / _MAX_PARTITION_ROWS))
-        return FittedModel(self.features, regressor.fit(rows.coalesce(partitions)))
+        if isinstance(regressor, LinearRegressor):
+            return regressor.fit(self._by_name(rows), self.features, TARGET)
+        has_rows = self.fold_sizes.total() > self.fold_sizes[without_fold]
+        return FittedModel(self.features, regressor.fit(rows) if has_rows else None)
 
-    def fit_each(self, named: Mapping[str, Estimator]) -> dict[str, FittedModel]:
+    def fit_each(self, named: Mapping[str, Regressor]) -> dict[str, AnyModel]:
         """Fit several named regressors on all rows."""
         models = self.share([partial(TrainingSet.fit, regressor=regressor) for regressor in named.values()])
         return dict(zip(named, models, strict=True))
 
+    def predict_fold(self, model: AnyModel, fold: int) -> DataFrame:
+        """The rows of one fold, with ``TARGET`` and the model's prediction."""
+        rows = self.vectors.where(F.col(FOLD) == fold)
+        return model.predict(rows) if isinstance(model, FittedModel) else model.score(self._by_name(rows))
+
     def share(self, jobs: Sequence[Callable[["TrainingSet"], T]]) -> list[T]:
-        """Run ``jobs`` side by side, each with these rows and its share of the cores.
+        """Run ``jobs`` on these rows, side by side while there are idle cores. That changes no result.
 
         Every fit caches its own binned copy of the rows, so when one alone fills the cores they take turns.
         """
-        room = self.cores * _ROWS_PER_CORE // max(self.fold_sizes.total(), 1)
-        at_once = max(1, min(len(jobs), room))
-        part = replace(self, cores=math.ceil(self.cores / at_once))
-        return run_concurrently(self.spark, [partial(job, part) for job in jobs], at_once)
+        room = self.spark.sparkContext.defaultParallelism * _ROWS_PER_CORE // max(self.fold_sizes.total(), 1)
+        return run_concurrently(self.spark, [partial(job, self) for job in jobs], max(1, min(len(jobs), room)))
+
+    def _by_name(self, rows: DataFrame) -> DataFrame:
+        values = (f"{VECTOR}[{index}] AS {quoted(name)}" for index, name in enumerate(self.features))
+        return rows.withColumn(VECTOR, vector_to_array(VECTOR)).selectExpr(TARGET, *values)
+
+
+def default_partitions(n_rows: int) -> int:
+    """The partitions for that many training rows: about 80 MB of cache each."""
+    return max(_MIN_PARTITIONS, math.ceil(n_rows / _PARTITION_ROWS))
 
 
 @contextmanager
 def training_set(
-    rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
+    rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, partitions: int | None = None
 ) -> Iterator[TrainingSet]:
     """Assemble rows with finite features and label once, and cache them until the block ends.
 
-    Rows without a ``FOLD`` column all count as fold 0.
+    Like a seed, ``partitions`` is part of what a tree model is; every fit uses all of them. It defaults to
+    ``default_partitions``. Rows without a ``FOLD`` column all count as fold 0.
     """
     fold = FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
-    needed = rows.selectExpr(f"double({quoted(label)}) AS {TARGET}", *map(quoted, features), fold)
-    # Resampling is seeded per partition, so a partition must come back in the same order if it is lost.
-    ordered = spread(needed).sortWithinPartitions(*map(quoted, needed.columns))
+    doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in features)
+    needed = rows.selectExpr(f"double({quoted(label)}) AS {TARGET}", *doubles, fold)
+    ordered = laid_out_by_content(needed, [TARGET, *features], partitions or default_partitions(rows.count()))
     vectors = assemble(ordered, features).select(VECTOR, TARGET, FOLD).cache()
     try:
-        fold_sizes = Counter(dict(vectors.groupBy(FOLD).count().collect()))
-        yield TrainingSet(vectors, features, fold_sizes, rows.sparkSession.sparkContext.defaultParallelism)
+        yield TrainingSet(vectors, features, Counter(dict(vectors.groupBy(FOLD).count().collect())))
     finally:
         vectors.unpersist()
 
 
 def fit_regressor(
-    regressor: Estimator, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
-) -> FittedModel:
+    regressor: Regressor,
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    partitions: int | None = None,
+) -> AnyModel:
     """Fit one regressor on ``rows``, whose features and label must be finite."""
-    with training_set(rows, features, label) as training:
+    with training_set(rows, features, label, partitions) as training:
         return training.fit(regressor)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from placecast.models.regressors import FittedModel
+from placecast.models.store import regressor_folder
 from placecast.sources.scratch import scratch_folder
 from placecast.sources.tables import small_table
 
@@ -38,16 +39,17 @@ class Node(NamedTuple):
     rule: str
 
 
-def read_nodes(spark: SparkSession, model: FittedModel) -> list[Node]:
+def read_nodes(spark: SparkSession, model: FittedModel, saved_in: str | None = None) -> list[Node]:
     """The nodes of a tree or of all trees of an ensemble, each tree from left to right, parents first.
 
-    PySpark exposes a tree's nodes only in the Parquet files of a saved model. Their number is bounded by
-    the model's settings, at 2^(depth + 1) per tree, whatever the size of the data.
+    PySpark exposes a tree's nodes only in the Parquet files of a saved model, so it is saved unless ``saved_in``
+    names its folder. The nodes are bounded by the model's settings, at 2^(depth + 1) per tree, whatever the data.
     """
     if model.regressor is None:
         return []
-    folder = f"{scratch_folder(spark)}/model"
-    model.regressor.save(folder)
+    folder = regressor_folder(spark, saved_in) if saved_in else f"{scratch_folder(spark)}/model"
+    if not saved_in:
+        model.regressor.save(folder)
     saved = spark.read.parquet(f"{folder}/data")
     flattened = ["treeID AS tree", "nodeData.*"] if "treeID" in saved.columns else ["0 AS tree", "*"]
     records = saved.selectExpr(*flattened).selectExpr(
@@ -96,6 +98,6 @@ def _sql_double(value: float) -> str:
     return f"{text}e0" if len(text) > sys.float_info.dig and "e" not in text else text
 
 
-def rules_table(spark: SparkSession, model: FittedModel) -> DataFrame:
+def rules_table(spark: SparkSession, model: FittedModel, saved_in: str | None = None) -> DataFrame:
     """One row per ``Node``; ``rule`` is a SQL condition that selects exactly the rows which reach it."""
-    return small_table(spark, read_nodes(spark, model), _NODES_DDL)
+    return small_table(spark, read_nodes(spark, model, saved_in), _NODES_DDL)

@@ -1,11 +1,13 @@
 """Tree models explained: what they rely on, how they respond and how sure they are."""
 
+import json
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placecast.functions.numeric import as_doubles, is_finite
+from placecast.functions.numeric import is_finite
 from placecast.models.regressors import FittedModel, assemble
 from placecast.operators.layout import spread
 from placecast.schema import PREDICTION
@@ -59,18 +61,28 @@ def score_with_spread(forest: FittedModel, rows: DataFrame, keep: Sequence[str])
 
     All four figures are null where a feature is not finite.
     """
-    trees = [None] if forest.regressor is None else forest.regressor.trees
-    votes = [f"vote_{index}" for index in range(len(trees))]
-    voted = assemble(rows, forest.features)
-    for vote, tree in zip(votes, trees, strict=True):
-        voted = FittedModel(forest.features, tree).predict(voted, vote)
+    voted = _with_votes(forest, assemble(rows, forest.features))
 
     # Summing distances from the lowest vote makes the mean of equal votes exact, and their spread 0.
     mean = "lowest + aggregate(votes, 0D, (total, vote) -> total + (vote - lowest)) / size(votes)"
     variance = f"aggregate(votes, 0D, (total, vote) -> total + pow(vote - {PREDICTION}, 2)) / size(votes)"
     return (
-        voted.select(*keep, F.when(is_finite(*forest.features), as_doubles(votes)).alias("votes"))
+        voted.select(*keep, F.when(is_finite(*forest.features), F.col("votes")).alias("votes"))
         .selectExpr("*", "array_min(votes) AS lowest", "array_max(votes) AS highest")
         .withColumn(PREDICTION, F.expr(mean))
         .select(*keep, PREDICTION, "lowest", "highest", F.expr(f"sqrt({variance})").alias("spread"))
     )
+
+
+def _with_votes(forest: FittedModel, assembled: DataFrame) -> DataFrame:
+    """Add ``votes``, each tree's prediction. One transform finds all the leaves, whose values are then looked up."""
+    model = forest.regressor
+    if model is None:
+        return assembled.withColumn("votes", F.lit(None).cast("array<double>"))
+    # Leaves are numbered in the order in which the model's text lists them.
+    trees = model.toDebugString.split("  Tree ")[1:]
+    values = [[float(leaf.split(maxsplit=1)[0]) for leaf in tree.split("Predict: ")[1:]] for tree in trees]
+    table = F.from_json(F.lit(json.dumps(values)), "array<array<double>>")
+    reached = model.transform(assembled, {model.leafCol: "leaves", model.predictionCol: ""})
+    leaves = vector_to_array("leaves").cast("array<int>")
+    return reached.withColumn("votes", F.transform(leaves, lambda leaf, tree: table[tree][leaf]))

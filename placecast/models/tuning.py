@@ -1,63 +1,87 @@
 """Choosing a regressor's setting by cross-validation.
 
-Compared with ``pyspark.ml.tuning.CrossValidator``, this reports every fold's error, fits the folds side by
+Compared with ``pyspark.ml.tuning.CrossValidator``, this reports every fold's scores, fits the folds side by
 side from one cached copy of the rows, and grows one tree per fold for all depths.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from placecast.models import regressors
-from placecast.models.regressors import TARGET, FittedModel
-from placecast.models.training import TrainingSet, training_set
+from placecast.models.regressors import TARGET
+from placecast.models.store import AnyModel
+from placecast.models.training import Regressor, TrainingSet, training_set
 from placecast.models.tree_depths import errors_by_depth
-from placecast.operators.evaluation import accuracy
+from placecast.operators.evaluation import METRICS, accuracy
 from placecast.schema import FEATURES, LABEL
 from placecast.settings import BOOSTED_DEPTHS, FOLDS, FOREST_BINS, TREE_DEPTHS
 from placecast.sources.tables import small_table
 
+# One value for each parameter of a grid, in the grid's order.
+Setting = tuple[int | float, ...]
 
-@dataclass(frozen=True)
+
+def setting_text(setting: Setting) -> str:
+    """The values as written, joined by commas."""
+    return ",".join(map(str, setting))
+
+
+@dataclass(frozen=True, eq=False)
 class Search:
-    """The ``settings`` to try for one ``parameter`` of any MLlib regressor; the first wins a tie.
+    """Every combination of the values in ``grid``, for the linear or any MLlib regressor.
 
-    ``regressor`` builds the estimator and takes the parameter as a keyword.
+    ``regressor`` builds the estimator and takes the grid's parameters as keywords. The first of the ``metrics``
+    chooses the setting, and the earlier setting wins a tie; further ones are only reported.
     """
 
     model: str
-    regressor: Callable[..., Estimator]
-    parameter: str
-    settings: tuple[int, ...]
+    regressor: Callable[..., Regressor]
+    grid: Mapping[str, Sequence[int | float]]
+    metrics: Sequence[str] = ("rmse",)
     folds: int = FOLDS
 
-    def estimator(self, setting: int) -> Estimator:
+    def __post_init__(self) -> None:
+        if not self.metrics or not set(self.metrics) <= set(METRICS):
+            raise ValueError(f"metrics must be some of {METRICS}, not {self.metrics!r}")
+
+    @property
+    def settings(self) -> list[Setting]:
+        """All points of the grid; the last parameter changes fastest."""
+        return list(product(*self.grid.values()))
+
+    def named(self, setting: Setting) -> dict[str, int | float]:
+        """A setting's values by parameter."""
+        return dict(zip(self.grid, setting, strict=True))
+
+    def estimator(self, setting: Setting) -> Regressor:
         """The regressor at one setting."""
-        return self.regressor(**{self.parameter: setting})
+        return self.regressor(**self.named(setting))
 
     def trials(self) -> list["Trial"]:
         """The fits that cross-validation takes."""
-        one_fit_serves_all = self.regressor is regressors.tree and self.parameter == "max_depth"
-        served = [self.settings] if one_fit_serves_all else [(setting,) for setting in self.settings]
+        is_depth_search = self.regressor is regressors.tree and list(self.grid) == ["max_depth"]
+        one_fit_serves_all = is_depth_search and list(self.metrics) == ["rmse"]
+        served = [tuple(self.settings)] if one_fit_serves_all else [(setting,) for setting in self.settings]
         return [Trial(self, group, fold) for group in served for fold in range(self.folds)]
 
 
-TREE_SEARCH = Search("tree", regressors.tree, "max_depth", TREE_DEPTHS)
-FOREST_SEARCH = Search("forest", regressors.forest, "max_bins", FOREST_BINS)
-BOOSTED_SEARCH = Search("boosted", regressors.boosted_trees, "max_depth", BOOSTED_DEPTHS)
+TREE_SEARCH = Search("tree", regressors.tree, {"max_depth": TREE_DEPTHS})
+FOREST_SEARCH = Search("forest", regressors.forest, {"max_bins": FOREST_BINS})
+BOOSTED_SEARCH = Search("boosted", regressors.boosted_trees, {"max_depth": BOOSTED_DEPTHS})
 
 
-class FoldError(NamedTuple):
-    """A setting's RMSE on a fold that it was fitted without; None if either side has no rows."""
+class FoldScores(NamedTuple):
+    """A setting's ``scores`` by metric on a fold that it was fitted without; None where one is undefined."""
 
-    setting: int
+    setting: Setting
     fold: int
     n_validation: int
-    rmse: float | None
+    scores: Mapping[str, float | None]
 
 
 @dataclass(frozen=True)
@@ -65,65 +89,96 @@ class Trial:
     """One fit without one fold. It has several ``settings`` only if they are the depths of a single tree."""
 
     search: Search
-    settings: tuple[int, ...]
+    settings: tuple[Setting, ...]
     fold: int
 
-    def run(self, training: TrainingSet) -> list[FoldError]:
+    def run(self, training: TrainingSet) -> list[FoldScores]:
         """Fit, and validate each setting on the fold."""
         n_validation = training.fold_sizes[self.fold]
-        errors = self._errors(training) if 0 < n_validation < training.fold_sizes.total() else {}
-        return [FoldError(setting, self.fold, n_validation, errors.get(setting)) for setting in self.settings]
+        scores = self._scores(training) if 0 < n_validation < training.fold_sizes.total() else {}
+        unknown = dict.fromkeys(self.search.metrics)
+        return [FoldScores(setting, self.fold, n_validation, scores.get(setting, unknown)) for setting in self.settings]
 
-    def _errors(self, training: TrainingSet) -> dict[int, float]:
+    def _scores(self, training: TrainingSet) -> dict[Setting, dict[str, float | None]]:
         if len(self.settings) > 1:
-            return {row.max_depth: row.test_rmse for row in errors_by_depth(training, self.settings, self.fold)}
+            errors = errors_by_depth(training, [depth for (depth,) in self.settings], self.fold)
+            return {(error.max_depth,): {"rmse": error.test_rmse} for error in errors}
         (setting,) = self.settings
         model = training.fit(self.search.estimator(setting), without_fold=self.fold)
-        return {setting: accuracy(model.predict(training.fold(self.fold)), label=TARGET).first().rmse}
+        measured = accuracy(training.predict_fold(model, self.fold), label=TARGET, metrics=self.search.metrics)
+        return {setting: measured.drop("n").first().asDict()}
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The errors of every setting of a search on every fold."""
+    """The scores of every setting of a search on every fold."""
 
     search: Search
-    errors: Sequence[FoldError]
+    folds: Sequence[FoldScores]
+
+    def mean(self, setting: Setting, metric: str = "rmse") -> float | None:
+        """The plain mean over the folds; None if one of them has no score."""
+        scores = [fold.scores[metric] for fold in self.folds if fold.setting == setting]
+        return None if None in scores else fmean(scores)
 
-    def mean_rmse(self, setting: int) -> float | None:
-        """The plain mean over the folds; None if one of them has no error."""
-        errors = [error.rmse for error in self.errors if error.setting == setting]
-        return None if None in errors else fmean(errors)
+    def best_by(self, metric: str) -> Setting | None:
+        """The setting with the lowest mean, or for r2 the highest; None if no mean is defined."""
+        compared = [setting for setting in self.search.settings if self.mean(setting, metric) is not None]
+        choose = max if metric == "r2" else min
+        return choose(compared, key=lambda setting: self.mean(setting, metric), default=None)
 
     @property
-    def best(self) -> int:
-        """The setting with the lowest mean RMSE, or the first if the rows were too few to compare them."""
-        compared = [setting for setting in self.search.settings if self.mean_rmse(setting) is not None]
-        return min(compared, key=self.mean_rmse, default=self.search.settings[0])
+    def best(self) -> Setting:
+        """The best setting by the search's first metric, or the first if the rows were too few to compare them."""
+        return self.best_by(self.search.metrics[0]) or self.search.settings[0]
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per setting and fold."""
-        rows = ((*error, self.mean_rmse(error.setting), error.setting == self.best) for error in self.errors)
-        columns = "fold int, n_validation bigint, rmse double, mean_rmse double, is_best boolean"
-        return small_table(spark, rows, f"{self.search.parameter} int, {columns}")
+        """One row per setting and fold, with a column for each parameter, metric and mean of a metric."""
+        metrics, best = self.search.metrics, self.best
+        rows = (
+            (*setting, fold, n, *scores.values(), *(self.mean(setting, name) for name in metrics), setting == best)
+            for setting, fold, n, scores in self.folds
+        )
+        parameters = (
+            f"{name} {'int' if all(isinstance(value, int) for value in values) else 'double'}"
+            for name, values in self.search.grid.items()
+        )
+        figures = (f"{prefix}{name} double" for prefix in ("", "mean_") for name in metrics)
+        columns = [*parameters, "fold int", "n_validation bigint", *figures, "is_best boolean"]
+        return small_table(spark, rows, ", ".join(columns))
+
+
+def score_table(spark: SparkSession, results: Sequence[SearchResult]) -> DataFrame:
+    """One row per model, setting and metric: the mean ``score``, and whether it is that metric's best."""
+    rows = (
+        (result.search.model, setting_text(setting), name, result.mean(setting, name), setting == result.best_by(name))
+        for result in results
+        for setting, name in product(result.search.settings, result.search.metrics)
+    )
+    return small_table(spark, rows, "model string, setting string, metric string, score double, is_best boolean")
 
 
 def cross_validate(searches: Sequence[Search], training: TrainingSet) -> list[SearchResult]:
     """Measure every setting of each search on every fold."""
     trials = [trial for search in searches for trial in search.trials()]
-    errors = {search: [] for search in searches}
+    folds = {search: [] for search in searches}
     for trial, measured in zip(trials, training.share([trial.run for trial in trials]), strict=True):
-        errors[trial.search] += measured
-    return [SearchResult(search, sorted(errors[search])) for search in searches]
+        folds[trial.search] += measured
+    return [SearchResult(search, sorted(folds[search], key=lambda fold: fold[:2])) for search in searches]
 
 
 def tune(
-    searches: Sequence[Search], train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
-) -> tuple[dict[str, FittedModel], list[SearchResult]]:
+    searches: Sequence[Search],
+    train: DataFrame,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    partitions: int | None = None,
+) -> tuple[dict[str, AnyModel], list[SearchResult]]:
     """Cross-validate each search over the ``FOLD`` column, then fit its best setting on all of ``train``.
 
-    Returns the models by name, and the errors that led to them.
+    Returns the models by name, and the scores that led to them. See ``training_set`` for ``partitions``.
     """
-    with training_set(train, features, label) as training:
+    with training_set(train, features, label, partitions) as training:
         results = cross_validate(searches, training)
         winners = {result.search.model: result.search.estimator(result.best) for result in results}
         return training.fit_each(winners), results

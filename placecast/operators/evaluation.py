@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from placecast.functions.numeric import varies
-from placecast.operators.layout import spread
+from placecast.operators.layout import COPY, laid_out_by_content
 from placecast.operators.ordering import top_rows
 from placecast.operators.profiling import approx_quantiles
 from placecast.schema import LABEL, PREDICTION
 from placecast.settings import SEED
 
+METRICS = ("rmse", "mae", "r2")
+
 # Beyond this many, the chance of further draws of one row is lost in a double's rounding.
 _MAX_DRAWS = 17
 
@@ -27,14 +29,23 @@ def _mean_squared_error(label: str) -> Column:
     return F.avg(residual * residual)
 
 
-def accuracy(scored: DataFrame, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:
-    """``n``, ``rmse`` and ``r2`` of each group, null where they are undefined. Works on streams."""
+def accuracy(
+    scored: DataFrame, by: Sequence[str] = (), label: str = LABEL, metrics: Sequence[str] = ("rmse", "r2")
+) -> DataFrame:
+    """``n`` and some of the ``METRICS`` for each group, null where they are undefined. Works on streams."""
     mse = _mean_squared_error(label)
-    return scored.groupBy(*by).agg(
-        F.count(label).alias("n"),
-        F.sqrt(mse).alias("rmse"),
-        F.when(varies(label), 1 - F.try_divide(mse, F.var_pop(label))).alias("r2"),
-    )
+    figures = {
+        "rmse": F.sqrt(mse),
+        "mae": F.avg(F.abs(_residual(label))),
+        "r2": F.when(varies(label), 1 - F.try_divide(mse, F.var_pop(label))),
+    }
+    return scored.groupBy(*by).agg(F.count(label).alias("n"), *(figures[name].alias(name) for name in metrics))
+
+
+def accuracy_text(n: int, rmse: float | None, r2: float | None) -> str:
+    """A model's held-out accuracy for people to read, to two decimals."""
+    rmse_text, r2_text = ("undefined" if figure is None else f"{figure:.2f}" for figure in (rmse, r2))
+    return f"RMSE {rmse_text}, r2 {r2_text} on {n} held-out rows"
 
 
 def with_residuals(scored: DataFrame, rmse: float | None, label: str = LABEL) -> DataFrame:
@@ -95,15 +106,17 @@ def rmse_interval(
 ) -> DataFrame:
     """The RMSE with its bootstrap standard error and percentile interval.
 
-    Each row enters each resample a Poisson(1) number of times. That needs no row count and no shuffle of
-    rows, so one scan makes all resamples. Resample 0 takes every row once, and gives the plain RMSE.
+    Each row enters each resample a Poisson(1) number of times. That needs no row count, so one scan makes
+    all resamples. The draws are hashes of the errors, and so the same on any cluster. Resample 0 takes every
+    row once, and gives the plain RMSE.
     """
     chance_of_at_most = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(_MAX_DRAWS))
     poisson = " ".join(f"WHEN luck < {chance!r}D THEN {draws}" for draws, chance in enumerate(chance_of_at_most))
+    luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "squared_error", COPY, "resample"), 11) / 2**53
     resampled = (
-        spread(scored.select(F.pow(_residual(label), 2).alias("squared_error")))
+        laid_out_by_content(scored.select(F.pow(_residual(label), 2).alias("squared_error")), ["squared_error"])
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("luck", F.rand(seed))
+        .withColumn("luck", luck)
         .withColumn("draws", F.expr(f"CASE WHEN resample = 0 THEN 1 {poisson} ELSE {_MAX_DRAWS} END"))
         .groupBy("resample")
         .agg(F.expr("sum(draws) AS n"), F.expr("sqrt(try_divide(sum(draws * squared_error), sum(draws))) AS rmse"))

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placecast.functions.numeric import as_doubles
+from placecast.functions.numeric import as_doubles, quoted
 
 INDEX = "column_index"
 VALUE = "value"
+COPY = "copy_number"
 
 _MERGE_LANES = 512
+_COPIES_TOGETHER = 10_000
 
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -63,3 +65,18 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     # Spark cuts a small file into one split per core, but a single row group fills only one of them.
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+
+
+def laid_out_by_content(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Partition rows by a hash of ``keys`` and sort them by all columns, numbering equal rows from 0 as ``COPY``.
+
+    The same rows then lie in the same places however they were stored, so seeded draws over them repeat, also
+    after an executor is lost. Many copies of one row are counted first and dealt out in lots.
+    """
+    columns = list(map(quoted, rows.columns))
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.groupBy(*columns).agg((F.count("*") - 1).alias("last_copy"))
+    lots = counted.selectExpr("*", f"explode(sequence(0, last_copy, {_COPIES_TOGETHER})) AS lot")
+    placed = lots.repartition(partitions, *map(quoted, keys), "lot").sortWithinPartitions(*columns, "lot")
+    copies = f"sequence(lot, least(lot + {_COPIES_TOGETHER - 1}, last_copy))"
+    return placed.selectExpr(*columns, f"explode({copies}) AS {COPY}")

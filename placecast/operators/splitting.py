@@ -21,11 +21,6 @@ class Split(NamedTuple):
     train: DataFrame
     test: DataFrame
 
-    def labelled(self) -> DataFrame:
-        """Both parts as one table, in which ``split`` is 'train' or 'test'."""
-        train = self.train.drop(FOLD).withColumn("split", F.lit("train"))
-        return train.unionByName(self.test.withColumn("split", F.lit("test")))
-
 
 def keyed_split(
     rows: DataFrame, key: str = PLAYER, share: float = HOLDOUT_SHARE, folds: int = FOLDS, seed: int = SEED
@@ -43,18 +38,27 @@ def keyed_assignments(
     return with_split.withColumn(FOLD, F.when(F.col("split") == "train", fold_of(key, folds, seed)))
 
 
-@contextmanager
-def random_split(
+def random_assignments(
     rows: DataFrame, share: float = HOLDOUT_SHARE, folds: int = FOLDS, seed: int = SEED
-) -> Iterator[Split]:
-    """Split by a seeded draw per row, and keep both parts cached until the block ends.
+) -> DataFrame:
+    """Add ``FOLD`` by a seeded draw per row; it is null for the held-out rows.
 
-    The draw is stored first. Were it only cached, a lost executor could draw again and move rows between
-    the parts. For the same reason the parts stay readable, and the same, after the cache is released.
+    The draw is stored. Were it only cached, a lost executor could draw again and move rows between the parts.
     """
     fold = F.when(F.rand(seed) >= share, F.floor(F.rand(~seed) * folds).cast("int"))
-    drawn = materialize(rows.withColumn(FOLD, fold)).cache()
+    return materialize(rows.withColumn(FOLD, fold))
+
+
+def split_of(assigned: DataFrame) -> Split:
+    """The two parts of ``random_assignments``."""
+    return Split(assigned.where(F.col(FOLD).isNotNull()), assigned.where(F.col(FOLD).isNull()).drop(FOLD))
+
+
+@contextmanager
+def cached_split(assigned: DataFrame) -> Iterator[Split]:
+    """The two parts of ``random_assignments``, cached until the block ends and the same afterwards."""
+    assigned.cache()
     try:
-        yield Split(drawn.where(F.col(FOLD).isNotNull()), drawn.where(F.col(FOLD).isNull()).drop(FOLD))
+        yield split_of(assigned)
     finally:
-        drawn.unpersist()
+        assigned.unpersist()

@@ -1,33 +1,42 @@
 """Applying a saved model to new data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from placecast.functions.csv_text import parse_number
 from placecast.models.store import AnyModel, load_model
-from placecast.schema import IDENTIFIERS, PLAYER, PREDICTION
-from placecast.sources.csv_files import FILE, Paths, read_by_name, write_csv
+from placecast.operators.filling import FILLED, fill_missing
+from placecast.schema import IDENTIFIERS, MATCH, PLAYER, PREDICTION
+from placecast.sources.csv_files import FILE, Paths, read_by_name, read_declared, write_csv
 from placecast.sources.tables import write_table
 
 
-def predict_files(spark: SparkSession, model: AnyModel, paths: Paths) -> DataFrame:
+def predict_files(spark: SparkSession, model: AnyModel, paths: Paths, sep: str = ",", header: bool = True) -> DataFrame:
     """One row per data line of the CSV files: ``FILE``, the player's id as written, and the prediction.
 
-    Features are found by header name. The prediction is null where one of them is no finite number.
+    Features are found by ``header`` name, or else where training files have them. The prediction is null where one
+    of them is no finite number.
     """
-    rows = read_by_name(spark, paths, [PLAYER, *model.features], as_text=[PLAYER])
+    if header:
+        rows = read_by_name(spark, paths, [PLAYER, *model.features], as_text=[PLAYER], sep=sep)
+    else:
+        rows = read_declared(spark.read, paths, sep=sep, header=False, with_file=True)
     # One stray word makes a whole column text, and must cost only its own row.
     texts = [name for name in model.features if isinstance(rows.schema[name].dataType, StringType)]
     readable = rows.withColumns({name: parse_number(name) for name in texts})
     return model.score(readable).select(FILE, PLAYER, PREDICTION)
 
 
-def score_files(spark: SparkSession, model_dir: str, scoring_dir: str, output_dir: str) -> DataFrame:
+def score_files(
+    spark: SparkSession, model_dir: str, scoring_dir: str, output_dir: str, sep: str = ",", header: bool = True
+) -> DataFrame:
     """Score CSV files with a saved model, and store the predictions as Parquet and as CSV.
 
     They go to ``predictions`` and ``predictions_csv`` under ``output_dir``, in place of earlier ones.
     """
-    predictions = predict_files(spark, load_model(spark, model_dir), scoring_dir).drop(FILE)
+    predictions = predict_files(spark, load_model(spark, model_dir), scoring_dir, sep, header).drop(FILE)
     return write_csv(write_table(predictions, output_dir, "predictions"), output_dir, "predictions_csv")
 
 
@@ -35,3 +44,9 @@ def score_table(rows: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Score a table with a saved model, and store its identifiers and the result as ``predictions``."""
     scored = load_model(rows.sparkSession, model_dir).score(rows)
     return write_table(scored.select(*IDENTIFIERS, PREDICTION), output_dir, "predictions")
+
+
+def score_filled(rows: DataFrame, model: AnyModel, stand_ins: Mapping[str, float | None], output_dir: str) -> DataFrame:
+    """Score every row, with ``stand_ins`` for its missing features; store ``predictions`` that say which those were."""
+    scored = model.score(fill_missing(rows, stand_ins))
+    return write_table(scored.select(PLAYER, MATCH, PREDICTION, FILLED), output_dir, "predictions")

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from placecast.concurrency import run_concurrently
 from placecast.models.regressors import FittedModel
+from placecast.models.store import save_model
 from placecast.models.tree_nodes import rules_table
 from placecast.models.tree_reports import text_table
-from placecast.models.tuning import Search, tune
-from placecast.operators.evaluation import accuracy
-from placecast.operators.splitting import Split
+from placecast.models.tuning import BOOSTED_SEARCH, FOREST_SEARCH, TREE_SEARCH, Search, tune
+from placecast.operators.cleaning import finite_rows
+from placecast.operators.evaluation import accuracy, accuracy_text
+from placecast.operators.splitting import Split, keyed_split
+from placecast.schema import MODEL_COLUMNS, PLAYER
 from placecast.sources.tables import write_table
 
+SEARCHES = {search.model: search for search in (TREE_SEARCH, FOREST_SEARCH, BOOSTED_SEARCH)}
+
 log = logging.getLogger(__name__)
 
 
@@ -22,27 +27,43 @@ def tune_and_evaluate(search: Search, split: Split, output_dir: str) -> DataFram
     """Tune a tree model on the training rows alone; return the test rows with prediction and chosen setting.
 
     ``output_dir`` receives those ``predictions``, their ``accuracy``, every fold's error as
-    ``cross_validation``, and the model's ``rules``.
+    ``cross_validation``, the ``model`` itself and its ``rules``, which are read from the saved files.
     """
     spark = split.train.sparkSession
     models, (result,) = tune([search], split.train)
     model = models[search.model]
 
     def evaluate() -> DataFrame:
-        scored = model.score(split.test).withColumn(search.parameter, F.lit(result.best))
-        predictions = write_table(scored, output_dir, "predictions")
-        n, rmse, r2 = write_table(accuracy(predictions), output_dir, "accuracy").first()
-        log.info("%s: RMSE %s, r2 %s on %s held-out rows", search.model, rmse, r2, n)
+        setting = {name: F.lit(value) for name, value in search.named(result.best).items()}
+        predictions = write_table(model.score(split.test).withColumns(setting), output_dir, "predictions")
+        overall = write_table(accuracy(predictions), output_dir, "accuracy").first()
+        log.info("%s: %s; the report is in %s", search.model, accuracy_text(*overall), output_dir)
         return predictions
 
-    outputs = [
-        evaluate,
-        lambda: write_table(rules_table(spark, model), output_dir, "rules"),
-        lambda: write_table(result.to_table(spark), output_dir, "cross_validation"),
-    ]
+    def save_and_explain() -> None:
+        save_model(spark, model, output_dir)
+        write_table(rules_table(spark, model, saved_in=output_dir), output_dir, "rules")
+
+    outputs = [evaluate, save_and_explain, lambda: write_table(result.to_table(spark), output_dir, "cross_validation")]
     return run_concurrently(spark, outputs)[0]
 
 
+def report_tuned_model(kind: str, matches: DataFrame, report_dir: str) -> None:
+    """Tune the model of one of the ``SEARCHES`` on match rows, and leave ``tune_and_evaluate``'s report."""
+    if kind not in SEARCHES:
+        raise ValueError(f"kind must be one of {list(SEARCHES)}, not {kind!r}")
+    tune_and_evaluate(SEARCHES[kind], keyed_split(finite_rows(matches).select(PLAYER, *MODEL_COLUMNS)), report_dir)
+
+
+def read_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """A stored report's rules, each with the chosen ``setting`` and the model's ``n_test``, ``rmse`` and ``r2``."""
+    setting = spark.read.parquet(f"{report_dir}/cross_validation").where("is_best").first()[0]
+    overall = spark.read.parquet(f"{report_dir}/accuracy").first()
+    figures = {name: F.lit(overall[name]).cast("double") for name in ("rmse", "r2")}
+    shared = {"setting": F.lit(setting), "n_test": F.lit(overall.n).cast("bigint"), **figures}
+    return spark.read.parquet(f"{report_dir}/rules").withColumns(shared)
+
+
 def write_model_texts(spark: SparkSession, models: Mapping[str, FittedModel], output_dir: str) -> DataFrame:
     """Store each tree model as one file of nested if/else text under ``model_text``, and return the lines."""
     lines = text_table(spark, models)

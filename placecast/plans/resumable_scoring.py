@@ -1,14 +1,14 @@
 """Scoring a folder of CSV files so that a stopped run carries on where it left off."""
 
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from placecast.models.store import load_model
 from placecast.plans.batch_scoring import predict_files
 from placecast.schema import PLAYER, PREDICTION
-from placecast.sources.csv_files import FILE, exact_paths, list_files
+from placecast.sources.csv_files import FILE, exact_paths, first_files, list_files
+from placecast.sources.scratch import materialize
 from placecast.sources.snapshots import SnapshotTable
 from placecast.sources.tables import read_parts, small_table
 
@@ -25,22 +25,32 @@ class ResumableScoring:
     and should be given the same saved model.
     """
 
-    def __init__(self, spark: SparkSession, model_dir: str, scoring_dir: str, output_dir: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        model_dir: str,
+        scoring_dir: str,
+        output_dir: str,
+        sep: str = ",",
+        header: bool = True,
+    ) -> None:
         self._spark = spark
         self._model = load_model(spark, model_dir)
         self._scoring_dir = scoring_dir
         self._output_dir = output_dir
+        self._layout = {"sep": sep, "header": header}
         self._finished = SnapshotTable(spark, f"{output_dir}/finished")
 
-    def pending_files(self) -> list[str]:
-        """The files that no finished wave covers, including any that arrived since the last run."""
-        lists = read_parts(self._spark, map(self._finished.path, self._finished.versions()), _FINISHED_DDL)
-        finished = {row[FILE] for row in lists.collect()}
-        return [uri for uri in list_files(self._spark, self._scoring_dir) if uri not in finished]
+    def pending_files(self) -> DataFrame:
+        """The ``FILE`` of each file that no finished wave covers, including any that arrived since the last run."""
+        return self._unfinished(list_files(self._spark, self._scoring_dir))
 
     def run(self, files_per_wave: int = 2_000, max_files: int | None = None) -> None:
         """Score the pending files, or only the next ``max_files`` of them to fit a time slot."""
-        for files in batched(self.pending_files()[:max_files], files_per_wave):
+        pending = materialize(self.pending_files())
+        count = pending.count() if max_files is None else min(pending.count(), max_files)
+        for done in range(0, count, files_per_wave):
+            files = first_files(self._unfinished(pending), min(files_per_wave, count - done))
             wave = self.write_wave(files)
             self._finished.publish(small_table(self._spark, zip(files), _FINISHED_DDL).coalesce(1), wave)
 
@@ -48,7 +58,7 @@ class ResumableScoring:
         """Write the predictions for ``files`` as the next wave, not yet finished, and return its number."""
         last = self._finished.latest()
         wave = 0 if last is None else last + 1
-        predictions = predict_files(self._spark, self._model, exact_paths(files))
+        predictions = predict_files(self._spark, self._model, exact_paths(files), **self._layout)
         predictions.write.mode("overwrite").parquet(self._wave_path(wave))
         return wave
 
@@ -56,5 +66,9 @@ class ResumableScoring:
         """``FILE``, id and prediction for every line of the finished files."""
         return read_parts(self._spark, map(self._wave_path, self._finished.versions()), _PREDICTIONS_DDL)
 
+    def _unfinished(self, files: DataFrame) -> DataFrame:
+        finished = read_parts(self._spark, map(self._finished.path, self._finished.versions()), _FINISHED_DDL)
+        return files.join(finished, FILE, "left_anti")
+
     def _wave_path(self, wave: int) -> str:
         return f"{self._output_dir}/waves/{wave}"

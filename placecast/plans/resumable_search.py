@@ -6,34 +6,42 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placecast.models.training import TrainingSet, training_set
-from placecast.models.tuning import Search, Trial
+from placecast.models.training import TrainingSet, default_partitions, training_set
+from placecast.models.tuning import Search, Trial, setting_text
 from placecast.operators.splitting import FOLD
 from placecast.schema import MODEL_COLUMNS
 from placecast.sources import folders
 from placecast.sources.snapshots import SnapshotTable
 from placecast.sources.tables import read_parts, small_table, write_table
 
-_RESULTS_DDL = "model string, setting int, fold int, n_validation bigint, rmse double, run int"
+_RESULTS_DDL = "model string, setting string, fold int, n_validation bigint, metric string, score double, run int"
 
 
 def continue_searches(
-    searches: Sequence[Search], train: DataFrame, state_dir: str, max_fits: int | None = None
+    searches: Sequence[Search],
+    train: DataFrame,
+    state_dir: str,
+    max_fits: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Make the fits that ``state_dir`` has no result for, or the next ``max_fits``; return all results.
 
-    The first run stores ``train`` with its folds and later runs read that copy, so that all errors stay
-    comparable even if the source has changed since. ``run`` counts the runs that made a fit, from 1.
+    The first run stores ``train`` with its folds and its number of ``partitions`` (see ``training_set``). Later runs
+    use those, so they end where an uninterrupted run would, even on another cluster or if the source has changed
+    since. ``run`` counts the runs that made a fit, from 1.
     """
     spark = train.sparkSession
     earlier = _results(spark, state_dir).collect()
     pending = list(_pending(searches, {(row.model, row.setting, row.fold) for row in earlier}))
     if pending:
-        rows = SnapshotTable(spark, f"{state_dir}/rows")
+        rows, layout = SnapshotTable(spark, f"{state_dir}/rows"), SnapshotTable(spark, f"{state_dir}/layout")
         if rows.latest() is None:
             rows.publish(train.select(*MODEL_COLUMNS, FOLD))
+        if layout.latest() is None:
+            chosen = partitions or default_partitions(rows.read().count())
+            layout.publish(small_table(spark, [[chosen]], "partitions int"))
         run = max((row.run for row in earlier), default=0) + 1
-        with training_set(rows.read()) as training:
+        with training_set(rows.read(), partitions=layout.read().first().partitions) as training:
             training.share([partial(_run_and_store, trial, run, state_dir) for trial in pending[:max_fits]])
     return _results(spark, state_dir)
 
@@ -41,14 +49,22 @@ def continue_searches(
 def _pending(searches: Sequence[Search], finished: Collection[tuple[str, int, int]]) -> Iterator[Trial]:
     for search in searches:
         for trial in search.trials():
-            untried = [value for value in trial.settings if (search.model, value, trial.fold) not in finished]
+            untried = [
+                setting
+                for setting in trial.settings
+                if (search.model, setting_text(setting), trial.fold) not in finished
+            ]
             if untried:
                 yield replace(trial, settings=tuple(untried))
 
 
 def _run_and_store(trial: Trial, run: int, state_dir: str, training: TrainingSet) -> None:
-    rows = [(trial.search.model, *error, run) for error in trial.run(training)]
-    name = f"{trial.search.model}-{max(trial.settings)}-fold{trial.fold}"
+    rows = [
+        (trial.search.model, setting_text(setting), fold, n_validation, metric, score, run)
+        for setting, fold, n_validation, scores in trial.run(training)
+        for metric, score in scores.items()
+    ]
+    name = f"{trial.search.model}-{'_'.join(map(str, max(trial.settings)))}-fold{trial.fold}"
     # A single file appears whole or not at all, wherever the job stops.
     write_table(small_table(training.spark, rows, _RESULTS_DDL).coalesce(1), f"{state_dir}/results", name)
 

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placecast.concurrency import run_concurrently
 from placecast.models.comparison import leaderboard
@@ -11,7 +12,8 @@ from placecast.models.store import save_model
 from placecast.models.tree_nodes import rules_table
 from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH, tune
 from placecast.operators.cleaning import finite_rows, model_columns, require_labels
-from placecast.operators.splitting import random_split
+from placecast.operators.evaluation import accuracy_text
+from placecast.operators.splitting import random_assignments, split_of
 from placecast.plans.batch_scoring import predict_files
 from placecast.plans.training_files import write_baseline_report
 from placecast.sources.csv_files import FILE, read_declared
@@ -23,12 +25,20 @@ log = logging.getLogger(__name__)
 
 
 def train_and_score(
-    spark: SparkSession, training_dir: str, scoring_dir: str, output_dir: str, deploy: str = "tree"
+    spark: SparkSession,
+    training_dir: str,
+    scoring_dir: str,
+    output_dir: str,
+    deploy: str = "tree",
+    training_sep: str = ",",
+    training_header: bool = True,
+    scoring_sep: str = ",",
+    scoring_header: bool = True,
 ) -> DataFrame:
     """Train and compare a linear model, a tuned tree and a tuned forest, then score a second set of files.
 
-    ``deploy`` names the model that scores; 'best' is the one with the lowest held-out RMSE. A rerun
-    replaces everything that the job puts under ``output_dir``:
+    ``deploy`` names the model that scores; 'best' is the one with the lowest held-out RMSE. Each set of
+    files has its own delimiter, and headers or none. A rerun replaces all that the job puts under ``output_dir``:
 
     - ``predictions``: id and prediction for every data line of the scoring files; also returned.
     - ``model``: the model that made them, for later runs of the scoring jobs.
@@ -38,20 +48,43 @@ def train_and_score(
     if deploy not in DEPLOYABLE:
         raise ValueError(f"deploy must be one of {DEPLOYABLE}, not {deploy!r}")
 
-    with random_split(finite_rows(model_columns(read_declared(spark.read, training_dir)))) as split:
-        require_labels(split.labelled())
-        tuned, _ = tune([TREE_SEARCH, FOREST_SEARCH], split.train)
-        models = {"linear": fit_ridge(split.train), **tuned}
-        reports = [
-            lambda: write_table(leaderboard(models, split.test), output_dir, "leaderboard").collect(),
-            lambda: write_baseline_report(models["linear"], split.test, output_dir),
-            lambda: write_table(rules_table(spark, models["tree"]), output_dir, "tree_rules"),
-            lambda: write_table(rules_table(spark, models["forest"]), output_dir, "forest_rules"),
-        ]
-        ranking = sorted(run_concurrently(spark, reports)[0], key=lambda row: row.rank)
+    rows = read_declared(spark.read, training_dir, sep=training_sep, header=training_header)
+    assigned = random_assignments(finite_rows(model_columns(rows)))
+    require_labels(assigned)
+    train, test = split_of(assigned)
+    tuned, _ = tune([TREE_SEARCH, FOREST_SEARCH], train)
+    models = {"linear": fit_ridge(train), **tuned}
+    reports = [
+        lambda: write_table(leaderboard(models, test), output_dir, "leaderboard").collect(),
+        lambda: write_baseline_report(models["linear"], test, output_dir),
+        lambda: write_table(rules_table(spark, models["tree"]), output_dir, "tree_rules"),
+        lambda: write_table(rules_table(spark, models["forest"]), output_dir, "forest_rules"),
+    ]
+    ranking = sorted(run_concurrently(spark, reports)[0], key=lambda row: row.rank)
 
     for row in ranking:
-        log.info("%s: RMSE %s, r2 %s on %s held-out rows", row.model, row.rmse, row.r2, row.n_test)
+        log.info("%s: %s", row.model, accuracy_text(row.n_test, row.rmse, row.r2))
     deployed = models[ranking[0].model if deploy == "best" else deploy]
     save_model(spark, deployed, output_dir)
-    return write_table(predict_files(spark, deployed, scoring_dir).drop(FILE), output_dir, "predictions")
+    predictions = predict_files(spark, deployed, scoring_dir, scoring_sep, scoring_header)
+    return write_table(predictions.drop(FILE), output_dir, "predictions")
+
+
+def fit_baseline_and_score(
+    spark: SparkSession,
+    training_dir: str,
+    scoring_dir: str,
+    output_dir: str,
+    training_sep: str = ",",
+    training_header: bool = True,
+    scoring_sep: str = ",",
+    scoring_header: bool = True,
+) -> DataFrame:
+    """Fit just the linear model on all usable lines of labelled files, and score a second set of files.
+
+    Each set has its own delimiter, and headers or none. ``predictions`` under ``output_dir`` is replaced by the id
+    and prediction of every data line, with ``n_train``, the number of lines that the model learned from.
+    """
+    model = fit_ridge(finite_rows(read_declared(spark.read, training_dir, sep=training_sep, header=training_header)))
+    predictions = predict_files(spark, model, scoring_dir, scoring_sep, scoring_header).drop(FILE)
+    return write_table(predictions.withColumn("n_train", F.lit(model.n).cast("bigint")), output_dir, "predictions")

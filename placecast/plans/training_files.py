@@ -8,7 +8,7 @@ from placecast.models.linear import LinearModel, fit_ridge
 from placecast.models.linear_reports import equation, equation_table
 from placecast.operators.cleaning import candidate_columns, complete_rows, finite_rows, model_columns, require_labels
 from placecast.operators.csv_audit import FAULTS, file_summary, notable_lines
-from placecast.operators.evaluation import accuracy, error_bands, with_residuals
+from placecast.operators.evaluation import accuracy, accuracy_text, error_bands, with_residuals
 from placecast.operators.screening import correlation_screen
 from placecast.operators.splitting import keyed_split
 from placecast.plans.views import RESIDUALS_VIEW, TRAINING_VIEW
@@ -26,30 +26,38 @@ log = logging.getLogger(__name__)
 def audit_files(lines: DataFrame, output_dir: str, file: str = "file_id") -> DataFrame:
     """Check archived training files line by line, and summarise them by the column ``file``.
 
-    Faulty lines are stored unchanged as ``quarantine``, with their file, line number and class.
+    That ``summary`` is stored, and so is a ``quarantine`` of the faulty lines, unchanged, with their file, line
+    number and class.
     """
     notable = materialize(notable_lines(lines))
     write_table(notable.where(notable["line_class"].isin(*FAULTS)), output_dir, "quarantine")
-    return file_summary(lines, notable, file)
+    return write_table(file_summary(lines, notable, file), output_dir, "summary")
 
 
-def screen_files(spark: SparkSession, training_dir: str, view: str = TRAINING_VIEW) -> DataFrame:
+def screen_files(
+    spark: SparkSession, training_dir: str, view: str = TRAINING_VIEW, sep: str = ",", header: bool = True
+) -> DataFrame:
     """Show which of the doubtful columns bear on placement.
 
     All candidate columns are left under the name ``view``, with no row dropped, for a closer look in SQL.
     """
-    candidate_columns(read_declared(spark.read, training_dir)).createOrReplaceTempView(view)
+    candidate_columns(read_declared(spark.read, training_dir, sep=sep, header=header)).createOrReplaceTempView(view)
     return correlation_screen(spark.table(view), SCREENED)
 
 
 def publish_training_table(
-    spark: SparkSession, training_dir: str, output_dir: str, table: str = TRAINING_TABLE
+    spark: SparkSession,
+    training_dir: str,
+    output_dir: str,
+    table: str = TRAINING_TABLE,
+    sep: str = ",",
+    header: bool = True,
 ) -> DataFrame:
     """Publish the features and label of all complete rows as a catalog table, in place of an earlier one.
 
     The table is stored as Parquet under ``output_dir``, so that later jobs need not parse CSV again.
     """
-    cleaned = complete_rows(model_columns(read_declared(spark.read, training_dir)))
+    cleaned = complete_rows(model_columns(read_declared(spark.read, training_dir, sep=sep, header=header)))
     # The catalog would resolve a relative path against its warehouse, and let a view hide the table.
     path = folders.absolute(spark, f"{output_dir}/training_table")
     spark.catalog.dropTempView(table)
@@ -59,12 +67,14 @@ def publish_training_table(
     return published
 
 
-def report_baseline(spark: SparkSession, training_dir: str, output_dir: str) -> DataFrame:
+def report_baseline(
+    spark: SparkSession, training_dir: str, output_dir: str, sep: str = ",", header: bool = True
+) -> DataFrame:
     """Fit the linear baseline on training files, and return the error bands of the held-out players.
 
     The equation and the bands are stored under ``output_dir``, and the residuals are named for SQL.
     """
-    rows = materialize(read_declared(spark.read, training_dir).select(PLAYER, *MODEL_COLUMNS))
+    rows = materialize(read_declared(spark.read, training_dir, sep=sep, header=header).select(PLAYER, *MODEL_COLUMNS))
     train, test = keyed_split(finite_rows(rows))
     return write_baseline_report(fit_ridge(train), test, output_dir)
 
@@ -75,5 +85,6 @@ def write_baseline_report(model: LinearModel, test: DataFrame, output_dir: str)
     write_table(equation_table(test.sparkSession, model), output_dir, "linear_equation")
     scored = model.score(test)
     overall = accuracy(scored).first()
+    log.info("Linear baseline: %s", accuracy_text(*overall))
     with_residuals(scored, overall.rmse).createOrReplaceTempView(RESIDUALS_VIEW)
     return write_table(error_bands(scored, overall), output_dir, "linear_error_bands")

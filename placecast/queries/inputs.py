@@ -1,4 +1,6 @@
-"""The inputs that several queries share."""
+"""The inputs and folders that several queries share."""
+
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,3 +30,8 @@ def csv_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
     folder = f"{scratch_folder(spark)}/{archive}"
     restore_files(read_table(spark, data_dir, archive), folder)
     return folder
+
+
+def lasting_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a query keeps what must outlast its run: in the session's warehouse, apart for each data folder."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/placecast/{name}-{zlib.crc32(data_dir.encode()):08x}"

@@ -1,4 +1,4 @@
-"""The batch jobs of ``placecast.plans``, run on a data folder with their output in scratch space."""
+"""The batch jobs of ``placecast.plans``, run on a data folder and mostly with their output in scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +9,19 @@ from placecast.models.store import AnyModel, save_model
 from placecast.models.training import fit_regressor
 from placecast.models.tree_reports import score_with_spread
 from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH
+from placecast.operators.filling import exact_medians
 from placecast.operators.splitting import keyed_split
-from placecast.plans.batch_scoring import score_files, score_table
+from placecast.plans import promotion
+from placecast.plans.batch_scoring import score_files, score_filled, score_table
 from placecast.plans.resumable_scoring import ResumableScoring
 from placecast.plans.resumable_search import continue_searches
 from placecast.plans.train_and_score import train_and_score
-from placecast.queries.inputs import csv_folder, scoring_stats, usable_stats
-from placecast.schema import IDENTIFIERS, PREDICTION
-from placecast.sources.csv_files import FILE
+from placecast.queries.inputs import csv_folder, lasting_folder, match_stats, scoring_stats, usable_stats
+from placecast.schema import FEATURES, IDENTIFIERS, PREDICTION
+from placecast.sources.csv_files import FILE, first_files
 from placecast.sources.line_archive import file_id_of
 from placecast.sources.scratch import scratch_folder
+from placecast.sources.tables import read_table
 
 
 def _saved(spark: SparkSession, model: AnyModel) -> str:
@@ -62,11 +65,9 @@ def resume_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = model_dir, csv_folder(spark, data_dir, "scoring_lines"), scratch_folder(spark)
 
     stopped = ResumableScoring(spark, *folders)
-    files = stopped.pending_files()
-    half = len(files) // 2
-    stopped.run(max_files=half)
-    if files:
-        stopped.write_wave([files[half]])
+    stopped.run(max_files=stopped.pending_files().count() // 2)
+    if unrecorded := first_files(stopped.pending_files(), 1):
+        stopped.write_wave(unrecorded)
 
     restarted = ResumableScoring(spark, *folders)
     restarted.run()
@@ -86,4 +87,18 @@ def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train = keyed_split(usable_stats(spark, data_dir)).train
     searches, state_dir = [TREE_SEARCH, FOREST_SEARCH], scratch_folder(spark)
     continue_searches(searches, train, state_dir, max_fits=3)
-    return continue_searches(searches, train, state_dir)
+    results = continue_searches(searches, train, state_dir)
+    return results.selectExpr("model", "int(setting) AS setting", "fold", "n_validation", "score AS rmse", "run")
+
+
+def score_with_filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every player to be scored, with training medians for missing statistics, and say which were filled."""
+    rows = usable_stats(spark, data_dir)
+    medians = exact_medians(rows, FEATURES)
+    return score_filled(scoring_stats(spark, data_dir), fit_ridge(rows), medians, scratch_folder(spark))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the linear model on corrected data, and put it in service only if it predicts better."""
+    feed, registry_dir = read_table(spark, data_dir, "stats_feed"), lasting_folder(spark, data_dir, "linear_models")
+    return promotion.retrain_and_promote(match_stats(spark, data_dir), feed, registry_dir)

@@ -1,6 +1,9 @@
 """What the linear-model queries in ``jobs`` return, in DuckDB SQL."""
 
-from placecast.queries.inputs_sql import FULL_FIT, SCORING_FILES, scored
+from placecast.queries import inputs_sql as sql
+from placecast.queries.inputs_sql import FULL_FIT, SCORING_FILES, each, ridge_fit, scored
+from placecast.queries.loading_sql import MERGE_STAT_CORRECTIONS
+from placecast.schema import FEATURES, MODEL_COLUMNS
 
 SCORE_FILES_WITH_SAVED_MODEL = f"SELECT id, prediction_wp FROM {scored(SCORING_FILES, FULL_FIT)}"
 
@@ -8,3 +11,37 @@ RESUME_FILE_SCORING = f"""
 SELECT file_id, count(*) AS n_rows, count(prediction_wp) AS n_scored, avg(prediction_wp) AS mean_prediction
 FROM {scored(SCORING_FILES, FULL_FIT)} GROUP BY file_id
 """
+
+_FILLED_VALUE = "CASE WHEN isfinite(s.{name}::DOUBLE) THEN s.{name} ELSE medians.{name} END AS {name}"
+_FILLED_NAME = "CASE WHEN isfinite(s.{name}::DOUBLE) THEN NULL ELSE '{name}' END"
+
+SCORE_WITH_FILLED_FEATURES = f"""
+WITH medians AS (SELECT {each("list_sort(list({name}))[(count(*) + 1) // 2] AS {name}", FEATURES)} FROM {sql.USABLE}),
+filled AS (
+    SELECT id, matchid, {each(_FILLED_VALUE, FEATURES)},
+           concat_ws(',', {each(_FILLED_NAME, FEATURES)}) AS filled_features
+    FROM scoring_stats s, medians
+)
+SELECT id, matchid, prediction_wp, filled_features FROM {scored("filled", FULL_FIT)}
+"""
+
+RETRAIN_AND_PROMOTE = f"""
+WITH corrected AS (SELECT * FROM ({MERGE_STAT_CORRECTIONS}) WHERE {sql.all_finite(MODEL_COLUMNS)}),
+fits AS (
+    FROM {ridge_fit(sql.TRAINING, model="1")}
+    UNION ALL
+    FROM {ridge_fit(f"corrected WHERE NOT {sql.held_out()}", model="2")}
+),
+versions AS (
+    SELECT version, coalesce(any_value(n), 0) AS n_train, count(winplaceperc) AS n_test,
+           sqrt(avg((winplaceperc - intercept - ({sql.WEIGHTED_SUM})) ** 2)) AS rmse
+    FROM (VALUES (1), (2)) AS listed(version)
+    LEFT JOIN fits ON model = version
+    LEFT JOIN (FROM corrected WHERE {sql.held_out()}) ON true
+    GROUP BY version
+)
+SELECT *, (version = 2) = coalesce(
+    (SELECT rmse FROM versions WHERE version = 1) - (SELECT rmse FROM versions WHERE version = 2) > 1e-9, false
+) AS in_service
+FROM versions
+"""

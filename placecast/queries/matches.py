@@ -1,13 +1,21 @@
 """Looking at teams and matches rather than at single players."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from placecast.functions.numeric import as_doubles
 from placecast.models.linear import fit_ridge
 from placecast.operators import matches
 from placecast.operators.cleaning import finite_rows
-from placecast.operators.splitting import keyed_split
+from placecast.operators.evaluation import accuracy, accuracy_text
+from placecast.operators.splitting import keyed_assignments, keyed_split
+from placecast.operators.team_context import team_context, team_inputs
 from placecast.queries.inputs import match_stats, scoring_stats, usable_stats
-from placecast.schema import MATCH
+from placecast.schema import LABEL, MATCH, PREDICTION, TEAM
+from placecast.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 def team_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +49,11 @@ def team_standings_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on held-out matches how much averaging over teams, and ranking them, improves the predictions."""
     train, test = keyed_split(usable_stats(spark, data_dir), key=MATCH)
     return matches.standings_accuracy(fit_ridge(train).score(test))
+
+
+def team_context_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each team's placement from its statistics and its standing among the other teams of its match."""
+    teams = materialize(keyed_assignments(team_context(usable_stats(spark, data_dir)), key=MATCH))
+    scored = fit_ridge(teams.where("split = 'train'"), team_inputs()).score(teams)
+    log.info("Team model: %s", accuracy_text(*accuracy(scored.where("split = 'test'")).first()))
+    return scored.select(MATCH, TEAM, "split", "n_rows", as_doubles(team_inputs()).alias("inputs"), LABEL, PREDICTION)

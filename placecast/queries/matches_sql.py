@@ -1,6 +1,7 @@
 """What the queries in ``matches`` return, in DuckDB SQL."""
 
-from placecast.queries.inputs_sql import FULL_FIT, USABLE, held_out, ridge_fit, scored
+from placecast.queries.inputs_sql import FULL_FIT, USABLE, each, held_out, ridge_fit, scored
+from placecast.schema import FEATURES
 
 _HAS_TEAM = "matchid IS NOT NULL AND groupid IS NOT NULL"
 
@@ -82,3 +83,17 @@ SELECT unnest(['player', 'team_mean', 'team_percentile']) AS estimate, count(*)
                sqrt(avg((winplaceperc - percentile) ** 2))]) AS rmse
 FROM players JOIN teams USING (matchid, groupid)
 """
+
+_TEAM_MEAN = "CASE WHEN min({name}) = max({name}) THEN min({name}) ELSE avg({name}) END"
+_TEAM_STANDING = "percent_rank() OVER (PARTITION BY matchid ORDER BY max({name}))"
+
+TEAM_CONTEXT_MODEL = f"""
+WITH teams AS (
+    SELECT matchid, groupid, CASE WHEN {held_out("matchid")} THEN 'test' ELSE 'train' END AS split, count(*) AS n_rows,
+           [{each(_TEAM_MEAN, FEATURES)}, {each(_TEAM_STANDING, FEATURES)}] AS inputs,
+           max(winplaceperc) AS winplaceperc
+    FROM {USABLE} WHERE {_HAS_TEAM} GROUP BY matchid, groupid
+)
+SELECT teams.*, intercept + list_dot_product(weights, inputs) AS prediction_wp
+FROM teams LEFT JOIN {ridge_fit("teams WHERE split = 'train'", x="inputs")} ON true
+"""

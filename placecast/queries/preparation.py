@@ -1,6 +1,9 @@
 """Preparing rows for training: feature vectors, splits and folds."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placecast.functions.numeric import as_doubles
 from placecast.models.linear_studies import split_comparison
@@ -9,6 +12,8 @@ from placecast.operators.cleaning import complete_rows
 from placecast.queries.inputs import match_stats, usable_stats
 from placecast.schema import FEATURES, LABEL, MATCH, MODEL_COLUMNS, PLAYER
 
+log = logging.getLogger(__name__)
+
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each complete row's features into one ordered array beside its label."""
@@ -19,8 +24,11 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the complete rows at random into 15% for testing and 85% for training."""
     rows = complete_rows(match_stats(spark, data_dir)).select(PLAYER, *MODEL_COLUMNS)
-    with splitting.random_split(rows) as split:
-        return split.labelled()
+    assigned = splitting.random_assignments(rows)
+    with splitting.cached_split(assigned) as split:
+        log.info("Split into %d training and %d test rows", split.train.count(), split.test.count())
+    side = F.when(F.col(splitting.FOLD).isNull(), "test").otherwise("train")
+    return assigned.withColumn("split", side).drop(splitting.FOLD)
 
 
 def keyed_split_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,32 @@
 """Trees and forests: tuning them, testing them and reading them."""
 
+import logging
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from placecast.functions.hashing import is_held_out
-from placecast.models import comparison, tree_reports, tuning
+from placecast.concurrency import run_concurrently
+from placecast.functions.hashing import fold_of, is_held_out
+from placecast.models import comparison, permutation, tree_reports, tuning
+from placecast.models.blending import blend
 from placecast.models.exact_tree import grow_exact_tree
-from placecast.models.linear import fit_ridge
+from placecast.models.linear import LinearRegressor, fit_ridge
 from placecast.models.regressors import FittedModel, forest, tree
+from placecast.models.store import save_model
 from placecast.models.training import fit_regressor, training_set
 from placecast.models.tree_depths import depth_curve
 from placecast.models.tree_nodes import rules_table
 from placecast.models.tuning import BOOSTED_SEARCH, FOREST_SEARCH, TREE_SEARCH, Search
-from placecast.operators.splitting import keyed_split
-from placecast.plans.holdout_study import tune_and_evaluate, write_model_texts
-from placecast.queries.inputs import usable_stats
+from placecast.operators.evaluation import accuracy_text
+from placecast.operators.splitting import FOLD, keyed_split
+from placecast.plans.holdout_study import read_report, report_tuned_model, tune_and_evaluate, write_model_texts
+from placecast.queries.inputs import lasting_folder, match_stats, usable_stats
 from placecast.schema import FEATURES, MATCH, MODEL_COLUMNS, PLAYER
 from placecast.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def _grid_search(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     with training_set(keyed_split(usable_stats(spark, data_dir)).train) as training:
@@ -41,7 +51,7 @@ def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_leaf_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the deep tree's least rows per leaf, to see how much of its error is overfitting."""
-    return _grid_search(spark, data_dir, Search("tree", tree, "min_leaf_rows", (100, 20, 1)))
+    return _grid_search(spark, data_dir, Search("tree", tree, {"min_leaf_rows": (100, 20, 1)}))
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +59,34 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _grid_search(spark, data_dir, FOREST_SEARCH)
 
 
+def multi_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the tree and the linear model over two parameters each, and save the best by absolute error."""
+    metrics = ("mae", "rmse", "r2")
+    # Each grid is in the order of its settings' text, which thereby settles ties.
+    searches = [
+        Search("tree", tree, {"max_depth": (14, 15), "max_bins": (100, 50)}, metrics),
+        Search("linear", LinearRegressor, {"penalty": (0.015, 0.15), "l1_share": (0, 0.5)}, metrics),
+    ]
+    models, results = tuning.tune(searches, usable_stats(spark, data_dir).withColumn(FOLD, fold_of(PLAYER)))
+    folder = lasting_folder(spark, data_dir, "searched_models")
+    for name, model in models.items():
+        save_model(spark, model, f"{folder}/{name}")
+    log.info("The refitted models are in %s", folder)
+    return tuning.score_table(spark, results)
+
+
+def tuned_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and save the tree and the forest, keep a report on each, and list their nodes and accuracy from it."""
+    folders = {kind: f"{lasting_folder(spark, data_dir, 'model_reports')}/{kind}" for kind in ("tree", "forest")}
+    matches = match_stats(spark, data_dir)
+    run_concurrently(spark, [partial(report_tuned_model, kind, matches, folders[kind]) for kind in folders])
+    reports = (read_report(spark, folders[kind]).withColumn("model", F.lit(kind)) for kind in folders)
+    at_leaves = F.when(F.col("feature").isNull(), F.col("prediction")).alias("prediction")
+    return reduce(DataFrame.union, reports).select(
+        "model", "setting", "tree", "node", "feature", "threshold", at_leaves, "n_test", "rmse", "r2"
+    )
+
+
 def tuned_tree_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the tree's depth, refit it and predict the held-out players."""
     return _tuned_holdout(spark, data_dir, TREE_SEARCH, PLAYER)
@@ -71,6 +109,16 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.leaderboard({"linear": fit_ridge(train), **tuned}, test)
 
 
+def blend_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the linear model, the tree and the forest by weights learned from out-of-fold predictions."""
+    members = {"linear_wp": LinearRegressor(), "tree_wp": tree(), "forest_wp": forest()}
+    blended = blend(members, keyed_split(usable_stats(spark, data_dir)), keep=[PLAYER])
+    log.info("Blend: %s", " + ".join(f"{weight:.4f} * {name}" for name, weight in blended.weights.items()))
+    for name, *figures in sorted(blended.holdout_accuracy().collect()):
+        log.info("%s: %s", name, accuracy_text(*figures))
+    return blended.predictions
+
+
 def tree_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many of the tree's and the forest's held-out errors lie within one RMSE, two, and beyond."""
     train, test = keyed_split(usable_stats(spark, data_dir))
@@ -103,6 +151,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_reports.importance_table(spark, _tree_and_forest(usable_stats(spark, data_dir)))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the features of all three models by how much held-out RMSE rises when each is shuffled."""
+    train, test = keyed_split(usable_stats(spark, data_dir))
+    return permutation.permutation_importance({"linear": fit_ridge(train), **_tree_and_forest(train)}, test)
+
+
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the forest responds to its two leading features when all others stay as they are."""
     rows = usable_stats(spark, data_dir)

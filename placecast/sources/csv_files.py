@@ -1,25 +1,25 @@
-"""Folders of CSV files that each begin with a header.
+"""Folders of CSV files, in which every line is one row unless it is a header or holds nothing but spaces.
 
-Spark's reader splits the lines into text fields, and ``functions.csv_text`` decides what is a number. A
-damaged line does not fail a job: fields that are empty, absent or unreadable become nulls, and extra fields
-are ignored.
+Spark's CSV reader would skip a line of tabs, cut one at a stray carriage return and fail on one with too many
+fields. So the files are read as lines of text, and ``functions.csv_text`` says what the fields are. A damaged line
+does not fail a job: fields that are empty, absent or unreadable become nulls, and extra fields are ignored.
 """
 
-import csv
 import re
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Collection, Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from placecast.functions.csv_text import WIDENING_TYPES, narrowest_type, parse_number
+from placecast.functions.csv_text import WIDENING_TYPES, narrowest_type, parse_number, split_fields
 from placecast.functions.numeric import quoted
 from placecast.schema import MATCH_SCHEMA
+from placecast.sources.scratch import materialize
 
 Paths = str | list[str]
 Reader = DataFrameReader | DataStreamReader
@@ -30,69 +30,98 @@ FILE_SQL = f"_metadata.file_path AS {FILE}"
 
 # Quotes inside a field are doubled, and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Spark fails on a line with more fields than this; its default is within reach of one garbled line.
-_MAX_FIELDS = 1 << 18
+
+
+def read_lines(reader: Reader, paths: Paths) -> DataFrame:
+    """Every ``line`` without its LF or CRLF, with its ``FILE`` and the offset of the ``block`` that it was read in."""
+    line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+    text = reader.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return text.selectExpr(FILE_SQL, "_metadata.file_block_start AS block", line)
 
 
 def read_declared(
-    reader: Reader, paths: Paths, schema: StructType = MATCH_SCHEMA, sep: str = ",", with_file: bool = False
+    reader: Reader,
+    paths: Paths,
+    schema: StructType = MATCH_SCHEMA,
+    sep: str = ",",
+    header: bool = True,
+    with_file: bool = False,
 ) -> DataFrame:
     """Read files against a schema of strings and doubles, binding fields by position.
 
-    Pass ``spark.read`` for a table or ``spark.readStream`` for a stream. A header that names other columns
-    only causes a warning; ``operators.csv_audit`` finds such files beforehand.
+    Pass ``spark.read`` for a table or ``spark.readStream`` for a stream. What a ``header`` says doesn't matter;
+    ``operators.csv_audit`` finds the files with a wrong one beforehand.
     """
     columns = [
         quoted(field.name) if field.dataType == StringType() else parse_number(field.name).alias(field.name)
         for field in schema
     ]
-    if with_file:
-        columns.append(F.expr(FILE_SQL))
-    return _text_fields(reader, paths, schema.names, sep).select(*columns)
+    fields = _by_position(_split_lines(reader, paths, sep, header, len(schema)), schema.names)
+    return fields.select(*columns, *[FILE] * with_file)
 
 
-def read_inferred(spark: SparkSession, paths: Paths, sep: str = ",") -> DataFrame:
+def read_inferred(spark: SparkSession, paths: Paths, sep: str = ",", header: bool = True) -> DataFrame:
     """Read files of one unknown layout: names come from the first file's header and types from the data.
 
+    Without a ``header``, that file's first line only tells how many columns there are, named from ``_c0`` on.
     Each column gets the first of ``WIDENING_TYPES`` that fits all its values. Spark's ``inferSchema`` would
     also guess at booleans, dates and decimals, and has a looser idea of a number.
     """
-    header = spark.read.text(exact_paths(list_files(spark, paths)[:1])).first()
-    names = _header_names(header.value, sep) if header else []
-    fields = _text_fields(spark.read, paths, _unambiguous(names), sep)
-    return _with_inferred_types(fields, fields.columns).toDF(*names)
+    first_file = exact_paths(first_files(list_files(spark, paths), 1))
+    first_line = read_lines(spark.read, first_file).select(split_fields("line", sep)).first()
+    names = first_line[0] if first_line else []
+    numbered = [f"_c{position}" for position in range(len(names))]
+
+    lines = _split_lines(spark.read, paths, sep, header, len(names))
+    cells = lines.where("NOT is_header").select(F.posexplode("fields").alias("position", "text"))
+    widest = dict(cells.groupBy("position").agg(F.max(narrowest_type("text"))).collect())
+    typed = (_cast(name, widest.get(position)) for position, name in enumerate(numbered))
+    return _by_position(lines, numbered).selectExpr(*typed).toDF(*(names if header else numbered))
 
 
-def read_by_name(spark: SparkSession, paths: Paths, names: Sequence[str], as_text: Collection[str] = ()) -> DataFrame:
+def read_by_name(
+    spark: SparkSession, paths: Paths, names: Sequence[str], as_text: Collection[str] = (), sep: str = ","
+) -> DataFrame:
     """Read the columns ``names``, wherever each file's header puts them, followed by ``FILE``.
 
     Names match whatever their case, and a column that a file lacks is null. Types are inferred except for
-    the columns ``as_text``: inference would turn the identifier ``00123`` into 123.
+    the columns ``as_text``: inference would turn the identifier ``00123`` into 123. The pass that infers them
+    also finds the headers, so the files are read twice in all, however many layouts they have.
     """
-    layouts = []
-    for header, layout_paths in _paths_by_header(spark, paths).items():
-        found = _unambiguous(_header_names(header))
-        values = (quoted(name.lower()) if name.lower() in found else "string(NULL)" for name in names)
-        columns = (f"{value} AS {quoted(name)}" for value, name in zip(values, names, strict=True))
-        layouts.append(_text_fields(spark.read, layout_paths, found).selectExpr(*columns, FILE_SQL))
-    return _with_inferred_types(reduce(DataFrame.union, layouts), [name for name in names if name not in as_text])
+    lines = _split_lines(spark.read, paths, sep, header=True).withColumn("file_key", F.xxhash64(FILE))
+    files = materialize(_file_layouts(lines, names))
+    types = [F.max(f"type_{index}").alias(f"type_{index}") for index in range(len(names))]
+    layouts = files.groupBy("positions").agg(F.count("*").alias("n"), *types)
+    n_layouts, usual, *widest = layouts.agg(F.count("*"), F.max_by("positions", "n"), *types).first()
+
+    positions = F.lit(usual).cast("array<int>")
+    if n_layouts > 1:
+        # Only the files that depart from the usual layout are joined, which mostly leaves few enough to broadcast.
+        unusual = materialize(files.where(F.col("positions") != positions).select("file_key", "positions"))
+        lines, positions = lines.join(unusual, "file_key", "left"), F.coalesce("positions", positions)
+    values = (f"nullif(get(fields, positions[{index}]), '') AS {quoted(name)}" for index, name in enumerate(names))
+    fields = lines.where("NOT is_header").withColumn("positions", positions).selectExpr(*values, FILE)
+    typed = (_cast(name, None if name in as_text else kind) for name, kind in zip(names, widest, strict=True))
+    return fields.selectExpr(*typed, FILE)
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Store ``rows`` as the CSV folder ``name`` of a job's output, in place of an earlier one; read it back."""
+    """Store strings and doubles as the CSV folder ``name`` of a job's output, replacing it; read them back."""
     path = f"{output_dir}/{name}"
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
-    return rows.sparkSession.read.options(**_DIALECT).csv(path, rows.schema)
+    return read_declared(rows.sparkSession.read, path, rows.schema)
 
 
-def list_files(spark: SparkSession, paths: Paths) -> list[str]:
-    """The URIs of all files under ``paths``, in natural order: ``day=9`` comes before ``day=10``."""
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``FILE`` of each file under ``paths`` that isn't empty. No file is opened."""
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).selectExpr(FILE_SQL)
 
-    def natural_order(uri: str) -> list[str | int]:
-        pieces = re.split(r"((?:(?<==)-)?\d+)", uri)
-        return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]
 
-    return sorted(spark.read.text(paths, recursiveFileLookup=True).inputFiles(), key=natural_order)
+def first_files(files: DataFrame, count: int) -> list[str]:
+    """The first ``count`` of the listed files in natural order, where ``day=9`` comes before ``day=10``."""
+    pieces = F.regexp_extract_all(FILE, F.lit(r"(?<==)-\d+|\d+|[^\d=]+|="), 0)
+    order = F.transform(pieces, lambda piece: F.struct(piece.try_cast("decimal(38, 0)"), piece))
+    return [uri for (uri,) in files.select(FILE).orderBy(order).take(count)]
 
 
 def exact_paths(uris: Sequence[str]) -> list[str]:
@@ -100,47 +129,50 @@ def exact_paths(uris: Sequence[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
 
 
-def _text_fields(reader: Reader, paths: Paths, names: Sequence[str], sep: str = ",") -> DataFrame:
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return reader.csv(paths, schema, sep, maxColumns=_MAX_FIELDS, recursiveFileLookup=True, **_DIALECT)
+def _split_lines(reader: Reader, paths: Paths, sep: str, header: bool, limit: int | None = None) -> DataFrame:
+    """``FILE``, ``is_header`` and the leading ``fields`` of each header and data line."""
+    lines = read_lines(reader, paths).withColumn("is_header", _is_first_line() if header else F.lit(False))
+    # Generating the fields keeps later filters above the split, which Spark would otherwise repeat for each.
+    fields = F.explode(F.array(split_fields("line", sep, limit))).alias("fields")
+    return lines.where("is_header OR trim(line) != ''").select(FILE, "is_header", fields)
+
 
+def _is_first_line() -> Column:
+    """True for the first line of each file, on the rows of ``read_lines``.
 
-def _header_names(header: str, sep: str = ",") -> list[str]:
-    return next(csv.reader([header], delimiter=sep))
+    No built-in function sees the row before without a shuffle. Python does, and is sent one number per line.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            keys = batch.to_numpy()
+            yield pa.array(np.diff(keys, prepend=previous) != 0)
+            previous = keys[-1]
+
+    return differs_from_previous.asNondeterministic()(F.xxhash64(FILE, "block")) & (F.col("block") == 0)
 
 
-def _unambiguous(names: Sequence[str]) -> list[str]:
-    """Replace the names that are empty or repeat an earlier one, which Spark's reader would refuse."""
-    lowered = [name.lower() for name in names]
-    return [name if name and lowered.index(lowered[at]) == at else f"_c{at}" for at, name in enumerate(names)]
+def _by_position(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = (f"nullif(get(fields, {position}), '') AS {quoted(name)}" for position, name in enumerate(names))
+    return lines.where("NOT is_header").selectExpr(*values, FILE)
 
 
-def _paths_by_header(spark: SparkSession, paths: Paths) -> dict[str, Paths]:
-    """Group the files by their header in lower case, reading only the first block of each."""
-    headers = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .selectExpr(FILE_SQL, "value", "monotonically_increasing_id() AS position")
-        .groupBy(FILE)
-        .agg(F.lower(F.min_by("value", "position")).alias("header"))
+def _file_layouts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per ``file_key``: the ``positions`` of ``names`` in its header, and the widest type of each as ``type_<n>``."""
+    cells = lines.select("file_key", "is_header", F.posexplode("fields").alias("position", "text"))
+    name_index = F.array_position(F.lit([name.lower() for name in names]), F.lower("text")) - 1
+    columns = cells.groupBy("file_key", "position").agg(
+        F.max(F.when(F.col("is_header"), name_index)).alias("name_index"),
+        F.max(F.when(~F.col("is_header"), narrowest_type("text"))).alias("type"),
     )
-    different = headers.select("header").distinct().take(2)
-    if len(different) < 2:
-        return {different[0].header if different else "": paths}
-
-    files = defaultdict(list)
-    for uri, header in headers.toLocalIterator():
-        files[header].append(uri)
-    return {header: exact_paths(uris) for header, uris in files.items()}
-
-
-def _with_inferred_types(fields: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Cast each of the text columns ``names`` to the narrowest type that fits all of its values."""
-    if not names:
-        return fields
-    cells = fields.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (position, text)")
-    widest = cells.groupBy("position").agg(F.max(narrowest_type("text"))).collect()
-    types = {names[position]: WIDENING_TYPES[index] for position, index in widest if index is not None}
-    return fields.selectExpr(
-        *(f"CAST({quoted(name)} AS {types.get(name, 'string')}) AS {quoted(name)}" for name in fields.columns)
+    places = [f"if(name_index = {index}, position, NULL)" for index in range(len(names))]
+    return columns.groupBy("file_key").agg(
+        F.expr(f"array({', '.join(f'min({place})' for place in places)}) AS positions"),
+        *(F.expr(f"min_by(type, {place}) AS type_{index}") for index, place in enumerate(places)),
     )
+
+
+def _cast(name: str, widest: int | None) -> str:
+    return f"CAST({quoted(name)} AS {'string' if widest is None else WIDENING_TYPES[widest]}) AS {quoted(name)}"

@@ -5,28 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placecast.sources.csv_files import FILE, FILE_SQL, Paths
+from placecast.sources.csv_files import FILE, Paths, read_lines
 from placecast.sources.scratch import materialize
 
 HEADER_LINE = 1
 
-_MIN_PART_LINES = 10_000
-_MAX_PART_LINES = 1_000_000
-
 
 def archive_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """Number the lines of the files under ``paths``. ``file_id`` is a hash of the added column ``FILE``.
 
     Each block of a file is numbered by the task that reads it, and shifted by the lines in earlier blocks.
     """
-    blocks = materialize(
-        spark.read.text(paths, recursiveFileLookup=True).selectExpr(
-            FILE_SQL,
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS position",
-            "value AS line",
-        )
-    )
+    blocks = materialize(read_lines(spark.read, paths).withColumn("position", F.monotonically_increasing_id()))
     up_to_block = Window.partitionBy(FILE).orderBy("block")
     shifts = (
         blocks.groupBy(FILE, "block")
@@ -51,37 +41,28 @@ def numbered_from_header(lines: DataFrame) -> DataFrame:
 
 
 def restore_files(
-    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int | None = None
+    lines: DataFrame, folder: str, subfolders: Sequence[str] = (), lines_per_part: int = 250_000, header: bool = True
 ) -> None:
     """Write the archived files into the new folder ``folder``, each under ``file_id=<id>``.
 
-    A long file comes back in parts that each begin with its header, so that no task has to write it
-    whole. ``subfolders`` names further columns, constant within a file, by which to group the files.
+    A long file comes back in parts, so that no task has to write it whole; if it has a ``header``, each part
+    begins with that. ``subfolders`` names further columns, constant within a file, by which to group the files.
     """
-    if lines_per_part is None:
-        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-        lines_per_part = min(max(even_share, _MIN_PART_LINES), _MAX_PART_LINES)
-
-    is_header = F.col("line_no") == HEADER_LINE
-    # CSV readers pass over blank lines, and would take the first data line for a header that is blank.
-    line = F.when(is_header & (F.trim("line") == ""), '""').otherwise(F.col("line"))
+    # A line that itself ends in a carriage return is given CRLF, so that a reader leaves it its own.
+    line = F.when(F.col("line").endswith("\r"), F.concat("line", F.lit("\r"))).otherwise(F.col("line"))
     part = F.floor((F.col("line_no") - HEADER_LINE) / lines_per_part)
-    parted = numbered_from_header(lines).select(
-        *subfolders, "file_id", part.alias("part"), "line_no", line.alias("line")
-    )
-
-    later_parts = parted.where(F.col("line_no") > lines_per_part).select("file_id", "part").distinct()
-    repeated_headers = parted.where(is_header).drop("part").join(later_parts, "file_id")
+    parted = lines.select(*subfolders, "file_id", part.alias("part"), "line_no", line.alias("line"))
+    if header:
+        files = parted.groupBy(*subfolders, "file_id").agg(
+            F.min("line_no").alias("line_no"),
+            F.min_by("line", "line_no").alias("line"),
+            F.array_remove(F.collect_set("part"), F.min("part")).alias("part"),
+        )
+        parted = parted.unionByName(files.withColumn("part", F.explode("part")))
 
     layout = [*subfolders, "file_id", "part"]
-    (
-        parted.unionByName(repeated_headers)
-        .repartition("file_id", "part")
-        .sortWithinPartitions(*layout, "line_no")
-        .drop("line_no")
-        .write.partitionBy(*layout)
-        .text(folder)
-    )
+    in_order = parted.repartition("file_id", "part").sortWithinPartitions(*layout, "line_no")
+    in_order.drop("line_no").write.partitionBy(*layout).text(folder)
 
 
 def file_id_of(path: str) -> Column:

@@ -16,7 +16,12 @@ QUARANTINE = "quarantine"
 
 
 def ingest_files(
-    spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    every: str | None = None,
+    sep: str = ",",
+    header: bool = True,
 ) -> StreamingQuery:
     """Append the complete rows of arriving files to ``training``, and the others to ``quarantine``.
 
@@ -33,7 +38,7 @@ def ingest_files(
         finally:
             batch.unpersist()
 
-    rows = read_declared(runtime.arriving_files(spark), landing_dir, with_file=True)
+    rows = read_declared(runtime.arriving_files(spark), landing_dir, sep=sep, header=header, with_file=True)
     return runtime.start(spark, rows.writeStream.foreachBatch(append), output_dir, every)
 
 

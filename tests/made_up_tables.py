@@ -77,6 +77,8 @@ def _file(rng, file_id, names, count):
         lines += ["", "   ", header, "export stopped", whole + ",", whole + ",0" * 25_000, whole[:30]]
         lines.append(",".join(f'"{field}"' for field in whole.split(",")))
         rng.shuffle(lines)
+        lines += ["\t", "\r", csv_line(player(random.Random(file_id), id="p\r1", matchtype="so\rlo"), names)]
+        lines += [whole + ",0" * 300_000] if file_id == 10 else []
     step = 10 if file_id == 10 else 1
     return [{"file_id": file_id, "line_no": n * step, "line": line} for n, line in enumerate([header, *lines], 1)]
 

@@ -1,11 +1,18 @@
+import random
+import re
+
+import pandas as pd
 import pytest
 
 from placecast import cli
 from placecast.models.linear import fit_ridge
-from placecast.models.store import save_model
+from placecast.models.store import load_model, save_model
 from placecast.queries.inputs import csv_folder, usable_stats
+from placecast.schema import LABEL, MATCH_COLUMNS, PREDICTION
 from placecast.sources.tables import read_table
 from placecast.streaming.scoring import read_scores
+from tests.helpers import as_pandas, as_spark, r2, rows_of, tree_predictions, usable_rows
+from tests.made_up_tables import csv_line, player
 
 
 @pytest.mark.parametrize("command", [[], *([name] for name in cli.COMMANDS)], ids=" ".join)
@@ -28,6 +35,50 @@ def test_a_folder_of_files_is_audited(spark, odd_dir, tmp_path, capsys):
     assert len(wrong_headers) == 1 and "file_id=-2/" in wrong_headers[0]
 
 
+def test_every_wrong_header_is_in_the_stored_summary(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for number in range(80):
+        (tmp_path / "in" / f"{number}.csv").write_text("not,the,header\n")
+    cli.main(["audit-files", f"{tmp_path}/in", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/summary").where("NOT header_ok").count() == 80
+
+
+def test_a_long_sql_result_is_stored_or_printed_whole(spark, odd_dir, tmp_path, capsys):
+    command = ["sql", odd_dir, "SELECT kills FROM training_rows"]
+    cli.main(command)
+    header, *printed = capsys.readouterr().out.splitlines()
+    cli.main([*command, "--output-dir", str(tmp_path)])
+    assert header == "kills" and len(printed) == spark.table("training_rows").count() > 400
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == sorted((float(kills),) for kills in printed)
+
+
+def test_a_tuned_models_report_describes_the_saved_model(spark, odd_dir, tmp_path, caplog):
+    cli.main(["tune-model", "tree", f"{odd_dir}/match_stats.parquet", str(tmp_path)])
+    test = usable_rows(odd_dir).query("held_out")
+    by_rules = tree_predictions(pd.read_parquet(tmp_path / "rules"), test)
+    by_model = as_pandas(load_model(spark, str(tmp_path)).score(as_spark(spark, test)))[PREDICTION]
+    assert sorted(by_rules) == sorted(by_model)
+
+    ((n, rmse, stored_r2),) = rows_of(spark.read.parquet(f"{tmp_path}/accuracy"))
+    expected = len(test), ((test[LABEL] - by_rules) ** 2).mean() ** 0.5, r2(test[LABEL], by_rules)
+    assert (n, rmse, stored_r2) == pytest.approx(expected)
+    assert re.search(rf"RMSE {rmse:.2f}, r2 -?\d+\.\d\d on {n} held-out", caplog.text)
+    assert len(pd.read_parquet(tmp_path / "cross_validation").dropna()) == 6
+
+
+def test_the_delimiter_and_header_of_the_files_change_no_prediction(spark, tmp_path):
+    rng = random.Random(3)
+    lines = [csv_line(player(rng)) for _ in range(200)]
+    (tmp_path / "commas.csv").write_text("\n".join([",".join(MATCH_COLUMNS), *lines]))
+    (tmp_path / "semicolons.csv").write_text("\n".join(lines).replace(",", ";"))
+
+    options = ["--training-sep", ";", "--no-training-header", "--scoring-sep", ";", "--no-scoring-header"]
+    cli.main(["train-and-score", *[f"{tmp_path}/semicolons.csv"] * 2, f"{tmp_path}/one", *options])
+    cli.main(["train-and-score", *[f"{tmp_path}/commas.csv"] * 2, f"{tmp_path}/other"])
+    one, other = (rows_of(spark.read.parquet(f"{tmp_path}/{name}/predictions").dropna()) for name in ("one", "other"))
+    assert one == other and len(one) == 200
+
+
 def test_a_saved_model_scores_files_and_the_feed(spark, odd_dir, tmp_path):
     save_model(spark, fit_ridge(usable_stats(spark, odd_dir)), str(tmp_path))
     scoring_dir = csv_folder(spark, odd_dir, "scoring_lines")

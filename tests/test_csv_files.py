@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placecast.functions.csv_text import field_count, parse_number
+from placecast.functions.csv_text import field_count, parse_number, split_fields
 from placecast.operators.profiling import schema_profile
 from placecast.plans.training_files import audit_files
 from placecast.sources.csv_files import (
     FILE,
     exact_paths,
+    first_files,
     list_files,
     read_by_name,
     read_declared,
@@ -20,7 +21,7 @@ from placecast.sources.csv_files import (
 )
 from placecast.sources.line_archive import archive_files, file_id_of, numbered_from_header, restore_files
 from placecast.sources.tables import read_table, small_table
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import physical_plan, records_read, rows_of
 
 LINES_DDL = "file_id bigint, line_no bigint, line string"
 
@@ -42,6 +43,33 @@ def test_quoted_commas_separate_no_fields(spark):
     counts = {"a": 1, "a,": 2, '"a,b",c': 2, '"a"",b",c': 2, 'a"b,c"d': 2, 'a,"b,c': 2, ",,": 3}
     lines = small_table(spark, zip(counts), "line string")
     assert dict(lines.select("line", field_count("line")).collect()) == counts
+    assert dict(lines.select("line", F.size(split_fields("line"))).collect()) == counts
+
+
+@pytest.mark.parametrize("sep", [",", ";", "\t", "|", "^", " ", "\\"])
+def test_fields_lose_their_enclosing_quotes_under_any_delimiter(spark, sep):
+    expected = {'"a,b",,c': ["a,b", "", "c"], '"a""b",': ['a"b', ""], '"a"b,c"': ['"a"b', 'c"'], ',"a,b': ["", "a,b"]}
+    expected = {line.replace(",", sep): [text.replace(",", sep) for text in found] for line, found in expected.items()}
+    lines = small_table(spark, zip(expected), "line string")
+    assert dict(lines.select("line", split_fields("line", sep)).collect()) == expected
+
+
+def test_every_line_but_a_blank_one_is_one_row(spark, tmp_path):
+    extra = ",0" * 300_000
+    lines = ["id,a\r", "\t", "lone\rreturn,1", "crlf,2\r", " \r", f"wide,3{extra}", f'"quoted",4{extra}']
+    rows = read_declared(spark.read, write_files(tmp_path, one=lines), StructType.fromDDL("id string, a double"))
+    assert rows_of(rows) == [("\t", None), ("crlf", 2), ("lone\rreturn", 1), ("quoted", 4), ("wide", 3)]
+    assert audit_files(archive_files(spark, f"{tmp_path}/one.csv"), f"{tmp_path}/audit").first().n_rows == 5
+
+
+@pytest.mark.parametrize("block_bytes", [16, 2**27])
+@pytest.mark.parametrize("header", [True, False])
+def test_only_a_files_first_line_is_its_header(spark, tmp_path, configure, header, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    configure("spark.sql.files.minPartitionNum", "1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    folder = write_files(tmp_path, one=["7"] * 40, two=["7"] * 3, three=["", "7"])
+    assert read_declared(spark.read, folder, StructType.fromDDL("n double"), header=header).count() == 44 - 2 * header
 
 
 def test_declared_schema_binds_by_position_and_survives_damage(spark, tmp_path):
@@ -56,9 +84,16 @@ def test_declared_schema_binds_by_position_and_survives_damage(spark, tmp_path):
     ]
 
 
-def test_unused_fields_are_not_read(spark, tmp_path, capsys):
-    kills = read_declared(spark.read, write_files(tmp_path, one=["header"])).select("kills")
-    assert "ReadSchema: struct<kills:string>" in physical_plan(kills, capsys)
+def test_a_line_is_split_once_and_only_the_used_fields_are_parsed(spark, tmp_path, capsys):
+    rows = read_declared(spark.read, write_files(tmp_path, one=["header"]))
+    assert physical_plan(rows.select("kills"), capsys).count("try_cast") == 1
+    assert physical_plan(rows.where("kills > 1 AND heals > 1").select("kills"), capsys).count(" split(") == 1
+
+
+def test_files_without_a_header_get_numbered_columns(spark, tmp_path):
+    table = read_inferred(spark, write_files(tmp_path, one=["1|x", "2"]), sep="|", header=False)
+    assert table.dtypes == [("_c0", "int"), ("_c1", "string")]
+    assert rows_of(table) == [(1, "x"), (2, None)]
 
 
 def test_inference_takes_the_narrowest_type_that_fits_all_files(spark, tmp_path):
@@ -91,7 +126,7 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
 
 def test_listed_files_can_be_read_back_one_by_one(spark, tmp_path):
     folder = write_files(tmp_path, **{"day=10": ["c"], "day=9": ["b"], "day=-3": ["a"], "z{1} *": ["d"]})
-    paths = exact_paths(list_files(spark, folder))
+    paths = exact_paths(first_files(list_files(spark, folder), 9))
     assert [rows_of(spark.read.text(path)) for path in paths] == [[(text,)] for text in "abcd"]
 
 
@@ -108,11 +143,16 @@ def test_a_long_file_is_restored_in_parts_without_losing_a_line(spark, tmp_path,
     folder = str(tmp_path / "files")
     restore_files(small_table(spark, lines, LINES_DDL), folder, lines_per_part=8)
 
-    assert len(list_files(spark, folder)) == 8
+    assert list_files(spark, folder).count() == 8
     rows = read_declared(spark.read, folder, StructType.fromDDL("n double"), with_file=True)
     assert rows_of(rows.select(file_id_of(FILE), "n")) == [*((5, n) for n in range(2, 51)), (6, 0)]
 
 
+def test_restoring_files_reads_the_archive_twice(spark, sample_dir, tmp_path):
+    lines = read_table(spark, sample_dir, "match_lines")
+    assert records_read(spark, lambda: restore_files(lines, f"{tmp_path}/files")) == 2 * lines.count()
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "100")
     files = {"long": ["header", "", *(f"line {n}" for n in range(120))], "short": ["header", "x"]}

@@ -7,32 +7,36 @@ from functools import partial
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from placecast.functions.hashing import is_held_out
 from placecast.models import regressors
-from placecast.models.linear import LinearModel
-from placecast.models.store import save_model
+from placecast.models.linear import LinearModel, fit_ridge
+from placecast.models.store import load_model, save_model
 from placecast.models.tuning import Search, Trial
 from placecast.operators.cleaning import require_labels
 from placecast.operators.splitting import keyed_split
-from placecast.plans import corrections
-from placecast.plans.batch_scoring import score_files
+from placecast.plans import corrections, promotion
+from placecast.plans.batch_scoring import predict_files, score_files
 from placecast.plans.holdout_study import tune_and_evaluate
 from placecast.plans.resumable_scoring import ResumableScoring
 from placecast.plans.resumable_search import continue_searches
 from placecast.plans.train_and_score import train_and_score
 from placecast.plans.training_files import publish_training_table
-from placecast.queries import inputs_sql, jobs
+from placecast.plans.views import RESIDUALS_VIEW, TRAINING_VIEW
+from placecast.queries import exploration, inputs_sql, jobs, linear, loading_sql
 from placecast.queries.inputs import csv_folder, match_stats, usable_stats
-from placecast.schema import FEATURES, LABEL, PREDICTION
+from placecast.schema import CANDIDATES, FEATURES, LABEL, PREDICTION
+from placecast.sources.csv_files import first_files
 from placecast.sources.snapshots import SnapshotTable
 from placecast.sources.tables import read_table
-from tests.helpers import as_pandas, assert_same_table, rows_of, run_sql, usable_rows
+from tests.helpers import as_pandas, assert_same_table, physical_plan, records_read, rows_of, run_sql, usable_rows
 from tests.made_up_tables import csv_line, player
 
 DOUBLE_KILLS = LinearModel(["kills"], [2.0], [0.0], intercept=0.0, n=1)
-SMALL_TREES = Search("tree", regressors.tree, "max_depth", (2, 3))
-SMALL_FORESTS = Search("forest", partial(regressors.forest, trees=2, max_depth=2), "max_bins", (8, 16))
+SMALL_TREES = Search("tree", regressors.tree, {"max_depth": (2, 3)})
+SMALL_FORESTS = Search("forest", partial(regressors.forest, trees=2, max_depth=2), {"max_bins": (8, 16)})
 
 
 def test_the_whole_workflow_scores_every_line_plausibly(spark, sample_dir):
@@ -68,7 +72,7 @@ def test_held_out_labels_never_reach_the_model(spark, odd_dir, tmp_path):
         for rows in (split, flipped)
     )
     assert before == after
-    assert set(os.listdir(tmp_path)) == {"predictions", "accuracy", "rules", "cross_validation"}
+    assert set(os.listdir(tmp_path)) == {"predictions", "accuracy", "model", "rules", "cross_validation"}
 
 
 def test_publishing_replaces_a_table_or_view_of_the_same_name(spark, tmp_path):
@@ -82,6 +86,54 @@ def test_publishing_replaces_a_table_or_view_of_the_same_name(spark, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/out/training_table").count() == count
 
 
+def test_screening_leaves_every_line_and_candidate_column_for_sql(spark, odd_dir):
+    spark.catalog.dropTempView(TRAINING_VIEW)
+    exploration.screen_training_files(spark, odd_dir)
+    expected = run_sql(f"SELECT {', '.join([*CANDIDATES, LABEL])} FROM {inputs_sql.TRAINING_FILES}", odd_dir)
+    assert expected.num_columns == 21
+    assert_same_table(spark.table(TRAINING_VIEW).toArrow(), expected)
+
+
+def test_the_baseline_report_leaves_the_residuals_behind_its_bands(spark, odd_dir):
+    spark.catalog.dropTempView(RESIDUALS_VIEW)
+    bands = rows_of(linear.linear_baseline_report(spark, odd_dir).select("band", "n"))
+    residuals = as_pandas(spark.table(RESIDUALS_VIEW))
+    np.testing.assert_allclose(residuals["residual"], residuals[LABEL] - residuals[PREDICTION])
+    assert sorted(np.ceil(residuals["rmse_multiple"].abs()).clip(1, 3).value_counts().items()) == bands
+
+
+@pytest.mark.parametrize("other_header", ["Kills,Id", "id,kills"])
+def test_scoring_reads_the_files_twice_whatever_their_layouts(spark, tmp_path, configure, other_header):
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    (tmp_path / "in").mkdir()
+    for name, header in {"a": "Kills,Id", "b": "Kills,Id", "c": other_header}.items():
+        (tmp_path / "in" / f"{name}.csv").write_text(f"{header}\n" + "1,2\n" * 10_000)
+    found = []
+    read = records_read(spark, lambda: found.extend(rows_of(predict_files(spark, DOUBLE_KILLS, f"{tmp_path}/in"))))
+    assert len(found) == 30_000 and found[-1][1:] == (("1", 4) if other_header == "id,kills" else ("2", 2))
+    assert 60_000 <= read < 60_100
+
+
+def test_a_saved_linear_model_scores_by_name_in_plain_spark(spark, odd_dir, tmp_path):
+    model, rows = fit_ridge(usable_stats(spark, odd_dir)), match_stats(spark, odd_dir)
+    save_model(spark, model, str(tmp_path))
+    plain = PipelineModel.load(f"{tmp_path}/model").transform(rows.select(sorted(rows.columns)))
+    assert rows_of(plain.select("id", "prediction")) == rows_of(model.score(rows).select("id", PREDICTION))
+    assert len(plain.collect()) == rows.count()
+    assert load_model(spark, str(tmp_path)) == model
+
+
+@pytest.mark.parametrize(("spoiled", "winner"), [("matches", 2), ("feed", 1)])
+def test_the_better_version_goes_into_service_and_both_stay(spark, sample_dir, tmp_path, spoiled, winner):
+    feed = read_table(spark, sample_dir, "stats_feed")
+    flipped = feed.withColumn(LABEL, F.when(is_held_out("id"), F.col(LABEL)).otherwise(1 - F.col(LABEL)))
+    tables = (flipped, feed) if spoiled == "matches" else (feed, flipped)
+    comparison = promotion.retrain_and_promote(*tables, str(tmp_path))
+    assert promotion.dir_in_service(spark, str(tmp_path)) == promotion.version_dir(str(tmp_path), winner)
+    for row in comparison.collect():
+        assert load_model(spark, promotion.version_dir(str(tmp_path), row.version)).n == row.n_train > 0
+
+
 def test_a_missing_label_stops_the_job(spark, odd_dir):
     with pytest.raises(ValueError, match=f"have no {LABEL}"):
         require_labels(match_stats(spark, odd_dir))
@@ -105,7 +157,7 @@ def test_scoring_resumes_to_the_same_result_wherever_it_stopped(spark, tmp_path,
 
     job().run(files_per_wave=2, max_files=finished)
     before_stop = stored_files()
-    job().write_wave(job().pending_files())
+    job().write_wave(first_files(job().pending_files(), 9))
     assert job().predictions().count() == 2 * finished
 
     add_file(4)
@@ -150,15 +202,36 @@ def test_the_rehearsed_search_takes_two_runs(spark, sample_dir):
     assert (result["rmse"] <= result["model"].map({"tree": 0.6, "forest": 0.45}) * train[LABEL].std()).all()
 
 
-def test_a_merge_can_fail_or_be_repeated_without_harm(spark, odd_dir, tmp_path, monkeypatch):
-    table, feed = SnapshotTable(spark, str(tmp_path)), read_table(spark, odd_dir, "stats_feed")
-    corrections.start_table(match_stats(spark, odd_dir), table.folder)
-    original = table.read().toArrow()
+def test_a_merge_can_fail_or_be_repeated_without_harm(spark, odd_dir, tmp_path):
+    folder, feed = str(tmp_path), read_table(spark, odd_dir, "stats_feed")
+    with pytest.raises(FileNotFoundError):
+        corrections.merge_corrections(feed, folder)
+    corrections.start_table(match_stats(spark, odd_dir), folder)
+    original = corrections.corrected_table(spark, folder).read().toArrow()
+
+    with pytest.raises(PySparkException):
+        corrections.merge_corrections(feed.where("assert_true(kills < 9) IS NULL"), folder)
+    assert_same_table(corrections.corrected_table(spark, folder).read().toArrow(), original)
+
+    merged = corrections.merge_corrections(feed, folder).toArrow()
+    assert_same_table(corrections.merge_corrections(feed, folder).toArrow(), merged)
+
+
+@pytest.mark.parametrize("halves", [(0, 1), (1, 0)])
+def test_halves_of_the_feed_merge_to_the_same_table_in_either_order(spark, odd_dir, tmp_path, halves):
+    feed = read_table(spark, odd_dir, "stats_feed")
+    corrections.start_table(match_stats(spark, odd_dir), str(tmp_path))
+    for half in halves:
+        merged = corrections.merge_corrections(feed.where(F.col("record_id") % 2 == half), str(tmp_path))
+    assert_same_table(merged.toArrow(), run_sql(loading_sql.MERGE_STAT_CORRECTIONS, odd_dir))
 
-    with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(corrections, "replace_by_key", lambda rows, *_: rows.where("assert_true(kills < 9) IS NULL"))
-        corrections.merge_corrections(feed, table.folder)
-    assert_same_table(table.read().toArrow(), original)
 
-    merged = corrections.merge_corrections(feed, table.folder).toArrow()
-    assert_same_table(corrections.merge_corrections(feed, table.folder).toArrow(), merged)
+def test_a_small_merge_neither_rewrites_nor_shuffles_the_table(spark, sample_dir, tmp_path, capsys):
+    matches = match_stats(spark, sample_dir)
+    record = read_table(spark, sample_dir, "stats_feed").dropna().withColumn("id", F.lit("newcomer")).limit(1)
+    corrections.start_table(matches, str(tmp_path))
+    merged = corrections.merge_corrections(record, str(tmp_path))
+    assert merged.count() == matches.count() + 1
+    assert SnapshotTable(spark, f"{tmp_path}/table").versions() == [0]
+    untouched_rows = physical_plan(merged, capsys).split("FileScan")[0]
+    assert "BroadcastHashJoin" in untouched_rows and "Exchange" not in untouched_rows

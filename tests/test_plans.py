@@ -8,7 +8,6 @@ from placecast.queries import exploration, linear, loading, matches, preparation
 from tests.helpers import physical_plan
 
 ROW_BY_ROW = (
-    loading.csv_scan_typed,
     loading.incomplete_rows_report,
     exploration.feature_label_pairs,
     preparation.assemble_features,
@@ -38,6 +37,13 @@ def test_row_by_row_work_needs_no_shuffle_and_no_python(spark, odd_dir, capsys,
     assert not re.search("Exchange|Python|Arrow", physical_plan(query(spark, odd_dir), capsys))
 
 
+def test_csv_lines_are_never_shuffled_or_sent_to_python(spark, odd_dir, capsys):
+    plan = physical_plan(loading.csv_scan_typed(spark, odd_dir), capsys)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    (header_step,) = re.findall(".*(?:Python|Arrow).*", plan)
+    assert "ArrowEvalPython" in header_step and not re.search(r"\b(line|value|fields)#", header_step)
+
+
 @by_name(ONE_SCAN)
 def test_reports_scan_once_and_aggregate_before_the_final_shuffle(spark, odd_dir, capsys, query):
     plan = physical_plan(query(spark, odd_dir), capsys)

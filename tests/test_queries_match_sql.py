@@ -47,6 +47,7 @@ EXPECTED = {
     matches.match_ranking_accuracy: matches_sql.MATCH_RANKING_ACCURACY,
     matches.predicted_team_standings: matches_sql.PREDICTED_TEAM_STANDINGS,
     matches.team_standings_accuracy: matches_sql.TEAM_STANDINGS_ACCURACY,
+    matches.team_context_model: matches_sql.TEAM_CONTEXT_MODEL,
     preparation.assemble_features: preparation_sql.ASSEMBLE_FEATURES,
     preparation.keyed_split_folds: preparation_sql.KEYED_SPLIT_FOLDS,
     preparation.match_split_comparison: preparation_sql.MATCH_SPLIT_COMPARISON,
@@ -66,6 +67,8 @@ EXPECTED = {
     linear.ad_hoc_sql: linear_sql.ERROR_BY_KILLS_ON_VIEWS,
     jobs.score_files_with_saved_model: jobs_sql.SCORE_FILES_WITH_SAVED_MODEL,
     jobs.resume_file_scoring: jobs_sql.RESUME_FILE_SCORING,
+    jobs.score_with_filled_features: jobs_sql.SCORE_WITH_FILLED_FEATURES,
+    jobs.retrain_and_promote: jobs_sql.RETRAIN_AND_PROMOTE,
     streams.stream_ingest_files: streams_sql.STREAM_INGEST_FILES,
     streams.stream_score_feed: streams_sql.STREAM_SCORE_FEED,
     streams.stream_upsert_predictions: streams_sql.STREAM_UPSERT_PREDICTIONS,

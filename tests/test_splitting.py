@@ -2,11 +2,11 @@ import numpy as np
 import pytest
 
 from placecast.operators.cleaning import complete_rows
-from placecast.operators.splitting import FOLD, keyed_assignments, keyed_split, random_split
+from placecast.operators.splitting import FOLD, cached_split, keyed_assignments, keyed_split, random_assignments
 from placecast.queries import preparation
 from placecast.queries.inputs import match_stats
 from placecast.schema import MODEL_COLUMNS
-from tests.helpers import assert_same_table, rows_of
+from tests.helpers import assert_same_table, physical_plan, rows_of
 
 
 def test_the_random_split_keeps_every_row_and_repeats(spark, data_dir):
@@ -17,8 +17,16 @@ def test_the_random_split_keeps_every_row_and_repeats(spark, data_dir):
     assert split["split"].to_pylist().count("test") == pytest.approx(0.15 * len(rows), abs=np.sqrt(len(rows)))
 
 
+def test_the_random_split_reports_both_parts_and_returns_one_scan(spark, odd_dir, caplog, capsys):
+    with caplog.at_level("INFO", "placecast"):
+        split = preparation.random_split(spark, odd_dir)
+    sizes = dict(rows_of(split.groupBy("split").count()))
+    assert f"{sizes['train']} training and {sizes['test']} test rows" in caplog.text
+    assert physical_plan(split, capsys).count("FileScan") == 1
+
+
 def test_random_parts_are_even_and_unchanged_after_release(spark):
-    with random_split(spark.range(30_000).repartition(5)) as split:
+    with cached_split(random_assignments(spark.range(30_000).repartition(5))) as split:
         held_out = rows_of(split.test)
         fold_sizes = [n for _, n in rows_of(split.train.groupBy(FOLD).count())]
     assert fold_sizes == pytest.approx([8_500] * 3, rel=0.04)
@@ -27,7 +35,7 @@ def test_random_parts_are_even_and_unchanged_after_release(spark):
 
 
 def test_the_cache_is_released_even_if_the_block_fails(spark, capsys):
-    with pytest.raises(KeyError), random_split(spark.range(9)) as split:
+    with pytest.raises(KeyError), cached_split(random_assignments(spark.range(9))) as split:
         split.test.select("id").explain()
         assert "InMemoryRelation" in capsys.readouterr().out
         raise KeyError

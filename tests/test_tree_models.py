@@ -16,7 +16,7 @@ from placecast.models.store import load_model, save_model
 from placecast.models.training import fit_regressor, training_set
 from placecast.models.tree_depths import depth_curve
 from placecast.models.tree_nodes import read_nodes
-from placecast.models.tuning import FoldError, Search, SearchResult, cross_validate, tune
+from placecast.models.tuning import FoldScores, Search, SearchResult, cross_validate, tune
 from placecast.operators.evaluation import accuracy
 from placecast.operators.splitting import FOLD, keyed_split
 from placecast.plans.holdout_study import write_model_texts
@@ -51,33 +51,40 @@ def test_one_deep_fit_gives_the_errors_of_separate_fits(rows):
             assert (point.train_rmse, point.test_rmse) == pytest.approx((train.rmse, test.rmse), abs=1e-7)
 
 
-def test_cross_validation_agrees_with_mllibs(rows):
-    search = Search("tree", regressors.tree, "max_depth", (1, 3))
-    tree = regressors.tree()
-    grid = [{tree.maxDepth: depth} for depth in search.settings]
-    validator = CrossValidator(
-        estimator=tree, estimatorParamMaps=grid, evaluator=RegressionEvaluator(labelCol=TARGET), foldCol=FOLD
-    )
+@pytest.mark.parametrize(
+    ("grid", "metric", "fits"),
+    [
+        ({"max_depth": (1, 3)}, "rmse", 3),
+        ({"max_depth": (1, 3), "min_leaf_rows": (1, 60)}, "mae", 12),
+        ({"max_depth": (1, 3)}, "r2", 6),
+    ],
+)
+def test_cross_validation_agrees_with_mllibs(rows, grid, metric, fits):
+    search, tree = Search("tree", regressors.tree, grid, [metric]), regressors.tree()
+    points = [dict(zip((tree.maxDepth, tree.minInstancesPerNode), setting)) for setting in search.settings]
+    evaluator = RegressionEvaluator(labelCol=TARGET, metricName=metric)
+    validator = CrossValidator(estimator=tree, estimatorParamMaps=points, evaluator=evaluator, foldCol=FOLD)
     with training_set(keyed_split(rows).train) as training:
         (result,) = cross_validate([search], training)
-        theirs = validator.fit(training.vectors.coalesce(1)).avgMetrics
-    assert len(search.trials()) == 3
-    assert [result.mean_rmse(depth) for depth in search.settings] == pytest.approx(theirs)
+        theirs = validator.setParallelism(4).fit(training.vectors)
+    assert len(search.trials()) == fits
+    assert [result.mean(setting, metric) for setting in search.settings] == pytest.approx(theirs.avgMetrics)
+    assert result.best == (theirs.bestModel.getMaxDepth(), theirs.bestModel.getMinInstancesPerNode())[: len(grid)]
 
 
 @pytest.mark.parametrize(("data", "best"), [("sample_dir", 0), ("odd_dir", 50)])
 def test_any_mllib_regressor_can_be_tuned(spark, request, data, best):
     """A heavy penalty only pays on the odd rows, whose outliers throw an unpenalised fit far off."""
-    search = Search("ridge", lambda penalty: LinearRegression(regParam=penalty), "penalty", (50, 0))
+    search = Search("ridge", lambda penalty: LinearRegression(regParam=penalty), {"penalty": (50, 0)})
     models, (result,) = tune([search], keyed_split(usable_stats(spark, request.getfixturevalue(data))).train)
-    assert result.best == models["ridge"].regressor.getRegParam() == best
+    assert result.best == (models["ridge"].regressor.getRegParam(),) == (best,)
 
 
 @pytest.mark.parametrize(("errors", "best"), [((0.2, 0.1), 15), ((0.1, 0.1), 14), ((None, None), 14)])
 def test_the_first_setting_wins_unless_another_is_better(errors, best):
-    search = Search("tree", regressors.tree, "max_depth", (14, 15))
-    measured = [FoldError(setting, 0, 9, error) for setting, error in zip(search.settings, errors, strict=True)]
-    assert SearchResult(search, measured).best == best
+    search = Search("tree", regressors.tree, {"max_depth": (14, 15)})
+    measured = [FoldScores(point, 0, 9, {"rmse": error}) for point, error in zip(search.settings, errors, strict=True)]
+    assert SearchResult(search, measured).best == (best,)
 
 
 def test_losing_the_cached_rows_does_not_change_a_forest(spark, rows):

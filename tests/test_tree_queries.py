@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from placecast.models.linear import solve
+from placecast.operators.moments import Moments
 from placecast.queries import jobs, linear, trees
-from placecast.schema import FEATURES, IDENTIFIERS, LABEL, PREDICTION
+from placecast.schema import FEATURES, IDENTIFIERS, LABEL, MODEL_COLUMNS, PREDICTION
 from tests.helpers import as_pandas, hash_of, r2, rows_of, tree_predictions, usable_rows
 from tests.made_up_tables import odd_tables, player, write_data_dir
 
@@ -22,6 +24,10 @@ def by_name(value):
     return getattr(value, "__name__", "")
 
 
+def rmse(labels, predictions):
+    return np.sqrt(np.mean((labels - predictions) ** 2))
+
+
 def same_rows(left, right):
     return left.value_counts(dropna=False).sort_index().equals(right.value_counts(dropna=False).sort_index())
 
@@ -71,6 +77,89 @@ def test_models_are_ranked_on_the_same_rows(spark, sample_dir, rows):
     assert result["r2"]["tree"] >= 0.7 and result["r2"]["forest"] >= 0.8
     assert list(result.sort_values("rmse")["rank"]) == [1, 2, 3]
 
+    alone = as_pandas(trees.tuned_tree_holdout(spark, sample_dir))
+    assert result["rmse"]["tree"] == pytest.approx(rmse(alone[LABEL], alone[PREDICTION]), rel=1e-12)
+
+
+def test_the_reported_nodes_give_the_reported_accuracy(spark, sample_dir, rows):
+    report, test = as_pandas(trees.tuned_model_report(spark, sample_dir)), rows.query("held_out")
+    assert list(report["prediction"].notna()) == list(report["feature"].isna()) == list(report["threshold"].isna())
+    for model, n_trees, settings, least_r2 in (("tree", 1, {14, 15}, 0.7), ("forest", 24, {50, 100}, 0.8)):
+        nodes = report[report["model"] == model]
+        votes = [tree_predictions(tree, test) for _, tree in nodes.groupby("tree")]
+        ((setting, *figures),) = nodes[["setting", "n_test", "rmse", "r2"]].drop_duplicates().to_numpy()
+        predicted = np.mean(votes, axis=0)
+        assert figures == pytest.approx([len(test), rmse(test[LABEL], predicted), r2(test[LABEL], predicted)])
+        assert len(votes) == n_trees and setting in settings and figures[-1] > least_r2
+
+
+def linear_predictions(train, test, **settings):
+    model = solve(Moments.of(MODEL_COLUMNS, train[list(MODEL_COLUMNS)].to_numpy().T), **settings)
+    return model.intercept + test[list(FEATURES)].to_numpy() @ model.weights, model
+
+
+def test_a_search_over_two_parameters_scores_every_setting_by_every_metric(spark, sample_dir, rows):
+    result = as_pandas(trees.multi_parameter_search(spark, sample_dir)).set_index(["model", "metric", "setting"])
+    scores = result["score"].sort_index()
+    assert list(scores["tree", "r2"].index) == ["14,100", "14,50", "15,100", "15,50"]
+    assert (scores["tree", "r2"] > 0.7).all()
+    for (model, metric), group in scores.groupby(level=[0, 1]):
+        best = group.idxmax() if metric == "r2" else group.idxmin()
+        assert [key for key in result.index[result["is_best"]] if key[:2] == (model, metric)] == [best]
+
+    for setting in ("0.015,0", "0.015,0.5", "0.15,0", "0.15,0.5"):
+        penalty, mix = map(float, setting.split(","))
+        folds = []
+        for fold, test in rows.groupby("fold"):
+            predicted, _ = linear_predictions(rows[rows["fold"] != fold], test, penalty=penalty, l1_share=mix)
+            labels = test[LABEL]
+            folds.append([(labels - predicted).abs().mean(), r2(labels, predicted), rmse(labels, predicted)])
+        assert list(scores["linear", :, setting]) == pytest.approx(np.mean(folds, axis=0))
+
+
+def test_the_blend_uses_the_best_weights_for_out_of_fold_predictions(spark, sample_dir, rows):
+    result, members = as_pandas(trees.blend_models(spark, sample_dir)), ["linear_wp", "tree_wp", "forest_wp"]
+    rows = rows.assign(fold=rows["fold"].mask(rows["held_out"]))
+    assert same_rows(result[["id", "fold", LABEL]], rows[["id", "fold", LABEL]])
+    for fold, part in rows.fillna({"fold": -1}).groupby("fold"):
+        expected, _ = linear_predictions(rows[~rows["held_out"] & (rows["fold"] != fold)], part)
+        assert sorted(result["linear_wp"][result["fold"].fillna(-1) == fold]) == pytest.approx(sorted(expected))
+
+    weights = np.linalg.lstsq(result[members], result[PREDICTION])[0]
+    np.testing.assert_allclose(result[members] @ weights, result[PREDICTION], atol=1e-9)
+    assert weights.sum() == pytest.approx(1) and weights.min() > -1e-9
+    train, test = result[result["fold"].notna()], result[result["fold"].isna()]
+    rivals = np.random.default_rng(0).dirichlet([0.5] * 3, 300)
+    assert all(rmse(train[LABEL], train[PREDICTION]) <= rmse(train[LABEL], train[members] @ rival) for rival in rivals)
+    # A deep tree that had seen its fold would fit it almost perfectly.
+    assert r2(train[LABEL], train["tree_wp"]) < 0.95
+    assert r2(test[LABEL], test["tree_wp"]) > 0.7
+    assert min(r2(test[LABEL], test["forest_wp"]), r2(test[LABEL], test[PREDICTION])) > 0.8
+
+
+def test_shuffling_walking_or_kill_rank_hurts_every_model_most(spark, sample_dir, rows):
+    result, test = as_pandas(trees.permutation_importance(spark, sample_dir)), rows.query("held_out")
+    assert set(result["n_test"]) == {len(test)} and set(result["model"]) == {"linear", "tree", "forest"}
+    for _, model in result.sort_values("rank").groupby("model"):
+        assert model["importance"].is_monotonic_decreasing and list(model["rank"]) == list(range(1, 17))
+        assert {"walkdistance", "killplace"} <= set(model["feature"][:3])
+
+    predicted, baseline = linear_predictions(rows.query("not held_out"), test)
+    shuffled = result.query("model == 'linear'").set_index("feature")["shuffled_rmse"]
+    for feature, weight in zip(FEATURES, baseline.weights, strict=True):
+        share = weight * test[feature].to_numpy()
+        over_all_pairings = rmse((test[LABEL].to_numpy() - predicted + share)[:, None], share)
+        assert shuffled[feature] == pytest.approx(over_all_pairings, rel=3 / np.sqrt(len(test)))
+
+
+def test_the_models_text_is_well_nested_and_names_the_features(spark, odd_dir):
+    lines = as_pandas(trees.model_text_dump(spark, odd_dir)).sort_values("line_no")
+    for model, n_trees in (("tree", 1), ("forest", 24)):
+        words = lines[lines["model"] == model]["line"].str.split()
+        kinds = words.str[0].value_counts()
+        assert kinds["If"] == kinds["Else"] == kinds["Predict:"] - n_trees > 20 * n_trees
+        assert set(words[words.str[0] == "If"].str[1].str[1:]) <= set(FEATURES)
+
 
 def test_most_errors_lie_within_one_rmse(spark, sample_dir, rows):
     result = as_pandas(trees.tree_error_bands(spark, sample_dir))
@@ -105,6 +194,17 @@ def test_the_forests_trees_differ_and_predict_well_together(spark, sample_dir, r
     assert len(np.unique(votes, axis=0)) == 24 and nodes["depth"].max() == 10
     assert r2(rows[LABEL], votes.mean(axis=0)) >= 0.8
 
+    with duckdb.connect() as connection:
+        connection.from_df(rows.assign(place=range(len(rows)))).create("training")
+        for tree in (0, 23):
+            leaves = nodes[(nodes["tree"] == tree) & nodes["feature"].isna()]
+            by_rule = [
+                (place, leaf.prediction)
+                for leaf in leaves.itertuples()
+                for (place,) in connection.sql(f"SELECT place FROM training WHERE {leaf.rule}").fetchall()
+            ]
+            assert sorted(by_rule) == list(enumerate(votes[tree]))
+
 
 def test_walking_and_kill_rank_matter_most(spark, sample_dir):
     result = as_pandas(trees.feature_importance(spark, sample_dir))
@@ -168,6 +268,10 @@ TOO_FEW_ROWS = {
     trees.feature_importance: (32, 32, 32),
     trees.partial_dependence: (22, 22, 22),
     trees.exact_shallow_tree: (0, 1, 1),
+    trees.tuned_model_report: (0, 0, 25),
+    trees.multi_parameter_search: (24, 24, 24),
+    trees.permutation_importance: (48, 48, 48),
+    trees.blend_models: (0, 1, 1),
     jobs.tree_batch_scores: (166, 166, 166),
     jobs.forest_batch_scores: (166, 166, 166),
     jobs.resume_model_search: (12, 12, 12),
