@@ -33,12 +33,16 @@ SENTENCE_OPENERS = (
 # A numeral, a unit sign or a character of a script without spaces is a token. Other non-letters only separate.
 _STANDS_ALONE = r"(\pN+(?:[.,]\pN+)*|[\p{Sc}%°\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pM]"
 
+# A window with fewer fixed words than this would fit any table of figures or list of names.
+_MIN_FIXED_WORDS = 2
+
 
 class Templates:
     """The tokens of some texts, hashed as they stand (``literal``) and with placeholders.
 
     Case and punctuation are ignored, except that a capital marks a name. A copy in all capitals or none shows
-    no names, so every window is also given with its names left in place.
+    no names, so every window is also given with its names left in place. A window of hardly anything but
+    placeholders is given only as it stands.
     """
 
     def __init__(self, texts: pa.Array):
@@ -52,10 +56,18 @@ class Templates:
     def windows(self, starts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts and template hashes of these windows, then of the further forms of those that hold a name."""
         plain = ragged.window_hashes(self._with_names, starts, size)
+        fixed = self._fixed_words(self._with_names, starts, size)
+        if len(vague := np.flatnonzero(fixed < _MIN_FIXED_WORDS)):
+            plain[vague] = ragged.window_hashes(self.literal, starts[vague], size)
         yield starts, plain
-        anonymous = ragged.window_hashes(self._without_names, starts, size)
-        has_name = anonymous != plain
-        yield starts[has_name], anonymous[has_name]
+
+        still_fixed = self._fixed_words(self._without_names, starts, size)
+        named = starts[(still_fixed < fixed) & (still_fixed >= _MIN_FIXED_WORDS)]
+        yield named, ragged.window_hashes(self._without_names, named, size)
+
+    def _fixed_words(self, template: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        so_far = ragged.bounds_of(template == self.literal)
+        return (so_far[size:] - so_far[:-size])[starts]
 
 
 def _token_hashes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

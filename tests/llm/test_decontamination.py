@@ -1,10 +1,12 @@
 """Benchmark decontamination. The questions and the people in them are made up for the tests."""
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from placecast.llm import queries
+from placecast.llm import queries, ragged
 from placecast.llm.decontamination import decontaminate, flag_contamination
+from placecast.llm.templates import Templates
 from placecast.sources.tables import small_table
 from tests.helpers import rows_of
 from tests.llm.made_up_corpus import prose, texts_table, with_clashing_columns
@@ -52,6 +54,14 @@ def test_copies_are_told_from_consistent_and_inconsistent_rewordings(spark, item
     assert flagged[0].overlaps[0][2:] == (25, 24)
 
 
+@pytest.mark.parametrize("text", [" kg ".join(map(str, range(50))), prose(1, 50).title()])
+def test_tables_of_figures_and_lists_of_names_share_no_template(text):
+    templates = Templates(pa.array([text]))
+    starts = ragged.window_starts(templates.bounds, 8)
+    hashes = [value for _, form in templates.windows(starts, 8) for value in form]
+    assert len(hashes) == len(set(hashes)) == len(starts)
+
+
 def test_odd_rows_are_each_judged_by_their_whole_text(odd, items):
     flagged = flag_contamination(odd, items)
     assert flagged.count() == odd.count()
