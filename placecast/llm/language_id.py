@@ -22,7 +22,7 @@ from placecast.llm.viterbi import best_spans
 from placecast.settings import SEED
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
+MAX_LANGUAGES = 256
 
 _HASH_BITS = 17
 _BUCKETS = 1 << _HASH_BITS
@@ -57,7 +57,7 @@ def learn_languages(
     """Learn each language from about ``sample_bytes`` of its texts, or all of them if it has less.
 
     Whole texts are drawn by their hash, so the same rows always give the same profiles. Rows with a null
-    language or without a letter teach nothing, and repeated rows count each. More than ``MAX_LANGUAGES``
+    language or without a letter teach nothing, and copies of a text count once. More than ``MAX_LANGUAGES``
     languages raise a ``ValueError``, since the profiles are sent to every executor.
     """
     rows = labelled.select(text_of(text_column).alias("text"), F.col(language_column).cast("string").alias("lang"))
@@ -71,7 +71,7 @@ def learn_languages(
     draw = F.pmod(F.xxhash64(F.lit(SEED), "text"), F.lit(2**53)) / 2**53
     sample = rows.select("text", language.alias("language")).where(draw < F.get(shares, "language"))
     table = script_table()
-    counted = sample.mapInArrow(partial(_count_features, table), "language int, feature int, n bigint")
+    counted = sample.distinct().mapInArrow(partial(_count_features, table), "language int, feature int, n bigint")
     totals = counted.groupBy("language", "feature").agg(F.sum("n").alias("n")).toArrow()
 
     counts = np.zeros((_BUCKETS + SCRIPT_COUNT, len(names)), np.float32)
