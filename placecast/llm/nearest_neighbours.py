@@ -98,7 +98,7 @@ def candidates_for_recall(
     truth = _top(index.entries.mapInArrow(scan, _SCORES), neighbours).toArrow()
     depths = [0]
     for query_id, vector in zip(ids, vectors, strict=True):
-        order = np.fromiter(quantiser.traverse(vector), np.int64)
+        order = np.argsort(quantiser.cell_distances(vector))
         passed = np.empty_like(sizes)
         passed[order] = ragged.bounds_of(sizes[order])[:-1]
         depths.extend(passed[truth["cell"].to_numpy()[truth["query_id"].to_numpy() == query_id]])

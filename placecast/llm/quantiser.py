@@ -37,15 +37,17 @@ class Quantiser:
         first, second = np.array_split(vectors, 2, axis=1)
         return (_nearest(first, self.first) * len(self.second) + _nearest(second, self.second)).astype(np.int32)
 
+    def cell_distances(self, query: np.ndarray) -> np.ndarray:
+        """Every cell's distance from the query: that of its two centroids from the query's halves, summed."""
+        return np.add.outer(*self._half_distances(query)).ravel()
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """All cells, by the summed distance of their centroids from the query's halves, nearest first.
+        """The cells by their distance, nearest first, at a cost that follows the number taken.
 
-        Distance is the negative inner product. With each half's centroids ranked, a cell is no nearer than the one
-        before it in either rank, so a heap need only hold the next cell of each row that was begun.
+        With each half's centroids ranked, a cell is no nearer than the one before it in either rank, so a heap
+        need only hold the next cell of each row that was begun.
         """
-        first, second = np.array_split(query, 2)
-        rows, row_distances = _ranked(-(self.first @ first))
-        columns, column_distances = _ranked(-(self.second @ second))
+        (rows, row_distances), (columns, column_distances) = map(_ranked, self._half_distances(query))
         size = len(columns)
         frontier = [(row_distances[0] + column_distances[0], 0, 0)]
         while frontier:
@@ -58,6 +60,11 @@ class Quantiser:
             if column == 0 and row + 1 < size:
                 heapq.heappush(frontier, (row_distances[row + 1] + column_distances[0], row + 1, 0))
 
+    def _half_distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each centroid's distance from its half of the query, which is their negative inner product."""
+        first, second = np.array_split(query, 2)
+        return -(self.first @ first), -(self.second @ second)
+
 
 def _ranked(distances: np.ndarray) -> tuple[list[int], list[float]]:
     order = np.argsort(distances, kind="stable")
