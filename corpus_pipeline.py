@@ -5,6 +5,8 @@ before it kept. All but the last return the columns that they were given. Null,
 rows, extra columns and empty tables get the results that the operators' docstrings state.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from placecast.llm.jaccard_join import jaccard_classes, keep_one_per_class
 from placecast.llm.language_id import identify_languages, learn_languages
 from placecast.llm.offsets import stored_order
 from placecast.llm.queries import MAX_EPOCHS, MIX_BUDGET, SHARDS, source_schedules
-from placecast.llm.sharding import assign_shards
+from placecast.llm.sharding import assign_shards, write_shards
 from placecast.llm.text import word_count
 from placecast.sources.scratch import materialize
 from placecast.sources.tables import read_table
@@ -76,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into sharded training data.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    write_shards(run(spark, arguments.data_dir), arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

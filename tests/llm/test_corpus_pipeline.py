@@ -21,7 +21,7 @@ def ids_of(table):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     languages = ["aa", "bb"] * 60
     clean = [(number, prose(number, 80, lang), lang, f"s{number % 3}") for number, lang in enumerate(languages)]
     rejected = [(200, "1 2 3", "aa", "s0"), (201, "霧の朝", None, "s0")]
@@ -42,7 +42,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for _, shard in as_pandas(results["sharding"]).sort_values("slot").groupby("shard")["doc_id"]:
         assert list(shard) == [doc_id for doc_id in training_order if doc_id in set(shard)]
     assert rows_of(results["sharding"].drop("shard", "slot")) == rows_of(results["source_mixing"])
-    assert rows_of(corpus_pipeline.run(spark, data_dir)) == rows_of(results["sharding"])
+
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, f"{tmp_path}/shards"])
+    corpus_pipeline.main()
+    written = spark.read.parquet(f"{tmp_path}/shards").select(results["sharding"].columns)
+    assert rows_of(written) == rows_of(results["sharding"])
 
 
 ODD_IDS_KEPT = {

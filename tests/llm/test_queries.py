@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrameWriter
 
 from placecast.llm import queries
+from placecast.llm.__main__ import main
 from placecast.llm.shingles import Shingles
 from placecast.llm.token_counts import count_tokens
 from placecast.llm.vocabulary import Vocabulary
@@ -45,6 +46,11 @@ def test_no_step_runs_python_or_pairs_all_rows(spark, tmp_path, capsys, monkeypa
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_the_command_line_stores_a_querys_whole_result(spark, sample_dir, tmp_path):
+    main(["document_shards", sample_dir, str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/document_shards").count() == 1_000
+
+
 def test_a_text_with_broken_utf8_is_read_with_replacement_characters(spark):
     # The bytes FF and C3 are made-up damage.
     broken = spark.sql("SELECT string(x'61FF20C3') AS text")
