@@ -137,9 +137,11 @@ def _arrange_units(counts: DataFrame, listed: pa.Table, classes: int) -> tuple[U
 
 def _updated(weights: MaxEntWeights, units: Units, sharded: DataFrame, shards: int) -> MaxEntWeights:
     """The weights after one step of mixing. Changes are averaged stripe by stripe, in a tree of bounded fan-in."""
+    # Steps shrink with one shard's share of the uses. With all of them, many shards would hardly move the weights.
+    start = MaxEntWeights(weights.unit_mass, weights.table, weights.uses // shards)
 
     def descend(shard: pa.Table) -> pa.Table:
-        return _descend(weights, units, shard)
+        return _descend(start, units, shard)
 
     changes = sharded.groupBy("shard").applyInArrow(descend, _CHANGES)
     while shards > 1:
