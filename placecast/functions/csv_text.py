@@ -47,7 +47,7 @@ def narrowest_type(name: str) -> Column:
 
 
 def split_fields(line: str, sep: str = ",", limit: int | None = None) -> Column:
-    """An array of the line's fields, or of the first ``limit``, without their enclosing quotes.
+    """An array of the line's fields without their enclosing quotes; those beyond ``limit`` may be left unsplit.
 
     A field that goes on after its closing quote stays as it is written.
     """
@@ -63,8 +63,7 @@ def split_fields(line: str, sep: str = ",", limit: int | None = None) -> Column:
     pattern = rf"((?:{_IN_QUOTES})?+[^{separator}]*+)(?:{separator}|\z)"
     matches = F.regexp_extract_all(line, F.lit(rf"(?<![^{separator}]){pattern}"))
     plain = F.split(line, separator, -1 if limit is None else limit + 1)
-    fields = F.when(F.col(line).contains('"'), F.transform(matches, unquoted)).otherwise(plain)
-    return fields if limit is None else F.slice(fields, 1, limit)
+    return F.when(F.col(line).contains('"'), F.transform(matches, unquoted)).otherwise(plain)
 
 
 def field_count(line: str) -> Column:
