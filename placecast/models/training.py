@@ -31,7 +31,7 @@ Regressor = Estimator | LinearRegressor
 
 # Every partition sends its own histograms for every node of a tree, so partitions should be few and well filled.
 _PARTITION_ROWS = 500_000
-_MIN_PARTITIONS = 3
+_MIN_PARTITIONS = 4
 
 # With this many rows for each core, a fit spends its time on rows and gains nothing from company.
 _ROWS_PER_CORE = 500_000
