@@ -5,6 +5,9 @@ never listed, since a large group of near copies has too many. Instead each cand
 bounded size, together with the others of its largest bucket. Two blocks that meet in a bucket form a tile, in which
 a task verifies all pairs at once and reports only each text's number of links and one edge to join it up by.
 A pair lies in one tile at most, so no link is counted twice, and a large group spreads over many tasks.
+
+The core of a very large group needs no tiles among itself. Jaccard distance is a metric, so the texts within half
+the allowed distance of one consensus are all linked: they form a clique, whose links are simply counted.
 """
 
 from functools import partial
@@ -26,6 +29,7 @@ _MAX_HASHES = 128
 # Small enough for a chunk's shingles to stay in the processor's cache through all hash functions.
 _SIGNING_BYTES = 1 << 20
 _BLOCK_SHINGLES = 500_000
+_NO_CLIQUE = 0
 
 
 def jaccard_classes(
@@ -57,11 +61,17 @@ def jaccard_classes(
         signed.where("doc_id IS NOT NULL AND signature.n_shingles > 0")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+        .withColumn("key", F.xxhash64("digest"))
     )
 
-    routes = materialize(_routes(texts, block_texts).join(texts.drop("signature"), "doc_id"))
-    candidates = documents.select(*identity, text_of(text_column).alias("text")).join(routes, ["doc_id", "digest"])
-    linked = materialize(_verified(candidates.dropDuplicates(["doc_id", "digest"]), shingle_words, threshold))
+    members = _bucket_members(texts)
+    homes = materialize(_homes(members, block_texts).join(texts.drop("signature"), "key"))
+    with_text = documents.select(*identity, text_of(text_column).alias("text")).join(homes, ["doc_id", "digest"])
+    candidates = materialize(with_text.dropDuplicates(["doc_id", "digest"]))
+
+    cliques = materialize(_cliques(candidates.where(F.col("crowd") > block_texts), shingle_words, threshold))
+    routed = candidates.join(_routes(members, homes, cliques), "key")
+    linked = materialize(_tile_links(routed, shingle_words, threshold).unionByName(_clique_links(cliques)))
 
     links = linked.groupBy("digest").agg(F.sum("links").alias("links"))
     roots = component_roots(linked.select(F.col("doc_id").alias("node"), "root"))
@@ -107,28 +117,72 @@ def _signatures(shingle_words: int, banding: Banding, texts: pa.Array) -> pa.Arr
     return ragged.as_structs(n_shingles=counts, buckets=buckets)
 
 
-def _routes(texts: DataFrame, block_texts: int) -> DataFrame:
-    """For each candidate's ``doc_id``, its own ``block`` and the ``partners``, the blocks that it must meet."""
-    members = texts.select("doc_id", "signature.n_shingles", F.explode("signature.buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader"))
-    members = materialize(members.join(materialize(buckets.where("members > 1")), "bucket"))
+def _bucket_members(texts: DataFrame) -> DataFrame:
+    """A row per text and ``bucket`` that it shares, with the bucket's size as ``crowd`` and its ``leader``."""
+    members = texts.select("key", "signature.n_shingles", F.explode("signature.buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("key").alias("leader"))
+    return materialize(members.join(materialize(buckets.where("crowd > 1")), "bucket"))
+
 
-    # A bucket goes by its smallest member, so that the buckets of one group mostly make one home.
-    homes = members.groupBy("doc_id").agg(
-        F.min(F.struct(-F.col("members"), "leader"))["leader"].alias("home"),
+def _homes(members: DataFrame, block_texts: int) -> DataFrame:
+    """Per candidate: its ``home``, the ``crowd`` there, and the ``load`` that it puts on a block.
+
+    The home is the leader of its largest bucket, so that the buckets of one group mostly make one home.
+    """
+    return members.groupBy("key").agg(
+        F.min(F.struct(-F.col("crowd"), "leader"))["leader"].alias("home"),
+        F.max("crowd").alias("crowd"),
         F.greatest(F.max("n_shingles"), F.lit(_BLOCK_SHINGLES // block_texts)).alias("load"),
     )
+
+
+def _with_blocks(homes: DataFrame) -> DataFrame:
+    """Add ``block``, dividing each home into as many as its load needs."""
     pieces = materialize(homes.groupBy("home").agg(F.ceil(F.sum("load") / _BLOCK_SHINGLES).alias("pieces")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "pieces"))
-    blocks = homes.join(pieces, "home").select("doc_id", block.alias("block"))
+    return homes.join(pieces, "home").withColumn("block", F.xxhash64("home", F.pmod("key", "pieces")))
+
+
+def _cliques(crowded: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The texts that lie close to their block's consensus, with its fingerprint as their ``clique``.
+
+    The blocks of one group mostly arrive at the same consensus, and so at one clique.
+    """
+
+    def close_to_consensus(block: pa.Table) -> pa.Table:
+        fingerprint, similarities = Shingles.of(block["text"].combine_chunks(), shingle_words).consensus()
+        marked = block.drop_columns(["block", "text"]).append_column("clique", [np.full(len(block), fingerprint)])
+        return marked.filter(2 * similarities > 1 + threshold)
+
+    blocks = _with_blocks(crowded).select("block", "text", "key", "digest", "doc_id", "copies").groupBy("block")
+    ddl = "key bigint, digest binary, doc_id bigint, copies bigint, clique bigint"
+    return blocks.applyInArrow(close_to_consensus, ddl)
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """Per member of a clique: its ``links`` to all the others, and their smallest id as its ``root``."""
+    totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("doc_id").alias("root")))
+    return cliques.join(totals, "clique").selectExpr("digest", "doc_id", "total - copies AS links", "root")
+
+
+def _routes(members: DataFrame, homes: DataFrame, cliques: DataFrame) -> DataFrame:
+    """For each candidate's ``key``, its own ``block`` and the ``partners``, the blocks that it must meet.
+
+    A clique becomes a home of its own, and its blocks meet all but each other.
+    """
+    rehomed = homes.join(cliques.select("key", "clique"), "key", "left").selectExpr(
+        "key", "load", "coalesce(clique, home) AS home", f"coalesce(clique, {_NO_CLIQUE}) AS clique"
+    )
+    blocks = _with_blocks(rehomed).select("key", "clique", "block")
+    placed = materialize(members.select("key", "bucket").join(blocks, "key"))
 
-    placed = materialize(members.select("doc_id", "bucket").join(blocks, "doc_id"))
-    present = materialize(placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
-    partners = F.array_distinct(F.flatten(F.collect_list("blocks")))
-    return placed.join(present, "bucket").groupBy("doc_id", "block").agg(partners.alias("partners"))
+    present = placed.groupBy("bucket").agg(F.collect_set(F.struct("clique", "block")).alias("present"))
+    must_meet = f"filter(present, other -> clique = {_NO_CLIQUE} OR other.clique != clique).block AS blocks"
+    meetings = present.withColumn("clique", F.explode(F.array_distinct("present.clique")))
+    met = placed.join(materialize(meetings.selectExpr("bucket", "clique", must_meet)), ["bucket", "clique"])
+    return met.groupBy("key", "block").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
 
 
-def _verified(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _tile_links(candidates: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Per tile and linked text: its ``links`` there, and the ``root``, the smallest id that they lead to."""
 
     def verify(tile: pa.Table) -> pa.Table:

@@ -45,11 +45,7 @@ class Shingles:
 
     def similarities(self, left: slice, right: slice) -> np.ndarray:
         """The Jaccard similarity of the full shingle sets, for each ``left`` text with each ``right`` one."""
-        texts = len(self.bounds) - 1
-        shingle_numbers = np.unique(self.hashes, return_inverse=True)[1]
-        entries = np.sort(shingle_numbers * texts + ragged.owners(self.bounds))
-        shingle, text = np.divmod(entries[np.diff(entries, prepend=-1) > 0], texts)
-        sizes = np.bincount(text, minlength=texts)
+        _, shingle, text, sizes = self._sets()
 
         # Only a shingle that two texts have can be in an intersection.
         holders = np.bincount(shingle)
@@ -58,7 +54,22 @@ class Shingles:
         common = np.zeros((len(sizes[left]), len(sizes[right])))
         for first in range(0, len(column_bounds) - 1, _SLAB):
             bounds = column_bounds[first : first + _SLAB + 1]
-            has = np.zeros((texts, len(bounds) - 1), np.float32)
+            has = np.zeros((len(sizes), len(bounds) - 1), np.float32)
             has[text[bounds[0] : bounds[-1]], ragged.owners(bounds)] = 1
             common += has[left] @ has[right].T
         return common / np.maximum(sizes[left, None] + sizes[right] - common, 1)
+
+    def consensus(self) -> tuple[int, np.ndarray]:
+        """A fingerprint of the set of shingles that most texts have, and each text's similarity to that set."""
+        distinct, shingle, text, sizes = self._sets()
+        is_usual = 2 * np.bincount(shingle) > len(sizes)
+        common = np.bincount(text[is_usual[shingle]], minlength=len(sizes))
+        return int(distinct[is_usual].view(np.int64).sum()), common / np.maximum(sizes + is_usual.sum() - common, 1)
+
+    def _sets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct hashes; by their number, each distinct pair of shingle and text; and each text's set size."""
+        texts = len(self.bounds) - 1
+        distinct, numbers = np.unique(self.hashes, return_inverse=True)
+        entries = np.sort(numbers * texts + ragged.owners(self.bounds))
+        shingle, text = np.divmod(entries[np.diff(entries, prepend=-1) > 0], texts)
+        return distinct, shingle, text, np.bincount(text, minlength=texts)

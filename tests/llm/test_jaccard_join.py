@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from placecast.llm import queries, queries_sql
+from placecast.llm import jaccard_join, queries, queries_sql
 from placecast.llm.banding import Banding
 from placecast.llm.components import component_roots
 from placecast.llm.jaccard_join import jaccard_classes, keep_one_per_class
@@ -60,6 +60,22 @@ def test_classes_and_links_equal_brute_force_in_blocks_of_any_size(spark, block_
     assert rows_of(jaccard_classes(texts_table(spark, texts), block_texts=block_texts)) == brute_force(texts)
 
 
+def test_a_large_close_group_is_counted_without_tiles_among_itself(spark, monkeypatch):
+    tile_links, shipped = jaccard_join._tile_links, []
+
+    def counting(candidates, *settings):
+        shipped.append(candidates.selectExpr("sum(size(partners))").first()[0])
+        return tile_links(candidates, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_tile_links", counting)
+    base = prose(1, 150).split()
+    texts = [" ".join([*base[: copy % 150], f"x{copy}", *base[copy % 150 + 1 :]]) for copy in range(3_000)]
+    classes = jaccard_classes(texts_table(spark, texts), block_texts=30)
+    assert rows_of(classes) == [(copy, 0, 2_999) for copy in range(3_000)]
+    # With a tile for every two of its 100 blocks, each text would be sent 100 times.
+    assert shipped[0] < 5 * 3_000
+
+
 def test_odd_rows_get_their_classes_and_one_of_each_stays(odd):
     classes = jaccard_classes(odd)
     alone = [(doc_id, doc_id, 0) for doc_id in (1, 2, 3, 4, 5, 6, 7, 2**63 - 2)]
