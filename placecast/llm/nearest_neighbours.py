@@ -56,9 +56,11 @@ def build_index(
 ) -> MultiIndex:
     """Index every usable row, with ``centroids`` per half that are fitted on at most ``sample_rows`` of them.
 
-    By default there are a few more centroids than the cube root of the rows. A row is usable unless its id is null,
-    or its vector is null, zero, or holds a null or a value that isn't finite. A shorter vector counts as filled up
-    with zeros. Other columns are ignored, and an empty table gives an empty index.
+    By default there are a few more centroids than the cube root of the rows. A shard holds at most ``shard_rows``,
+    and there is one for every core at least; their number changes no result.
+
+    A row is usable unless its id is null, or its vector is null, zero, or holds a null or a value that isn't finite.
+    A shorter vector counts as filled up with zeros. Other columns are ignored; an empty table gives an empty index.
     """
     rows = _usable(embeddings, id_column, vector_column)
     count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -73,7 +75,8 @@ def build_index(
     filled = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(quantiser.cell_count, np.int64)
     sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-    return MultiIndex(entries, CellLayout(quantiser, ragged.bounds_of(sizes), shard_rows))
+    shards = max(math.ceil(count / shard_rows), embeddings.sparkSession.sparkContext.defaultParallelism)
+    return MultiIndex(entries, CellLayout(quantiser, ragged.bounds_of(sizes), max(math.ceil(count / shards), 1)))
 
 
 def candidates_for_recall(
@@ -122,7 +125,10 @@ def search(
     rows. A repeated entry is a neighbour each time; of queries with one id, the least vector is searched.
     """
     layout = index.layout
-    asked = _usable(queries, id_column, vector_column).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    # A query is small but costly, so the number of tasks must not follow the number of bytes.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = _usable(queries, id_column, vector_column).repartition(tasks, "vec_id")
+    asked = spread.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
     def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,11 +142,9 @@ def search(
     def rank_entries(entries: pa.Table, visits: pa.Table) -> pa.Table:
         return _rerank(layout.quantiser.dimensions, neighbours, entries, visits)
 
-    # A query is small but costly, so the number of tasks must not follow the number of bytes.
-    spread = asked.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "vec_id")
     vector_type = asked.schema["vector"].dataType.simpleString()
     visits = materialize(
-        spread.mapInArrow(plan_visits, f"query_id bigint, vector {vector_type}, shard bigint, cells array<int>")
+        asked.mapInArrow(plan_visits, f"query_id bigint, vector {vector_type}, shard bigint, cells array<int>")
     )
     # A shard that many queries visit is copied into several lanes, which share the queries.
     lanes = visits.groupBy("shard").agg(F.ceil(F.count("*") / _LANE_QUERIES).alias("lanes"))
