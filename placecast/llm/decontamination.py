@@ -89,8 +89,8 @@ def _scan(
     items = benchmark.select(_identity("item_id", "text").alias("item"), item_windows.alias("cut"))
     wanted = materialize(items.select("item", "cut.n_tokens", F.inline("cut.windows")).distinct())
 
-    counts = dict(wanted.groupBy(F.size("tokens")).count().collect())
-    cut = partial(_document_windows, sorted({window, *counts}), _window_filter(wanted, sum(counts.values())))
+    count, sizes, longest = wanted.agg(F.count("*"), F.collect_set(F.size("tokens")), F.max("n_tokens")).first()
+    cut = partial(_document_windows, sorted({window, *sizes}), longest or window, _window_filter(wanted, count))
     windows = map_texts(text_column, cut, _WINDOWS)["windows"]
     scanned = materialize(
         documents.select(_identity(id_column, text_column).alias("document"), windows.alias("windows"))
@@ -129,14 +129,22 @@ def _item_windows(window: int, texts: pa.Array) -> pa.Array:
 
 
 def _document_windows(
-    sizes: Sequence[int], may_be_wanted: Callable[[np.ndarray], np.ndarray], texts: pa.Array
+    sizes: Sequence[int], longest_item: int, may_be_wanted: Callable[[np.ndarray], np.ndarray], texts: pa.Array
 ) -> pa.Array:
+    """The windows of each text that may be an item's.
+
+    A text that repeats itself for longer than any item only repeats its alignments, so those windows are left out.
+    """
     templates = Templates(texts)
     found = []
     for size in sizes:
         for starts, hashes in templates.windows(ragged.window_starts(templates.bounds, size), size):
             kept = np.flatnonzero(may_be_wanted(hashes))
-            found.append((size, starts[kept], hashes[kept]))
+            bounds, is_new = np.searchsorted(starts[kept], templates.bounds), np.ones(len(kept), bool)
+            for text in np.flatnonzero(np.diff(bounds) > longest_item):
+                own = slice(bounds[text], bounds[text + 1])
+                is_new[own] = templates.in_new_stretch(text, starts[kept[own]], longest_item)
+            found.append((size, starts[kept[is_new]], hashes[kept[is_new]]))
     return _listed(templates, found)
 
 

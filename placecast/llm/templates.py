@@ -65,6 +65,16 @@ class Templates:
         named = starts[(still_fixed < fixed) & (still_fixed >= _MIN_FIXED_WORDS)]
         yield named, ragged.window_hashes(self._without_names, named, size)
 
+    def in_new_stretch(self, text: int, places: np.ndarray, reach: int) -> np.ndarray:
+        """Which ``places`` of one text lie in a stretch of ``reach`` tokens or more that it has not had before."""
+        stretches, length = self.literal[self.bounds[text] : self.bounds[text + 1]], 1
+        while length < reach:
+            if length >= len(stretches):
+                return np.ones(len(places), bool)
+            stretches, length = ragged.scramble(stretches[:-length], length) + stretches[length:], 2 * length
+        new = np.sort(np.unique(stretches, return_index=True)[1]) + self.bounds[text]
+        return places - new[np.searchsorted(new, places, side="right") - 1] < length
+
     def _fixed_words(self, template: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         so_far = ragged.bounds_of(template == self.literal)
         return (so_far[size:] - so_far[:-size])[starts]

@@ -62,6 +62,16 @@ def test_tables_of_figures_and_lists_of_names_share_no_template(text):
     assert len(hashes) == len(set(hashes)) == len(starts)
 
 
+def test_a_text_that_repeats_itself_without_end_is_still_searched_whole(spark):
+    items = small_table(spark, [(1, "ha " * 30), (2, QUESTION)], "item_id bigint, text string")
+    texts = ["ha " * 300_000 + CHANGED + " ha" * 300_000, "ho " * 9 + f"{QUESTION} " * 20_000]
+    flagged = flag_contamination(texts_table(spark, texts), items)
+    assert [row.overlaps for row in sorted(flagged.collect())] == [
+        [(1, "verbatim", 0, 30), (2, "reparameterised", 300_000, 24)],
+        [(2, "verbatim", 9, 24)],
+    ]
+
+
 def test_odd_rows_are_each_judged_by_their_whole_text(odd, items):
     flagged = flag_contamination(odd, items)
     assert flagged.count() == odd.count()
