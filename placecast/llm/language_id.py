@@ -133,8 +133,8 @@ def _gram_scores(counts: np.ndarray) -> np.ndarray:
 def _word_scores(profiles: LanguageProfiles, words: ScriptWords, penalty: int) -> np.ndarray:
     """A score per word and language. A language that the script rules out loses more than two switches cost."""
     by_character = sum(profiles.gram_scores.take(buckets, axis=0) for buckets in words.gram_buckets(_HASH_BITS))
-    scores = np.stack([np.add.reduceat(column, words.starts, dtype=np.int32) for column in by_character.T])
-    scores = np.maximum(scores - scores.max(axis=0), -_MAX_WORD_EVIDENCE * _UNITS_PER_NAT)
+    scores = np.stack([np.add.reduceat(column, words.starts, dtype=np.int64) for column in by_character.T])
+    scores = np.maximum(scores - scores.max(axis=0), -_MAX_WORD_EVIDENCE * _UNITS_PER_NAT).astype(np.int32)
 
     ruled_out = np.int32(-2 * penalty - _MAX_WORD_EVIDENCE * _UNITS_PER_NAT - 1)
     is_known_script = profiles.written_in.any(axis=1)[words.scripts]

@@ -64,6 +64,10 @@ def test_the_script_decides_where_the_letters_are_unknown(spark, profiles):
     assert marks_only.lang_pred == "und"
 
 
+def test_a_word_of_millions_of_letters_overflows_no_score(spark, profiles):
+    assert label(spark, profiles, prose(1, 1_000, "bb").replace(" ", "") * 400)[0].lang_pred == "bb"
+
+
 def test_odd_rows_teach_and_get_a_language_or_none(odd):
     labelled = identify_languages(odd, learn_languages(odd))
     rows = labelled.collect()
