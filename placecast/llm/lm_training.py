@@ -90,7 +90,7 @@ def train_language_model(
     shards = max(math.ceil(total / (shard_tokens * updates)), 2)
     for update in range(updates):
         texts = rows.where(F.pmod("draw", F.lit(updates)) == update)
-        sharded = texts.withColumn("shard", F.pmod(F.xxhash64("draw", "text"), F.lit(shards)))
+        sharded = texts.withColumn("shard", F.pmod(F.xxhash64("draw", "text"), F.lit(shards)).cast("int"))
         weights = _updated(weights, units, sharded, shards)
     return LanguageModel(counts, listed, total, distinct, units, weights)
 
@@ -143,7 +143,8 @@ def _updated(weights: MaxEntWeights, units: Units, sharded: DataFrame, shards: i
     def descend(shard: pa.Table) -> pa.Table:
         return _descend(start, units, shard)
 
-    changes = sharded.groupBy("shard").applyInArrow(descend, _CHANGES)
+    # Hashing the shard numbers would give some tasks several shards, and all would wait for those.
+    changes = sharded.repartitionById(shards, "shard").groupBy("shard").applyInArrow(descend, _CHANGES)
     while shards > 1:
         regrouped = changes.withColumn("parent", F.floor(F.col("shard") / _FAN_IN))
         changes = regrouped.groupBy("parent", "stripe").applyInArrow(_average, _CHANGES)

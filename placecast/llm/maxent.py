@@ -88,9 +88,6 @@ class MaxEntWeights:
 
         Steps shrink as a row is used, which settles frequent features and keeps rare ones from fitting noise.
         """
-        width = self.table.shape[1]
-        # NumPy scatters one element at a time; taking two weights as one complex number halves that work.
-        pairs, columns = self.table.view(np.complex64).reshape(-1), np.arange(width // 2)
         for start in range(0, len(order), _BATCH):
             batch = order[start : start + _BATCH]
             for rows, priors, targets in self._softmaxes(features.take(batch, axis=1), units[batch]):
@@ -102,8 +99,23 @@ class MaxEntWeights:
                 np.add.at(self.uses, rows.reshape(-1), np.float32(1))
                 steps = _STEP / (_PRIOR_USES + before + _DAMPING * (self.uses[rows] - before))
                 for row, step in zip(rows, steps, strict=True):
-                    places = (row * len(columns))[:, None] + columns
-                    np.add.at(pairs, places.reshape(-1), (gradient * step[:, None]).view(np.complex64).reshape(-1))
+                    self._add_to_rows(row, np.einsum("ij,i->ij", gradient, step))
+
+    def _add_to_rows(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        """Do what ``np.add.at(table, rows, changes)`` does, which goes one slow element at a time.
+
+        Writing whole rows keeps only the last change to each, so just the earlier ones are added singly.
+        """
+        numbers, last_change = np.arange(len(rows), dtype=np.int16), np.empty(len(self.table), np.int16)
+        last_change.put(rows, numbers)
+        earlier = np.flatnonzero(last_change.take(rows) != numbers)
+        whole_rows = self.table.view(f"V{self.table.strides[0]}")
+        whole_rows.put(rows, (self.table.take(rows, axis=0) + changes).view(whole_rows.dtype))
+
+        # Taking two weights as one complex number halves the number of elements.
+        pairs = self.table.view(np.complex64)
+        places = rows[earlier, None] * pairs.shape[1] + np.arange(pairs.shape[1])
+        np.add.at(pairs.reshape(-1), places.reshape(-1), changes.take(earlier, axis=0).view(np.complex64).reshape(-1))
 
     def _softmaxes(self, features: np.ndarray, units: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The table rows, prior masses and right answers of the class softmax, and of that within the class."""
