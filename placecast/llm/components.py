@@ -7,15 +7,15 @@ from placecast.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges from a ``node`` to a smaller ``root``, each node with the smallest node of its component.
+    """For stored edges from a ``node`` to a smaller ``root``, each node with the smallest node of its component.
 
     That smallest node itself has no row. The number of steps grows with the logarithm of a component's size,
     and a node with many neighbours is only ever aggregated or joined, never gathered in one task.
     """
-    edges = materialize(edges.where("node > root").select("node", "root").distinct())
+    edges = edges.where("node > root").select("node", "root")
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    return edges.distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("centre").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
-    return nodes.where("least < centre AND degree > 1").count() == 0
+    nodes = _both_ways(edges).groupBy("centre").agg(F.min("neighbour").alias("low"), F.max("neighbour").alias("high"))
+    return nodes.where("low < centre AND low < high").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ _MAX_HASHES = 128
 # Small enough for a chunk's shingles to stay in the processor's cache through all hash functions.
 _SIGNING_BYTES = 1 << 20
 _BLOCK_SHINGLES = 500_000
+# In a group of fewer blocks than this, the tiles cost less than a pass that looks for a clique.
+_CLIQUE_BLOCKS = 6
 _NO_CLIQUE = 0
 
 
@@ -69,7 +71,8 @@ def jaccard_classes(
     with_text = documents.select(*identity, text_of(text_column).alias("text")).join(homes, ["doc_id", "digest"])
     candidates = materialize(with_text.dropDuplicates(["doc_id", "digest"]))
 
-    cliques = materialize(_cliques(candidates.where(F.col("crowd") > block_texts), shingle_words, threshold))
+    crowded = candidates.where(F.col("crowd") > _CLIQUE_BLOCKS * _BLOCK_SHINGLES / F.col("load"))
+    cliques = materialize(_cliques(crowded, shingle_words, threshold))
     routed = candidates.join(_routes(members, homes, cliques), "key")
     linked = materialize(_tile_links(routed, shingle_words, threshold).unionByName(_clique_links(cliques)))
 
@@ -119,9 +122,9 @@ def _signatures(shingle_words: int, banding: Banding, texts: pa.Array) -> pa.Arr
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
     """A row per text and ``bucket`` that it shares, with the bucket's size as ``crowd`` and its ``leader``."""
-    members = texts.select("key", "signature.n_shingles", F.explode("signature.buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("key").alias("leader"))
-    return materialize(members.join(materialize(buckets.where("crowd > 1")), "bucket"))
+    members = texts.select("key", "doc_id", "signature.n_shingles", F.explode("signature.buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("doc_id").alias("leader"))
+    return materialize(members.drop("doc_id").join(materialize(buckets.where("crowd > 1")), "bucket"))
 
 
 def _homes(members: DataFrame, block_texts: int) -> DataFrame:
@@ -138,8 +141,9 @@ def _homes(members: DataFrame, block_texts: int) -> DataFrame:
 
 def _with_blocks(homes: DataFrame) -> DataFrame:
     """Add ``block``, dividing each home into as many as its load needs."""
-    pieces = materialize(homes.groupBy("home").agg(F.ceil(F.sum("load") / _BLOCK_SHINGLES).alias("pieces")))
-    return homes.join(pieces, "home").withColumn("block", F.xxhash64("home", F.pmod("key", "pieces")))
+    needed = homes.groupBy("home").agg(F.ceil(F.sum("load") / _BLOCK_SHINGLES).alias("pieces"))
+    divided = homes.join(materialize(needed.where("pieces > 1")), "home", "left")
+    return divided.withColumn("block", F.xxhash64("home", F.pmod("key", "pieces")))
 
 
 def _cliques(crowded: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
