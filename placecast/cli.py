@@ -79,9 +79,11 @@ def _retrain(spark: SparkSession, table_path: str, feed_dir: str, registry_dir:
     return promotion.retrain_and_promote(spark.read.parquet(table_path), spark.read.parquet(feed_dir), registry_dir)
 
 
-def _audit_files(spark: SparkSession, training_dir: str, output_dir: str) -> DataFrame:
+def _audit_files(
+    spark: SparkSession, training_dir: str, output_dir: str, sep: str = ",", header: bool = True
+) -> DataFrame:
     """Check the headers and lines of training files; store a summary per file and the faulty lines."""
-    return training_files.audit_files(archive_files(spark, training_dir), output_dir, file=FILE)
+    return training_files.audit_files(archive_files(spark, training_dir), output_dir, FILE, sep, header)
 
 
 def _score_table(spark: SparkSession, model_dir: str, table_path: str, output_dir: str) -> DataFrame:

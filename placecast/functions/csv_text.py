@@ -23,6 +23,11 @@ def _matches(name: str, pattern: str) -> str:
     return rf"{quoted(name)} RLIKE r'\A{pattern}\z'"
 
 
+def _require_separator(sep: str) -> None:
+    if len(sep) != 1 or sep in '"\r\n':
+        raise ValueError(f"sep must be one character other than a quote or a line end, not {sep!r}")
+
+
 def parse_number(name: str) -> Column:
     """The text column as a double, ignoring spaces around it; null where it is no number."""
     text = quoted(name)
@@ -51,8 +56,7 @@ def split_fields(line: str, sep: str = ",", limit: int | None = None) -> Column:
 
     A field that goes on after its closing quote stays as it is written.
     """
-    if len(sep) != 1 or sep in '"\r\n':
-        raise ValueError(f"sep must be one character other than a quote or a line end, not {sep!r}")
+    _require_separator(sep)
     separator = sep if sep.isalnum() else f"\\{sep}"
 
     def unquoted(field: Column) -> Column:
@@ -66,6 +70,12 @@ def split_fields(line: str, sep: str = ",", limit: int | None = None) -> Column:
     return F.when(F.col(line).contains('"'), F.transform(matches, unquoted)).otherwise(plain)
 
 
+def with_commas(line: str, sep: str) -> Column:
+    """The line with a comma for each ``sep``. Its own commas become semicolons, which no number holds either."""
+    _require_separator(sep)
+    return F.col(line) if sep == "," else F.translate(line, f"{sep},", ",;")
+
+
 def field_count(line: str) -> Column:
     """The number of fields in a line; a comma between quotes separates nothing."""
     unquoted = F.regexp_replace(line, rf"(?<![^,]){_IN_QUOTES}", "")

@@ -6,35 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placecast.functions.csv_text import field_count, fits_schema
+from placecast.functions.csv_text import field_count, fits_schema, with_commas
 from placecast.schema import MATCH_SCHEMA
 from placecast.sources.line_archive import HEADER_LINE, numbered_from_header
 
 FAULTS = ("short", "long", "unreadable")
 
 
-def notable_lines(lines: DataFrame, schema: StructType = MATCH_SCHEMA) -> DataFrame:
+def notable_lines(
+    lines: DataFrame, schema: StructType = MATCH_SCHEMA, sep: str = ",", header: bool = True
+) -> DataFrame:
     """All but the good data lines, with ``line_class``: 'header', 'wrong_header', 'blank' or one of ``FAULTS``.
 
     A header must name the schema's columns in order, in any case. Fields bind by position, so a file with
-    a wrong header may load without complaint and still put its values in the wrong columns.
+    a wrong header may load without complaint and still put its values in the wrong columns. In files without
+    a ``header``, the first line is a line like any other.
     """
     names = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, schema.names))
-    header_class = F.when(F.col("line").rlike(rf"(?i)\A{names}\z"), "header").otherwise("wrong_header")
-    fields = field_count("line")
+    header_class = F.when(F.col("comma_line").rlike(rf"(?i)\A{names}\z"), "header").otherwise("wrong_header")
+    fields = field_count("comma_line")
     line_class = (
-        F.when(F.col("line_no") == HEADER_LINE, header_class)
+        F.when(F.lit(header) & (F.col("line_no") == HEADER_LINE), header_class)
         .when(F.trim("line") == "", "blank")
-        .when(fits_schema("line", schema), "good")
+        .when(fits_schema("comma_line", schema), "good")
         .when(fields < len(schema), "short")
         .when(fields > len(schema), "long")
         .otherwise("unreadable")
     )
-    return numbered_from_header(lines).withColumn("line_class", line_class).where("line_class != 'good'")
+    numbered = numbered_from_header(lines).withColumn("comma_line", with_commas("line", sep))
+    return numbered.withColumn("line_class", line_class).drop("comma_line").where("line_class != 'good'")
 
 
 def file_summary(lines: DataFrame, notable: DataFrame, file: str = "file_id") -> DataFrame:
-    """Per file, whether its header is right and how many of its lines fall in each class.
+    """Per file, whether its header, if any, is right and how many of its lines fall in each class.
 
     ``notable`` is the ``notable_lines`` of ``lines``. All others are good, so their text is not read again.
     """
@@ -45,7 +49,7 @@ def file_summary(lines: DataFrame, notable: DataFrame, file: str = "file_id") ->
         .unionByName(notable.select(file, line_class), allowMissingColumns=True)
         .groupBy(file)
         .agg(
-            F.bool_or(line_class.eqNullSafe("header")).alias("header_ok"),
+            F.bool_and(~line_class.eqNullSafe("wrong_header")).alias("header_ok"),
             F.count_if(line_class == "blank").alias("n_blank"),
             (F.count_if(line_class.isin(*FAULTS)) + n_good).alias("n_rows"),
             *(F.count_if(line_class == fault).alias(f"n_{fault}") for fault in FAULTS),

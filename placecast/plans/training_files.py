@@ -23,13 +23,15 @@ TRAINING_TABLE = "training_table"
 log = logging.getLogger(__name__)
 
 
-def audit_files(lines: DataFrame, output_dir: str, file: str = "file_id") -> DataFrame:
+def audit_files(
+    lines: DataFrame, output_dir: str, file: str = "file_id", sep: str = ",", header: bool = True
+) -> DataFrame:
     """Check archived training files line by line, and summarise them by the column ``file``.
 
     That ``summary`` is stored, and so is a ``quarantine`` of the faulty lines, unchanged, with their file, line
     number and class.
     """
-    notable = materialize(notable_lines(lines))
+    notable = materialize(notable_lines(lines, sep=sep, header=header))
     write_table(notable.where(notable["line_class"].isin(*FAULTS)), output_dir, "quarantine")
     return write_table(file_summary(lines, notable, file), output_dir, "summary")
 

@@ -43,6 +43,20 @@ def test_every_wrong_header_is_in_the_stored_summary(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/summary").where("NOT header_ok").count() == 80
 
 
+@pytest.mark.parametrize(("sep", "header"), [(";", True), (" ", False)])
+def test_files_of_another_dialect_are_audited(spark, tmp_path, sep, header):
+    # Made-up lines: a good one with commas and a quoted separator in its ids, then one with each fault.
+    good = ["a,b", f'"c{sep}d"', "e", *["1"] * (len(MATCH_COLUMNS) - 3)]
+    faulty = {"short": good[:-1], "long": [*good, "1"], "unreadable": [*good[:-1], "1,"]}
+    (tmp_path / "in").mkdir()
+    lines = [*[MATCH_COLUMNS] * header, good, *faulty.values()]
+    (tmp_path / "in" / "a.csv").write_text("\n".join(map(sep.join, lines)))
+    cli.main(["audit-files", f"{tmp_path}/in", f"{tmp_path}/out", "--sep", sep, *["--no-header"] * (not header)])
+    summary, quarantine = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("summary", "quarantine"))
+    assert rows_of(summary.select("header_ok", "n_rows", "n_good")) == [(True, 4, 1)]
+    assert rows_of(quarantine.select("line_class", "line")) == sorted(zip(faulty, map(sep.join, faulty.values())))
+
+
 def test_a_long_sql_result_is_stored_or_printed_whole(spark, odd_dir, tmp_path, capsys):
     command = ["sql", odd_dir, "SELECT kills FROM training_rows"]
     cli.main(command)
