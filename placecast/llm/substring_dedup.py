@@ -3,7 +3,7 @@
 Most windows of words occur once, and grouping them all would shuffle several times the corpus. So a first pass
 counts them in a count-min sketch, at about four bytes a window. A second pass groups only those that the sketch
 counts twice, by a 128-bit fingerprint, to find where each first occurs. The texts are shuffled once, into blocks,
-and every pass reads that same shuffle.
+and every pass reads that same shuffle. Fingerprints are dealt into lanes, and travel as one row per block and lane.
 """
 
 import math
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placecast.llm import ragged
@@ -20,8 +20,11 @@ from placecast.llm.count_min import ANSWERS, PIECES, StripedSketch
 from placecast.llm.text import CHUNK_BYTES, Words, text_of
 
 _SPAN = "struct<start: bigint, end: bigint>"
+_CANDIDATE_FIELDS = ("high", "low", "doc_id", "start")
+_CANDIDATES = "block bigint, lane bigint, high array<bigint>, low array<bigint>, doc_id array<bigint>, start array<int>"
+_ORIGINALS = "block bigint, start array<int>"
 _DEPTH = 2
-_LAST_ID = 2**63 - 1
+_DRAW_BITS = 62
 # How much of a block's text one message to a stripe should stand for, at least.
 _BYTES_PER_PIECE = 64
 
@@ -44,8 +47,8 @@ def remove_repeated_passages(
     once; by default that is 4 MB, rising to 80 MB at 100 TB. Neither changes the result.
 
     A null text is empty, a text shorter than the window loses nothing, and a long one is searched whole. Every
-    row is returned. A null id comes last, and rows with equal ids go by their text, so of repeated rows one keeps
-    its words. Other columns are ignored, and an empty table gives no rows.
+    row is returned. A null id comes last, and rows with equal ids go by a hash of their content, so of repeated rows
+    one keeps its words. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
@@ -55,10 +58,7 @@ def remove_repeated_passages(
     block_bytes = block_bytes or max(CHUNK_BYTES, math.isqrt(total_bytes * _BYTES_PER_PIECE))
     block_count = max(math.ceil(total_bytes / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
     width = math.ceil(total_bytes * counters_per_byte)
-    passes = _Passes(window, StripedSketch(_DEPTH, width, math.ceil(_DEPTH * width / block_count)))
-
-    def block_of(rank: Column) -> Column:
-        return F.pmod(F.xxhash64(rank), F.lit(block_count)).alias("block")
+    passes = _Passes(window, block_count, StripedSketch(_DEPTH, width, math.ceil(_DEPTH * width / block_count)))
 
     # Spark counts a function's parameters to decide whether to pass it the key, so methods need wrapping.
     def sketch_block(block: pa.Table) -> pa.Table:
@@ -67,16 +67,18 @@ def remove_repeated_passages(
     def merge_stripe(stripe: pa.Table) -> pa.Table:
         return passes.sketch.merge(stripe)
 
-    blocks = rows.select(block_of(F.coalesce("doc_id", F.lit(_LAST_ID))), "doc_id", "text").groupBy("block")
+    # The text is part of the draw, which spreads a frequent id. Blocks are ranges of draws, and so keep their order.
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _DRAW_BITS))
+    blocks = drawn.selectExpr(f"draw div {2**_DRAW_BITS // block_count + 1} AS block", "*").groupBy("block")
     pieces = blocks.applyInArrow(sketch_block, PIECES)
     # Two passes read the answers; with a shuffle of their own, the stripes are merged once for both.
     answers = pieces.groupBy("stripe").applyInArrow(merge_stripe, ANSWERS).repartition("block")
 
     candidates = blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, told: passes.first_candidates(block, told), "high bigint, low bigint, rank bigint, start bigint"
+        lambda block, told: passes.first_candidates(block, told), _CANDIDATES
     )
-    originals = candidates.groupBy("high", "low").agg(block_of(F.min("rank")), F.min_by("start", "rank").alias("start"))
-    news = answers.unionByName(originals.select("block", "start"), allowMissingColumns=True)
+    originals = candidates.groupBy("lane").applyInArrow(_originals, _ORIGINALS)
+    news = answers.unionByName(originals, allowMissingColumns=True)
     return blocks.cogroup(news.groupBy("block")).applyInArrow(
         lambda block, told: passes.cut_repeats(block, told),
         f"doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<{_SPAN}>",
@@ -87,7 +89,7 @@ class _Windows:
     """The windows of one block, in corpus order. ``starts`` counts words through the whole block."""
 
     def __init__(self, block: pa.Table, size: int):
-        block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        block = block.sort_by([("doc_id", "ascending"), ("draw", "ascending"), ("text", "ascending")])
         self.ids = block["doc_id"]
         self.words = Words.of(block["text"].combine_chunks())
         self.starts = ragged.window_starts(self.words.bounds, size)
@@ -99,6 +101,7 @@ class _Passes:
     """What each pass does with one block of documents."""
 
     window: int
+    lanes: int
     sketch: StripedSketch
 
     def sketch_block(self, block: pa.Table) -> pa.Table:
@@ -106,7 +109,7 @@ class _Passes:
         return self.sketch.pieces(block["block"][0].as_py(), _Windows(block, self.window).hashes)
 
     def first_candidates(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """The block's first occurrence of each window that may repeat; a frequent window gives one row here."""
+        """The block's first occurrence of each window that may repeat; a frequent window gives one entry here."""
         windows = _Windows(block, self.window)
         chosen = np.flatnonzero(self.sketch.may_repeat(windows.hashes, answers))
         starts = windows.starts[chosen]
@@ -116,8 +119,15 @@ class _Passes:
         )
         firsts = found.group_by(["high", "low"], use_threads=False).aggregate([("start", "min")])
         starts = firsts["start_min"].to_numpy()
-        ranks = windows.ids.fill_null(_LAST_ID).take(np.searchsorted(windows.words.bounds, starts, side="right") - 1)
-        return pa.table({"high": firsts["high"], "low": firsts["low"], "rank": ranks, "start": starts})
+        candidates = {
+            "block": np.full(len(starts), block["block"][0].as_py()),
+            "lane": firsts["low"].to_numpy() % self.lanes,
+            "high": firsts["high"],
+            "low": firsts["low"],
+            "doc_id": windows.ids.take(np.searchsorted(windows.words.bounds, starts, side="right") - 1),
+            "start": starts.astype(np.int32),
+        }
+        return _bundled(pa.table(candidates), "block", "lane")
 
     def cut_repeats(self, block: pa.Table, news: pa.Table) -> pa.Table:
         """Remove the windows that may repeat, except those that turned out to be the first of their kind."""
@@ -126,7 +136,7 @@ class _Passes:
         answers = news.filter(news["stripe"].is_valid())
         is_repeat = np.zeros(len(words.ids), bool)
         is_repeat[windows.starts[self.sketch.may_repeat(windows.hashes, answers)]] = True
-        is_repeat[news["start"].drop_null().to_numpy()] = False
+        is_repeat[pc.list_flatten(news["start"]).to_numpy()] = False
 
         starts, ends, texts = _merged_spans(np.flatnonzero(is_repeat), self.window, words.bounds)
         is_kept = np.ones(len(words.ids), bool)
@@ -144,6 +154,22 @@ class _Passes:
         )
 
 
+def _originals(lane: pa.Table) -> pa.Table:
+    """Where each window of one lane of ``_CANDIDATES`` first occurs in the corpus, as rows of ``_ORIGINALS``."""
+    blocks = np.repeat(lane["block"].to_numpy(), pc.list_value_length(lane["start"]).to_numpy())
+    candidates = pa.table({"block": blocks, **{name: pc.list_flatten(lane[name]) for name in _CANDIDATE_FIELDS}})
+    in_order = candidates.sort_by([("doc_id", "ascending"), ("block", "ascending")])
+    firsts = in_order.group_by(["high", "low"], use_threads=False).aggregate([("block", "first"), ("start", "first")])
+    return _bundled(pa.table({"block": firsts["block_first"], "start": firsts["start_first"]}), "block")
+
+
+def _bundled(rows: pa.Table, *keys: str) -> pa.Table:
+    """One row per value of ``keys``, in which each other column is a list."""
+    listed = [name for name in rows.column_names if name not in keys]
+    bundles = rows.group_by(list(keys), use_threads=False).aggregate([(name, "list") for name in listed])
+    return bundles.rename_columns({f"{name}_list": name for name in listed})
+
+
 def _merged_spans(starts: np.ndarray, size: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join the windows of one text that overlap or touch; give each span's start, end and text."""
     texts = np.searchsorted(bounds, starts, side="right") - 1

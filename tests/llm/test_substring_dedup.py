@@ -9,13 +9,14 @@ import pytest
 from placecast.llm import queries, queries_sql
 from placecast.llm.count_min import StripedSketch
 from placecast.llm.substring_dedup import remove_repeated_passages
+from placecast.sources.tables import small_table
 from tests.helpers import assert_same_table, physical_plan, run_sql
 from tests.llm.made_up_corpus import odd_documents, texts_table, words_of
 
 
-def brute_force(documents, window):
+def brute_force(documents, window, draws=None):
     seen, results = set(), []
-    for doc_id, text in sorted(documents, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for doc_id, text in sorted(documents, key=lambda row: (row[0] is None, row[0], draws and draws[row])):
         words, removed = words_of(text), set()
         for start in range(len(words) - window + 1):
             if (passage := tuple(words[start : start + window])) in seen:
@@ -54,6 +55,18 @@ def test_the_result_is_exact_however_crowded_the_sketch(spark, window, counters_
     assert results_of(result) == brute_force(enumerate(texts), window)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("block_bytes", [300, 700])
+def test_frequent_and_null_ids_are_spread_and_keep_one_order(spark, block_bytes):
+    rng = random.Random(0)
+    rows = [(doc_id, " ".join(rng.choices("abcd", k=20))) for doc_id in [None, 2**63 - 1] * 200]
+    documents = small_table(spark, rows, "doc_id bigint, text string")
+    draws = {row[:2]: row.draw % 2**64 for row in documents.selectExpr("*", "xxhash64(*) AS draw").collect()}
+    result = remove_repeated_passages(documents, 6, block_bytes=block_bytes)
+    assert results_of(result) == brute_force(rows, 6, draws)
+    assert max(Counter(result.selectExpr("spark_partition_id()").collect()).values()) < 150
+
+
 def test_odd_rows_all_come_back(odd):
     assert results_of(remove_repeated_passages(odd)) == brute_force([row[:2] for row in odd_documents()], 20)
 
