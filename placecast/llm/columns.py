@@ -17,6 +17,11 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col(_ROW)[name].alias(name) for name in kept), *results)
 
 
+def identity(id_column: str, text_column: str) -> Column:
+    """A join key, never null, that tells apart different texts under one id, and so also spreads a frequent id."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column, in place of any column of that name."""
     widened = rows.select(packed(), struct.alias("fields")).select(_ROW, "fields.*")

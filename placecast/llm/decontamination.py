@@ -10,11 +10,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placecast.llm import ragged
-from placecast.llm.columns import packed, unpacked
+from placecast.llm.columns import identity, packed, unpacked
 from placecast.llm.templates import Templates
 from placecast.llm.text import map_texts
 from placecast.sources.scratch import materialize
@@ -73,27 +73,23 @@ def decontaminate(
     _, overlaps = _scan(documents, benchmark, window, min_overlap, text_column, id_column)
     # Stored first, so that Spark knows its size before it decides whether the texts must be shuffled.
     contaminated = materialize(overlaps.where(F.col("overlap.kind") != INCONSISTENT).select("document"))
-    rows = documents.select(packed(), _identity(id_column, text_column).alias("document"))
+    rows = documents.select(packed(), identity(id_column, text_column).alias("document"))
     return unpacked(rows.join(contaminated, "document", "left_anti"))
 
 
-def _identity(id_column: str, text_column: str) -> Column:
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
-
-
 def _scan(
     documents: DataFrame, benchmark: DataFrame, window: int, min_overlap: int, text_column: str, id_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """A row per ``document``, and a row per ``document`` and ``overlap``."""
     item_windows = map_texts("text", partial(_item_windows, window), _WINDOWS)
-    items = benchmark.select(_identity("item_id", "text").alias("item"), item_windows.alias("cut"))
+    items = benchmark.select(identity("item_id", "text").alias("item"), item_windows.alias("cut"))
     wanted = materialize(items.select("item", "cut.n_tokens", F.inline("cut.windows")).distinct())
 
     count, sizes, longest = wanted.agg(F.count("*"), F.collect_set(F.size("tokens")), F.max("n_tokens")).first()
     cut = partial(_document_windows, sorted({window, *sizes}), longest or window, _window_filter(wanted, count))
     windows = map_texts(text_column, cut, _WINDOWS)["windows"]
     scanned = materialize(
-        documents.select(_identity(id_column, text_column).alias("document"), windows.alias("windows"))
+        documents.select(identity(id_column, text_column).alias("document"), windows.alias("windows"))
     )
 
     seen = scanned.select("document", F.inline("windows").alias("template", "seen_at", "seen_tokens"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placecast.llm.banding import Banding
+from placecast.llm.columns import identity
 from placecast.llm.license_templates import LICENSES, License
 from placecast.sources.tables import small_table
 
@@ -41,9 +42,8 @@ def scan_licenses(
     ``end_word`` (from 0, end excluded), its ``license``, ``terms`` and exact ``containment``. Where templates
     of different licenses match the same words, as the headers of two versions do, only the closest is kept.
 
-    A text that is null, empty or without a notice has empty lists; a long one is scanned whole. Rows that share
-    an id, null included, each get the matches of them all. Other columns are ignored, and an empty table gives
-    no rows.
+    A text that is null, empty or without a notice has empty lists; a long one is scanned whole. Each row is judged
+    by its own text, even if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     templates = _templates(documents.sparkSession, licenses, shingle_words)
     banding = Banding.for_recall(_least_similarity(templates, min_containment), recall, _MAX_HASHES)
@@ -52,10 +52,9 @@ def scan_licenses(
     def lookup(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if is_small else table
 
-    texts = documents.select(
-        F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), _words(text_column)
-    )
-    shingles = texts.select("doc_id", "text_hash", F.posexplode(_shingles(shingle_words)).alias("word", "shingle"))
+    document = identity(id_column, text_column).alias("document")
+    texts = documents.select(document, _words(text_column))
+    shingles = texts.select("document", F.posexplode(_shingles(shingle_words)).alias("word", "shingle"))
     wanted = templates.select("stride", F.explode("template_shingles").alias("shingle")).distinct()
     windows = _windows(shingles.join(lookup(wanted), "shingle"))
 
@@ -71,11 +70,10 @@ def scan_licenses(
     )
     found = _matches_by_document(_verified(candidates, min_containment, shingle_words))
 
-    ids = documents.select(F.col(id_column).alias("doc_id"))
     matches = F.coalesce("matches", F.array())
-    return ids.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").select(
-        "doc_id", F.sort_array(F.array_distinct(matches["license"])).alias("licenses"), matches.alias("matches")
-    )
+    names = F.sort_array(F.array_distinct(matches["license"]))
+    judged = documents.select(document).join(found, "document", "left")
+    return judged.select(F.col("document.id").alias("doc_id"), names.alias("licenses"), matches.alias("matches"))
 
 
 def _words(column: str) -> Column:
@@ -127,7 +125,7 @@ def _windows(shingles: DataFrame) -> DataFrame:
     latest = F.floor(F.col("word") / F.col("stride"))
     return (
         shingles.withColumn("window", F.explode(F.array(latest - 1, latest)))
-        .groupBy("doc_id", "text_hash", "stride", "window")
+        .groupBy("document", "stride", "window")
         .agg(F.collect_set(F.struct("word", "shingle")).alias("found"))
     )
 
@@ -143,16 +141,16 @@ def _verified(candidates: DataFrame, min_containment: float, shingle_words: int)
         "terms",
         (shared / F.size("template_shingles")).alias("containment"),
     )
-    scored = candidates.select("doc_id", "template", match.alias("match"))
+    scored = candidates.select("document", "template", match.alias("match"))
     return scored.where(F.col("match.containment") >= min_containment)
 
 
 def _matches_by_document(verified: DataFrame) -> DataFrame:
-    """Per ``found_id``, the best match of each template, less those that another license explains better."""
-    best = verified.groupBy("doc_id", "template").agg(
+    """Per ``document``, the best match of each template, less those that another license explains better."""
+    best = verified.groupBy("document", "template").agg(
         F.min_by("match", F.struct(-F.col("match.containment"), "match.start_word", "match.end_word")).alias("match")
     )
-    listed = best.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("rivals"))
+    listed = best.groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("rivals"))
 
     def stands(match: Column) -> Column:
         def beats_it(rival: Column) -> Column:
@@ -163,4 +161,4 @@ def _matches_by_document(verified: DataFrame) -> DataFrame:
 
         return ~F.exists("rivals", beats_it)
 
-    return listed.select(F.col("doc_id").alias("found_id"), F.filter("rivals", stands).alias("matches"))
+    return listed.select("document", F.filter("rivals", stands).alias("matches"))

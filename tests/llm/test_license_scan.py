@@ -9,6 +9,7 @@ import pytest
 from placecast.llm import queries
 from placecast.llm.license_scan import scan_licenses
 from placecast.llm.license_templates import LICENSES, License
+from placecast.sources.tables import small_table
 from tests.helpers import rows_of
 from tests.llm.made_up_corpus import prose, texts_table
 
@@ -57,6 +58,13 @@ def test_odd_rows_all_come_back_with_what_their_end_declares(odd):
     assert rows_of(scan_licenses(signed).where("licenses != array('CC0-1.0')").select("doc_id")) == [(1,)]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rows = [(doc_id, text) for doc_id in (1, None) for text in ("Released under the MIT License.", prose(1, 20), None)]
+    found = scan_licenses(small_table(spark, rows, "doc_id bigint, text string"))
+    named = found.selectExpr("doc_id", "array_join(licenses, ',')")
+    assert rows_of(named) == [(doc_id, name) for doc_id in (1, None) for name in ("", "", "MIT")]
+
+
 def test_a_template_must_fill_a_shingle(odd):
     with pytest.raises(ValueError, match="shingle"):
         scan_licenses(odd, [License("Test", "permissive", ("too short",))])
