@@ -1,6 +1,6 @@
 """Applying a saved model to new data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
@@ -13,20 +13,25 @@ from placecast.sources.csv_files import FILE, Paths, read_by_name, read_declared
 from placecast.sources.tables import write_table
 
 
-def predict_files(spark: SparkSession, model: AnyModel, paths: Paths, sep: str = ",", header: bool = True) -> DataFrame:
-    """One row per data line of the CSV files: ``FILE``, the player's id as written, and the prediction.
+def read_for_scoring(
+    spark: SparkSession, paths: Paths, features: Sequence[str], sep: str = ",", header: bool = True
+) -> DataFrame:
+    """One row per data line of the CSV files, with ``FILE``, the player's id as written and numeric ``features``.
 
-    Features are found by ``header`` name, or else where training files have them. The prediction is null where one
-    of them is no finite number.
+    Features are found by ``header`` name, or else where training files have them.
     """
     if header:
-        rows = read_by_name(spark, paths, [PLAYER, *model.features], as_text=[PLAYER], sep=sep)
+        rows = read_by_name(spark, paths, [PLAYER, *features], as_text=[PLAYER], sep=sep)
     else:
         rows = read_declared(spark.read, paths, sep=sep, header=False, with_file=True)
     # One stray word makes a whole column text, and must cost only its own row.
-    texts = [name for name in model.features if isinstance(rows.schema[name].dataType, StringType)]
-    readable = rows.withColumns({name: parse_number(name) for name in texts})
-    return model.score(readable).select(FILE, PLAYER, PREDICTION)
+    texts = [name for name in features if isinstance(rows.schema[name].dataType, StringType)]
+    return rows.withColumns({name: parse_number(name) for name in texts})
+
+
+def predict_files(spark: SparkSession, model: AnyModel, paths: Paths, sep: str = ",", header: bool = True) -> DataFrame:
+    """``FILE``, id and prediction for each row of ``read_for_scoring``; null where a feature is no finite number."""
+    return model.score(read_for_scoring(spark, paths, model.features, sep, header)).select(FILE, PLAYER, PREDICTION)
 
 
 def score_files(

@@ -14,8 +14,9 @@ from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH, tune
 from placecast.operators.cleaning import finite_rows, model_columns, require_labels
 from placecast.operators.evaluation import accuracy_text
 from placecast.operators.splitting import random_assignments, split_of
-from placecast.plans.batch_scoring import predict_files
+from placecast.plans.batch_scoring import predict_files, read_for_scoring
 from placecast.plans.training_files import write_baseline_report
+from placecast.schema import FEATURES, PLAYER, PREDICTION
 from placecast.sources.csv_files import FILE, read_declared
 from placecast.sources.tables import write_table
 
@@ -52,8 +53,14 @@ def train_and_score(
     assigned = random_assignments(finite_rows(model_columns(rows)))
     require_labels(assigned)
     train, test = split_of(assigned)
-    tuned, _ = tune([TREE_SEARCH, FOREST_SEARCH], train)
-    models = {"linear": fit_ridge(train), **tuned}
+    # A tree leaves cores idle between its levels, which the shorter steps use.
+    preparations = [
+        lambda: tune([TREE_SEARCH, FOREST_SEARCH], train),
+        lambda: fit_ridge(train),
+        lambda: read_for_scoring(spark, scoring_dir, FEATURES, scoring_sep, scoring_header),
+    ]
+    (tuned, _), linear, unscored = run_concurrently(spark, preparations)
+    models = {"linear": linear, **tuned}
     reports = [
         lambda: write_table(leaderboard(models, test), output_dir, "leaderboard").collect(),
         lambda: write_baseline_report(models["linear"], test, output_dir),
@@ -66,8 +73,7 @@ def train_and_score(
         log.info("%s: %s", row.model, accuracy_text(row.n_test, row.rmse, row.r2))
     deployed = models[ranking[0].model if deploy == "best" else deploy]
     save_model(spark, deployed, output_dir)
-    predictions = predict_files(spark, deployed, scoring_dir, scoring_sep, scoring_header)
-    return write_table(predictions.drop(FILE), output_dir, "predictions")
+    return write_table(deployed.score(unscored).select(PLAYER, PREDICTION), output_dir, "predictions")
 
 
 def fit_baseline_and_score(
