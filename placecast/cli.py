@@ -25,6 +25,7 @@ from placecast.plans.resumable_search import continue_searches
 from placecast.plans.train_and_score import fit_baseline_and_score, train_and_score
 from placecast.queries import exploration, jobs, linear, loading, matches, preparation, streams, trees
 from placecast.schema import FEATURES
+from placecast.session import session_builder
 from placecast.sources.csv_files import FILE
 from placecast.sources.line_archive import archive_files
 from placecast.sources.tables import write_table
@@ -199,13 +200,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The cluster and its settings come from ``spark-submit`` or Spark's defaults."""
+    """Run one command, on the cluster that ``spark-submit`` or Spark's defaults name."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("placecast").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"placecast {command}").getOrCreate()
+    spark = session_builder(command).getOrCreate()
     result = COMMANDS[command](spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

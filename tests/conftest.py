@@ -3,8 +3,8 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from placecast.session import session_builder
 from placecast.streaming.runtime import session_settings
 from tests.made_up_tables import odd_tables, write_data_dir
 
@@ -12,7 +12,8 @@ from tests.made_up_tables import odd_tables, write_data_dir
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
