@@ -19,6 +19,7 @@ from placecast.llm.offsets import stored_order
 from placecast.llm.queries import MAX_EPOCHS, MIX_BUDGET, SHARDS, source_schedules
 from placecast.llm.sharding import assign_shards, write_shards
 from placecast.llm.text import word_count
+from placecast.session import session_builder
 from placecast.sources.scratch import materialize
 from placecast.sources.tables import read_table
 
@@ -86,7 +87,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="a new folder for the shards")
     arguments = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    spark = session_builder("corpus pipeline").getOrCreate()
     write_shards(run(spark, arguments.data_dir), arguments.output_dir)
 
 

@@ -4,9 +4,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from placecast.llm import queries
+from placecast.session import session_builder
 from placecast.sources.tables import write_table
 
 QUERIES = {
@@ -17,7 +16,7 @@ QUERIES = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named query. The cluster and its settings come from ``spark-submit`` or Spark's defaults."""
+    """Run the named query, on the cluster that ``spark-submit`` or Spark's defaults name."""
     parser = argparse.ArgumentParser(
         prog="python -m placecast.llm",
         description=__doc__,
@@ -28,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", metavar="DATA_DIR")
     parser.add_argument("output_dir", metavar="OUTPUT_DIR")
     arguments = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"placecast {arguments.name}").getOrCreate()
+    spark = session_builder(arguments.name).getOrCreate()
     write_table(QUERIES[arguments.name](spark, arguments.data_dir), arguments.output_dir, arguments.name)
 
 
