@@ -56,7 +56,9 @@ def scan_licenses(
     texts = documents.select(document, _words(text_column))
     shingles = texts.select("document", F.posexplode(_shingles(shingle_words)).alias("word", "shingle"))
     wanted = templates.select("stride", F.explode("template_shingles").alias("shingle")).distinct()
-    windows = _windows(shingles.join(lookup(wanted), "shingle"))
+    # A window is small but costly to sign, so the number of tasks must not follow the number of bytes.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    windows = _windows(shingles.join(lookup(wanted), "shingle")).repartition(tasks, "document", "window")
 
     template_bands = templates.withColumn("template_bands", _bands(F.col("template_shingles"), banding))
     index = template_bands.select("template", F.explode("template_bands").alias("band"))
