@@ -8,6 +8,7 @@ A pair lies in one tile at most, so no link is counted twice, and a large group
 
 The core of a very large group needs no tiles among itself. Jaccard distance is a metric, so the texts within half
 the allowed distance of one consensus are all linked: they form a clique, whose links are simply counted.
+Where only classes are wanted, texts that are connected serve as well as a clique, however loose their group is.
 """
 
 from functools import partial
@@ -42,13 +43,15 @@ def jaccard_classes(
     block_texts: int = 512,
     text_column: str = "text",
     id_column: str = "doc_id",
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and ``n_links``.
+    """One row per document: ``doc_id``, ``class_id`` and, with ``count_links``, ``n_links``.
 
     Two documents are linked if their sets of lower-cased shingles have a similarity of ``threshold`` or more.
     Every link is verified; the bands find ``recall`` of the pairs right at the threshold, and more above it.
     ``n_links`` counts the other documents to which one is linked, exact copies included. A class is a connected
-    group, named by its smallest id. ``block_texts`` bounds the work of a task.
+    group, named by its smallest id. ``block_texts`` bounds the work of a task. Without ``count_links``, texts of a
+    large group that are known to be connected are not compared any further.
 
     A text with fewer than ``shingle_words`` words is one shingle, and a long one is compared whole. A null or
     blank text is linked to nothing, and a row with a null id has a null class and no links. Repeated rows are
@@ -72,7 +75,8 @@ def jaccard_classes(
     candidates = materialize(with_text.dropDuplicates(["doc_id", "digest"]))
 
     crowded = candidates.where(F.col("crowd") > _CLIQUE_BLOCKS * _BLOCK_SHINGLES / F.col("load"))
-    cliques = materialize(_cliques(crowded, shingle_words, threshold))
+    find_cliques = _cliques if count_links else _connected_cores
+    cliques = materialize(find_cliques(crowded, shingle_words, threshold))
     routed = candidates.join(_routes(members, homes, cliques), "key")
     linked = materialize(_tile_links(routed, shingle_words, threshold).unionByName(_clique_links(cliques)))
 
@@ -85,11 +89,12 @@ def jaccard_classes(
         .selectExpr("digest", "coalesce(root, node) AS class_id", "zeroifnull(links) + copies - 1 AS n_links")
     )
     # Stored, so that this is a plain join, in which adaptive execution splits a large group of copies.
-    return signed.join(materialize(by_text), "digest", "left").selectExpr(
+    classes = signed.join(materialize(by_text), "digest", "left").selectExpr(
         "doc_id",
         "if(doc_id IS NULL, NULL, coalesce(class_id, doc_id)) AS class_id",
         "if(doc_id IS NULL, 0, zeroifnull(n_links)) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def keep_one_per_class(
@@ -128,13 +133,14 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
 
 
 def _homes(members: DataFrame, block_texts: int) -> DataFrame:
-    """Per candidate: its ``home``, the ``crowd`` there, and the ``load`` that it puts on a block.
+    """Per candidate: its ``home``, the ``crowd`` there, its ``least_leader`` and the ``load`` it puts on a block.
 
     The home is the leader of its largest bucket, so that the buckets of one group mostly make one home.
     """
     return members.groupBy("key").agg(
         F.min(F.struct(-F.col("crowd"), "leader"))["leader"].alias("home"),
         F.max("crowd").alias("crowd"),
+        F.min("leader").alias("least_leader"),
         F.greatest(F.max("n_shingles"), F.lit(_BLOCK_SHINGLES // block_texts)).alias("load"),
     )
 
@@ -162,6 +168,25 @@ def _cliques(crowded: DataFrame, shingle_words: int, threshold: float) -> DataFr
     return blocks.applyInArrow(close_to_consensus, ddl)
 
 
+def _connected_cores(crowded: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The texts that links within blocks join into large components, with one ``clique`` for each component.
+
+    The texts are dealt into blocks twice, by different homes, so that one deal ties the other's blocks together.
+    """
+    second_deal = F.struct(F.xxhash64("least_leader").alias("home"), F.xxhash64("key").alias("key"))
+    deals = F.inline(F.array(F.struct("home", "key"), second_deal))
+    dealt = _with_blocks(crowded.select(deals, "doc_id", "digest", "copies", "load", "text"))
+    linked = _tile_links(dealt.withColumn("partners", F.array("block")), shingle_words, threshold)
+    roots = component_roots(materialize(linked.selectExpr("doc_id AS node", "root")))
+
+    rooted = crowded.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    clique = F.xxhash64(F.coalesce("root", "doc_id")).alias("clique")
+    texts = materialize(rooted.select("key", "digest", "doc_id", "copies", "load", clique))
+    # A clique gets blocks of its own, so one that can't fill a block would add tiles rather than save them.
+    large = texts.groupBy("clique").agg(F.sum("load").alias("load")).where(F.col("load") > _BLOCK_SHINGLES)
+    return texts.drop("load").join(materialize(large), "clique", "left_semi")
+
+
 def _clique_links(cliques: DataFrame) -> DataFrame:
     """Per member of a clique: its ``links`` to all the others, and their smallest id as its ``root``."""
     totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("doc_id").alias("root")))

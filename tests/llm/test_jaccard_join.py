@@ -17,13 +17,31 @@ from tests.llm.made_up_corpus import prose, texts_table, words_of
 def brute_force(texts, threshold=0.8):
     lists = [words_of(text.lower()) for text in texts]
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in lists]
-    links = [[at for at, other in enumerate(sets) if len(one & other) / len(one | other) >= threshold] for one in sets]
+    bits = {shingle: 1 << place for place, shingle in enumerate(set().union(*sets))}
+    masks = [sum(map(bits.get, shingles)) for shingles in sets]
+    links = [
+        [at for at, other in enumerate(masks) if (one & other).bit_count() / (one | other).bit_count() >= threshold]
+        for one in masks
+    ]
     classes = list(range(len(texts)))
     while classes != (lowered := [min(classes[at] for at in partners) for partners in links]):
         classes = lowered
     return [(number, classes[number], len(partners) - 1) for number, partners in enumerate(links)]
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """How many texts each verifying pass sends to its tiles."""
+    tile_links, counts = jaccard_join._tile_links, []
+
+    def counting(candidates, *settings):
+        counts.append(candidates.selectExpr("zeroifnull(sum(size(partners)))").first()[0])
+        return tile_links(candidates, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_tile_links", counting)
+    return counts
+
+
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
     banding = Banding.for_recall(0.8, 0.9999, max_hashes=128)
     assert banding == Banding(bands=24, rows=5)
@@ -60,14 +78,7 @@ def test_classes_and_links_equal_brute_force_in_blocks_of_any_size(spark, block_
     assert rows_of(jaccard_classes(texts_table(spark, texts), block_texts=block_texts)) == brute_force(texts)
 
 
-def test_a_large_close_group_is_counted_without_tiles_among_itself(spark, monkeypatch):
-    tile_links, shipped = jaccard_join._tile_links, []
-
-    def counting(candidates, *settings):
-        shipped.append(candidates.selectExpr("sum(size(partners))").first()[0])
-        return tile_links(candidates, *settings)
-
-    monkeypatch.setattr(jaccard_join, "_tile_links", counting)
+def test_a_large_close_group_is_counted_without_tiles_among_itself(spark, shipped):
     base = prose(1, 150).split()
     texts = [" ".join([*base[: copy % 150], f"x{copy}", *base[copy % 150 + 1 :]]) for copy in range(3_000)]
     classes = jaccard_classes(texts_table(spark, texts), block_texts=30)
@@ -76,6 +87,21 @@ def test_a_large_close_group_is_counted_without_tiles_among_itself(spark, monkey
     assert shipped[0] < 5 * 3_000
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_loose_group_gets_its_classes_without_tiles_among_its_core(spark, shipped):
+    rng, base = random.Random(2), prose(1, 190).split()
+    # Two changes leave a text linked to many others but too far from the consensus for a clique; six isolate it.
+    changes = [rng.sample(range(190), 2 if copy % 100 else 6) for copy in range(1_200)]
+    texts = [
+        " ".join("changed" if at in places else word for at, word in enumerate(base)) + f" x{copy}"
+        for copy, places in enumerate(changes)
+    ]
+    classes = jaccard_classes(texts_table(spark, texts), block_texts=40, count_links=False)
+    assert rows_of(classes) == [row[:2] for row in brute_force(texts)]
+    # With a tile for every two of its 30 blocks, each text would be sent 30 times.
+    assert sum(shipped) < 8 * 1_200
+
+
 def test_odd_rows_get_their_classes_and_one_of_each_stays(odd):
     classes = jaccard_classes(odd)
     alone = [(doc_id, doc_id, 0) for doc_id in (1, 2, 3, 4, 5, 6, 7, 2**63 - 2)]
