@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Both sides are cut into windows of template tokens and joined on the windows' hashes. Matching windows at the same
-distance from the item's start form an alignment, which pairs the item's tokens with the document's. It is
-consistent if that pairing is one to one: what was one name or number in the item is one in the document.
+Both sides are cut into windows of template tokens and joined on the windows' hashes. A matching window only seeds an
+alignment: the whole item is then laid over the document at that place and compared, lists of figures or names
+included. That pairs the item's tokens with the document's. An alignment is consistent if the pairing is one to one:
+what was one name or number in the item is one in the document.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placecast.llm import ragged
 from placecast.llm.columns import identity, packed, unpacked
-from placecast.llm.templates import Templates
+from placecast.llm.templates import Templates, compare
 from placecast.llm.text import map_texts
 from placecast.sources.scratch import materialize
 
@@ -26,7 +27,13 @@ MIN_OVERLAP = 13
 # Anything shorter is a phrase rather than an item.
 MIN_ITEM_TOKENS = 4
 
-_WINDOWS = "n_tokens bigint, windows array<struct<template: bigint, start: bigint, tokens: array<bigint>>>"
+_WINDOWS = "n_tokens bigint, windows array<struct<template: bigint, start: bigint>>"
+_FORMS = ("literal", "with_names", "without_names")
+_TOKENS = ", ".join(f"{form} array<bigint>" for form in _FORMS)
+_COMPARISON = (
+    "first bigint, covered bigint, covered_unchanged bigint, anchored bigint, anchored_unchanged bigint, "
+    "verbatim bigint, is_consistent boolean"
+)
 _MAX_FILTER_BITS = 29
 
 
@@ -42,8 +49,10 @@ def flag_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. An overlap is an item's best alignment that covers ``min_overlap``
     tokens, or all of a shorter item; it gives ``item_id``, ``kind``, the document's ``start_token`` and
-    ``n_tokens``. It is ``verbatim`` if unchanged windows cover that much. Otherwise a third of its tokens must be
-    unchanged, and it is ``reparameterised`` if consistent, or else ``inconsistent``, which doesn't contaminate.
+    ``n_tokens``. It is ``verbatim`` if unchanged windows cover that much. Otherwise it is ``reparameterised`` if
+    consistent, or else ``inconsistent``, which doesn't contaminate. Either needs a window with two fixed words or
+    the whole item to fit, and a third of the tokens unchanged, of those windows or of all that it covers. An item
+    without such a window is found only where one of its windows is unchanged.
 
     Null and empty texts are clean, and long ones are searched whole. Items that are null or have fewer than
     ``MIN_ITEM_TOKENS`` match nothing. Each row is judged by its own text, even if its id is null or repeated.
@@ -81,19 +90,21 @@ def _scan(
     documents: DataFrame, benchmark: DataFrame, window: int, min_overlap: int, text_column: str, id_column: str
 ) -> tuple[DataFrame, DataFrame]:
     """A row per ``document``, and a row per ``document`` and ``overlap``."""
-    item_windows = map_texts("text", partial(_item_windows, window), _WINDOWS)
-    items = benchmark.select(identity("item_id", "text").alias("item"), item_windows.alias("cut"))
-    wanted = materialize(items.select("item", "cut.n_tokens", F.inline("cut.windows")).distinct())
+    items = benchmark.select(identity("item_id", "text").alias("item"), "text")
+    item_windows = items.select("item", map_texts("text", partial(_item_windows, window), _WINDOWS).alias("cut"))
+    wanted = materialize(item_windows.select("item", "cut.n_tokens", F.inline("cut.windows")).distinct())
 
-    count, sizes, longest = wanted.agg(F.count("*"), F.collect_set(F.size("tokens")), F.max("n_tokens")).first()
+    size = F.least("n_tokens", F.lit(window))
+    count, sizes, longest = wanted.agg(F.count("*"), F.collect_set(size), F.max("n_tokens")).first()
     cut = partial(_document_windows, sorted({window, *sizes}), longest or window, _window_filter(wanted, count))
-    windows = map_texts(text_column, cut, _WINDOWS)["windows"]
-    scanned = materialize(
-        documents.select(identity(id_column, text_column).alias("document"), windows.alias("windows"))
-    )
+    texts = documents.select(identity(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
+    scanned = materialize(texts.select("document", map_texts("text", cut, _WINDOWS)["windows"].alias("windows")))
 
-    seen = scanned.select("document", F.inline("windows").alias("template", "seen_at", "seen_tokens"))
-    return scanned.select("document"), _overlaps(seen.join(wanted, "template"), min_overlap)
+    matches = scanned.select("document", F.inline("windows").alias("template", "seen_at")).join(wanted, "template")
+    shift = (F.col("seen_at") - F.col("start")).alias("shift")
+    # Stored first, so that Spark knows their size before it decides whether all texts must be shuffled.
+    seeds = materialize(matches.select("document", "item", "n_tokens", shift).distinct())
+    return scanned.select("document"), _overlaps(_alignments(seeds, texts, items, window), min_overlap)
 
 
 def _window_filter(wanted: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
@@ -120,7 +131,7 @@ def _item_windows(window: int, texts: pa.Array) -> pa.Array:
     lengths = np.diff(templates.bounds)
     starts_by_size = {size: templates.bounds[:-1][lengths == size] for size in range(MIN_ITEM_TOKENS, window)}
     starts_by_size[window] = ragged.window_starts(templates.bounds, window)
-    found = [(size, *form) for size, starts in starts_by_size.items() for form in templates.windows(starts, size)]
+    found = [form for size, starts in starts_by_size.items() for form in templates.windows(starts, size)]
     return _listed(templates, found)
 
 
@@ -140,53 +151,66 @@ def _document_windows(
             for text in np.flatnonzero(np.diff(bounds) > longest_item):
                 own = slice(bounds[text], bounds[text + 1])
                 is_new[own] = templates.in_new_stretch(text, starts[kept[own]], longest_item)
-            found.append((size, starts[kept[is_new]], hashes[kept[is_new]]))
+            found.append((starts[kept[is_new]], hashes[kept[is_new]]))
     return _listed(templates, found)
 
 
-def _listed(templates: Templates, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Array:
-    """Sort groups of windows, each given as their size, starts and hashes, into a list per text."""
-    sizes, starts, hashes = zip(*found, strict=True)
-    sizes = np.repeat(sizes, [len(group) for group in starts])
-    order = np.argsort(np.concatenate(starts), kind="stable")
-    sizes, starts, hashes = sizes[order], np.concatenate(starts)[order], np.concatenate(hashes)[order]
+def _listed(templates: Templates, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """Sort groups of windows, each given as their starts and hashes, into a list per text."""
+    starts, hashes = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(starts, kind="stable")
+    starts, hashes = starts[order], hashes[order]
 
     bounds = np.searchsorted(starts, templates.bounds)
-    windows = ragged.as_structs(
-        template=hashes.view(np.int64),
-        start=starts - templates.bounds[ragged.owners(bounds)],
-        tokens=ragged.as_lists(templates.literal.view(np.int64)[ragged.ranges(starts, sizes)], ragged.bounds_of(sizes)),
-    )
+    windows = ragged.as_structs(template=hashes.view(np.int64), start=starts - templates.bounds[ragged.owners(bounds)])
     return ragged.as_structs(n_tokens=np.diff(templates.bounds), windows=ragged.as_lists(windows, bounds))
 
 
-def _overlaps(matches: DataFrame, min_overlap: int) -> DataFrame:
-    """Judge the alignments that matching windows form. An alignment has no more tokens than its item."""
-    paired = matches.select(
-        "document",
-        "item",
-        "n_tokens",
-        (F.col("seen_at") - F.col("start")).alias("shift"),
-        "seen_at",
-        (F.col("tokens") == F.col("seen_tokens")).alias("is_unchanged"),
-        F.posexplode(F.arrays_zip("tokens", "seen_tokens")).alias("offset", "pair"),
-    )
-    place = F.col("seen_at") + F.col("offset")
-    alignments = paired.groupBy("document", "item", "n_tokens", "shift").agg(
-        F.min(place).alias("start_token"),
-        F.size(F.collect_set(place)).alias("covered"),
-        F.size(F.collect_set(F.when(F.col("is_unchanged"), place))).alias("verbatim"),
-        F.size(F.collect_set(F.when(F.expr("pair.tokens = pair.seen_tokens"), place))).alias("unchanged"),
-        F.collect_set("pair").alias("pairs"),
+def _tokens(texts: pa.Array) -> pa.Array:
+    """All tokens of each text, in each of their forms."""
+    templates = Templates(texts)
+    lists = [ragged.as_lists(form.view(np.int64), templates.bounds) for form in templates.forms]
+    return pa.StructArray.from_arrays(lists, _FORMS)
+
+
+def _alignments(seeds: DataFrame, texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Compare all of an item with the document at each seeded ``shift``. A row has no more tokens than its item."""
+
+    def seeded(table: DataFrame, key: str) -> DataFrame:
+        chosen = table.join(seeds.select(key), key, "left_semi").dropDuplicates([key])
+        return chosen.select(key, map_texts("text", _tokens, _TOKENS).alias("tokens"))
+
+    def stretch(start: Column, length: Column) -> Column:
+        return F.struct(*(F.slice(f"tokens.{form}", start + 1, length).alias(form) for form in _FORMS))
+
+    @F.arrow_udf(_COMPARISON)
+    def compared(originals: pa.Array, copies: pa.Array) -> pa.Array:
+        bounds = ragged.bounds_of(copies.field("literal").value_lengths().to_numpy())
+        sides = ([form.flatten().to_numpy().view(np.uint64) for form in side.flatten()] for side in (originals, copies))
+        return ragged.as_structs(**compare(*sides, bounds, window))
+
+    # An item can reach past either end of the document.
+    start, shift = F.greatest("shift", F.lit(0)), F.col("shift")
+    copies = seeds.join(seeded(texts, "document"), "document").select(
+        *seeds.columns, stretch(start, shift + F.col("n_tokens") - start).alias("copy")
     )
+    comparison = compared(stretch(start - shift, F.size("copy.literal")), "copy")
+    aligned = copies.join(seeded(items, "item"), "item").select(*seeds.columns, comparison.alias("comparison"))
+    return aligned.select(*seeds.columns, "comparison.*").withColumn("start_token", start + F.col("first"))
+
 
+def _overlaps(alignments: DataFrame, min_overlap: int) -> DataFrame:
+    """Judge the alignments, and keep the best of each item in each document."""
     needed = F.least("n_tokens", F.lit(min_overlap))
-    values = (F.size(F.array_distinct(f"pairs.{side}")) for side in ("tokens", "seen_tokens"))
-    is_consistent = F.least(*values) == F.size("pairs")
-    is_reused = (F.col("covered") >= needed) & (3 * F.col("unchanged") >= F.col("covered"))
+    is_anchored = F.col("anchored") > 0
+    # The wording is also weighed alone, so that a long list of new figures can't outweigh it.
+    keeps_wording = is_anchored & (3 * F.col("anchored_unchanged") >= F.col("anchored"))
+    keeps_enough = 3 * F.col("covered_unchanged") >= F.col("covered")
+    is_located = is_anchored | (F.col("covered") == F.col("n_tokens"))
+    is_reused = (F.col("covered") >= needed) & (keeps_wording | (is_located & keeps_enough))
     kind = (
         F.when(F.col("verbatim") >= needed, VERBATIM)
-        .when(is_reused & is_consistent, REPARAMETERISED)
+        .when(is_reused & F.col("is_consistent"), REPARAMETERISED)
         .when(is_reused, INCONSISTENT)
     )
     judged = alignments.withColumn("kind", kind).where("kind IS NOT NULL")

@@ -1,6 +1,6 @@
 """Texts as templates: sequences of tokens in which numbers, units and names are typed placeholders."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,7 @@ class Templates:
 
     Case and punctuation are ignored, except that a capital marks a name. A copy in all capitals or none shows
     no names, so every window is also given with its names left in place. A window of hardly anything but
-    placeholders is given only as it stands.
+    placeholders is given only as it stands, since it can't locate a copy; ``compare`` matches it as a template.
     """
 
     def __init__(self, texts: pa.Array):
@@ -53,6 +53,11 @@ class Templates:
         self.bounds = ragged.bounds_of(tokens_in_word)[words.bounds]
         self.literal, self._with_names, self._without_names = (hashes[ids] for hashes in _token_hashes(parts.distinct))
 
+    @property
+    def forms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens as they stand, with numbers and units replaced, and with names replaced as well."""
+        return self.literal, self._with_names, self._without_names
+
     def windows(self, starts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The starts and template hashes of these windows, then of the further forms of those that hold a name."""
         plain = ragged.window_hashes(self._with_names, starts, size)
@@ -80,6 +85,52 @@ class Templates:
         return (so_far[size:] - so_far[:-size])[starts]
 
 
+def compare(
+    originals: Sequence[np.ndarray], copies: Sequence[np.ndarray], bounds: np.ndarray, window: int
+) -> dict[str, np.ndarray]:
+    """Compare pairs of equally long texts, none empty, token by token. Both sides are given as their ``forms``.
+
+    Per pair, this counts the tokens that are ``covered`` by windows with the same template, those ``anchored`` by
+    such windows with enough fixed words, how many of each are unchanged, and those in ``verbatim`` windows.
+    A pair ``is_consistent`` if its covered tokens correspond one to one, and ``first`` is where they start.
+    """
+    lengths, pair = np.diff(bounds), ragged.owners(bounds)
+    sizes = np.minimum(lengths, window)
+    starts = ragged.ranges(bounds[:-1], lengths - sizes + 1)
+    ends = starts + sizes[pair[starts]]
+
+    def per_window(tokens: np.ndarray) -> np.ndarray:
+        so_far = ragged.bounds_of(tokens)
+        return so_far[ends] - so_far[starts]
+
+    def within(windows: np.ndarray) -> np.ndarray:
+        opened, closed = (np.bincount(edges[windows], minlength=len(pair) + 1) for edges in (starts, ends))
+        return np.cumsum(opened - closed)[:-1] > 0
+
+    unchanged = originals[0] == copies[0]
+    covered, anchored = np.zeros((2, len(pair)), bool)
+    for original, copy in zip(originals[1:], copies[1:], strict=True):
+        fits = per_window(original != copy) == 0
+        covered |= within(fits)
+        anchored |= within(fits & (per_window(original == originals[0]) >= _MIN_FIXED_WORDS))
+
+    def distinct(hashes: np.ndarray) -> np.ndarray:
+        firsts = np.unique(hashes[covered] + pair[covered].view(np.uint64), return_index=True)[1]
+        return np.bincount(pair[covered][firsts], minlength=len(lengths))
+
+    pairings = distinct(ragged.scramble(originals[0]) + copies[0])
+    places = np.append(np.flatnonzero(covered), len(pair))
+    return {
+        "first": places[np.searchsorted(places, bounds[:-1])] - bounds[:-1],
+        "covered": ragged.sums(covered, bounds),
+        "covered_unchanged": ragged.sums(covered & unchanged, bounds),
+        "anchored": ragged.sums(anchored, bounds),
+        "anchored_unchanged": ragged.sums(anchored & unchanged, bounds),
+        "verbatim": ragged.sums(within(per_window(~unchanged) == 0), bounds),
+        "is_consistent": np.minimum(distinct(originals[0]), distinct(copies[0])) == pairings,
+    }
+
+
 def _token_hashes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's hash as it stands, with numbers and units replaced, and with names replaced as well."""
     # Upper case turns both Greek sigmas into one letter, and the German sharp s into two.

@@ -54,6 +54,37 @@ def test_copies_are_told_from_consistent_and_inconsistent_rewordings(spark, item
     assert flagged[0].overlaps[0][2:] == (25, 24)
 
 
+def figures(start, count):
+    return ", ".join(map(str, range(start, start + count)))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_lists_of_figures_and_names_count_towards_coverage_and_consistency(spark):
+    mean = "What is the mean of 12, 15, 18, 22, 30, 41, 47, 53?"
+    names = "Who is the oldest of Mara, Odell, Ines, Ravi, Zed, Uma, Finn, Lio?"
+    wording = "put the following values in order and report their median"
+    items = [mean, names, f"{wording} {figures(100, 60)}", f"{figures(200, 20)} has what range", figures(300, 14)]
+    cases = {
+        mean.replace("12", "13"): [(0, "reparameterised", 0, 13)],
+        mean.replace("30", "31"): [(0, "reparameterised", 0, 13)],
+        f"{prose(1, 25)} What is the mean of {figures(1, 8)}? {prose(2, 25)}": [(0, "reparameterised", 25, 13)],
+        f"What is the mean of {figures(1, 7)}, 1?": [(0, "inconsistent", 0, 13)],
+        f"What is the mean of {figures(1, 7)} and more?": [],
+        "Who is the oldest of Ada, Bo, Cy, Dee, Eli, Fay, Gus, Hal?": [(1, "reparameterised", 0, 13)],
+        f"{wording} {figures(500, 60)}": [(2, "reparameterised", 0, 70)],
+        f"{wording} {figures(500, 30)}": [(2, "reparameterised", 0, 40)],
+        f"{wording} {figures(500, 59)}, 500": [(2, "inconsistent", 0, 70)],
+        f"{figures(500, 15)} has what range": [(3, "reparameterised", 0, 18)],
+        f"{figures(500, 10)} or {figures(600, 9)} has what range": [(3, "reparameterised", 0, 22)],
+        f"{figures(100, 8)}, {figures(500, 8)}": [],
+        f"{figures(300, 10)}, {figures(500, 4)}": [(4, "reparameterised", 0, 14)],
+        figures(500, 80): [],
+    }
+    benchmark = small_table(spark, list(enumerate(items)), "item_id bigint, text string")
+    flagged = sorted(flag_contamination(texts_table(spark, list(cases)), benchmark).collect())
+    assert {case: row.overlaps for case, row in zip(cases, flagged, strict=True)} == cases
+
+
 @pytest.mark.parametrize("text", [" kg ".join(map(str, range(50))), prose(1, 50).title()])
 def test_tables_of_figures_and_lists_of_names_share_no_template(text):
     templates = Templates(pa.array([text]))
