@@ -9,9 +9,9 @@ A window's signature leaves out the shingles that no template has. They can't ad
 without them the similarity only rises, while ordinary prose never reaches a shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placecast.llm.banding import Banding
@@ -38,7 +38,7 @@ def scan_licenses(
     """One row per document: ``doc_id``, the sorted names of its ``licenses``, and the ``matches`` behind them.
 
     A template matches if one window holds ``min_containment`` of its shingles; the bands retrieve such a window
-    with a chance of ``recall`` at least. A match gives the template's best place as ``start_word`` and
+    with a chance of ``recall`` at least. Every notice is a match, with its place as ``start_word`` and
     ``end_word`` (from 0, end excluded), its ``license``, ``terms`` and exact ``containment``. Where templates
     of different licenses match the same words, as the headers of two versions do, only the closest is kept.
 
@@ -46,7 +46,8 @@ def scan_licenses(
     by its own text, even if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     templates = _templates(documents.sparkSession, licenses, shingle_words)
-    banding = Banding.for_recall(_least_similarity(templates, min_containment), recall, _MAX_HASHES)
+    sizes = templates.select(F.array_size("template_shingles"), "stride").collect()
+    banding = Banding.for_recall(_least_similarity(sizes, min_containment), recall, _MAX_HASHES)
     is_small = sum(len(text) for entry in licenses for text in entry.templates) <= _BROADCAST_CHARACTERS
 
     def lookup(table: DataFrame) -> DataFrame:
@@ -70,7 +71,8 @@ def scan_licenses(
         # A window and a template usually share many bands; they are verified at the first.
         .where(F.col("band") == F.get(F.array_intersect("bands", "template_bands"), 0))
     )
-    found = _matches_by_document(_verified(candidates, min_containment, shingle_words))
+    longest_match = 2 * max(stride for _, stride in sizes) + shingle_words
+    found = _matches_by_document(_verified(candidates, min_containment, shingle_words), longest_match)
 
     matches = F.coalesce("matches", F.array())
     names = F.sort_array(F.array_distinct(matches["license"]))
@@ -103,20 +105,18 @@ def _bands(shingles: Column, banding: Banding) -> Column:
 
 
 def _templates(spark: SparkSession, licenses: Sequence[License], shingle_words: int) -> DataFrame:
-    """One row per template, with its set of shingles and the ``stride`` of its windows, a power of two."""
+    """One row per template, with its shingles in order and as a set, and its windows' ``stride``, a power of two."""
     listed = [(entry.name, entry.terms, text) for entry in licenses for text in entry.templates]
     rows = [(number, *template) for number, template in enumerate(listed)]
     texts = small_table(spark, rows, "template int, license string, terms string, text string")
     shingled = texts.select("*", _words("text")).withColumn("shingles", _shingles(shingle_words))
     stride = F.pow(2, F.ceil(F.log2(F.array_size("shingles") * _STRETCH))).cast("int")
-    return shingled.select(
-        "template", "license", "terms", stride.alias("stride"), F.array_distinct("shingles").alias("template_shingles")
-    )
+    as_set = F.array_distinct("shingles").alias("template_shingles")
+    return shingled.select("template", "license", "terms", stride.alias("stride"), "shingles", as_set)
 
 
-def _least_similarity(templates: DataFrame, min_containment: float) -> float:
-    """The lowest Jaccard similarity that a template can have with a window that it matches."""
-    sizes = templates.select(F.array_size("template_shingles"), "stride").collect()
+def _least_similarity(sizes: list[Row], min_containment: float) -> float:
+    """The lowest Jaccard similarity that templates of these sizes and strides can have with a window they match."""
     if not sizes or not all(size for size, _ in sizes):
         raise ValueError("There must be templates, each at least one shingle long")
     return min(min_containment * size / (2 * stride + (1 - min_containment) * size) for size, stride in sizes)
@@ -133,34 +133,68 @@ def _windows(shingles: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, min_containment: float, shingle_words: int) -> DataFrame:
-    """The candidates whose window holds enough of the template's shingles."""
-    shared = F.size(F.array_intersect("found.shingle", "template_shingles"))
-    places = F.filter("found", lambda entry: F.array_contains("template_shingles", entry["shingle"]))["word"]
+    """The matches in the windows that hold enough of a template's shingles.
+
+    A window can hold several notices, so each run of shingles in the template's order is a match if it is enough
+    by itself. If none is, they make one match together, which ``is_scattered``.
+    """
+
+    def containment(entries: Column) -> Column:
+        return F.size(F.array_intersect(entries["shingle"], "template_shingles")) / F.size("template_shingles")
+
+    hits, cuts, copies, copy = map(F.col, ("hits", "cuts", "copies", "copy"))
+
+    def is_cut(place: Column) -> Column:
+        later = F.slice("shingles", F.array_position("shingles", hits[place - 1]["shingle"]) + 1, F.size("shingles"))
+        is_inside = place.between(1, F.size(hits) - 1)
+        return F.when(is_inside, ~F.array_contains(later, hits[place]["shingle"])).otherwise(True)
+
+    def run(number: Column) -> Column:
+        return F.slice(hits, cuts[number - 1] + 1, cuts[number] - cuts[number - 1])
+
+    shared = F.filter("found", lambda entry: F.array_contains("template_shingles", entry["shingle"]))
+    runs = F.transform(F.sequence(F.lit(1), F.size(cuts) - 1), run)
+    placed = (
+        candidates.where(containment(F.col("found")) >= min_containment)
+        .withColumn("hits", F.sort_array(shared))
+        .withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size(hits)), is_cut))
+        .withColumn("copies", F.filter(runs, lambda entries: containment(entries) >= min_containment))
+        .withColumn("is_scattered", F.size(copies) == 0)
+        .withColumn("copy", F.explode_outer(F.when(F.col("is_scattered"), F.array(hits)).otherwise(copies)))
+    )
     match = F.struct(
-        F.array_min(places).alias("start_word"),
-        (F.array_max(places) + shingle_words).alias("end_word"),
+        F.array_min(copy["word"]).alias("start_word"),
+        (F.array_max(copy["word"]) + shingle_words).alias("end_word"),
         "license",
         "terms",
-        (shared / F.size("template_shingles")).alias("containment"),
+        containment(copy).alias("containment"),
     )
-    scored = candidates.select("document", "template", match.alias("match"))
-    return scored.where(F.col("match.containment") >= min_containment)
+    return placed.select("document", "template", "is_scattered", match.alias("match"))
 
 
-def _matches_by_document(verified: DataFrame) -> DataFrame:
-    """Per ``document``, the best match of each template, less those that another license explains better."""
-    best = verified.groupBy("document", "template").agg(
-        F.min_by("match", F.struct(-F.col("match.containment"), "match.start_word", "match.end_word")).alias("match")
-    )
-    listed = best.groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("rivals"))
+def _matches_by_document(verified: DataFrame, longest_match: int) -> DataFrame:
+    """Per ``document``, each template's best match at each place, less those that another license explains better."""
+    nearby = Window.partitionBy("document").orderBy("start_word").rangeBetween(-longest_match, longest_match)
+    match = F.col("match")
+    length = match["end_word"] - match["start_word"]
+    rank = F.struct("is_scattered", -match["containment"], length, match["start_word"])
+
+    def overlap(rival: Column) -> Column:
+        start = F.greatest(rival["match"]["start_word"], match["start_word"])
+        return F.least(rival["match"]["end_word"], match["end_word"]) - start
+
+    def replaces_it(rival: Column) -> Column:
+        return (rival["template"] == F.col("template")) & (rival["rank"] < F.col("rank")) & (overlap(rival) > 0)
 
-    def stands(match: Column) -> Column:
-        def beats_it(rival: Column) -> Column:
-            start = F.greatest(rival["start_word"], match["start_word"])
-            overlap = F.least(rival["end_word"], match["end_word"]) - start
-            is_closer = (rival["license"] != match["license"]) & (rival["containment"] > match["containment"])
-            return is_closer & (2 * overlap > match["end_word"] - match["start_word"])
+    def beats_it(rival: Column) -> Column:
+        other = rival["match"]
+        is_closer = (other["license"] != match["license"]) & (other["containment"] > match["containment"])
+        return is_closer & (2 * overlap(rival) > length)
 
-        return ~F.exists("rivals", beats_it)
+    def unless(matches: DataFrame, wins: Callable[[Column], Column]) -> DataFrame:
+        rivals = F.collect_list(F.struct("template", "rank", "match")).over(nearby)
+        return matches.withColumn("rivals", rivals).where(~F.exists("rivals", wins)).drop("rivals")
 
-    return listed.select("document", F.filter("rivals", stands).alias("matches"))
+    ranked = verified.distinct().withColumns({"rank": rank, "start_word": match["start_word"]})
+    standing = unless(unless(ranked, replaces_it), beats_it)
+    return standing.groupBy("document").agg(F.sort_array(F.collect_list("match")).alias("matches"))

@@ -51,6 +51,30 @@ def test_two_notices_are_both_listed_and_scattered_words_are_none(spark):
     assert rows_of(found) == [(0, ["LicenseRef-All-Rights-Reserved", "MIT"]), (1, [])]
 
 
+def test_a_reworded_notice_is_listed_at_any_distance_from_that_of_a_sister_license(spark):
+    header = next(entry for entry in LICENSES if entry.name == "GPL-3.0").templates[-1]
+    reworded = header.replace("version 3 of the License", "version 2")
+    texts = [f"{prose(1, lead)} {header} {prose(2, gap)} {reworded}" for lead in (0, 45) for gap in range(0, 300, 10)]
+    found = scan_licenses(texts_table(spark, texts))
+    assert rows_of(found.select("licenses")) == [(["GPL-2.0", "GPL-3.0"],)] * len(texts)
+
+
+def test_every_notice_of_one_template_is_listed_once(spark):
+    gaps = (0, 1, 5, 40)
+    texts = [f"under the MIT License {prose(1, gap)} " * 500 for gap in gaps]
+    found = sorted(scan_licenses(texts_table(spark, texts)).collect())
+    for row, gap in zip(found, gaps, strict=True):
+        starts = range(0, 500 * (4 + gap), 4 + gap)
+        assert [match[:3] for match in row.matches] == [(start, start + 4, "MIT") for start in starts]
+
+
+def test_a_notice_with_its_halves_swapped_is_one_match(spark):
+    words = [f"word{number}" for number in range(40)]
+    licenses = [License("Test", "permissive", (" ".join(words),))]
+    found = scan_licenses(texts_table(spark, [" ".join(words[20:] + words[:20])]), licenses)
+    assert found.first().matches == [(0, 40, "Test", "permissive", 36 / 38)]
+
+
 def test_odd_rows_all_come_back_with_what_their_end_declares(odd):
     found = scan_licenses(odd)
     assert rows_of(found.drop("doc_id")) == [([], [])] * odd.count()
