@@ -4,6 +4,7 @@ A window sends each group through one task. These operators cut the sorted rows
 that a group holding a third of the table is shared among as many tasks as the rest.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,9 @@ GROUP_SIZE = "group_size"
 # The largest group that is left to a plain window.
 WINDOW_ROWS = 50_000
 
+# A task holds a sorted copy of its rows for each rank. Together they come to about this many full windows.
+_WINDOWS_PER_TASK = 32
+
 _MAX_LISTED_GROUPS = 1_000
 _MAX_TOP_TASKS = 8_192
 _SLICE = "slice"
@@ -62,24 +66,26 @@ def with_ranks(
     """Add ``GROUP_SIZE`` and ranks: 1 plus the rows of the group with a strictly greater value.
 
     ``ranks`` maps each new column to the column that it ranks; neither those nor ``group`` may be null.
-    Ordinary groups take one shuffle, and only those above ``window_rows`` pay for slicing.
+    Ordinary groups take one shuffle, into tasks of a fixed size, and only those above ``window_rows`` pay for slicing.
     """
     rows = materialize(rows)
+    needed = math.ceil(rows.count() * len(ranks) / (_WINDOWS_PER_TASK * max(window_rows, 1)))
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
     oversized = rows.groupBy(group).count().where(F.col("count") > window_rows).take(_MAX_LISTED_GROUPS + 1)
     if not oversized:
-        return _ranked_by_window(rows, group, ranks)
+        return _ranked_by_window(rows, group, ranks, tasks)
     if len(oversized) > _MAX_LISTED_GROUPS:
         return _ranked_by_slices(rows, group, ranks)
 
     is_oversized = F.col(group).isin([row[group] for row in oversized])
-    ordinary = _ranked_by_window(rows.where(~is_oversized), group, ranks)
+    ordinary = _ranked_by_window(rows.where(~is_oversized), group, ranks, tasks)
     return ordinary.unionByName(_ranked_by_slices(rows.where(is_oversized), group, ranks))
 
 
-def _ranked_by_window(rows: DataFrame, group: str, ranks: Mapping[str, str]) -> DataFrame:
+def _ranked_by_window(rows: DataFrame, group: str, ranks: Mapping[str, str], tasks: int) -> DataFrame:
     peers = Window.partitionBy(group)
     ranked = {name: F.rank().over(peers.orderBy(F.desc(by))).cast("bigint") for name, by in ranks.items()}
-    return rows.withColumns({**ranked, GROUP_SIZE: F.count("*").over(peers)})
+    return rows.repartition(tasks, group).withColumns({**ranked, GROUP_SIZE: F.count("*").over(peers)})
 
 
 def _ranked_by_slices(rows: DataFrame, group: str, ranks: Mapping[str, str]) -> DataFrame:

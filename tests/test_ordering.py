@@ -54,3 +54,13 @@ def test_ranks_are_the_same_by_every_route(spark, skewed, monkeypatch, window_ro
     assert list(ranked[GROUP_SIZE]) == list(groups["row"].transform("size"))
     for name, column in ranks.items():
         assert list(ranked[name]) == list(groups[column].rank(method="min", ascending=False))
+
+
+def test_more_rows_to_rank_give_more_tasks_and_not_larger_ones(spark):
+    def largest_task(size):
+        rows = spark.range(size).selectExpr("id DIV 5 AS key", "id AS rising", "-id AS falling")
+        ranked = with_ranks(rows, "key", {"up": "rising", "down": "falling"}, window_rows=100)
+        return as_pandas(ranked.withColumn("task", F.spark_partition_id()))["task"].value_counts().max()
+
+    size = 2_000 * spark.sparkContext.defaultParallelism
+    assert largest_task(5 * size) < 1.5 * largest_task(size)
