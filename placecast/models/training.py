@@ -5,6 +5,7 @@ Here the rows alone decide that: not the files they came from, the cores, or wha
 """
 
 import math
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -36,6 +37,10 @@ _MIN_PARTITIONS = 4
 # With this many rows for each core, a fit spends its time on rows and gains nothing from company.
 _ROWS_PER_CORE = 500_000
 
+# The cached rows of the training sets that are in use, by object id.
+_in_use: dict[int, DataFrame] = {}
+_in_use_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -99,11 +104,22 @@ def training_set(
     doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in features)
     needed = rows.selectExpr(f"double({quoted(label)}) AS {TARGET}", *doubles, fold)
     ordered = laid_out_by_content(needed, [TARGET, *features], partitions or default_partitions(rows.count()))
-    vectors = assemble(ordered, features).select(VECTOR, TARGET, FOLD).cache()
-    try:
+    with _cached(assemble(ordered, features).select(VECTOR, TARGET, FOLD)) as vectors:
         yield TrainingSet(vectors, features, Counter(dict(vectors.groupBy(FOLD).count().collect())))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a block. Spark keeps one copy for equal plans, so only its last user may release it."""
+    with _in_use_lock:
+        _in_use[id(rows)] = rows.cache()
+    try:
+        yield rows
     finally:
-        vectors.unpersist()
+        with _in_use_lock:
+            del _in_use[id(rows)]
+            if not any(map(rows.sameSemantics, _in_use.values())):
+                rows.unpersist()
 
 
 def fit_regressor(
