@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from placecast.concurrency import run_concurrently
 from placecast.functions.numeric import quoted
-from placecast.models.linear import LinearRegressor
+from placecast.models.linear import LinearModel, LinearRegressor, solve
 from placecast.models.regressors import TARGET, VECTOR, FittedModel, assemble
 from placecast.models.store import AnyModel
 from placecast.operators.layout import laid_out_by_content
+from placecast.operators.moments import moments
 from placecast.operators.splitting import FOLD
 from placecast.schema import FEATURES, LABEL
 
@@ -68,6 +69,15 @@ class TrainingSet:
         models = self.share([partial(TrainingSet.fit, regressor=regressor) for regressor in named.values()])
         return dict(zip(named, models, strict=True))
 
+    def fit_linear(self, regressors: Sequence[LinearRegressor], without_fold: int) -> list[LinearModel]:
+        """Fit several linear regressors in one scan of the rows outside a fold."""
+        summary = moments(self._by_name(self.vectors.where(F.col(FOLD) != without_fold)), [*self.features, TARGET])
+        return [solve(summary, self.features, TARGET, each.penalty, each.l1_share) for each in regressors]
+
+    def fold_rows(self, fold: int) -> DataFrame:
+        """The rows of one fold, with ``TARGET`` and a column per feature."""
+        return self._by_name(self.vectors.where(F.col(FOLD) == fold))
+
     def predict_fold(self, model: AnyModel, fold: int) -> DataFrame:
         """The rows of one fold, with ``TARGET`` and the model's prediction."""
         rows = self.vectors.where(F.col(FOLD) == fold)

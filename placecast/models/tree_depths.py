@@ -17,7 +17,7 @@ from placecast.models import regressors
 from placecast.models.regressors import TARGET
 from placecast.models.training import TrainingSet, training_set
 from placecast.operators.splitting import FOLD
-from placecast.schema import FEATURES, LABEL
+from placecast.schema import FEATURES, LABEL, PREDICTION
 from placecast.sources.tables import small_table
 
 
@@ -69,12 +69,37 @@ def errors_by_depth(training: TrainingSet, depths: Sequence[int], test_fold: int
     return errors
 
 
+def predictions_by_depth(
+    training: TrainingSet, tree: DecisionTreeRegressionModel, depths: Sequence[int], test_fold: int
+) -> DataFrame:
+    """The rows of ``test_fold`` once per ``max_depth``, predicted by ``tree`` as cut off there.
+
+    ``tree`` must have been fitted on the other folds. The broadcast holds one row per leaf.
+    """
+    is_test = F.col(FOLD) == test_fold
+    sums = _label_sums_per_leaf(tree, training.vectors.where(~is_test), is_test)
+    position = _leaf_positions(tree)[sums["leaf"]]
+    nodes = (sums[["total", "n"]].groupby(np.floor(position * 2**depth)).transform("sum") for depth in depths)
+    means = np.column_stack([node["total"] / node["n"] for node in nodes])
+    leaves = zip(sums["leaf"].tolist(), means.tolist(), strict=True)
+    by_leaf = small_table(training.spark, leaves, "leaf int, means array<double>")
+
+    reached = _with_leaf(tree, training.vectors.where(is_test)).join(F.broadcast(by_leaf), "leaf", "left")
+    cuts = ", ".join(f"{depth}, means[{index}]" for index, depth in enumerate(depths))
+    return reached.selectExpr(TARGET, f"stack({len(depths)}, {cuts}) AS (max_depth, {PREDICTION})")
+
+
+def _with_leaf(tree: DecisionTreeRegressionModel, rows: DataFrame) -> DataFrame:
+    reached = tree.transform(rows, {tree.leafCol: "leaf", tree.predictionCol: ""})
+    return reached.withColumn("leaf", F.col("leaf").cast("int"))
+
+
 def _label_sums_per_leaf(tree: DecisionTreeRegressionModel, rows: DataFrame, is_test: Column) -> pd.DataFrame:
     """At most two rows per leaf, however many ``rows`` there are."""
     label = F.col(TARGET)
     return (
-        tree.transform(rows, {tree.leafCol: "leaf", tree.predictionCol: ""})
-        .groupBy(F.col("leaf").cast("int").alias("leaf"), is_test.alias("is_test"))
+        _with_leaf(tree, rows)
+        .groupBy("leaf", is_test.alias("is_test"))
         .agg(F.count("*").alias("n"), F.sum(label).alias("total"), F.sum(label * label).alias("squares"))
         .toArrow()
         .to_pandas()

@@ -1,7 +1,8 @@
 """Choosing a regressor's setting by cross-validation.
 
 Compared with ``pyspark.ml.tuning.CrossValidator``, this reports every fold's scores, fits the folds side by
-side from one cached copy of the rows, and grows one tree per fold for all depths.
+side from one cached copy of the rows, grows one tree per fold for all depths, and solves all linear settings
+of a fold from one scan.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,10 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from placecast.models import regressors
+from placecast.models.comparison import scored_by_each
+from placecast.models.linear import LinearRegressor
 from placecast.models.regressors import TARGET
 from placecast.models.store import AnyModel
 from placecast.models.training import Regressor, TrainingSet, training_set
-from placecast.models.tree_depths import errors_by_depth
+from placecast.models.tree_depths import errors_by_depth, predictions_by_depth
 from placecast.operators.evaluation import METRICS, accuracy
 from placecast.schema import FEATURES, LABEL
 from placecast.settings import BOOSTED_DEPTHS, FOLDS, FOREST_BINS, TREE_DEPTHS
@@ -63,7 +66,7 @@ class Search:
         return self.regressor(**self.named(setting))
 
     def trials(self) -> list["Trial"]:
-        """The fits that cross-validation takes."""
+        """The steps of cross-validation, each of which can be run and stored on its own."""
         is_depth_search = self.regressor is regressors.tree and list(self.grid) == ["max_depth"]
         one_fit_serves_all = is_depth_search and list(self.metrics) == ["rmse"]
         served = [tuple(self.settings)] if one_fit_serves_all else [(setting,) for setting in self.settings]
@@ -86,7 +89,7 @@ class FoldScores(NamedTuple):
 
 @dataclass(frozen=True)
 class Trial:
-    """One fit without one fold. It has several ``settings`` only if they are the depths of a single tree."""
+    """One fit without one fold. Several ``settings`` are the depths of a single tree, or are all linear."""
 
     search: Search
     settings: tuple[Setting, ...]
@@ -101,13 +104,46 @@ class Trial:
 
     def _scores(self, training: TrainingSet) -> dict[Setting, dict[str, float | None]]:
         if len(self.settings) > 1:
-            errors = errors_by_depth(training, [depth for (depth,) in self.settings], self.fold)
-            return {(error.max_depth,): {"rmse": error.test_rmse} for error in errors}
+            is_linear = self.search.regressor is LinearRegressor
+            return self._linear_scores(training) if is_linear else self._depth_scores(training)
         (setting,) = self.settings
         model = training.fit(self.search.estimator(setting), without_fold=self.fold)
         measured = accuracy(training.predict_fold(model, self.fold), label=TARGET, metrics=self.search.metrics)
         return {setting: measured.drop("n").first().asDict()}
 
+    def _depth_scores(self, training: TrainingSet) -> dict[Setting, dict[str, float | None]]:
+        by_depth = {self.search.named(setting)["max_depth"]: setting for setting in self.settings}
+        # Squared errors follow from sums per leaf, which saves the pass over the fold.
+        if list(self.search.grid) == ["max_depth"] and list(self.search.metrics) == ["rmse"]:
+            errors = errors_by_depth(training, list(by_depth), self.fold)
+            return {(error.max_depth,): {"rmse": error.test_rmse} for error in errors}
+        deepest = training.fit(self.search.estimator(by_depth[max(by_depth)]), without_fold=self.fold).regressor
+        return self._measure(predictions_by_depth(training, deepest, list(by_depth), self.fold), "max_depth", by_depth)
+
+    def _linear_scores(self, training: TrainingSet) -> dict[Setting, dict[str, float | None]]:
+        by_name = {f"setting_{index}": setting for index, setting in enumerate(self.settings)}
+        models = training.fit_linear([self.search.estimator(setting) for setting in self.settings], self.fold)
+        scored = scored_by_each(dict(zip(by_name, models, strict=True)), training.fold_rows(self.fold), [TARGET])
+        return self._measure(scored, "model", by_name)
+
+    def _measure(
+        self, scored: DataFrame, key: str, settings: Mapping[int | str, Setting]
+    ) -> dict[Setting, dict[str, float | None]]:
+        measured = accuracy(scored, [key], TARGET, self.search.metrics).collect()
+        return {settings[row[key]]: {name: row[name] for name in self.search.metrics} for row in measured}
+
+
+def _merged_trials(search: Search) -> list[Trial]:
+    """The search's trials, with those of a fold made one wherever a single fit serves them all."""
+    is_linear = search.regressor is LinearRegressor
+    if not is_linear and not (search.regressor is regressors.tree and "max_depth" in search.grid):
+        return search.trials()
+    served = {}
+    for trial in search.trials():
+        others = tuple(value for name, value in search.named(trial.settings[0]).items() if name != "max_depth")
+        served.setdefault((() if is_linear else others, trial.fold), []).extend(trial.settings)
+    return [Trial(search, tuple(settings), fold) for (_, fold), settings in served.items()]
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -160,7 +196,7 @@ def score_table(spark: SparkSession, results: Sequence[SearchResult]) -> DataFra
 
 def cross_validate(searches: Sequence[Search], training: TrainingSet) -> list[SearchResult]:
     """Measure every setting of each search on every fold."""
-    trials = [trial for search in searches for trial in search.trials()]
+    trials = [trial for search in searches for trial in _merged_trials(search)]
     folds = {search: [] for search in searches}
     for trial, measured in zip(trials, training.share([trial.run for trial in trials]), strict=True):
         folds[trial.search] += measured
