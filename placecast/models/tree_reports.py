@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placecast.functions.numeric import is_finite
 from placecast.models.regressors import FittedModel, assemble
+from placecast.models.tree_response import TREE_MODELS, mean_responses
 from placecast.operators.layout import spread
 from placecast.schema import PREDICTION
 from placecast.sources.tables import small_table
@@ -41,19 +42,25 @@ def text_table(spark: SparkSession, models: Mapping[str, FittedModel]) -> DataFr
 def partial_dependence(model: FittedModel, rows: DataFrame, grid: Mapping[str, Sequence[float]]) -> DataFrame:
     """The mean prediction over all of the finite ``rows`` with one feature set to each value in ``grid``.
 
-    Rows are repeated per grid point inside their task, and only the partial means are shuffled.
+    Trees see each row once per feature, and other models once per value. Only partial means are shuffled.
     """
     points = [(feature, float(value)) for feature, values in grid.items() for value in values]
-    fixed = {feature: F.col(feature) for feature in grid}
+    measure = mean_responses if isinstance(model.regressor, TREE_MODELS) else _mean_predictions
+    means = measure(model, spread(rows.select(*model.features)), points)
+    found = {index: figures for index, *figures in means.collect()}
+    curves = ((*point, *found.get(index, (0, None))) for index, point in enumerate(points))
+    return small_table(rows.sparkSession, curves, "feature string, value double, n bigint, mean_prediction double")
+
+
+def _mean_predictions(model: FittedModel, rows: DataFrame, points: Sequence[tuple[str, float]]) -> DataFrame:
+    """``mean_responses`` for any model: rows are repeated per point inside their task."""
+    fixed = {feature: F.col(feature) for feature, _ in points}
     for index, (feature, value) in enumerate(points):
         fixed[feature] = F.when(F.col("point") == index, value).otherwise(fixed[feature])
 
     each_point = F.explode(F.sequence(F.lit(0), F.lit(len(points) - 1)))
-    varied = spread(rows.select(*model.features)).withColumn("point", each_point).withColumns(fixed)
-    means = model.predict(assemble(varied, model.features)).groupBy("point").agg(F.count("*"), F.avg(PREDICTION))
-    found = {index: figures for index, *figures in means.collect()}
-    curves = ((*point, *found.get(index, (0, None))) for index, point in enumerate(points))
-    return small_table(rows.sparkSession, curves, "feature string, value double, n bigint, mean_prediction double")
+    varied = rows.withColumn("point", each_point).withColumns(fixed)
+    return model.predict(assemble(varied, model.features)).groupBy("point").agg(F.count("*"), F.avg(PREDICTION))
 
 
 def score_with_spread(forest: FittedModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
