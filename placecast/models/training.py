@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from placecast.concurrency import run_concurrently
 from placecast.functions.numeric import quoted
 from placecast.models.linear import LinearModel, LinearRegressor, solve
+from placecast.models.packed_trees import PackedTrees, can_pack
 from placecast.models.regressors import TARGET, VECTOR, FittedModel, assemble
 from placecast.models.store import AnyModel
 from placecast.operators.layout import laid_out_by_content
@@ -38,6 +39,13 @@ _MIN_PARTITIONS = 4
 # With this many rows for each core, a fit spends its time on rows and gains nothing from company.
 _ROWS_PER_CORE = 500_000
 
+# Packing gives the same trees. It repays its setup from this many rows on, and a task must hold a packed partition.
+_MIN_PACKED_ROWS = 1_000_000
+_MAX_PACKED_PARTITION_ROWS = 2_000_000
+
+# Packed copies are small, so a few fits can fill the pauses between each other's levels.
+_PACKED_AT_ONCE = 3
+
 # The cached rows of the training sets that are in use, by object id.
 _in_use: dict[int, DataFrame] = {}
 _in_use_lock = threading.Lock()
@@ -45,11 +53,13 @@ _in_use_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Assembled rows that are cached for repeated fits."""
+    """Assembled rows that are cached for repeated fits. If there are many, trees grow on ``packed`` copies."""
 
     vectors: DataFrame
     features: Sequence[str]
     fold_sizes: Counter[int]
+    packed: PackedTrees | None
+    unpacked_fits: threading.Semaphore
 
     @property
     def spark(self) -> SparkSession:
@@ -62,7 +72,10 @@ class TrainingSet:
         if isinstance(regressor, LinearRegressor):
             return regressor.fit(self._by_name(rows), self.features, TARGET)
         has_rows = self.fold_sizes.total() > self.fold_sizes[without_fold]
-        return FittedModel(self.features, regressor.fit(rows) if has_rows else None)
+        if has_rows and self.packed is not None and can_pack(regressor, len(self.features)):
+            return self.packed.fit(regressor, without_fold)
+        with self.unpacked_fits:
+            return FittedModel(self.features, regressor.fit(rows) if has_rows else None)
 
     def fit_each(self, named: Mapping[str, Regressor]) -> dict[str, AnyModel]:
         """Fit several named regressors on all rows."""
@@ -86,9 +99,9 @@ class TrainingSet:
     def share(self, jobs: Sequence[Callable[["TrainingSet"], T]]) -> list[T]:
         """Run ``jobs`` on these rows, side by side while there are idle cores. That changes no result.
 
-        Every fit caches its own binned copy of the rows, so when one alone fills the cores they take turns.
+        An unpacked fit caches its own large copy of the rows, so when one alone fills the cores they take turns.
         """
-        room = self.spark.sparkContext.defaultParallelism * _ROWS_PER_CORE // max(self.fold_sizes.total(), 1)
+        room = max(_room(self.spark, self.fold_sizes.total()), 1 if self.packed is None else _PACKED_AT_ONCE)
         return run_concurrently(self.spark, [partial(job, self) for job in jobs], max(1, min(len(jobs), room)))
 
     def _by_name(self, rows: DataFrame) -> DataFrame:
@@ -96,6 +109,11 @@ class TrainingSet:
         return rows.withColumn(VECTOR, vector_to_array(VECTOR)).selectExpr(TARGET, *values)
 
 
+def _room(spark: SparkSession, n_rows: int) -> int:
+    """How many unpacked fits on that many rows it takes to fill the cores."""
+    return max(1, spark.sparkContext.defaultParallelism * _ROWS_PER_CORE // max(n_rows, 1))
+
+
 def default_partitions(n_rows: int) -> int:
     """The partitions for that many training rows: about 80 MB of cache each."""
     return max(_MIN_PARTITIONS, math.ceil(n_rows / _PARTITION_ROWS))
@@ -113,9 +131,14 @@ def training_set(
     fold = FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
     doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in features)
     needed = rows.selectExpr(f"double({quoted(label)}) AS {TARGET}", *doubles, fold)
-    ordered = laid_out_by_content(needed, [TARGET, *features], partitions or default_partitions(rows.count()))
-    with _cached(assemble(ordered, features).select(VECTOR, TARGET, FOLD)) as vectors:
-        yield TrainingSet(vectors, features, Counter(dict(vectors.groupBy(FOLD).count().collect())))
+    partitions = partitions or default_partitions(rows.count())
+    ordered = laid_out_by_content(needed, [TARGET, *features], partitions)
+    assembled = assemble(ordered, features).select(VECTOR, TARGET, FOLD)
+    with _cached(assembled) as vectors, PackedTrees(vectors, features) as packed:
+        fold_sizes = Counter(dict(vectors.groupBy(FOLD).count().collect()))
+        packing_pays = _MIN_PACKED_ROWS <= fold_sizes.total() <= partitions * _MAX_PACKED_PARTITION_ROWS
+        unpacked_fits = threading.Semaphore(_room(rows.sparkSession, fold_sizes.total()))
+        yield TrainingSet(vectors, features, fold_sizes, packed if packing_pays else None, unpacked_fits)
 
 
 @contextmanager
