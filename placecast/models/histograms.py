@@ -4,9 +4,9 @@ Sums are triples of count, total and total of squares. They are added up row by
 as in MLlib, so that rounding settles a tie between two equally good splits in the same way.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,21 +16,30 @@ from pyspark import cloudpickle
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One partition: ``bins`` by feature and row, and ``labels``. A forest adds ``draws`` by tree and row, and boosting
-# what is ``predicted`` so far. Data is pickled by class name, so only built-in types travel.
+# One partition, for all fits: the features, the label and the fold, each as its distinct values and a code per row.
+Columns = list[tuple[np.ndarray, np.ndarray]]
+
+# One partition, for one fit: ``bins`` by feature and row, and ``labels``. A forest adds ``draws`` by tree and row, and
+# boosting what is ``predicted`` so far. Data is pickled by class name, so only built-in types travel.
 Block = dict[str, np.ndarray]
 
+# Rising row numbers, each with its slot: the place of the row's node among some open nodes.
+Placed = tuple[np.ndarray, np.ndarray]
+
 # No bin lies above this one, so at a node that splits here every row goes left.
 LAST_BIN = 255
 
-# The most nodes that are merged together. Their cells of one feature are then numbered in two bytes.
+# The most nodes that are merged together.
 MAX_LOT = 256
 
+# A task fills the histograms of about this many nodes at a time, however deep the tree is.
+_NODES_AT_ONCE = 512
+
 # Rows are handled in runs that stay in the processor's cache.
 _RUN_ROWS = 65_536
 
 # Near the root, testing whole columns for every node is cheaper than looking up each row's own test.
-_COLUMN_LEVELS = 6
+_COLUMN_LEVELS = 4
 
 
 class Level(NamedTuple):
@@ -60,20 +69,61 @@ def variance(sums: np.ndarray) -> np.ndarray:
     return (squares - total * total / n) / n
 
 
-def pack(thresholds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a partition of feature arrays and labels into one record of bytes: a bin per value, and the labels."""
-    bins, labels = [np.empty((len(thresholds), 0), np.uint8)], [np.empty(0)]
-    for batch in batches:
-        values = batch.column(0).flatten().to_numpy().reshape(-1, len(thresholds)).T
-        bins.append(np.array(list(map(np.searchsorted, thresholds, values)), np.uint8))
-        labels.append(batch.column(1).to_numpy().copy())
-    yield pa.record_batch({"bins": [np.hstack(bins).tobytes()], "labels": [np.concatenate(labels).tobytes()]})
+def encode(n_columns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a partition of doubles into one record of bytes per column: its distinct values, and a code per row."""
+    batches = list(batches)
+    for index in range(n_columns):
+        column = pa.chunked_array([batch.column(index) for batch in batches], pa.float64()).combine_chunks()
+        encoded = column.fill_null(math.nan).dictionary_encode()
+        values = encoded.dictionary.to_numpy()
+        codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(values)))
+        yield pa.record_batch({"values": [values.tobytes()], "codes": [codes.tobytes()]})
+
+
+def as_columns(records: Iterable[Sequence[bytes]]) -> Iterator[Columns]:
+    """The arrays in a partition's records of ``encode``."""
+    pairs = ((np.frombuffer(values), codes) for values, codes in records)
+    yield [(values, np.frombuffer(codes, np.min_scalar_type(len(values)))) for values, codes in pairs]
+
+
+def count_rows(columns: Columns) -> int:
+    """The number of rows in a partition."""
+    return len(columns[0][1])
+
+
+def sampled_features(
+    positions: np.ndarray, stride: int, without_fold: int | None, partition: int, parts: Iterable[Columns]
+) -> Iterator[np.ndarray]:
+    """The values, by feature, of the training rows at ``positions``. Each partition has ``stride`` positions."""
+    (columns,) = parts
+    rows, own = _rows_outside(without_fold, columns), positions - partition * stride
+    rows = rows[own[(own >= 0) & (own < len(rows))]]
+    yield np.array([values[codes[rows]] for values, codes in columns[:-2]])
+
+
+def training_block(thresholds: Sequence[np.ndarray], without_fold: int | None, columns: Columns) -> Block:
+    """All rows, or those outside one fold, with their features in bins."""
+    return _binned(thresholds, columns, _rows_outside(without_fold, columns))
+
+
+def fold_block(thresholds: Sequence[np.ndarray], fold: int, columns: Columns) -> Block:
+    """The rows of one fold, with their features in bins."""
+    folds, codes = columns[-1]
+    return _binned(thresholds, columns, np.flatnonzero(_pick(folds == fold, codes)))
 
 
-def as_block(n_features: int, record: Sequence[bytes]) -> Block:
-    """The arrays in a record of ``pack``."""
-    labels = np.frombuffer(record[1])
-    return {"bins": np.frombuffer(record[0], np.uint8).reshape(n_features, len(labels)), "labels": labels}
+def _rows_outside(fold: int | None, columns: Columns) -> np.ndarray:
+    folds, codes = columns[-1]
+    return np.arange(len(codes)) if fold is None else np.flatnonzero(_pick((folds != fold) & ~np.isnan(folds), codes))
+
+
+def _binned(thresholds: Sequence[np.ndarray], columns: Columns, rows: np.ndarray) -> Block:
+    *features, (labels, label_codes), _ = columns
+    bins = [
+        _pick(np.searchsorted(limits, values).astype(np.uint8), _pick(codes, rows))
+        for limits, (values, codes) in zip(thresholds, features, strict=True)
+    ]
+    return {"bins": np.array(bins), "labels": _pick(labels, _pick(label_codes, rows))}
 
 
 def count_draws(record: Sequence[bytes]) -> bytes:
@@ -84,7 +134,7 @@ def count_draws(record: Sequence[bytes]) -> bytes:
     steps = np.diff(np.frombuffer(record[0], np.uint8), prepend=np.uint8(0))
     counts, position = np.zeros(steps.sum(dtype=int) + 1, np.uint8), 0
     for run in _runs(len(steps)):
-        found = np.bincount(steps[run].cumsum(dtype=int))
+        found = np.bincount(steps[run].cumsum(dtype=int), minlength=1)
         counts[position : position + len(found)] += found.astype(np.uint8)
         position += len(found) - 1
     return counts.tobytes()
@@ -100,99 +150,148 @@ def with_draws(trees: int, pair: tuple[Block, bytes]) -> Block:
 
 def with_tree_added(tree: Level, predictions: np.ndarray, block: Block) -> Block:
     """Add a finished tree's ``predictions`` by node to what is predicted so far."""
-    reached = _descend(tree, 0, block["bins"], np.arange(len(block["labels"])))
-    return block | {"predicted": block.get("predicted", 0.0) + predictions[reached]}
+    return block | {"predicted": block.get("predicted", 0.0) + _predict(tree, 0, predictions, block["bins"])}
+
+
+def squared_errors(models: Sequence[tuple[Level, np.ndarray]], block: Block) -> list[float]:
+    """Each model's sum of squared errors. A model is finished trees, and what they add by tree and node."""
+    sums = []
+    for trees, additions in models:
+        predicted = sum(_predict(trees, tree, added, block["bins"]) for tree, added in enumerate(additions))
+        sums.append(float(np.square(block["labels"] - predicted).sum()))
+    return sums
 
 
-def sum_labels(level: Level, widths: np.ndarray, lot: int, partition: int, blocks: Iterable[Block]) -> Iterator[tuple]:
+def _predict(trees: Level, tree: int, predictions: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    predicted = np.empty(bins.shape[1])
+    for run in _runs(len(predicted)):
+        predicted[run] = _pick(predictions, _descend(trees, tree, bins, run)[1])
+    return predicted
+
+
+def sum_labels(level: Level, edges: np.ndarray, lot: int, partition: int, blocks: Iterable[Block]) -> Iterator[tuple]:
     """A partition's sums per node, tried feature and bin, keyed by tree and the first of a ``lot`` of open nodes.
 
-    Deep nodes fill few of their cells, and the empty ones are left out.
+    A node's cells for each feature that it tries lie between two ``edges``. Deep nodes fill few of their cells, and
+    the empty ones are left out.
     """
     (block,) = blocks
-    # Boosting fits the descent of the squared error.
-    labels = 2 * (block["labels"] - block["predicted"]) if "predicted" in block else block["labels"]
-    for tree, nodes in level.nodes.items():
-        firsts = np.arange(0, len(nodes), lot)
-        pieces = [[] for _ in firsts]
-        for counts, totals in _histograms(level, tree, widths, block, labels):
-            width, filled = counts.shape[1], np.flatnonzero(counts > 0)
-            found = (filled % (lot * width)).astype(np.uint16), counts.take(filled), totals.take(filled)
-            edges = pairwise([*np.searchsorted(filled, firsts * width), len(filled)])
-            for piece, (start, stop) in zip(pieces, edges, strict=True):
-                piece.append([column[start:stop] for column in found])
-        for first, piece in zip(firsts.tolist(), pieces, strict=True):
-            yield (tree, first), (partition, piece)
+    for tree, tried in level.tried.items():
+        at_once = lot * math.ceil(_NODES_AT_ONCE / lot)
+        for first, placed in _by_node_group(_place_rows(level, tree, block), len(tried), at_once):
+            counts, totals = _histograms(block, tree, tried[first : first + at_once], edges, placed)
+            for start in range(0, len(counts), lot):
+                filled = np.flatnonzero(counts[start : start + lot] > 0)
+                piece = filled.astype(np.int32), _pick(counts[start:], filled), _pick(totals[start:], filled)
+                yield (tree, first + start), (partition, piece)
+
+
+def _place_rows(level: Level, tree: int, block: Block) -> Iterator[Placed]:
+    """The rows that a tree learns from, run by run. Those that have ended in a leaf get a slot after all others."""
+    nodes = level.nodes[tree]
+    slot_of = np.full(2 << level.depth, len(nodes))
+    slot_of[nodes] = np.arange(len(nodes))
+    for run in _runs(len(block["labels"])):
+        drawn = np.flatnonzero(block["draws"][tree, run] > 0) if "draws" in block else None
+        rows, reached = _descend(level, tree, block["bins"], run, drawn)
+        yield rows, _pick(slot_of, reached)
+
+
+def _by_node_group(placed: Iterable[Placed], n_nodes: int, size: int) -> Iterator[tuple[int, Iterable[Placed]]]:
+    """The first of every ``size`` nodes, and the rows of those nodes with their slots counted from it."""
+    if n_nodes <= size:
+        yield 0, placed
+        return
+    rows, slots = map(np.concatenate, zip(*placed, strict=True))
+    firsts = range(0, n_nodes, size)
+    groups = _pick(np.append(np.arange(n_nodes) // size, len(firsts)).astype(np.min_scalar_type(len(firsts))), slots)
+    *members, _ = np.split(groups.argsort(kind="stable"), np.bincount(groups, minlength=len(firsts) + 1).cumsum()[:-1])
+    for first, own in zip(firsts, members, strict=True):
+        yield first, [(_pick(rows, own[run]), _pick(slots, own[run]) - first) for run in _runs(len(own))]
 
 
 def _histograms(
-    level: Level, tree: int, widths: np.ndarray, block: Block, labels: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Counts and totals by open node and bin, for the nodes' first tried feature, then their second, and so on.
+    block: Block, tree: int, tried: np.ndarray, edges: np.ndarray, placed: Iterable[Placed]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Counts and totals by node and cell, for nodes that each have a row of ``tried`` features.
 
     A total is a complex number with the squares as its imaginary part, so that one addition serves both.
     """
-    bins, nodes = block["bins"], level.nodes[tree]
-    if "draws" in block:
-        rows = np.flatnonzero(block["draws"][tree] > 0)
-        weights, labels = _pick(block["draws"][tree], rows).astype(np.int32), _pick(labels, rows)
-    else:
-        rows, weights = np.arange(len(labels)), np.ones(len(labels), np.int32)
-    amounts = np.empty(len(rows), complex)
-    np.multiply(weights, labels, out=amounts.real)
-    np.multiply(amounts.real, labels, out=amounts.imag)
-
+    bins, width = block["bins"], int(edges[-1])
     # Rows that have ended in a leaf go to a spare histogram after the others.
-    slot_of = np.full(2 << level.depth, len(nodes))
-    slot_of[nodes] = np.arange(len(nodes))
-    slots = _pick(slot_of, _descend(level, tree, bins, rows))
-    short_slots = slots.astype(np.min_scalar_type((len(nodes) + 1) * widths.max()))
-    for features in level.tried[tree].T.astype(int):
-        width, offsets = int(widths[features].max()), np.append(features, 0) * bins.shape[1]
-        counts, totals = (np.zeros((len(nodes) + 1) * width, kind) for kind in (np.int32, complex))
-        is_one_column = len(rows) == bins.shape[1] and (features == features[0]).all()
-        for run in _runs(len(rows)):
-            found = bins[features[0], run] if is_one_column else _pick(bins, _pick(offsets, slots[run]) + rows[run])
-            cells = (short_slots[run] * width + found).astype(int)
-            np.add.at(counts, cells, weights[run])
-            np.add.at(totals, cells, amounts[run])
-        yield counts.reshape(-1, width)[:-1], totals.reshape(-1, width)[:-1]
-
-
-def _descend(level: Level, tree: int, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The node that each of ``rows`` reaches at the level's depth, going on to the left below a leaf."""
+    counts, totals = (np.zeros((len(tried) + 1) * width, kind) for kind in (np.int32, complex))
+    offsets = np.vstack([tried, tried[0]]).T.astype(int, order="C") * bins.shape[1]
+    is_one_column = (tried == tried[0]).all(axis=0)
+    for rows, slots in placed:
+        if len(rows) == 0:
+            continue
+        weights, amounts = _amounts(block, tree, rows)
+        stretch = bins[:, rows[0] : rows[-1] + 1]
+        firsts, cells = (slots * width).astype(np.min_scalar_type(len(counts))), np.empty(len(rows), int)
+        for place, feature in enumerate(tried[0]):
+            if is_one_column[place]:
+                found = stretch[feature] if stretch.shape[1] == len(rows) else _pick(bins[feature], rows)
+            else:
+                found = _pick(bins, np.add(_pick(offsets[place], slots, cells), rows, out=cells))
+            cells[:] = firsts + found
+            np.add.at(counts[edges[place] :], cells, weights)
+            np.add.at(totals[edges[place] :], cells, amounts)
+    return counts.reshape(-1, width)[:-1], totals.reshape(-1, width)[:-1]
+
+
+def _amounts(block: Block, tree: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each of ``rows`` adds to a count and to a total."""
+    labels = _pick(block["labels"], rows)
+    if "predicted" in block:
+        # Boosting fits the descent of the squared error.
+        labels = 2 * (labels - _pick(block["predicted"], rows))
+    weights = _pick(block["draws"][tree], rows).astype(np.int32) if "draws" in block else np.ones(len(rows), np.int32)
+    amounts, weighted = np.empty(len(rows), complex), weights * labels
+    amounts.real, amounts.imag = weighted, weighted * labels
+    return weights, amounts
+
+
+def _descend(
+    level: Level, tree: int, bins: np.ndarray, run: slice, chosen: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """A run's rows, or the ``chosen`` ones, and their nodes at the level's depth. Below a leaf they go on left."""
     features, cuts = level.feature[tree], level.cut[tree]
-    reached = np.ones(bins.shape[1], np.uint8)
+    nodes = np.ones(run.stop - run.start, np.uint8)
     for depth in range(min(level.depth, _COLUMN_LEVELS)):
-        split = (2**depth + np.flatnonzero(cuts[2**depth : 2 ** (depth + 1)] < LAST_BIN)).tolist()
-        for run in _runs(len(reached)):
-            nodes = reached[run]
-            goes_right = np.zeros(len(nodes), bool)
-            for node in split:
+        goes_right = np.zeros(len(nodes), bool)
+        for node in range(2**depth, 2 ** (depth + 1)):
+            if cuts[node] < LAST_BIN:
                 goes_right |= (nodes == node) & (bins[features[node], run] > cuts[node])
-            nodes += nodes + goes_right.view(np.uint8)
+        nodes += nodes + goes_right.view(np.uint8)
 
-    reached, offsets = _pick(reached, rows).astype(int), features.astype(int) * bins.shape[1]
-    for run in _runs(len(rows)):
-        nodes = reached[run]
-        for _ in range(_COLUMN_LEVELS, level.depth):
-            goes_right = _pick(bins, _pick(offsets, nodes) + rows[run]) > _pick(cuts, nodes)
-            nodes += nodes
-            nodes += goes_right
-    return reached
+    rows = np.arange(run.start, run.stop) if chosen is None else run.start + chosen
+    nodes = (nodes if chosen is None else _pick(nodes, chosen)).astype(int)
+    offsets = features.astype(int) * bins.shape[1]
+    for _ in range(_COLUMN_LEVELS, level.depth):
+        places = _pick(offsets, nodes)
+        goes_right = _pick(bins, np.add(places, rows, out=places)) > _pick(cuts, nodes)
+        nodes += nodes
+        nodes += goes_right
+    return rows, nodes
 
 
-def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The flattened ``values`` at valid ``places``. Clipping them is faster than checking them."""
-    return values.take(places, mode="clip")
+def _pick(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """The flattened ``values`` at valid ``places``. Wrapping them is faster than checking them."""
+    return values.take(places, out=out, mode="wrap")
 
 
 def _runs(n_rows: int) -> Iterator[slice]:
-    return (slice(start, start + _RUN_ROWS) for start in range(0, n_rows, _RUN_ROWS))
+    """At least one run, even of no rows."""
+    return (slice(start, min(start + _RUN_ROWS, n_rows)) for start in range(0, max(n_rows, 1), _RUN_ROWS))
 
 
 def best_splits(
-    tried: dict[int, np.ndarray], variances: dict[int, np.ndarray] | None, rules: SplitRules, lot: int, keyed: tuple
+    tried: dict[int, np.ndarray],
+    variances: dict[int, np.ndarray] | None,
+    rules: SplitRules,
+    edges: np.ndarray,
+    lot: int,
+    keyed: tuple,
 ) -> tuple:
     """Merge all partitions' results of ``sum_labels`` for one key, and find each node's first best split.
 
@@ -201,12 +300,12 @@ def best_splits(
     """
     (tree, first), pieces = keyed
     features = tried[tree][first : first + lot]
-    merged = []
-    by_place = zip(*(piece for _, piece in sorted(pieces, key=lambda pair: pair[0])), strict=True)
-    for width, parts in zip(rules.widths[features].max(axis=0), by_place, strict=True):
-        cells, counts, totals = map(np.concatenate, zip(*parts, strict=True))
-        sums = [np.bincount(cells, amounts, len(features) * width) for amounts in (counts, totals.real, totals.imag)]
-        merged.append((np.flatnonzero(sums[0] > 0), np.reshape(sums, (3, -1, width)).cumsum(axis=-1, dtype=float)))
+    parts = (piece for _, piece in sorted(pieces, key=lambda pair: pair[0]))
+    cells, counts, totals = map(np.concatenate, zip(*parts, strict=True))
+    cells, shape = cells.astype(int), (3, len(features), edges[-1])
+    added = [np.bincount(cells, amounts, shape[1] * shape[2]) for amounts in (counts, totals.real, totals.imag)]
+    by_place = np.split(np.reshape(added, shape), edges[1:-1], axis=-1)
+    merged = [(np.flatnonzero(sums[0] > 0), sums.cumsum(axis=-1, dtype=float)) for sums in by_place]
 
     # A root has no parent's split to take its sums from, so its first feature with a threshold gives them.
     _, running = merged[(rules.widths[features[0]] > 1).argmax()]

@@ -1,14 +1,14 @@
 """Growing trees, forests and boosted trees on many rows, with the result of MLlib's own ``fit``.
 
-MLlib keeps several objects per row, and visits them once per tree and level. Here a partition is cached as a few
-arrays, with a byte per feature and per bootstrap. Each level is one Spark job: every partition sums its labels per
-node and bin, the filled cells are merged by node, and the chosen splits come back.
+MLlib keeps several objects per row, and visits them once per tree and level. Here a partition is encoded once for all
+fits, and each fit caches it as a few arrays, with a byte per feature and per bootstrap. Each level is one Spark job:
+every partition sums its labels per node and bin, the filled cells are merged by node, and the chosen splits come back.
 """
 
 import math
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import TypeVar
@@ -16,15 +16,14 @@ from typing import TypeVar
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placecast.concurrency import run_concurrently
+from placecast.functions.numeric import quoted
 from placecast.models import histograms
 from placecast.models.histograms import LAST_BIN, MAX_LOT, Level, SplitRules, variance
-from placecast.models.regressors import TARGET, VECTOR, FittedModel
+from placecast.models.regressors import TARGET, FittedModel
 from placecast.models.tree_draws import FeatureSubsets, bootstrap_draws, sampled_thresholds
 from placecast.models.tree_export import MODEL_OF, Tree, as_model
 from placecast.operators.splitting import FOLD
@@ -68,52 +67,82 @@ def can_pack(regressor: Estimator, n_features: int) -> bool:
 
 
 class PackedTrees(ExitStack):
-    """Fits on the folds of the cached ``vectors``. They share their random draws until the ``with`` block ends."""
+    """Fits on the folds of the cached ``rows``. They share an encoded copy and their draws for a ``with`` block."""
 
-    def __init__(self, vectors: DataFrame, features: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, features: Sequence[str], fold_sizes: Mapping[int | None, int]) -> None:
         super().__init__()
-        self._vectors, self._features = vectors, features
+        self._rows, self._features, self._fold_sizes = rows, features, fold_sizes
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
 
     def fit(self, regressor: Estimator, without_fold: int | None) -> FittedModel:
         """Fit a regressor that ``can_pack`` accepts on all rows, or on those outside one fold."""
-        if not isinstance(regressor, RandomForestRegressor):
-            return self._fit(regressor, without_fold)
-        spark, seed, n_features = self._vectors.sparkSession, regressor.getSeed(), len(self._features)
+        trees, thresholds = self._trees(regressor, without_fold), self._thresholds(regressor, without_fold)
+        model = as_model(self._rows.sparkSession, regressor, trees, _weights(regressor), thresholds)
+        return FittedModel(self._features, model)
+
+    def validate(self, regressors: Sequence[Estimator], fold: int) -> list[float]:
+        """The RMSE on a fold of regressors that are fitted without it, measured where the packed rows lie.
+
+        Several ``regressors`` must be single trees that differ in depth alone.
+        """
+        depths = [regressor.getMaxDepth() for regressor in regressors]
+        deepest = regressors[np.argmax(depths)]
+        trees, weights = self._trees(deepest, fold), np.array(_weights(deepest))
+        shares = weights / len(weights) if isinstance(deepest, RandomForestRegressor) else weights
+        models = [_finished(trees, depth, shares) for depth in depths]
+        blocks = self._columns().map(partial(histograms.fold_block, self._thresholds(deepest, fold), fold))
+        squares = blocks.map(partial(histograms.squared_errors, models)).collect()
+        return np.sqrt(np.sum(squares, axis=0) / self._fold_sizes[fold]).tolist()
+
+    def _trees(self, regressor: Estimator, without_fold: int | None) -> list[Tree]:
+        if isinstance(regressor, RandomForestRegressor):
+            return self._forest(regressor, without_fold)
+        blocks, rules = self._blocks(regressor, without_fold)
+        with ExitStack() as caches:
+            if isinstance(regressor, GBTRegressor):
+                return _boost(caches, blocks, rules, regressor.getMaxDepth(), _weights(regressor))
+            return _grow(_cached(caches, blocks), rules, regressor.getMaxDepth())
+
+    def _forest(self, regressor: RandomForestRegressor, without_fold: int | None) -> list[Tree]:
+        spark, n_features = self._rows.sparkSession, len(self._features)
+        seed, n_trees, depth = regressor.getSeed(), regressor.getNumTrees(), regressor.getMaxDepth()
         subsets = self._once(("subsets", seed), partial(FeatureSubsets, spark, n_features, _a_third(n_features), seed))
+
+        def grow() -> list[Tree]:
+            blocks, rules = self._blocks(regressor, without_fold)
+            drawn = blocks.zip(self._bootstraps(n_trees, seed)).map(partial(histograms.with_draws, n_trees))
+            with ExitStack() as caches:
+                return _grow(_cached(caches, drawn), rules, depth, n_trees, subsets)
+
         # The many subsets of the lower levels are drawn while the upper ones grow.
-        draw_ahead = partial(subsets.between, 0, regressor.getNumTrees() << regressor.getMaxDepth())
-        return run_concurrently(spark, [partial(self._fit, regressor, without_fold, subsets), draw_ahead])[0]
-
-    def _fit(
-        self, regressor: Estimator, without_fold: int | None, subsets: FeatureSubsets | None = None
-    ) -> FittedModel:
-        rows = self._vectors if without_fold is None else self._vectors.where(F.col(FOLD) != without_fold)
-        seed, depth = regressor.getSeed(), regressor.getMaxDepth()
-        sample = ("thresholds", without_fold, regressor.getMaxBins(), seed)
-        thresholds = self._once(sample, partial(sampled_thresholds, regressor, rows))
+        return run_concurrently(spark, [grow, partial(subsets.between, 0, n_trees << depth)])[0]
+
+    def _blocks(self, regressor: Estimator, without_fold: int | None) -> tuple[RDD, SplitRules]:
+        thresholds = self._thresholds(regressor, without_fold)
         widths = np.array([len(each) + 1 for each in thresholds])
         rules = SplitRules(widths, regressor.getMinInstancesPerNode(), regressor.getMinInfoGain())
+        return self._columns().map(partial(histograms.training_block, thresholds, without_fold)), rules
 
-        values = rows.select(vector_to_array(VECTOR).alias(VECTOR), TARGET)
-        records = values.mapInArrow(partial(histograms.pack, thresholds), "bins binary, labels binary")
-        blocks = records.rdd.map(partial(histograms.as_block, len(thresholds)))
-        with ExitStack() as caches:
-            if isinstance(regressor, GBTRegressor):
-                weights = [1.0, *[regressor.getStepSize()] * (regressor.getMaxIter() - 1)]
-                trees = _boost(caches, blocks, rules, depth, weights)
-            elif isinstance(regressor, RandomForestRegressor):
-                n_trees = regressor.getNumTrees()
-                drawn = blocks.zip(self._bootstraps(n_trees, seed)).map(partial(histograms.with_draws, n_trees))
-                trees, weights = _grow(_cached(caches, drawn), rules, depth, n_trees, subsets), [1.0] * n_trees
-            else:
-                trees, weights = _grow(_cached(caches, blocks), rules, depth), [1.0]
-        return FittedModel(self._features, as_model(rows.sparkSession, regressor, trees, weights, thresholds))
+    def _columns(self) -> RDD:
+        def encoded() -> RDD:
+            names = [*self._features, TARGET, FOLD]
+            doubles = self._rows.selectExpr(*(f"double({quoted(name)}) AS c{at}" for at, name in enumerate(names)))
+            records = doubles.mapInArrow(partial(histograms.encode, len(names)), "values binary, codes binary")
+            return _cached(self, records.rdd.mapPartitions(histograms.as_columns))
+
+        return self._once("columns", encoded)
+
+    def _thresholds(self, regressor: Estimator, without_fold: int | None) -> list[np.ndarray]:
+        left_out = () if without_fold is None else (without_fold, None)
+        n_rows = sum(size for fold, size in self._fold_sizes.items() if fold not in left_out)
+        longest = self._once("longest", lambda: self._columns().map(histograms.count_rows).max())
+        sample = partial(sampled_thresholds, regressor, self._columns(), longest, without_fold, n_rows)
+        return self._once(("thresholds", without_fold, regressor.getMaxBins(), regressor.getSeed()), sample)
 
     def _bootstraps(self, n_trees: int, seed: int) -> RDD:
         """Draws go to a partition's rows in turn, so a fit on fewer rows takes the start of the same draws."""
-        draw = partial(bootstrap_draws, self._vectors, n_trees, seed)
+        draw = partial(bootstrap_draws, self._rows, n_trees, seed)
         return self._once(("bootstraps", n_trees, seed), lambda: _cached(self, draw()))
 
     def _once(self, key: Hashable, make: Callable[[], T]) -> T:
@@ -127,6 +156,20 @@ def _a_third(n_features: int) -> int:
     return math.ceil(n_features / 3)
 
 
+def _weights(regressor: Estimator) -> list[float]:
+    if isinstance(regressor, GBTRegressor):
+        return [1.0, *[regressor.getStepSize()] * (regressor.getMaxIter() - 1)]
+    return [1.0] * (regressor.getNumTrees() if isinstance(regressor, RandomForestRegressor) else 1)
+
+
+def _finished(trees: Sequence[Tree], depth: int, shares: Sequence[float]) -> tuple[Level, np.ndarray]:
+    """What tasks need to predict with ``trees`` as cut off at ``depth``: the splits, and what each node adds."""
+    feature, cut, *_ = zip(*trees, strict=True)
+    additions = [tree.predictions() * share for tree, share in zip(trees, shares, strict=True)]
+    splits = (np.array(each)[:, : 1 << depth] for each in (feature, cut))
+    return Level(depth, *splits, {}, {}), np.array(additions)[:, : 2 << depth]
+
+
 def _cached(until: ExitStack, blocks: RDD) -> RDD:
     until.callback(blocks.unpersist)
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -140,8 +183,8 @@ def _boost(caches: ExitStack, blocks: RDD, rules: SplitRules, depth: int, weight
         trees.append(tree)
         if earlier is not None:
             earlier.unpersist()
-        finished = Level(depth, tree.feature[None], tree.cut[None], {}, {})
-        add_tree = partial(histograms.with_tree_added, finished, tree.predictions() * weight)
+        finished, (added,) = _finished([tree], depth, [weight])
+        add_tree = partial(histograms.with_tree_added, finished, added)
         earlier, blocks = blocks, blocks.map(add_tree)
     return trees
 
@@ -178,10 +221,11 @@ def _choose_splits(
 ) -> list[tuple]:
     """The ``best_splits`` of all open nodes, from one pass over the rows."""
     partitions = blocks.getNumPartitions()
-    cells_per_node = partitions * int(rules.widths.max()) * max(tried.shape[1] for tried in level.tried.values())
+    edges = np.append(0, rules.widths[np.vstack(list(level.tried.values()))].max(axis=0).cumsum())
+    cells_per_node = partitions * int(edges[-1])
     lot = min(max(_CELLS_PER_MERGE // cells_per_node, 1), MAX_LOT)
-    pieces = blocks.mapPartitionsWithIndex(partial(histograms.sum_labels, level, rules.widths, lot))
-    choose = partial(histograms.best_splits, level.tried, variances, rules, lot)
+    pieces = blocks.mapPartitionsWithIndex(partial(histograms.sum_labels, level, edges, lot))
+    choose = partial(histograms.best_splits, level.tried, variances, rules, edges, lot)
 
     lots = math.ceil(sum(map(len, level.nodes.values())) / lot)
     if lots == 1 and cells_per_node <= _CELLS_PER_MERGE:

@@ -8,7 +8,7 @@ import math
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
@@ -24,7 +24,7 @@ from placecast.models.linear import LinearModel, LinearRegressor, solve
 from placecast.models.packed_trees import PackedTrees, can_pack
 from placecast.models.regressors import TARGET, VECTOR, FittedModel, assemble
 from placecast.models.store import AnyModel
-from placecast.operators.layout import laid_out_by_content
+from placecast.operators.layout import COPY, laid_out_by_content
 from placecast.operators.moments import moments
 from placecast.operators.splitting import FOLD
 from placecast.schema import FEATURES, LABEL
@@ -53,9 +53,12 @@ _in_use_lock = threading.Lock()
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Assembled rows that are cached for repeated fits. If there are many, trees grow on ``packed`` copies."""
+    """Rows that are ``cached`` for repeated fits, as ``vectors`` for MLlib.
 
-    vectors: DataFrame
+    If there are many, trees grow on ``packed`` copies, and the cache has a column per feature instead.
+    """
+
+    cached: DataFrame
     features: Sequence[str]
     fold_sizes: Counter[int]
     packed: PackedTrees | None
@@ -64,18 +67,26 @@ class TrainingSet:
     @property
     def spark(self) -> SparkSession:
         """The session that holds the rows."""
-        return self.vectors.sparkSession
+        return self.cached.sparkSession
+
+    @property
+    def vectors(self) -> DataFrame:
+        """The rows as ``VECTOR``, ``TARGET`` and ``FOLD``."""
+        return self.cached if self.packed is None else _as_vectors(self.cached, self.features)
+
+    def packs(self, regressor: Regressor) -> bool:
+        """Whether ``regressor`` is fitted on packed rows."""
+        return self.packed is not None and can_pack(regressor, len(self.features))
 
     def fit(self, regressor: Regressor, without_fold: int | None = None) -> AnyModel:
         """Fit the linear or any MLlib regressor on all rows, or on those outside one fold."""
-        rows = self.vectors if without_fold is None else self.vectors.where(F.col(FOLD) != without_fold)
         if isinstance(regressor, LinearRegressor):
-            return regressor.fit(self._by_name(rows), self.features, TARGET)
+            return regressor.fit(self._by_name(_outside(self.cached, without_fold)), self.features, TARGET)
         has_rows = self.fold_sizes.total() > self.fold_sizes[without_fold]
-        if has_rows and self.packed is not None and can_pack(regressor, len(self.features)):
+        if has_rows and self.packs(regressor):
             return self.packed.fit(regressor, without_fold)
         with self.unpacked_fits:
-            return FittedModel(self.features, regressor.fit(rows) if has_rows else None)
+            return FittedModel(self.features, regressor.fit(_outside(self.vectors, without_fold)) if has_rows else None)
 
     def fit_each(self, named: Mapping[str, Regressor]) -> dict[str, AnyModel]:
         """Fit several named regressors on all rows."""
@@ -84,17 +95,18 @@ class TrainingSet:
 
     def fit_linear(self, regressors: Sequence[LinearRegressor], without_fold: int) -> list[LinearModel]:
         """Fit several linear regressors in one scan of the rows outside a fold."""
-        summary = moments(self._by_name(self.vectors.where(F.col(FOLD) != without_fold)), [*self.features, TARGET])
+        summary = moments(self._by_name(_outside(self.cached, without_fold)), [*self.features, TARGET])
         return [solve(summary, self.features, TARGET, each.penalty, each.l1_share) for each in regressors]
 
     def fold_rows(self, fold: int) -> DataFrame:
         """The rows of one fold, with ``TARGET`` and a column per feature."""
-        return self._by_name(self.vectors.where(F.col(FOLD) == fold))
+        return self._by_name(self.cached.where(F.col(FOLD) == fold))
 
     def predict_fold(self, model: AnyModel, fold: int) -> DataFrame:
         """The rows of one fold, with ``TARGET`` and the model's prediction."""
-        rows = self.vectors.where(F.col(FOLD) == fold)
-        return model.predict(rows) if isinstance(model, FittedModel) else model.score(self._by_name(rows))
+        if isinstance(model, FittedModel):
+            return model.predict(self.vectors.where(F.col(FOLD) == fold))
+        return model.score(self.fold_rows(fold))
 
     def share(self, jobs: Sequence[Callable[["TrainingSet"], T]]) -> list[T]:
         """Run ``jobs`` on these rows, side by side while there are idle cores. That changes no result.
@@ -105,10 +117,20 @@ class TrainingSet:
         return run_concurrently(self.spark, [partial(job, self) for job in jobs], max(1, min(len(jobs), room)))
 
     def _by_name(self, rows: DataFrame) -> DataFrame:
+        if self.packed is not None:
+            return rows.drop(FOLD)
         values = (f"{VECTOR}[{index}] AS {quoted(name)}" for index, name in enumerate(self.features))
         return rows.withColumn(VECTOR, vector_to_array(VECTOR)).selectExpr(TARGET, *values)
 
 
+def _as_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return assemble(rows, features).select(VECTOR, TARGET, FOLD)
+
+
+def _outside(rows: DataFrame, fold: int | None) -> DataFrame:
+    return rows if fold is None else rows.where(F.col(FOLD) != fold)
+
+
 def _room(spark: SparkSession, n_rows: int) -> int:
     """How many unpacked fits on that many rows it takes to fill the cores."""
     return max(1, spark.sparkContext.defaultParallelism * _ROWS_PER_CORE // max(n_rows, 1))
@@ -131,14 +153,15 @@ def training_set(
     fold = FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
     doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in features)
     needed = rows.selectExpr(f"double({quoted(label)}) AS {TARGET}", *doubles, fold)
-    partitions = partitions or default_partitions(rows.count())
-    ordered = laid_out_by_content(needed, [TARGET, *features], partitions)
-    assembled = assemble(ordered, features).select(VECTOR, TARGET, FOLD)
-    with _cached(assembled) as vectors, PackedTrees(vectors, features) as packed:
-        fold_sizes = Counter(dict(vectors.groupBy(FOLD).count().collect()))
-        packing_pays = _MIN_PACKED_ROWS <= fold_sizes.total() <= partitions * _MAX_PACKED_PARTITION_ROWS
-        unpacked_fits = threading.Semaphore(_room(rows.sparkSession, fold_sizes.total()))
-        yield TrainingSet(vectors, features, fold_sizes, packed if packing_pays else None, unpacked_fits)
+    n_rows = rows.count()
+    partitions = partitions or default_partitions(n_rows)
+    ordered = laid_out_by_content(needed, [TARGET, *features], partitions).drop(COPY)
+    packing_pays = _MIN_PACKED_ROWS <= n_rows <= partitions * _MAX_PACKED_PARTITION_ROWS
+    with _cached(ordered if packing_pays else _as_vectors(ordered, features)) as cached:
+        fold_sizes = Counter(dict(cached.groupBy(FOLD).count().collect()))
+        unpacked_fits = threading.Semaphore(_room(rows.sparkSession, n_rows))
+        with PackedTrees(cached, features, fold_sizes) if packing_pays else nullcontext() as packed:
+            yield TrainingSet(cached, features, fold_sizes, packed, unpacked_fits)
 
 
 @contextmanager

@@ -7,43 +7,66 @@ PySpark does not wrap these calls; ``tests/test_packed_trees.py`` notices if a n
 import json
 import threading
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
-from py4j.java_gateway import JavaObject, JVMView
 from pyspark import RDD
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placecast.models.histograms import count_draws
+from placecast.models.histograms import count_draws, sampled_features
 
 # The lower bits of ``monotonically_increasing_id`` number the rows of a partition.
 _ROW_BITS = 33
 
 _SUBSETS_AT_ONCE = 128
 
-
-def sampled_thresholds(regressor: Estimator, vectors: DataFrame) -> list[np.ndarray]:
-    """The rising thresholds of each feature that ``regressor`` would choose its splits from."""
-    jvm = vectors.sparkSession._jvm
-    no_classes = jvm.scala.Option.empty()
-    instances = _ml_object(jvm, "util.DatasetUtils").extractInstances(regressor._java_obj, vectors._jdf, no_classes)
-    strategy = jvm.org.apache.spark.mllib.tree.configuration.Strategy.defaultStrategy("Regression")
-    strategy.setMaxBins(regressor.getMaxBins())
-    metadata = _ml_object(jvm, "tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy)
-    found = _ml_object(jvm, "tree.impl.RandomForest").findSplits(instances, metadata, regressor.getSeed())
-    return [np.array([split.threshold() for split in splits], float) for splits in found]
-
-
-def _ml_object(jvm: JVMView, name: str) -> JavaObject:
-    return getattr(getattr(jvm, f"org.apache.spark.ml.{name}$"), "MODULE$")
-
-
-def bootstrap_draws(vectors: DataFrame, trees: int, seed: int) -> RDD:
+# Thresholds come from a sample of about this many rows, or of the square of the bins if that is more.
+_SAMPLE_ROWS = 10_000
+
+
+def sampled_thresholds(
+    regressor: Estimator, columns: RDD, longest: int, without_fold: int | None, n_rows: int
+) -> list[np.ndarray]:
+    """The rising thresholds of each feature that ``regressor`` would choose its splits from.
+
+    ``columns`` has ``n_rows`` training rows, and no partition above ``longest``. Spark samples row numbers, so only
+    the sampled rows are decoded.
+    """
+    context, partitions, bins = columns.context, columns.getNumPartitions(), min(regressor.getMaxBins(), n_rows)
+    share = min(max(bins * bins, _SAMPLE_ROWS) / n_rows, 1.0)
+    seed = context._jvm.org.apache.spark.util.random.XORShiftRandom(regressor.getSeed()).nextInt()
+    drawn = context._jsc.sc().range(0, partitions * longest, 1, partitions).sample(False, share, seed)
+    positions = np.array(json.loads(context._jvm.java.util.Arrays.toString(drawn.collect())), int)
+    sample = columns.mapPartitionsWithIndex(partial(sampled_features, positions, longest, without_fold)).collect()
+    return [_even_thresholds(values, share * n_rows, bins) for values in np.hstack(sample)]
+
+
+def _even_thresholds(sample: np.ndarray, expected_size: float, bins: int) -> np.ndarray:
+    """Midpoints that cut a sample into at most ``bins`` even parts. Zeros count as what it lacks without them."""
+    values, counts = np.unique(sample[sample != 0], return_counts=True)
+    zeros = expected_size - counts.sum()
+    if zeros > np.finfo(float).eps * counts.sum() * 100:
+        place = np.searchsorted(values, 0)
+        values, counts = np.insert(values, place, 0), np.insert(counts.astype(float), place, zeros)
+    midpoints = (values[:-1] + values[1:]) / 2
+    if len(midpoints) < bins:
+        return midpoints
+    chosen, target = [], expected_size / bins
+    for index, (below, with_next) in enumerate(pairwise(counts.cumsum().tolist())):
+        if abs(below - target) < abs(with_next - target):
+            chosen.append(index)
+            target += expected_size / bins
+    return midpoints[chosen]
+
+
+def bootstrap_draws(rows: DataFrame, trees: int, seed: int) -> RDD:
     """One result of ``count_draws`` per partition: how often each of its rows is drawn for each tree."""
-    spark = vectors.sparkSession
+    spark = rows.sparkSession
     jvm, encoders, tags = spark._jvm, spark._jvm.org.apache.spark.sql.Encoders, spark._jvm.scala.reflect.ClassTag
-    numbered = vectors.select((F.monotonically_increasing_id() % 2**_ROW_BITS).alias("row"))
+    numbered = rows.select((F.monotonically_increasing_id() % 2**_ROW_BITS).alias("row"))
     per_tree = numbered.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
     lowest_bytes = per_tree.selectExpr("0 AS _1", f"tinyint(((row * {trees} + tree + 128) & 255) - 128) AS _2")
     pairs = getattr(lowest_bytes._jdf, "as")(encoders.tuple(encoders.INT(), encoders.BYTE())).rdd()

@@ -103,6 +103,9 @@ class Trial:
         return [FoldScores(setting, self.fold, n_validation, scores.get(setting, unknown)) for setting in self.settings]
 
     def _scores(self, training: TrainingSet) -> dict[Setting, dict[str, float | None]]:
+        if _is_validated_packed(self.search, self.settings, training):
+            errors = training.packed.validate(list(map(self.search.estimator, self.settings)), self.fold)
+            return {setting: {"rmse": rmse} for setting, rmse in zip(self.settings, errors, strict=True)}
         if len(self.settings) > 1:
             is_linear = self.search.regressor is LinearRegressor
             return self._linear_scores(training) if is_linear else self._depth_scores(training)
@@ -133,6 +136,13 @@ class Trial:
         return {settings[row[key]]: {name: row[name] for name in self.search.metrics} for row in measured}
 
 
+def _is_validated_packed(search: Search, settings: Sequence[Setting], training: TrainingSet) -> bool:
+    """Whether the packed rows give the scores of ``settings``, so that no MLlib model has to be built for them."""
+    if training.packed is None or list(search.metrics) != ["rmse"]:
+        return False
+    return all(training.packs(search.estimator(setting)) for setting in settings)
+
+
 def _merged_trials(search: Search) -> list[Trial]:
     """The search's trials, with those of a fold made one wherever a single fit serves them all."""
     is_linear = search.regressor is LinearRegressor

@@ -1,5 +1,6 @@
 """Large training sets grow their trees on packed rows, and get exactly MLlib's models."""
 
+from functools import partial
 from unittest.mock import patch
 
 import numpy as np
@@ -8,11 +9,13 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from placecast.models import regressors
 from placecast.models.histograms import count_draws
+from placecast.models.linear import LinearRegressor
 from placecast.models.packed_trees import can_pack
 from placecast.models.regressors import FittedModel
 from placecast.models.store import load_model, save_model
 from placecast.models.training import fit_regressor, training_set
 from placecast.models.tree_nodes import read_nodes
+from placecast.models.tuning import Search, cross_validate
 from placecast.schema import PREDICTION
 from tests.helpers import rows_of
 
@@ -106,3 +109,30 @@ def test_other_settings_are_left_to_mllib():
 
 def test_boosted_trees_equal_mllibs(training):
     assert_equals_mllibs(training, regressors.boosted_trees(max_depth=4, trees=3))
+
+
+def test_folds_get_mllibs_scores_without_building_models(rows, training):
+    searches = [
+        Search("tree", regressors.tree, {"max_depth": (6, 2)}, folds=1),
+        Search("forest", partial(regressors.forest, trees=3, max_depth=3), {"max_bins": (20,)}, folds=1),
+        Search("boosted", partial(regressors.boosted_trees, trees=2), {"max_depth": (2,)}, folds=1),
+        Search("linear", LinearRegressor, {"penalty": (0.1, 2)}, folds=1),
+        Search("ridge", LinearRegressor, {"penalty": (0.1,)}, folds=1),
+    ]
+    with patch("placecast.models.packed_trees.as_model", side_effect=AssertionError("A model was built")):
+        packed = [fold for result in cross_validate(searches, training) for fold in result.folds]
+    with training_set(rows, FEATURES, "y") as unpacked:
+        plain = [fold for result in cross_validate(searches, unpacked) for fold in result.folds]
+    assert packed == [fold._replace(scores=pytest.approx(fold.scores, rel=1e-12)) for fold in plain]
+
+
+def test_rows_are_encoded_once_for_all_fits_and_may_lack_a_fold(rows, monkeypatch):
+    monkeypatch.setattr("placecast.models.training._MIN_PACKED_ROWS", 1)
+    odd = rows.replace(2, None, "fold").withColumnRenamed("wave", "odd.name")
+    with (
+        patch.object(type(rows), "mapInArrow", autospec=True, side_effect=type(rows).mapInArrow) as scans,
+        training_set(odd, ["few", "many", "odd.name"], "y") as gappy,
+    ):
+        assert_equals_mllibs(gappy, regressors.tree(3, max_bins=10), without_fold=0)
+        assert_equals_mllibs(gappy, regressors.tree(3, max_bins=120))
+    assert scans.call_count == 1
