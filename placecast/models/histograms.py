@@ -56,11 +56,12 @@ class Level(NamedTuple):
 
 
 class SplitRules(NamedTuple):
-    """The number of bins of each feature, and what a split must achieve."""
+    """The number of bins of each feature, what a split must achieve, and how many partitions send their sums."""
 
     widths: np.ndarray
     min_leaf_rows: int
     min_gain: float
+    partitions: int
 
 
 def variance(sums: np.ndarray) -> np.ndarray:
@@ -148,6 +149,11 @@ def with_draws(trees: int, pair: tuple[Block, bytes]) -> Block:
     return block | {"draws": draws.reshape(-1, trees).T.copy()}
 
 
+def with_partition(partition: int, blocks: Iterable[Block]) -> Iterator[Block]:
+    """Note a block's ``partition``, so that sums are merged in the same order whichever task makes them."""
+    return (block | {"partition": np.array(partition)} for block in blocks)
+
+
 def with_tree_added(tree: Level, predictions: np.ndarray, block: Block) -> Block:
     """Add a finished tree's ``predictions`` by node to what is predicted so far."""
     return block | {"predicted": block.get("predicted", 0.0) + _predict(tree, 0, predictions, block["bins"])}
@@ -169,15 +175,14 @@ def _predict(trees: Level, tree: int, predictions: np.ndarray, bins: np.ndarray)
     return predicted
 
 
-def sum_labels(level: Level, edges: np.ndarray, lot: int, partition: int, blocks: Iterable[Block]) -> Iterator[tuple]:
+def sum_labels(level: Level, edges: np.ndarray, lot: int, block: Block) -> Iterator[tuple]:
     """A partition's sums per node, tried feature and bin, keyed by tree and the first of a ``lot`` of open nodes.
 
     A node's cells for each feature that it tries lie between two ``edges``. Deep nodes fill few of their cells, and
     the empty ones are left out.
     """
-    (block,) = blocks
+    partition, at_once = int(block["partition"]), lot * math.ceil(_NODES_AT_ONCE / lot)
     for tree, tried in level.tried.items():
-        at_once = lot * math.ceil(_NODES_AT_ONCE / lot)
         for first, placed in _by_node_group(_place_rows(level, tree, block), len(tried), at_once):
             counts, totals = _histograms(block, tree, tried[first : first + at_once], edges, placed)
             for start in range(0, len(counts), lot):

@@ -43,6 +43,9 @@ _CELL_BYTES = 32
 # The most cells, over all partitions, that are merged in one place. A level with more is shuffled in lots of nodes.
 _CELLS_PER_MERGE = 4_000_000
 
+# Starting a task can cost more than a level's sums over one block, so a task takes up to this many in turn.
+_BLOCKS_PER_TASK = 6
+
 
 def can_pack(regressor: Estimator, n_features: int) -> bool:
     """Whether ``PackedTrees`` gives the very model that ``regressor.fit`` would."""
@@ -101,8 +104,10 @@ class PackedTrees(ExitStack):
         blocks, rules = self._blocks(regressor, without_fold)
         with ExitStack() as caches:
             if isinstance(regressor, GBTRegressor):
-                return _boost(caches, blocks, rules, regressor.getMaxDepth(), _weights(regressor))
-            return _grow(_cached(caches, blocks), rules, regressor.getMaxDepth())
+                # Boosting makes many short passes, and its folds run side by side: each needs only some of the cores.
+                bundles = _bundled(blocks, 1 if without_fold is None else 0.5)
+                return _boost(caches, bundles, rules, regressor.getMaxDepth(), _weights(regressor))
+            return _grow(_cached(caches, _bundled(blocks)), rules, regressor.getMaxDepth())
 
     def _forest(self, regressor: RandomForestRegressor, without_fold: int | None) -> list[Tree]:
         spark, n_features = self._rows.sparkSession, len(self._features)
@@ -113,7 +118,7 @@ class PackedTrees(ExitStack):
             blocks, rules = self._blocks(regressor, without_fold)
             drawn = blocks.zip(self._bootstraps(n_trees, seed)).map(partial(histograms.with_draws, n_trees))
             with ExitStack() as caches:
-                return _grow(_cached(caches, drawn), rules, depth, n_trees, subsets)
+                return _grow(_cached(caches, _bundled(drawn)), rules, depth, n_trees, subsets)
 
         # The many subsets of the lower levels are drawn while the upper ones grow.
         return run_concurrently(spark, [grow, partial(subsets.between, 0, n_trees << depth)])[0]
@@ -121,7 +126,8 @@ class PackedTrees(ExitStack):
     def _blocks(self, regressor: Estimator, without_fold: int | None) -> tuple[RDD, SplitRules]:
         thresholds = self._thresholds(regressor, without_fold)
         widths = np.array([len(each) + 1 for each in thresholds])
-        rules = SplitRules(widths, regressor.getMinInstancesPerNode(), regressor.getMinInfoGain())
+        partitions = self._columns().getNumPartitions()
+        rules = SplitRules(widths, regressor.getMinInstancesPerNode(), regressor.getMinInfoGain(), partitions)
         return self._columns().map(partial(histograms.training_block, thresholds, without_fold)), rules
 
     def _columns(self) -> RDD:
@@ -170,6 +176,13 @@ def _finished(trees: Sequence[Tree], depth: int, shares: Sequence[float]) -> tup
     return Level(depth, *splits, {}, {}), np.array(additions)[:, : 2 << depth]
 
 
+def _bundled(blocks: RDD, core_share: float = 1) -> RDD:
+    """The same blocks in as few waves of tasks as possible, each wave filling that share of the cores."""
+    cores = math.ceil(blocks.context.defaultParallelism * core_share)
+    waves = math.ceil(blocks.getNumPartitions() / (cores * _BLOCKS_PER_TASK))
+    return blocks.mapPartitionsWithIndex(histograms.with_partition).coalesce(cores * waves)
+
+
 def _cached(until: ExitStack, blocks: RDD) -> RDD:
     until.callback(blocks.unpersist)
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -220,11 +233,10 @@ def _choose_splits(
     blocks: RDD, level: Level, variances: dict[int, np.ndarray] | None, rules: SplitRules
 ) -> list[tuple]:
     """The ``best_splits`` of all open nodes, from one pass over the rows."""
-    partitions = blocks.getNumPartitions()
     edges = np.append(0, rules.widths[np.vstack(list(level.tried.values()))].max(axis=0).cumsum())
-    cells_per_node = partitions * int(edges[-1])
+    cells_per_node = rules.partitions * int(edges[-1])
     lot = min(max(_CELLS_PER_MERGE // cells_per_node, 1), MAX_LOT)
-    pieces = blocks.mapPartitionsWithIndex(partial(histograms.sum_labels, level, edges, lot))
+    pieces = blocks.flatMap(partial(histograms.sum_labels, level, edges, lot))
     choose = partial(histograms.best_splits, level.tried, variances, rules, edges, lot)
 
     lots = math.ceil(sum(map(len, level.nodes.values())) / lot)
@@ -233,7 +245,7 @@ def _choose_splits(
         for key, piece in pieces.collect():
             by_key[key].append(piece)
         return list(map(choose, by_key.items()))
-    chosen = pieces.groupByKey(min(lots, partitions)).map(choose)
+    chosen = pieces.groupByKey(min(lots, rules.partitions)).map(choose)
     splits = chosen.collect()
     chosen.cleanShuffleDependencies()
     return splits

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
-from placecast.models import regressors
+from placecast.models import packed_trees, regressors
 from placecast.models.histograms import count_draws
 from placecast.models.linear import LinearRegressor
 from placecast.models.packed_trees import can_pack
@@ -136,3 +136,11 @@ def test_rows_are_encoded_once_for_all_fits_and_may_lack_a_fold(rows, monkeypatc
         assert_equals_mllibs(gappy, regressors.tree(3, max_bins=10), without_fold=0)
         assert_equals_mllibs(gappy, regressors.tree(3, max_bins=120))
     assert scans.call_count == 1
+
+
+def test_partitions_share_a_task_when_cores_are_few_and_the_models_stay(spark, training, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with patch.object(packed_trees, "_grow", side_effect=packed_trees._grow) as grown:
+        assert_equals_mllibs(training, regressors.boosted_trees(max_depth=3, trees=2), without_fold=2)
+        assert_equals_mllibs(training, regressors.forest(trees=3, max_depth=3))
+    assert [call.args[0].getNumPartitions() for call in grown.call_args_list] == [1, 1, 2]
