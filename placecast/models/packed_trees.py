@@ -148,8 +148,14 @@ class PackedTrees(ExitStack):
 
     def _bootstraps(self, n_trees: int, seed: int) -> RDD:
         """Draws go to a partition's rows in turn, so a fit on fewer rows takes the start of the same draws."""
-        draw = partial(bootstrap_draws, self._rows, n_trees, seed)
-        return self._once(("bootstraps", n_trees, seed), lambda: _cached(self, draw()))
+
+        def drawn() -> RDD:
+            draws = _cached(self, bootstrap_draws(self._rows, n_trees, seed))
+            # Otherwise fits that start together each draw on their own executor, or hold a core while they wait.
+            draws.count()
+            return draws
+
+        return self._once(("bootstraps", n_trees, seed), drawn)
 
     def _once(self, key: Hashable, make: Callable[[], T]) -> T:
         with self._locks.setdefault(key, threading.Lock()):

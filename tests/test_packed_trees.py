@@ -144,3 +144,9 @@ def test_partitions_share_a_task_when_cores_are_few_and_the_models_stay(spark, t
         assert_equals_mllibs(training, regressors.boosted_trees(max_depth=3, trees=2), without_fold=2)
         assert_equals_mllibs(training, regressors.forest(trees=3, max_depth=3))
     assert [call.args[0].getNumPartitions() for call in grown.call_args_list] == [1, 1, 2]
+
+
+def test_bootstraps_are_cached_before_any_forest_reads_them(spark, training):
+    draws = training.packed._bootstraps(n_trees=2, seed=1)
+    stored = {info.id(): info.numCachedPartitions() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+    assert stored.get(draws.id()) == draws.getNumPartitions()
