@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placecast.functions.numeric import quoted
 from placecast.models.training import Regressor, TrainingSet, training_set
 from placecast.operators.evaluation import accuracy
 from placecast.operators.splitting import FOLD, Split
@@ -42,13 +43,16 @@ def blend(
     A training row is predicted by fits without its fold, and a test row by fits on all training rows. So no weight
     rewards a member for remembering labels.
     """
+    # The fits and every fold's predictions each scan the rows, so cleaning and splitting are done once beforehand.
+    needed = list(map(quoted, dict.fromkeys([*keep, *features, label])))
+    train = materialize(split.train.select(*needed, FOLD))
     fits = list(product([*range(folds), None], members))
-    with training_set(split.train, features, label) as training:
+    with training_set(train, features, label) as training:
         jobs = [partial(TrainingSet.fit, regressor=members[name], without_fold=fold) for fold, name in fits]
         models = dict(zip(fits, training.share(jobs), strict=True))
 
-    parts = {fold: split.train.where(F.col(FOLD) == fold) for fold in range(folds)}
-    parts[None] = split.test.withColumn(FOLD, F.lit(None).cast("int"))
+    parts = {fold: train.where(F.col(FOLD) == fold) for fold in range(folds)}
+    parts[None] = split.test.select(*needed).withColumn(FOLD, F.lit(None).cast("int"))
     for (fold, name), model in models.items():
         parts[fold] = model.score(parts[fold], output=name)
     predicted = materialize(reduce(DataFrame.unionByName, parts.values()).select(*keep, FOLD, label, *members))

@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from placecast.models.blending import simplex_weights
-from placecast.models.linear import fit_ridge
+from placecast.models.blending import blend, simplex_weights
+from placecast.models.linear import LinearRegressor, fit_ridge
 from placecast.models.permutation import permutation_importance, with_donors
+from placecast.operators.splitting import Split
 from placecast.operators.team_context import team_context
 from placecast.queries.inputs import usable_stats
 from tests.helpers import as_pandas, as_spark, assert_same_table
@@ -42,6 +43,21 @@ def test_blend_weights_stay_on_the_simplex(error_products, weights):
     assert list(simplex_weights(np.array(error_products, float))) == pytest.approx(weights, abs=1e-12)
 
 
+def test_a_blend_computes_its_training_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(60, numPartitions=2).selectExpr("id", "id % 7 AS x", "2 * x AS y", "-id AS unused")
+    train = rows.selectExpr("*", "int(id % 2) AS fold")
+    split = Split(train.mapInArrow(counted, train.schema), rows)
+    blended = blend({"linear": LinearRegressor()}, split, ["id", "x"], ["x"], "y", folds=2)
+    assert blended.predictions.count() == 120 and computed.value == 60
+
+
 def test_a_match_too_large_for_one_task_gets_the_same_standings(spark, odd_dir):
     rows, features = usable_stats(spark, odd_dir), ["kills", "walkdistance"]
     assert_same_table(team_context(rows, features, window_rows=8).toArrow(), team_context(rows, features).toArrow())
