@@ -24,7 +24,7 @@ from placecast.models.linear import LinearModel, LinearRegressor, solve
 from placecast.models.packed_trees import PackedTrees, can_pack
 from placecast.models.regressors import TARGET, VECTOR, FittedModel, assemble
 from placecast.models.store import AnyModel
-from placecast.operators.layout import COPY, laid_out_by_content
+from placecast.operators.layout import count_and_crowds, sorted_by_content
 from placecast.operators.moments import moments
 from placecast.operators.splitting import FOLD
 from placecast.schema import FEATURES, LABEL
@@ -153,9 +153,9 @@ def training_set(
     fold = FOLD if FOLD in rows.columns else f"0 AS {FOLD}"
     doubles = (f"double({quoted(name)}) AS {quoted(name)}" for name in features)
     needed = rows.selectExpr(f"double({quoted(label)}) AS {TARGET}", *doubles, fold)
-    n_rows = rows.count()
+    n_rows, crowds = count_and_crowds(needed)
     partitions = partitions or default_partitions(n_rows)
-    ordered = laid_out_by_content(needed, [TARGET, *features], partitions).drop(COPY)
+    ordered = sorted_by_content(needed, [TARGET, *features], partitions, crowds)
     packing_pays = _MIN_PACKED_ROWS <= n_rows <= partitions * _MAX_PACKED_PARTITION_ROWS
     with _cached(ordered if packing_pays else _as_vectors(ordered, features)) as cached:
         fold_sizes = Counter(dict(cached.groupBy(FOLD).count().collect()))

@@ -14,6 +14,7 @@ COPY = "copy_number"
 
 _MERGE_LANES = 512
 _COPIES_TOGETHER = 10_000
+_CONTENT_BUCKETS = 2**16
 
 
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -73,10 +74,40 @@ def laid_out_by_content(rows: DataFrame, keys: Sequence[str], partitions: int |
     The same rows then lie in the same places however they were stored, so seeded draws over them repeat, also
     after an executor is lost. Many copies of one row are counted first and dealt out in lots.
     """
-    columns = list(map(quoted, rows.columns))
     partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = rows.groupBy(*columns).agg((F.count("*") - 1).alias("last_copy"))
-    lots = counted.selectExpr("*", f"explode(sequence(0, last_copy, {_COPIES_TOGETHER})) AS lot")
+    return _dealt_out(_in_lots(rows), rows.columns, keys, partitions)
+
+
+def count_and_crowds(rows: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows, and which of a fixed number of hash buckets could hold more than one lot of equal rows."""
+    sizes = rows.groupBy(F.expr(_bucket_sql(rows)).alias("bucket")).count()
+    crowded = F.collect_list(F.when(F.col("count") > _COPIES_TOGETHER, F.col("bucket")))
+    return tuple(sizes.agg(F.zeroifnull(F.sum("count")), F.sort_array(crowded)).first())
+
+
+def sorted_by_content(rows: DataFrame, keys: Sequence[str], partitions: int, crowds: Sequence[int]) -> DataFrame:
+    """The rows in the places that ``laid_out_by_content`` gives them, but without ``COPY``.
+
+    Only those in the ``crowds`` of ``count_and_crowds`` have their copies counted. All others belong to a first lot,
+    and so need one shuffle and no aggregation.
+    """
+    is_crowded = F.expr(f"{_bucket_sql(rows)} IN ({', '.join(map(str, crowds))})" if crowds else "false")
+    singles = rows.where(~is_crowded).selectExpr("*", "0L AS last_copy", "0L AS lot")
+    return _dealt_out(singles.union(_in_lots(rows.where(is_crowded))), rows.columns, keys, partitions).drop(COPY)
+
+
+def _bucket_sql(rows: DataFrame) -> str:
+    return f"pmod(xxhash64({', '.join(map(quoted, rows.columns))}), {_CONTENT_BUCKETS})"
+
+
+def _in_lots(rows: DataFrame) -> DataFrame:
+    """Each different row once per ``lot``, which is the number of that lot's first copy, with its ``last_copy``."""
+    counted = rows.groupBy(*map(quoted, rows.columns)).agg((F.count("*") - 1).alias("last_copy"))
+    return counted.selectExpr("*", f"explode(sequence(0, last_copy, {_COPIES_TOGETHER})) AS lot")
+
+
+def _dealt_out(lots: DataFrame, names: Sequence[str], keys: Sequence[str], partitions: int) -> DataFrame:
+    columns = list(map(quoted, names))
     placed = lots.repartition(partitions, *map(quoted, keys), "lot").sortWithinPartitions(*columns, "lot")
     copies = f"sequence(lot, least(lot + {_COPIES_TOGETHER - 1}, last_copy))"
     return placed.selectExpr(*columns, f"explode({copies}) AS {COPY}")
