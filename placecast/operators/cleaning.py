@@ -30,6 +30,14 @@ def finite_rows(rows: DataFrame, columns: Sequence[str] = MODEL_COLUMNS) -> Data
     return rows.where(is_finite(*columns))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, for a filter on costly columns, which Spark would otherwise compute again for the rows that pass.
+
+    Select the needed columns first: all that ``rows`` has may be computed.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def missing_columns(columns: Sequence[str] = MODEL_COLUMNS) -> Column:
     """An array of the names of those ``columns`` that are null or NaN in the row."""
     return F.array_compact(F.array(*(F.when(is_missing(name), name) for name in columns)))

@@ -11,7 +11,7 @@ from placecast.models.linear import fit_ridge
 from placecast.models.store import save_model
 from placecast.models.tree_nodes import rules_table
 from placecast.models.tuning import FOREST_SEARCH, TREE_SEARCH, tune
-from placecast.operators.cleaning import finite_rows, model_columns, require_labels
+from placecast.operators.cleaning import computed_once, finite_rows, model_columns, require_labels
 from placecast.operators.evaluation import accuracy_text
 from placecast.operators.splitting import random_assignments, split_of
 from placecast.plans.batch_scoring import predict_files, read_for_scoring
@@ -50,7 +50,7 @@ def train_and_score(
         raise ValueError(f"deploy must be one of {DEPLOYABLE}, not {deploy!r}")
 
     rows = read_declared(spark.read, training_dir, sep=training_sep, header=training_header)
-    assigned = random_assignments(finite_rows(model_columns(rows)))
+    assigned = random_assignments(finite_rows(computed_once(model_columns(rows))))
     require_labels(assigned)
     train, test = split_of(assigned)
     # A tree leaves cores idle between its levels, which the shorter steps use.
