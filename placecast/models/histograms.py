@@ -35,8 +35,8 @@ MAX_LOT = 256
 # A task fills the histograms of about this many nodes at a time, however deep the tree is.
 _NODES_AT_ONCE = 512
 
-# Rows are handled in runs that stay in the processor's cache.
-_RUN_ROWS = 65_536
+# Rows are handled in runs whose working arrays, about 100 bytes per row, stay in a core's own cache.
+_RUN_ROWS = 16_384
 
 # Near the root, testing whole columns for every node is cheaper than looking up each row's own test.
 _COLUMN_LEVELS = 4
