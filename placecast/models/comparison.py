@@ -16,11 +16,16 @@ from placecast.sources.tables import small_table
 _NO_ROWS = Row(n=0, rmse=None, r2=None)
 
 
-def scored_by_each(models: Mapping[str, AnyModel], test: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One scan for all models, giving the ``keep`` columns and a prediction per test row and ``model``."""
+def with_predictions(models: Mapping[str, AnyModel], test: DataFrame) -> DataFrame:
+    """Add each model's prediction, in a column of its name."""
     for name, model in models.items():
         test = model.score(test, output=name)
-    return test.unpivot(list(keep), list(models), "model", PREDICTION)
+    return test
+
+
+def scored_by_each(models: Mapping[str, AnyModel], test: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One scan for all models, giving the ``keep`` columns and a prediction per test row and ``model``."""
+    return with_predictions(models, test).unpivot(list(keep), list(models), "model", PREDICTION)
 
 
 def _accuracy_of_each(models: Mapping[str, AnyModel], scored: DataFrame, label: str) -> dict[str, Row]:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placecast.functions.numeric import as_doubles, quoted
-from placecast.models.comparison import scored_by_each
+from placecast.models.comparison import scored_by_each, with_predictions
 from placecast.models.store import AnyModel
 from placecast.operators.evaluation import accuracy
 from placecast.operators.layout import COPY, laid_out_by_content, spread
 from placecast.operators.ordering import running_totals
-from placecast.schema import FEATURES, LABEL
+from placecast.schema import FEATURES, LABEL, PREDICTION
 from placecast.settings import SEED
 from placecast.sources.scratch import materialize
 from placecast.sources.tables import small_table
@@ -44,13 +44,15 @@ def permutation_importance(
 ) -> DataFrame:
     """Per model and feature, the RMSE on all finite ``test`` rows before and after shuffling that feature alone.
 
-    ``importance`` is the rise, and ranks a model's features with ties in their order. One pass scores everything:
-    each row is repeated per feature inside its task.
+    ``importance`` is the rise, and ranks a model's features with ties in their order. Each row is repeated per feature
+    inside its task, and predicted anew only where the shuffle gives it another value.
     """
-    paired = spread(materialize(with_donors(test.select(*features, label), features, seed)))
-    varied = paired.withColumn("shuffled", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(features) - 1))))
+    paired = materialize(with_predictions(models, with_donors(test.select(*features, label), features, seed)))
+    unchanged = _per_feature(paired, features).where("is_unchanged")
+    changed = _per_feature(spread(paired), features).where("NOT is_unchanged")
     values = (f"if(shuffled = {at}, donated[{at}], {name}) AS {name}" for at, name in enumerate(map(quoted, features)))
-    scored = scored_by_each(models, varied.selectExpr("shuffled", quoted(label), *values), ["shuffled", label])
+    rescored = scored_by_each(models, changed.selectExpr("shuffled", quoted(label), *values), ["shuffled", label])
+    scored = rescored.union(unchanged.unpivot(["shuffled", label], list(models), "model", PREDICTION))
     measured = {row[:2]: row[2:] for row in accuracy(scored, ["model", "shuffled"], label, ["rmse"]).collect()}
 
     report = []
@@ -63,6 +65,13 @@ def permutation_importance(
     return small_table(test.sparkSession, report, f"model string, feature string, {figures}")
 
 
+def _per_feature(paired: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each row as ``_UNSHUFFLED`` and once per ``shuffled`` feature, with whether that leaves it as it is."""
+    positions = F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(features) - 1)))
+    repeated = paired.withColumn("own_values", as_doubles(features)).withColumn("shuffled", positions)
+    return repeated.withColumn("is_unchanged", F.expr("get(own_values, shuffled) <=> get(donated, shuffled)"))
+
+
 def _rise(base: float | None, shuffled: float | None) -> tuple[float | None, float | None]:
     """The shuffled RMSE and its excess. Equal errors that were only summed in another order give exactly 0."""
     if base is None or shuffled is None:
